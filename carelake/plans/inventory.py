@@ -1,0 +1,90 @@
+"""What a lake holds, found by reading it back."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from carelake.functions.dates import date_literal
+from carelake.operators.grouping import aggregate
+from carelake.operators.joins import union_all
+from carelake.schemas import SOURCE_TABLES
+from carelake.session import concurrently
+from carelake.sources.bronze import LINEAGE
+from carelake.sources.lake import Lake
+from carelake.sources.landing import folder_date, scan_landing
+
+
+def _cells(rows: DataFrame) -> list[str]:
+    return [f"`{column}`" for column in rows.columns if column not in LINEAGE]
+
+
+def _null_cells(rows: DataFrame) -> str:
+    return " + ".join(f"CAST({cell} IS NULL AS BIGINT)" for cell in _cells(rows))
+
+
+def describe_landing(lake: Lake, run_dates: Sequence[date]) -> DataFrame:
+    """Rows, null cells and characters in each landed folder; those of `run_dates` are listed even if empty."""
+    spark = lake.spark
+
+    def lines(table: str) -> DataFrame:
+        rows = scan_landing(spark, lake.path("landing"), table)
+        return rows.selectExpr(
+            f"'{table}' AS table_name",
+            f"CAST({folder_date('_source_file')} AS DATE) AS ingest_date",
+            "1L AS lines",
+            f"{_null_cells(rows)} AS nulls",
+            f"bigint(char_length(concat_ws('', {', '.join(_cells(rows))}))) AS characters",
+        )
+
+    folders = (
+        spark.sql("SELECT explode(split(:names, ' ')) AS table_name", args={"names": " ".join(SOURCE_TABLES)})
+        .selectExpr("*", f"explode(array({', '.join(map(date_literal, run_dates))})) AS day")
+        .selectExpr("table_name", "date(day) AS ingest_date", "0L AS lines", "0L AS nulls", "0L AS characters")
+    )
+    landed = concurrently(spark, lines, SOURCE_TABLES if run_dates else ())
+    return aggregate(
+        union_all(folders, *landed.values()),
+        ["table_name", "ingest_date"],
+        row_count="sum(lines)",
+        null_cells="sum(nulls)",
+        char_count="sum(characters)",
+    )
+
+
+def describe_bronze(lake: Lake) -> DataFrame:
+    """Rows and distinct rows per bronze table, source folder and run."""
+
+    def loads(table: str) -> DataFrame:
+        rows = lake.read_table("bronze", table)
+        lineage = [
+            f"CAST({folder_date('_source_file')} AS DATE) AS source_date",
+            "_run_date AS run_date",
+            "_ingest_ts AS ingest_ts",
+        ]
+        distinct_rows = f"count(DISTINCT struct({', '.join(_cells(rows))}))"
+        counted = aggregate(rows, lineage, row_count="count(*)", distinct_rows=distinct_rows)
+        return counted.selectExpr(f"'{table}' AS table_name", "*")
+
+    return union_all(*concurrently(lake.spark, loads, SOURCE_TABLES).values())
+
+
+def describe_tables(lake: Lake, zone: str, names: Iterable[str]) -> DataFrame:
+    """Rows and null cells of each named table in a zone."""
+
+    def describe(name: str) -> DataFrame:
+        rows = lake.read_table(zone, name)
+        return rows.selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", f"coalesce(sum({_null_cells(rows)}), 0) AS null_cells"
+        )
+
+    return union_all(*map(describe, names))
+
+
+def count_rows(lake: Lake, tables_by_zone: Mapping[str, Iterable[str]]) -> dict[tuple[str, str], int]:
+    """The rows that each table holds right now, by zone and name; 0 for one that doesn't exist."""
+
+    def count(table: tuple[str, str]) -> int:
+        return lake.read_table(*table).count() if lake.has_table(*table) else 0
+
+    return concurrently(lake.spark, count, [(zone, name) for zone, names in tables_by_zone.items() for name in names])

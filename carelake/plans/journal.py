@@ -1,0 +1,63 @@
+"""A record of each refresh under `<lake>/runs/<number>/`: its parameters, and a file per finished step."""
+
+import json
+from dataclasses import dataclass
+from datetime import date, datetime
+
+from carelake.sources import files
+from carelake.sources.lake import Lake
+
+_PARAMETERS = "parameters.json"
+
+
+def _run_numbers(lake: Lake) -> list[int]:
+    return [int(path.split("/")[-2]) for path in files.find(lake.spark, lake.path("runs", "*", _PARAMETERS))]
+
+
+def _run_file(lake: Lake, number: int, name: str) -> str:
+    return lake.path("runs", f"{number:06d}", name)
+
+
+@dataclass(frozen=True)
+class Run:
+    """One refresh of a lake. A `run_date` of `None` stands for all dates."""
+
+    lake: Lake
+    number: int
+    run_date: date | None
+    clock: datetime
+    as_of: date
+
+    @classmethod
+    def begin(cls, lake: Lake, run_date: date | None, clock: datetime, as_of: date) -> "Run":
+        """Record the start of a new run."""
+        number = max(_run_numbers(lake), default=0) + 1
+        parameters = json.dumps({"run_date": run_date, "clock": clock, "as_of": as_of}, default=str)
+        files.create(lake.spark, _run_file(lake, number, _PARAMETERS), parameters)
+        return cls(lake, number, run_date, clock, as_of)
+
+    @classmethod
+    def latest(cls, lake: Lake) -> "Run":
+        """The run that was begun last, finished or not."""
+        numbers = _run_numbers(lake)
+        if not numbers:
+            raise LookupError(f"No refresh has been started in {lake.root}")
+        stored = json.loads(lake.spark.read.text(_run_file(lake, max(numbers), _PARAMETERS)).first().value)
+        return cls(
+            lake,
+            max(numbers),
+            date.fromisoformat(stored["run_date"]) if stored["run_date"] else None,
+            datetime.fromisoformat(stored["clock"]),
+            date.fromisoformat(stored["as_of"]),
+        )
+
+    def finished_steps(self) -> set[str]:
+        """The names of the steps recorded so far."""
+        markers = files.find(self.lake.spark, _run_file(self.lake, self.number, "*.done"))
+        return {marker.rpartition("/")[2].removesuffix(".done") for marker in markers}
+
+    def record(self, step: str) -> None:
+        """Note that a step has finished."""
+        marker = _run_file(self.lake, self.number, f"{step}.done")
+        if not files.exists(self.lake.spark, marker):
+            files.create(self.lake.spark, marker)

@@ -1,0 +1,89 @@
+"""The refresh: land, ingest, clean, model and summarise, each stage only after the one before succeeded."""
+
+import logging
+from collections.abc import Callable
+from datetime import UTC, date, datetime
+
+from carelake.functions.dates import as_utc
+from carelake.plans import stages
+from carelake.plans.journal import Run
+from carelake.schemas import SOURCE_TABLES
+from carelake.serving.narrative import Narrator, RuleBasedNarrator
+from carelake.sources.deliveries import Deliveries
+from carelake.sources.lake import Lake
+
+log = logging.getLogger(__name__)
+
+PATIENTS_MERGED = "silver.patients"
+
+
+def refresh(
+    lake: Lake,
+    deliveries: Deliveries | None,
+    run_date: date | None,
+    clock: datetime | None = None,
+    *,
+    as_of: date | None = None,
+    narrator: Narrator | None = None,
+    on_step: Callable[[str], None] | None = None,
+) -> Run:
+    """Bring the lake up to date with one run date, or with all dates if `run_date` is `None`.
+
+    Without `deliveries`, the files must be in the landing zone already. `clock` stamps lineage, patient
+    versions and the summary, and defaults to now; ages are as of its day, unless `as_of` is given.
+    `on_step` is told the name of each finished step, and can stop the run by raising.
+    """
+    clock = as_utc(clock or datetime.now(UTC))
+    run = Run.begin(lake, run_date, clock, as_of or clock.date())
+    if deliveries is None:
+        run.record("landing")
+    _run_remaining(run, deliveries, narrator, on_step)
+    return run
+
+
+def resume(
+    lake: Lake,
+    deliveries: Deliveries | None = None,
+    *,
+    narrator: Narrator | None = None,
+    on_step: Callable[[str], None] | None = None,
+) -> Run:
+    """Finish the lake's latest refresh, from the stage in which it stopped, with its own date and clock.
+
+    Bronze tables that it has appended to are left alone. `deliveries` is needed only if landing failed.
+    """
+    run = Run.latest(lake)
+    _run_remaining(run, deliveries, narrator, on_step)
+    return run
+
+
+def _run_remaining(
+    run: Run, deliveries: Deliveries | None, narrator: Narrator | None, on_step: Callable[[str], None] | None
+) -> None:
+    lake, done = run.lake, run.finished_steps()
+
+    def finished(step: str) -> None:
+        run.record(step)
+        log.info("Refresh %d finished %s", run.number, step)
+        if on_step:
+            on_step(step)
+
+    if "landing" not in done:
+        if deliveries is None:
+            raise ValueError(f"Refresh {run.number} stopped while landing; pass its deliveries again.")
+        stages.run_landing(lake, deliveries, run.run_date)
+        finished("landing")
+    if "bronze" not in done:
+        pending = [table for table in SOURCE_TABLES if f"bronze.{table}" not in done]
+        rows = stages.run_bronze(lake, run.run_date, run.clock, pending, lambda name: finished(f"bronze.{name}"))
+        log.info("Refresh %d appended these rows: %s", run.number, rows)
+        finished("bronze")
+    if "silver" not in done:
+        stages.run_silver(lake, run.clock, on_merged=lambda: finished(PATIENTS_MERGED))
+        finished("silver")
+    if "gold" not in done:
+        stages.run_gold(lake, run.as_of)
+        finished("gold")
+    if "summary" not in done:
+        stages.run_summary(lake, run.clock, narrator or RuleBasedNarrator())
+        finished("summary")

@@ -1,0 +1,137 @@
+"""The stages of a refresh. Each can be run alone: they share nothing but what is stored in the lake."""
+
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame
+
+from carelake.functions.dates import time_literal
+from carelake.operators.history import observed, scd2_delta, scd2_initial
+from carelake.plans import gold, silver
+from carelake.schemas import SOURCE_TABLES
+from carelake.serving.kpi import kpi_payload, store_kpi_document
+from carelake.serving.narrative import Narrator
+from carelake.serving.summary_log import publish_summary
+from carelake.session import concurrently
+from carelake.sources.bronze import append_bronze, as_delivered, check_appendable, with_lineage
+from carelake.sources.deliveries import Deliveries, load_dates_by_table, loaded_on
+from carelake.sources.lake import Lake
+from carelake.sources.landing import land_loads, land_snapshot, scan_landing
+
+
+def run_landing(lake: Lake, deliveries: Deliveries, run_date: date | None) -> list[date]:
+    """Land one run date, or with `None` every date delivered, and return the dates landed.
+
+    Every table gets a folder for each of those dates, holding just a header if nothing came that day.
+    """
+    landing = lake.path("landing")
+    if run_date is not None:
+
+        def land_one_date(table: str) -> None:
+            land_snapshot(loaded_on(deliveries[table], run_date).drop("ingest_date"), landing, table, run_date)
+
+        concurrently(lake.spark, land_one_date, deliveries)
+        return [run_date]
+
+    delivered_on = load_dates_by_table(deliveries)
+    run_dates = set().union(*delivered_on.values())
+
+    def land_all_dates(table: str) -> None:
+        land_loads(deliveries[table], landing, table)
+        for quiet_day in run_dates - delivered_on[table]:
+            land_snapshot(deliveries[table].drop("ingest_date").limit(0), landing, table, quiet_day)
+
+    concurrently(lake.spark, land_all_dates, deliveries)
+    return sorted(run_dates)
+
+
+def run_bronze(
+    lake: Lake,
+    run_date: date | None,
+    clock: datetime,
+    tables: Sequence[str] = SOURCE_TABLES,
+    on_appended: Callable[[str], None] | None = None,
+) -> dict[str, int]:
+    """Append one landed run date, or with `None` all of them, and return the rows appended per table.
+
+    The folders and columns of all tables are checked before the first is appended.
+    """
+
+    def prepare(table: str) -> DataFrame:
+        load = with_lineage(scan_landing(lake.spark, lake.path("landing"), table, run_date), run_date, clock)
+        check_appendable(load, lake.path("bronze", table))
+        return load
+
+    loads = concurrently(lake.spark, prepare, tables)
+
+    def append(table: str) -> int:
+        rows = append_bronze(loads[table], lake.path("bronze", table))
+        if on_appended:
+            on_appended(table)
+        return rows
+
+    return concurrently(lake.spark, append, tables)
+
+
+def merge_patients(lake: Lake, delivered: DataFrame, clock: datetime) -> None:
+    """Merge each patient's latest record into the stored history as of `clock`, or start the history.
+
+    Only closed and new versions are written. A failed merge leaves the history as it was, and a
+    repeated one adds nothing.
+    """
+    history, patients = lake.patient_history, silver.clean_patients(delivered)
+    if history.exists():
+        observations = observed(patients, silver.TRACKED_ADDRESS, time_literal(clock))
+        history.commit(scd2_delta(history.read(), observations, "patient_id"))
+    else:
+        history.commit(scd2_initial(patients, silver.TRACKED_ADDRESS, clock))
+
+
+def run_silver(lake: Lake, clock: datetime, on_merged: Callable[[], None] | None = None) -> None:
+    """Merge the patient history, then rebuild the other silver tables from all of bronze."""
+
+    def delivered(table: str) -> DataFrame:
+        return as_delivered(lake.read_table("bronze", table), table)
+
+    def rebuild(table: str) -> None:
+        stored = lake.replace_table(silver.CLEANERS[table](delivered(table)), "silver", table)
+        if table == "encounters":
+            lake.replace_table(silver.dq_summary(stored), "silver", "dq_summary")
+
+    merge_patients(lake, delivered("patients"), clock)
+    if on_merged:
+        on_merged()
+    concurrently(lake.spark, rebuild, silver.CLEANERS)
+
+
+def store_gold(lake: Lake, silver_table: Callable[[str], DataFrame], as_of: date) -> None:
+    """Replace the star schema, given a way to get each silver table. Aggregates read the written fact."""
+    base_tables = {
+        "fact_encounters": gold.fact_encounters(silver_table("encounters")),
+        "dim_patient": gold.dim_patient(silver_table("patients"), as_of),
+        "dim_provider": silver_table("providers"),
+        "dim_payer": silver_table("payers"),
+        "dim_date": gold.dim_date(lake.spark),
+    }
+    fact = lake.replace_tables("gold", base_tables)["fact_encounters"]
+    aggregates = {
+        "agg_readmission_30d": gold.agg_readmission_30d(fact),
+        "agg_cost_by_condition": gold.agg_cost_by_condition(silver_table("conditions"), fact),
+        "agg_utilization_monthly": gold.agg_utilization_monthly(fact),
+    }
+    lake.replace_tables("gold", aggregates)
+
+
+def run_gold(lake: Lake, as_of: date) -> None:
+    """Replace the star schema from the stored silver tables, with ages as of the given day."""
+    store_gold(lake, lambda table: lake.read_table("silver", table), as_of)
+
+
+def run_summary(lake: Lake, clock: datetime, narrator: Narrator) -> str:
+    """Store the KPI document from gold's aggregates, then log and return its narration."""
+    payload = kpi_payload(
+        lake.read_table("gold", "agg_utilization_monthly"),
+        lake.read_table("gold", "agg_cost_by_condition"),
+        lake.read_table("gold", "agg_readmission_30d"),
+    )
+    return publish_summary(lake, store_kpi_document(lake, payload), narrator, clock)

@@ -1,0 +1,105 @@
+"""Upserts on plain Parquet, for tables that are amended rather than rebuilt."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from carelake.operators.dedup import latest_per_key
+from carelake.operators.joins import not_matching
+from carelake.schemas import FLAG, LONG, record
+from carelake.sources import files
+
+_MARKER = "_COMMITTED"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with unique `keys`, kept as numbered folders of changed rows. One writer at a time.
+
+    A commit writes only what changed, to a folder of its own that counts once its marker file exists.
+    So a failed write leaves the table as it was, and the cost of a commit doesn't grow with the table.
+    Readers overlay the changes on the latest full snapshot, which is taken every `snapshot_every` commits.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    snapshot_every: int = 32
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._versions()["changes"])
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows after commit `as_of`, or after the latest. The result is unaffected by later commits."""
+        folders = self._live_folders(as_of)
+        rows = self._scan(folders[:1])
+        if len(folders) > 1:
+            recent = self._scan(folders[1:])
+            newest = latest_per_key(recent, self.keys, ["_version"]) if len(folders) > 2 else recent
+            rows = not_matching(rows, recent, self.keys).unionByName(newest)
+        return rows.where("NOT _deleted").drop("_deleted", "_version")
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows of one commit, with their `_deleted` flag."""
+        return self._scan([self._folder("changes", version)]).drop("_version")
+
+    def commit(self, upserts: DataFrame, version: int | None = None) -> None:
+        """Insert or replace rows by key, and remove those whose optional `_deleted` column is true.
+
+        A `version` that is already committed is skipped, so a stream may safely pass its batch id.
+        """
+        committed = self._versions()["changes"]
+        if version in committed:
+            return
+        newest = max(committed, default=-1)
+        if version is None:
+            version = newest + 1
+        elif version < newest:
+            raise ValueError(f"{self.path} is at version {newest}; version {version} comes too late.")
+        self._write(upserts, "changes", version)
+        if (len(committed) + 1) % self.snapshot_every == 0:
+            self._write(self.read(), "snapshot", version)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither the latest state nor the one before it needs, for a retention job."""
+        versions = self._versions()
+        needed = {*self._live_folders(None), *self._live_folders(max(versions["changes"], default=0) - 1)}
+        needed.update(self._folder("changes", version) for version in versions["changes"][-1:])
+        stored = [self._folder(kind, version) for kind, numbers in versions.items() for version in numbers]
+        return [folder for folder in stored if folder not in needed]
+
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}-{version:010d}"
+
+    def _versions(self) -> dict[str, list[int]]:
+        versions = {"changes": [], "snapshot": []}
+        for marker in files.find(self.spark, f"{self.path}/*/{_MARKER}"):
+            kind, number = marker.split("/")[-2].split("-")
+            versions[kind].append(int(number))
+        return versions
+
+    def _live_folders(self, as_of: int | None) -> list[str]:
+        """The newest snapshot, if any, followed by the commits after it."""
+        visible = {
+            kind: [version for version in numbers if as_of is None or version <= as_of]
+            for kind, numbers in self._versions().items()
+        }
+        base = max(visible["snapshot"], default=-1)
+        later = [self._folder("changes", version) for version in visible["changes"] if version > base]
+        return later if base < 0 else [self._folder("snapshot", base), *later]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        stored = StructType([*self.schema, *record(_deleted=FLAG, _version=LONG)])
+        rows = self.spark.read.schema(stored).parquet(*folders)
+        return rows if folders else rows.limit(0)
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        folder = self._folder(kind, version)
+        deleted = "_deleted" if "_deleted" in rows.columns else "false AS _deleted"
+        stamped = rows.selectExpr(*self.schema.names, deleted, f"{version}L AS _version")
+        stamped.write.mode("overwrite").parquet(folder)
+        files.create(self.spark, f"{folder}/{_MARKER}")

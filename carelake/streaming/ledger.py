@@ -1,0 +1,53 @@
+"""The memory of an encounter stream: each id's latest delivery so far."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from carelake.operators.grouping import aggregate
+from carelake.operators.joins import matching, union_all
+from carelake.operators.quality import require_present
+from carelake.plans.silver import accept_encounters
+from carelake.schemas import DATE, SOURCE_COLUMNS, TEXT, record
+from carelake.sources.keyed_table import KeyedTable
+
+# A delivery with its fields in order of precedence, so that the latest is simply the greatest.
+_DELIVERY = record(ingest_date=DATE, **dict.fromkeys(SOURCE_COLUMNS["encounters"][1:], TEXT))
+
+
+@dataclass(frozen=True)
+class Revision:
+    """What a batch did to silver encounters: the rows it took away, and those it put in."""
+
+    removed: DataFrame
+    added: DataFrame
+
+
+def _as_silver(entries: DataFrame, delivery: str) -> DataFrame:
+    return accept_encounters(entries.selectExpr("id", f"{delivery}.*"))
+
+
+class EncounterLedger:
+    """Decides which deliveries count, whatever order they come in and however often.
+
+    Invalid deliveries are remembered too, so an older valid one can't revive a voided encounter.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, record(id=TEXT, latest=_DELIVERY, replaced=_DELIVERY), ["id"])
+
+    def record(self, batch: DataFrame, batch_id: int) -> Revision:
+        """Store the deliveries that beat their id's latest, and return the effect on silver."""
+        delivery = f"struct({', '.join(_DELIVERY.names)}) AS delivery"
+        arrived = require_present(batch, ["id"]).selectExpr("id", delivery)
+        known = matching(self.table.read(as_of=batch_id - 1), arrived, ["id"])
+        rivals = union_all(arrived, known.selectExpr("id", "latest AS delivery", "true AS is_stored"))
+        outcome = aggregate(rivals, ["id"], latest="max(delivery)", replaced="max(IF(is_stored, delivery, NULL))")
+        self.table.commit(outcome.where("NOT latest <=> replaced"), batch_id)
+
+        entries = self.table.written_by(batch_id)
+        return Revision(removed=_as_silver(entries, "replaced"), added=_as_silver(entries, "latest"))
+
+    def encounters(self, as_of: int) -> DataFrame:
+        """Silver encounters as they stood after a batch."""
+        return _as_silver(self.table.read(as_of), "latest")

@@ -1,122 +1,122 @@
-"""The studies, ready to run on an archive of deliveries. Each takes a session and the archive's folder."""
+"""The studies, ready to run. Each takes a session and the folder of a lake or of an archive of deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.analytics import conditions, costs, patients, providers, readmissions, sketches, utilization
 from carelake.plans.gold import CALENDAR_START, readmission_flags
-from carelake.plans.warehouse import LAST_FULL_YEAR, Warehouse
+from carelake.plans.warehouse import LAST_FULL_YEAR, open_warehouse
 from carelake.sources.lake import Lake
 
 
 def readmission_windows_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rates within 7, 30, 60 and 90 days, and the cost of the return stays, per payer."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     encounters = warehouse.encounters("payer_id", "stop_ts", "encounter_class", "total_claim_cost")
-    return readmissions.readmission_windows_by_payer(encounters, warehouse.payers())
+    return readmissions.readmission_windows_by_payer(encounters, warehouse.gold("dim_payer"))
 
 
 def readmission_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the stays with each diagnosis end in a readmission."""
-    warehouse = Warehouse(spark, data_dir)
-    return readmissions.readmission_by_condition(warehouse.stays(), warehouse.silver_table("conditions"))
+    warehouse = open_warehouse(spark, data_dir)
+    return readmissions.readmission_by_condition(warehouse.stays(), warehouse.silver("conditions"))
 
 
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of stays linked by 30-day readmissions, with their span and cost."""
-    return readmissions.readmission_chains(Warehouse(spark, data_dir).stays("total_claim_cost"))
+    return readmissions.readmission_chains(open_warehouse(spark, data_dir).stays("total_claim_cost"))
 
 
 def risk_adjusted_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organization's readmissions against those expected from its patients' age and gender."""
-    warehouse = Warehouse(spark, data_dir)
-    return readmissions.risk_adjusted_readmissions(warehouse.stays("organization_id"), warehouse.patients())
+    warehouse = open_warehouse(spark, data_dir)
+    return readmissions.risk_adjusted_readmissions(warehouse.stays("organization_id"), warehouse.gold("dim_patient"))
 
 
 def post_discharge_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each discharge with its first follow-up visit and the days until then."""
-    encounters = Warehouse(spark, data_dir).encounters("stop_ts", "encounter_class")
+    encounters = open_warehouse(spark, data_dir).encounters("stop_ts", "encounter_class")
     return readmissions.post_discharge_followup(readmission_flags(encounters), encounters)
 
 
 def inpatient_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, discharges and occupied beds per organization and day."""
-    encounters = Warehouse(spark, data_dir).encounters("organization_id", "stop_ts", "encounter_class")
+    encounters = open_warehouse(spark, data_dir).encounters("organization_id", "stop_ts", "encounter_class")
     return utilization.inpatient_daily_census(encounters)
 
 
 def frequent_er_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with four or more emergency visits within any 365 days."""
-    return utilization.frequent_er_patients(Warehouse(spark, data_dir).encounters("encounter_class"))
+    return utilization.frequent_er_patients(open_warehouse(spark, data_dir).encounters("encounter_class"))
 
 
 def patient_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's lifetime use, cost, diagnoses and procedures."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return costs.patient_cost_summary(
-        warehouse.patients(),
-        warehouse.fact(),
-        warehouse.silver_table("conditions"),
-        warehouse.silver_table("procedures"),
+        warehouse.gold("dim_patient"),
+        warehouse.gold("fact_encounters"),
+        warehouse.silver("conditions"),
+        warehouse.silver("procedures"),
     )
 
 
 def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all claims that falls on the costliest patients, percentile by percentile."""
-    return costs.cost_concentration(Warehouse(spark, data_dir).encounters("total_claim_cost"))
+    return costs.cost_concentration(open_warehouse(spark, data_dir).encounters("total_claim_cost"))
 
 
 def procedure_cost_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and cost of each procedure per class of encounter."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     encounters = warehouse.encounters("encounter_class")
-    return costs.procedure_cost_by_class(warehouse.silver_table("procedures"), encounters)
+    return costs.procedure_cost_by_class(warehouse.silver("procedures"), encounters)
 
 
 def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients have both of two diagnoses, and how far that exceeds chance."""
-    return conditions.comorbidity_pairs(Warehouse(spark, data_dir).silver_table("conditions"))
+    return conditions.comorbidity_pairs(open_warehouse(spark, data_dir).silver("conditions"))
 
 
 def frequent_condition_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of diagnoses that at least one percent of diagnosed patients share."""
-    return conditions.frequent_condition_sets(Warehouse(spark, data_dir).silver_table("conditions"))
+    return conditions.frequent_condition_sets(open_warehouse(spark, data_dir).silver("conditions"))
 
 
 def condition_prevalence_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and new patients per diagnosis and year, up to the last full year."""
-    diagnoses = Warehouse(spark, data_dir).silver_table("conditions")
+    diagnoses = open_warehouse(spark, data_dir).silver("conditions")
     return conditions.condition_prevalence_yearly(diagnoses, CALENDAR_START.year, LAST_FULL_YEAR)
 
 
 def encounter_address_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter with the address that was on record when it started."""
-    warehouse = Warehouse(spark, data_dir)
-    return patients.encounter_address_as_of(warehouse.encounters(), warehouse.silver_table("patients"))
+    warehouse = open_warehouse(spark, data_dir)
+    return patients.encounter_address_as_of(warehouse.encounters(), warehouse.silver("patients"))
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient ids that belong to one person, since split records hide readmissions."""
-    return patients.patient_identity_clusters(Warehouse(spark, data_dir).delivered("patients"))
+    return patients.patient_identity_clusters(open_warehouse(spark, data_dir).delivered("patients"))
 
 
 def provider_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers ranked by how patients flow to them from other providers."""
-    return providers.provider_flow_rank(Warehouse(spark, data_dir).encounters("provider_id"))
+    return providers.provider_flow_rank(open_warehouse(spark, data_dir).encounters("provider_id"))
 
 
 def approx_unique_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly summaries of patients per class, and roll them up to years and totals."""
-    monthly = sketches.monthly_patient_sketches(Warehouse(spark, data_dir).encounters("encounter_class"))
+    monthly = sketches.monthly_patient_sketches(open_warehouse(spark, data_dir).encounters("encounter_class"))
     stored = Lake.scratch(spark).replace_table(monthly, "serving", "patient_sketches")
     return sketches.roll_up_patient_sketches(stored)
 
 
 def approx_claim_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of claims per year and class."""
-    claims = Warehouse(spark, data_dir).encounters("encounter_class", "total_claim_cost")
+    claims = open_warehouse(spark, data_dir).encounters("encounter_class", "total_claim_cost")
     return sketches.approx_claim_quantiles(claims)
 
 
 def approx_busiest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder patients, house providers and other ids with an outsized share of the deliveries."""
-    return sketches.approx_busiest_keys(Warehouse(spark, data_dir).delivered("encounters"))
+    return sketches.approx_busiest_keys(open_warehouse(spark, data_dir).delivered("encounters"))

@@ -1,35 +1,36 @@
-"""The audits, ready to run on an archive of deliveries. Each takes a session and the archive's folder."""
+"""The audits, ready to run. Each takes a session and the folder of a lake or of an archive of deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.audit import claims, loads, orphans, patient_history, profile
 from carelake.plans.silver import clean_patients
-from carelake.plans.warehouse import REPORTING_DATE, Warehouse
-from carelake.sources.deliveries import load_dates, read_archive, read_delivered
+from carelake.plans.warehouse import REPORTING_DATE, open_warehouse
+from carelake.schemas import SOURCE_TABLES
+from carelake.sources.deliveries import load_dates
 from carelake.sources.lake import Lake
 
 
 def encounter_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the encounter rows that don't reach silver, and list them with the reason."""
-    rejects = loads.encounter_rejects(read_delivered(spark, data_dir, "encounters"))
+    rejects = loads.encounter_rejects(open_warehouse(spark, data_dir).delivered("encounters"))
     stored = Lake.scratch(spark).replace_table(rejects, "quarantine", "encounters")
     return stored.selectExpr("id", "patient", "start_at", "total_claim_cost", "ingest_date", "reason")
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter load's new, late, corrected, resent, repeated and keyless rows."""
-    return loads.load_reconciliation(read_delivered(spark, data_dir, "encounters"))
+    return loads.load_reconciliation(open_warehouse(spark, data_dir).delivered("encounters"))
 
 
 def utilization_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly utilization figures that each load changed."""
-    return loads.utilization_restatement(read_delivered(spark, data_dir, "encounters"))
+    return loads.utilization_restatement(open_warehouse(spark, data_dir).delivered("encounters"))
 
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and unknown ids in each foreign key of silver."""
-    warehouse = Warehouse(spark, data_dir)
-    tables = {name: warehouse.silver_table(name) for name in ("conditions", "procedures", "providers", "payers")}
+    warehouse = open_warehouse(spark, data_dir)
+    tables = {name: warehouse.silver(name) for name in ("conditions", "procedures", "providers", "payers")}
     tables["patients"] = clean_patients(warehouse.delivered("patients"))
     tables["encounters"] = warehouse.encounters("provider_id", "payer_id")
     return orphans.orphan_audit(tables)
@@ -37,22 +38,23 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every source column, with the values that cleaning would turn into null."""
-    return profile.raw_column_profile(read_archive(spark, data_dir))
+    warehouse = open_warehouse(spark, data_dir)
+    return profile.raw_column_profile({table: warehouse.delivered(table) for table in SOURCE_TABLES})
 
 
 def patient_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients whose address in the newest load differs from their current version."""
-    patients = read_delivered(spark, data_dir, "patients")
+    patients = open_warehouse(spark, data_dir).delivered("patients")
     return patient_history.patient_address_changes(patients, max(load_dates(patients), default=REPORTING_DATE))
 
 
 def stale_patient_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients whose current version misses a later death, name or amount."""
-    return patient_history.stale_patient_attributes(read_delivered(spark, data_dir, "patients"))
+    return patient_history.stale_patient_attributes(open_warehouse(spark, data_dir).delivered("patients"))
 
 
 def claim_procedure_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounters whose claim differs from the base price plus the billed procedures."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     encounters = warehouse.encounters("encounter_class", "base_cost", "total_claim_cost")
     return claims.claim_procedure_reconciliation(encounters, warehouse.delivered("procedures"))

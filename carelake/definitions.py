@@ -23,3 +23,8 @@ def definition(name: str) -> str:
     """A statement for the named result that needs only the `raw_` tables and `exec_summary`."""
     tables = ",\n".join(f"{table} AS (\n{_statements()[table]})" for table in _with_dependencies(name))
     return f"WITH {tables}\nSELECT * FROM {name}"
+
+
+def defined_names() -> list[str]:
+    """The names that `definition` knows."""
+    return sorted(_statements())

@@ -1,4 +1,4 @@
-"""The models, ready to run on an archive of deliveries. Each takes a session and the archive's folder."""
+"""The models, ready to run. Each takes a session and the folder of a lake or of an archive of deliveries."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.models import claim_cost, forecast, readmission_risk, segments
 from carelake.plans.gold import with_stay_length
 from carelake.plans.silver import clean_patients
-from carelake.plans.warehouse import LAST_FULL_YEAR, Warehouse
+from carelake.plans.warehouse import LAST_FULL_YEAR, open_warehouse
 
 # The last two full years are held out: models learn from the time before and are judged on these.
 LEARNING_ENDS = date(LAST_FULL_YEAR - 1, 1, 1)
@@ -15,23 +15,24 @@ LEARNING_ENDS = date(LAST_FULL_YEAR - 1, 1, 1)
 
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent discharge's risk of readmission, learned from earlier ones, next to what happened."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     patients = clean_patients(warehouse.delivered("patients"))
     return readmission_risk.readmission_risk(warehouse.stays("reason_desc"), patients, LEARNING_ENDS)
 
 
 def claim_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent claim against the one expected from earlier encounters, to find those worth a review."""
-    claims = Warehouse(spark, data_dir).encounters("stop_ts", "encounter_class", "base_cost", "total_claim_cost")
+    claims = open_warehouse(spark, data_dir).encounters("stop_ts", "encounter_class", "base_cost", "total_claim_cost")
     return claim_cost.claim_excess(with_stay_length(claims), LEARNING_ENDS)
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six segments of patients with similar use and cost, for care management."""
-    encounters = Warehouse(spark, data_dir).encounters("encounter_class", "total_claim_cost")
+    encounters = open_warehouse(spark, data_dir).encounters("encounter_class", "total_claim_cost")
     return segments.patient_segments(encounters)
 
 
 def utilization_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last full year's encounters per class and month, as forecast from the years before and as they were."""
-    return forecast.utilization_forecast(Warehouse(spark, data_dir).utilization(), LAST_FULL_YEAR)
+    monthly = open_warehouse(spark, data_dir).gold("agg_utilization_monthly")
+    return forecast.utilization_forecast(monthly, LAST_FULL_YEAR)

@@ -23,12 +23,12 @@ def lookup(
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose keys occur in `others`; nulls are equal."""
+    """The `rows` whose keys occur in `others`, which should repeat no key often. Nulls are equal."""
     return _filter_by_keys(rows, others, keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose keys don't occur in `others`; nulls are equal."""
+    """The `rows` whose keys don't occur in `others`, which should repeat no key often. Nulls are equal."""
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 

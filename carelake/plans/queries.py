@@ -14,7 +14,7 @@ from carelake.functions.dates import start_of_day
 from carelake.plans import gold, inventory, silver, stages
 from carelake.plans.incremental import apply_load, incremental_fact
 from carelake.plans.refresh import PATIENTS_MERGED, refresh, resume
-from carelake.plans.warehouse import REPORTING_DATE, REPORTING_TIME, Warehouse
+from carelake.plans.warehouse import REPORTING_DATE, REPORTING_TIME, DerivedWarehouse
 from carelake.schemas import SILVER, SOURCE_TABLES, STAR
 from carelake.serving.reports import payer_mix_by_age
 from carelake.session import concurrently
@@ -93,13 +93,13 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole modelling stage on stored silver, and measure the eight tables it stores."""
-    lake, warehouse = Lake.scratch(spark), Warehouse(spark, data_dir)
+    lake, warehouse = Lake.scratch(spark), DerivedWarehouse(spark, data_dir)
 
     def store_silver(table: str) -> None:
         if table == "patients":
-            lake.patient_history.commit(warehouse.silver_table(table))
+            lake.patient_history.commit(warehouse.silver(table))
         else:
-            lake.replace_table(warehouse.silver_table(table), "silver", table)
+            lake.replace_table(warehouse.silver(table), "silver", table)
 
     concurrently(spark, store_silver, ["encounters", "patients", "conditions", "providers", "payers"])
     stages.run_gold(lake, REPORTING_DATE)
@@ -110,7 +110,8 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill an empty lake, refresh it with the newest load, and report its payer mix by age band."""
     lake = Lake.scratch(spark)
     _backfill_then_newest(lake, read_archive(spark, data_dir))
-    return payer_mix_by_age(*(lake.read_table("gold", name) for name in ("fact_encounters", "dim_payer", "dim_patient")))
+    tables = [lake.read_table("gold", name) for name in ("fact_encounters", "dim_payer", "dim_patient")]
+    return payer_mix_by_age(*tables)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +148,13 @@ def refresh_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_patients_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the patient history from each patient's latest record."""
     lake = Lake.scratch(spark)
-    stages.merge_patients(lake, Warehouse(spark, data_dir).delivered("patients"), REPORTING_TIME)
+    stages.merge_patients(lake, DerivedWarehouse(spark, data_dir).delivered("patients"), REPORTING_TIME)
     return lake.patient_history.read()
 
 
 def silver_patients_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the patient history from the earlier loads, then merge the newest load into it."""
-    lake, patients = Lake.scratch(spark), Warehouse(spark, data_dir).delivered("patients")
+    lake, patients = Lake.scratch(spark), DerivedWarehouse(spark, data_dir).delivered("patients")
     previous, newest = _last_two_loads(patients)
     if previous:
         stages.merge_patients(lake, loaded_before(patients, newest), start_of_day(previous))
@@ -164,68 +165,68 @@ def silver_patients_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_patients_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the full address history: a version for every load that changed a patient's address."""
     history = Lake.scratch(spark).patient_history
-    history.commit(Warehouse(spark, data_dir).silver_table("patients"))
+    history.commit(DerivedWarehouse(spark, data_dir).silver("patients"))
     return history.read()
 
 
 def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each encounter's latest delivery, typed, validated and flagged."""
-    return _stored(Warehouse(spark, data_dir).silver_table("encounters"), "silver", "encounters")
+    return _stored(DerivedWarehouse(spark, data_dir).silver("encounters"), "silver", "encounters")
 
 
 def silver_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one typed diagnosis per patient, encounter and code."""
-    return _stored(Warehouse(spark, data_dir).silver_table("conditions"), "silver", "conditions")
+    return _stored(DerivedWarehouse(spark, data_dir).silver("conditions"), "silver", "conditions")
 
 
 def silver_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each provider's latest record."""
-    return _stored(Warehouse(spark, data_dir).silver_table("providers"), "silver", "providers")
+    return _stored(DerivedWarehouse(spark, data_dir).silver("providers"), "silver", "providers")
 
 
 def silver_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each payer's latest name."""
-    return _stored(Warehouse(spark, data_dir).silver_table("payers"), "silver", "payers")
+    return _stored(DerivedWarehouse(spark, data_dir).silver("payers"), "silver", "payers")
 
 
 def silver_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every delivered procedure line, typed."""
-    return _stored(Warehouse(spark, data_dir).silver_table("procedures"), "silver", "procedures")
+    return _stored(DerivedWarehouse(spark, data_dir).silver("procedures"), "silver", "procedures")
 
 
 def silver_dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the count of cleaned encounters and of each quality flag."""
-    return _stored(silver.dq_summary(Warehouse(spark, data_dir).silver_table("encounters")), "silver", "dq_summary")
+    return _stored(silver.dq_summary(DerivedWarehouse(spark, data_dir).silver("encounters")), "silver", "dq_summary")
 
 
 def gold_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current patients with age, age band and a deceased flag."""
-    return _stored(Warehouse(spark, data_dir).patients(), "gold", "dim_patient")
+    return _stored(DerivedWarehouse(spark, data_dir).gold("dim_patient"), "gold", "dim_patient")
 
 
 def gold_fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the encounter fact with stay length, out-of-pocket cost and the readmission flag."""
-    return _stored(Warehouse(spark, data_dir).fact(), "gold", "fact_encounters")
+    return _stored(DerivedWarehouse(spark, data_dir).gold("fact_encounters"), "gold", "fact_encounters")
 
 
 def gold_readmission_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store discharges and 30-day readmissions per provider and month."""
-    return _stored(Warehouse(spark, data_dir).readmissions(), "gold", "agg_readmission_30d")
+    return _stored(DerivedWarehouse(spark, data_dir).gold("agg_readmission_30d"), "gold", "agg_readmission_30d")
 
 
 def gold_cost_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the claims of the encounters in which each condition was diagnosed."""
-    return _stored(Warehouse(spark, data_dir).cost_by_condition(), "gold", "agg_cost_by_condition")
+    return _stored(DerivedWarehouse(spark, data_dir).gold("agg_cost_by_condition"), "gold", "agg_cost_by_condition")
 
 
 def gold_utilization_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store encounters, patients, cost and stay length per month and class."""
-    return _stored(Warehouse(spark, data_dir).utilization(), "gold", "agg_utilization_monthly")
+    return _stored(DerivedWarehouse(spark, data_dir).gold("agg_utilization_monthly"), "gold", "agg_utilization_monthly")
 
 
 def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of the earlier loads, apply the newest load to it, and return what changed."""
-    encounters = Warehouse(spark, data_dir).delivered("encounters")
+    encounters = DerivedWarehouse(spark, data_dir).delivered("encounters")
     _, newest = _last_two_loads(encounters)
     fact = incremental_fact(spark, Lake.scratch(spark).path("live", "fact_encounters"))
     fact.commit(gold.fact_encounters(silver.clean_encounters(loaded_before(encounters, newest))))

@@ -75,8 +75,7 @@ def _run_remaining(
         finished("landing")
     if "bronze" not in done:
         pending = [table for table in SOURCE_TABLES if f"bronze.{table}" not in done]
-        rows = stages.run_bronze(lake, run.run_date, run.clock, pending, lambda name: finished(f"bronze.{name}"))
-        log.info("Refresh %d appended these rows: %s", run.number, rows)
+        stages.run_bronze(lake, run.run_date, run.clock, pending, lambda name: finished(f"bronze.{name}"))
         finished("bronze")
     if "silver" not in done:
         stages.run_silver(lake, run.clock, on_merged=lambda: finished(PATIENTS_MERGED))

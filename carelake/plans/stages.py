@@ -1,5 +1,6 @@
 """The stages of a refresh. Each can be run alone: they share nothing but what is stored in the lake."""
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -8,16 +9,19 @@ from pyspark.sql import DataFrame
 from carelake.functions.dates import time_literal
 from carelake.operators.history import observed, scd2_delta, scd2_initial
 from carelake.plans import gold, silver
+from carelake.plans.warehouse import StoredWarehouse, Warehouse
 from carelake.schemas import SOURCE_TABLES
-from carelake.serving.kpi import kpi_payload, store_kpi_document
+from carelake.serving.kpi import SOURCE_AGGREGATES, kpi_payload, store_kpi_document
 from carelake.serving.narrative import Narrator
 from carelake.serving.summary_log import publish_summary
 from carelake.session import concurrently
-from carelake.sources.bronze import append_bronze, as_delivered, check_appendable, with_lineage
+from carelake.sources.bronze import append_bronze, check_appendable, with_lineage
 from carelake.sources.deliveries import Deliveries, load_dates_by_table, loaded_on
 from carelake.sources.lake import Lake
 from carelake.sources.landing import land_loads, land_snapshot, scan_landing
 
+log = logging.getLogger(__name__)
+
 
 def run_landing(lake: Lake, deliveries: Deliveries, run_date: date | None) -> list[date]:
     """Land one run date, or with `None` every date delivered, and return the dates landed.
@@ -66,6 +70,7 @@ def run_bronze(
 
     def append(table: str) -> int:
         rows = append_bronze(loads[table], lake.path("bronze", table))
+        log.info("Appended %d rows to bronze.%s", rows, table)
         if on_appended:
             on_appended(table)
         return rows
@@ -89,9 +94,7 @@ def merge_patients(lake: Lake, delivered: DataFrame, clock: datetime) -> None:
 
 def run_silver(lake: Lake, clock: datetime, on_merged: Callable[[], None] | None = None) -> None:
     """Merge the patient history, then rebuild the other silver tables from all of bronze."""
-
-    def delivered(table: str) -> DataFrame:
-        return as_delivered(lake.read_table("bronze", table), table)
+    delivered = StoredWarehouse(lake).delivered
 
     def rebuild(table: str) -> None:
         stored = lake.replace_table(silver.CLEANERS[table](delivered(table)), "silver", table)
@@ -104,19 +107,19 @@ def run_silver(lake: Lake, clock: datetime, on_merged: Callable[[], None] | None
     concurrently(lake.spark, rebuild, silver.CLEANERS)
 
 
-def store_gold(lake: Lake, silver_table: Callable[[str], DataFrame], as_of: date) -> None:
-    """Replace the star schema, given a way to get each silver table. Aggregates read the written fact."""
+def store_gold(lake: Lake, source: Warehouse, as_of: date) -> None:
+    """Replace the star schema from a warehouse's silver tables. The aggregates read the written fact."""
     base_tables = {
-        "fact_encounters": gold.fact_encounters(silver_table("encounters")),
-        "dim_patient": gold.dim_patient(silver_table("patients"), as_of),
-        "dim_provider": silver_table("providers"),
-        "dim_payer": silver_table("payers"),
+        "fact_encounters": gold.fact_encounters(source.silver("encounters")),
+        "dim_patient": gold.dim_patient(source.silver("patients"), as_of),
+        "dim_provider": source.silver("providers"),
+        "dim_payer": source.silver("payers"),
         "dim_date": gold.dim_date(lake.spark),
     }
     fact = lake.replace_tables("gold", base_tables)["fact_encounters"]
     aggregates = {
         "agg_readmission_30d": gold.agg_readmission_30d(fact),
-        "agg_cost_by_condition": gold.agg_cost_by_condition(silver_table("conditions"), fact),
+        "agg_cost_by_condition": gold.agg_cost_by_condition(source.silver("conditions"), fact),
         "agg_utilization_monthly": gold.agg_utilization_monthly(fact),
     }
     lake.replace_tables("gold", aggregates)
@@ -124,14 +127,10 @@ def store_gold(lake: Lake, silver_table: Callable[[str], DataFrame], as_of: date
 
 def run_gold(lake: Lake, as_of: date) -> None:
     """Replace the star schema from the stored silver tables, with ages as of the given day."""
-    store_gold(lake, lambda table: lake.read_table("silver", table), as_of)
+    store_gold(lake, StoredWarehouse(lake), as_of)
 
 
 def run_summary(lake: Lake, clock: datetime, narrator: Narrator) -> str:
     """Store the KPI document from gold's aggregates, then log and return its narration."""
-    payload = kpi_payload(
-        lake.read_table("gold", "agg_utilization_monthly"),
-        lake.read_table("gold", "agg_cost_by_condition"),
-        lake.read_table("gold", "agg_readmission_30d"),
-    )
+    payload = kpi_payload(*(lake.read_table("gold", name) for name in SOURCE_AGGREGATES))
     return publish_summary(lake, store_kpi_document(lake, payload), narrator, clock)

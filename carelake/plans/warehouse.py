@@ -1,4 +1,4 @@
-"""Silver and gold as plans over an archive of deliveries, for questions asked without a stored lake."""
+"""One way to ask for silver and gold tables, whether they are stored in a lake or still to be derived."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.dates import start_of_day
 from carelake.plans import gold, silver
-from carelake.sources.deliveries import read_delivered
+from carelake.sources.bronze import as_delivered
+from carelake.sources.deliveries import read_archived_summaries, read_delivered
+from carelake.sources.lake import Lake
 
 # The day that the ready-made queries report on. It is fixed, so that their results can be reproduced.
 REPORTING_DATE = date(2026, 1, 1)
@@ -16,8 +18,8 @@ LAST_FULL_YEAR = REPORTING_DATE.year - 1
 
 
 @dataclass(frozen=True)
-class Warehouse:
-    """Derives each table on demand from the `raw_<table>.parquet` tables in `data_dir`; stores nothing."""
+class DerivedWarehouse:
+    """Derives each table on demand from the archive of deliveries in `data_dir`, and stores nothing."""
 
     spark: SparkSession
     data_dir: str
@@ -27,49 +29,76 @@ class Warehouse:
         """Every delivered row of a source table."""
         return read_delivered(self.spark, self.data_dir, table)
 
-    def silver_table(self, table: str) -> DataFrame:
+    def silver(self, table: str) -> DataFrame:
         """The cleaned form of a source table; for patients, the address history over all loads."""
         clean = silver.patient_history if table == "patients" else silver.CLEANERS[table]
         return clean(self.delivered(table))
 
+    def gold(self, table: str) -> DataFrame:
+        """A gold table by its name."""
+        match table:
+            case "dim_date":
+                return gold.dim_date(self.spark)
+            case "dim_patient":
+                return gold.dim_patient(self.silver("patients"), self.as_of)
+            case "dim_provider":
+                return self.silver("providers")
+            case "dim_payer":
+                return self.silver("payers")
+            case "fact_encounters":
+                return gold.fact_encounters(self.silver("encounters"))
+            case "agg_readmission_30d":
+                return gold.agg_readmission_30d(self.stays("provider_id"))
+            case "agg_cost_by_condition":
+                return gold.agg_cost_by_condition(self.silver("conditions"), self.encounters("total_claim_cost"))
+            case "agg_utilization_monthly":
+                encounters = self.encounters("stop_ts", "encounter_class", "total_claim_cost")
+                return gold.agg_utilization_monthly(gold.with_stay_length(encounters))
+            case "exec_summary":
+                return read_archived_summaries(self.spark, self.data_dir)
+        raise KeyError(f"Gold has no table {table}")
+
     def encounters(self, *fields: str) -> DataFrame:
         """Silver encounters with just id, patient, start and the named fields."""
         return silver.encounter_fields(self.delivered("encounters"), fields)
 
     def stays(self, *fields: str) -> DataFrame:
-        """The fact's inpatient rows, with times, stay length, readmission flag and the named fields."""
+        """The fact's inpatient rows, with at least their times, length, flag and the named fields."""
         encounters = self.encounters("stop_ts", "encounter_class", *fields)
         return gold.with_stay_length(gold.readmission_flags(encounters))
 
-    def fact(self) -> DataFrame:
-        """The whole encounter fact."""
-        return gold.fact_encounters(self.silver_table("encounters"))
 
-    def patients(self) -> DataFrame:
-        """The patient dimension."""
-        return gold.dim_patient(self.silver_table("patients"), self.as_of)
+@dataclass(frozen=True)
+class StoredWarehouse:
+    """The same tables as scans of a refreshed lake, so that a query pays for no cleaning or modelling."""
+
+    lake: Lake
+
+    def delivered(self, table: str) -> DataFrame:
+        """Every ingested row of a source table."""
+        return as_delivered(self.lake.read_table("bronze", table), table)
+
+    def silver(self, table: str) -> DataFrame:
+        """A silver table by its name."""
+        return self.lake.read_table("silver", table)
 
-    def providers(self) -> DataFrame:
-        """The provider dimension."""
-        return self.silver_table("providers")
+    def gold(self, table: str) -> DataFrame:
+        """A gold table by its name."""
+        return self.lake.read_table("gold", table)
 
-    def payers(self) -> DataFrame:
-        """The payer dimension."""
-        return self.silver_table("payers")
+    def encounters(self, *fields: str) -> DataFrame:
+        """Silver encounters with just id, patient, start and the named fields."""
+        return self.silver("encounters").selectExpr(*silver.REQUIRED_ENCOUNTER_FIELDS, *fields)
+
+    def stays(self, *fields: str) -> DataFrame:
+        """The fact's inpatient rows; Spark reads only the fields that are used."""
+        return gold.of_class(self.gold("fact_encounters"), "inpatient")
 
-    def calendar(self) -> DataFrame:
-        """The date dimension."""
-        return gold.dim_date(self.spark)
 
-    def readmissions(self) -> DataFrame:
-        """The aggregate of readmissions per provider and month."""
-        return gold.agg_readmission_30d(self.stays("provider_id"))
+Warehouse = DerivedWarehouse | StoredWarehouse
 
-    def cost_by_condition(self) -> DataFrame:
-        """The aggregate of claims per diagnosis."""
-        return gold.agg_cost_by_condition(self.silver_table("conditions"), self.encounters("total_claim_cost"))
 
-    def utilization(self) -> DataFrame:
-        """The aggregate of encounters per month and class."""
-        encounters = self.encounters("stop_ts", "encounter_class", "total_claim_cost")
-        return gold.agg_utilization_monthly(gold.with_stay_length(encounters))
+def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse in a folder that is either a refreshed lake or an archive of deliveries."""
+    lake = Lake(spark, folder)
+    return StoredWarehouse(lake) if lake.has_table("bronze", "encounters") else DerivedWarehouse(spark, folder)

@@ -1,13 +1,13 @@
 """A caller's own SQL on the gold views: one read-only statement, with a cap on the rows returned.
 
-`spark.sql` runs a command as soon as it sees one, so the text is first checked with Spark's own parser.
-This guards against mistakes, such as those of generated SQL. It doesn't replace access control.
+`spark.sql` runs a command as soon as it sees one, so Spark's own parser is first asked whether the text
+is a query. This guards against mistakes, such as those of generated SQL. It doesn't replace access control.
 """
 
 import json
 from collections import defaultdict
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.serving.views import SCHEMA
@@ -16,13 +16,10 @@ MAX_ROWS = 200
 # A select with neither a limit nor grouping lists single records, and gets fewer of them.
 MAX_PLAIN_ROWS = 100
 
-# Ways for a select to run outside code, or to compute a name so that it can't be checked.
-_REFUSED_FUNCTIONS = {"java_method", "reflect", "try_reflect"}
-_REFUSED_CLAUSES = {
-    "ExpressionWithUnresolvedIdentifier": "IDENTIFIER",
-    "PlanWithUnresolvedIdentifier": "IDENTIFIER",
-    "ScriptTransformation": "TRANSFORM",
-}
+# The plan nodes behind reflect, java_method and TRANSFORM, through which a select can run outside code.
+_OUTSIDE_CODE = ("CallMethodViaReflection", "TryReflect", "ScriptTransformation")
+# The plan nodes that read stored data.
+_SCANS = ("LogicalRelation", "HiveTableRelation", "DataSourceV2Relation")
 
 
 class StatementRefused(ValueError):
@@ -34,45 +31,35 @@ def query_gold(
 ) -> DataFrame:
     """The first rows of a select, in its own order. Raises `StatementRefused` before anything is run."""
     statement = sql.strip().removesuffix(";")
-    nodes = _parse_query(spark, statement)
-    _check_read_only(nodes)
-    is_plain = not nodes["GlobalLimit"] and not nodes["Aggregate"]
-    return spark.sql(statement).limit(min(max_rows, max_plain_rows) if is_plain else max_rows)
+    if "${" in statement:
+        raise StatementRefused("Settings and environment variables may not be substituted.")
+    try:
+        as_written = _nodes_by_kind(spark._jsparkSession.sessionState().sqlParser().parseQuery(statement))
+        result = spark.sql(statement)
+    except AnalysisException as error:
+        raise StatementRefused(f"Expected exactly one select that Spark can run. {error}") from None
+    _check_reads_only_gold(_nodes_by_kind(result._jdf.queryExecution().analyzed()))
 
+    is_plain = not as_written["GlobalLimit"] and not as_written["Aggregate"]
+    return result.limit(min(max_rows, max_plain_rows) if is_plain else max_rows)
 
-def _parse_query(spark: SparkSession, statement: str) -> dict[str, list[dict]]:
-    """The nodes of a query's syntax tree by their kind, those of subqueries included."""
-    try:
-        tree = spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
-    except ParseException as error:
-        raise StatementRefused(f"Expected exactly one select. {error}") from None
 
+def _nodes_by_kind(plan) -> dict[str, list[dict]]:
+    """The operators and expressions of a logical plan, those of its subqueries included."""
     nodes = defaultdict(list)
 
     def note(node: dict) -> dict:
         nodes[node.get("class", "").rpartition(".")[2]].append(node)
         return node
 
-    json.loads(tree.toJSON(), object_hook=note)
+    json.loads(plan.toJSON(), object_hook=note)
     return nodes
 
 
-def _name_parts(printed: str) -> list[str]:
-    """The parts of a dotted name, which the tree prints as `[a, b]`."""
-    return printed[1:-1].lower().split(", ")
-
-
-def _check_read_only(nodes: dict[str, list[dict]]) -> None:
-    for kind, clause in _REFUSED_CLAUSES.items():
-        if nodes[kind]:
-            raise StatementRefused(f"{clause} is not allowed.")
-    for call in nodes["UnresolvedFunction"]:
-        function = _name_parts(call["nameParts"])[-1]
-        if function in _REFUSED_FUNCTIONS:
-            raise StatementRefused(f"The function {function} is not allowed.")
-
-    own_tables = {cte["_1"].lower() for node in nodes["UnresolvedWith"] for cte in node["cteRelations"]}
-    for relation in nodes["UnresolvedRelation"]:
-        *schema, table = _name_parts(relation["multipartIdentifier"])
-        if schema != [SCHEMA] and (schema or table not in own_tables):
-            raise StatementRefused(f"{'.'.join([*schema, table])} is not a view in {SCHEMA}.")
+def _check_reads_only_gold(nodes: dict[str, list[dict]]) -> None:
+    if any(nodes[kind] for kind in _OUTSIDE_CODE):
+        raise StatementRefused("A statement may not call Java methods or scripts.")
+    schemas = [view["desc"]["identifier"].get("database") for view in nodes["View"]]
+    # Each gold view holds exactly one scan, so any further scan reads something else.
+    if set(schemas) - {SCHEMA} or sum(len(nodes[kind]) for kind in _SCANS) > len(schemas):
+        raise StatementRefused(f"A statement may read only the views in {SCHEMA}.")

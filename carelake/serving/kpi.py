@@ -9,6 +9,7 @@ from carelake.operators.joins import union_all
 from carelake.schemas import DOUBLE, STAR, record
 from carelake.sources.lake import Lake
 
+SOURCE_AGGREGATES = ("agg_utilization_monthly", "agg_cost_by_condition", "agg_readmission_30d")
 RECENT_UTILIZATION_ROWS = 24
 TOP_CONDITIONS = 10
 KPI_DOCUMENT = record(
@@ -41,7 +42,7 @@ def _as_list(ranked: DataFrame) -> DataFrame:
 
 
 def kpi_payload(monthly: DataFrame, cost_by_condition: DataFrame, agg_readmission: DataFrame) -> DataFrame:
-    """The document as one row of the schema `KPI_DOCUMENT`, built from the three gold aggregates alone."""
+    """The document as one row of the schema `KPI_DOCUMENT`, built from the `SOURCE_AGGREGATES` alone."""
     members = [
         _as_list(recent_utilization(monthly)),
         _as_list(top_conditions(cost_by_condition)),

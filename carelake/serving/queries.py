@@ -1,20 +1,18 @@
-"""Ready-made reports and dashboards over an archive of deliveries. Each takes a session and its folder."""
+"""Ready-made reports and dashboards. Each takes a session and the folder of a lake or of an archive."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.joins import union_all
-from carelake.plans import gold
 from carelake.plans.stages import store_gold
-from carelake.plans.warehouse import LAST_FULL_YEAR, REPORTING_TIME, Warehouse
+from carelake.plans.warehouse import LAST_FULL_YEAR, REPORTING_DATE, REPORTING_TIME, Warehouse, open_warehouse
 from carelake.serving import kpi, reports, star, summary_log
 from carelake.serving.adhoc import query_gold
 from carelake.serving.measures import measure_subtotals, measures
 from carelake.serving.narrative import RuleBasedNarrator
 from carelake.serving.views import describe_gold_views, register_gold_views
 from carelake.serving.year_over_year import cost_yoy_pct
-from carelake.sources.deliveries import read_archived_summaries
 from carelake.sources.lake import Lake
 
 STAR_COLUMNS = """
@@ -34,11 +32,24 @@ SAVED_STATEMENTS = {
 }
 
 
+def _gold(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    return list(map(open_warehouse(spark, data_dir).gold, tables))
+
+
+def _star(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
+    fact, *tables = _gold(spark, data_dir, "fact_encounters", *dimensions)
+    return star.star_join(fact, **dict(zip(dimensions, tables)))
+
+
+def _store_kpis(lake: Lake, source: Warehouse) -> DataFrame:
+    return kpi.store_kpi_document(lake, kpi.kpi_payload(*map(source.gold, kpi.SOURCE_AGGREGATES)))
+
+
 def gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold, expose its nine tables as SQL views, and list each view's columns and rows."""
-    warehouse, lake = Warehouse(spark, data_dir), Lake.scratch(spark)
-    store_gold(lake, warehouse.silver_table, warehouse.as_of)
-    summary_log.append_entries(lake, read_archived_summaries(spark, data_dir))
+    warehouse, lake = open_warehouse(spark, data_dir), Lake.scratch(spark)
+    store_gold(lake, warehouse, REPORTING_DATE)
+    summary_log.append_entries(lake, warehouse.gold("exec_summary"))
     register_gold_views(lake)
     return describe_gold_views(spark)
 
@@ -46,7 +57,7 @@ def gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_gold_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved SQL statements on the fact's view, and number the capped rows that each returns."""
     lake = Lake.scratch(spark)
-    lake.replace_table(Warehouse(spark, data_dir).fact(), "gold", "fact_encounters")
+    lake.replace_table(open_warehouse(spark, data_dir).gold("fact_encounters"), "gold", "fact_encounters")
     register_gold_views(lake, ["fact_encounters"])
     answers = [
         query_gold(spark, sql).selectExpr(
@@ -62,108 +73,90 @@ def adhoc_gold_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters and total claims per payer name, costliest first."""
-    warehouse = Warehouse(spark, data_dir)
-    return reports.cost_by_payer(warehouse.encounters("payer_id", "total_claim_cost"), warehouse.payers())
+    warehouse = open_warehouse(spark, data_dir)
+    return reports.cost_by_payer(warehouse.encounters("payer_id", "total_claim_cost"), warehouse.gold("dim_payer"))
 
 
 def top_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payer with the highest total claims."""
-    warehouse = Warehouse(spark, data_dir)
-    return reports.top_payer(warehouse.encounters("payer_id", "total_claim_cost"), warehouse.payers())
+    warehouse = open_warehouse(spark, data_dir)
+    return reports.top_payer(warehouse.encounters("payer_id", "total_claim_cost"), warehouse.gold("dim_payer"))
 
 
 def provider_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day readmission rate of each provider name with at least 20 discharges."""
-    warehouse = Warehouse(spark, data_dir)
-    return reports.provider_readmission_rates(warehouse.readmissions(), warehouse.providers())
+    return reports.provider_readmission_rates(*_gold(spark, data_dir, "agg_readmission_30d", "dim_provider"))
 
 
 def top_readmission_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten provider names with the highest readmission rate."""
-    warehouse = Warehouse(spark, data_dir)
-    return reports.top_readmission_providers(warehouse.readmissions(), warehouse.providers())
+    return reports.top_readmission_providers(*_gold(spark, data_dir, "agg_readmission_30d", "dim_provider"))
 
 
 def los_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean length of inpatient stays per age band."""
-    warehouse = Warehouse(spark, data_dir)
-    encounters = gold.with_stay_length(warehouse.encounters("stop_ts", "encounter_class"))
-    return reports.los_by_age_group(encounters, warehouse.patients())
+    warehouse = open_warehouse(spark, data_dir)
+    return reports.los_by_age_group(warehouse.stays(), warehouse.gold("dim_patient"))
 
 
 def er_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emergency encounters per year."""
-    return reports.er_by_year(Warehouse(spark, data_dir).encounters("encounter_class"))
+    return reports.er_by_year(open_warehouse(spark, data_dir).encounters("encounter_class"))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its patient, provider, payer and calendar attributes, for self-service analysis."""
-    warehouse = Warehouse(spark, data_dir)
-    widened = star.star_join(
-        warehouse.fact(),
-        dim_patient=warehouse.patients(),
-        dim_provider=warehouse.providers(),
-        dim_payer=warehouse.payers(),
-        dim_date=warehouse.calendar(),
-    )
-    return widened.selectExpr(*STAR_COLUMNS)
+    return _star(spark, data_dir, "dim_patient", "dim_provider", "dim_payer", "dim_date").selectExpr(*STAR_COLUMNS)
 
 
 def measures_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard measures over all encounters."""
-    return measures(Warehouse(spark, data_dir).fact())
+    return measures(_star(spark, data_dir))
 
 
 def measures_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures per calendar year and encounter class."""
-    warehouse = Warehouse(spark, data_dir)
-    dated = star.star_join(warehouse.fact(), dim_date=warehouse.calendar())
-    return measures(dated, by=["year", "encounter_class"])
+    return measures(_star(spark, data_dir, "dim_date"), by=["year", "encounter_class"])
 
 
 def measures_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures per patient state, age band, gender and race."""
-    warehouse = Warehouse(spark, data_dir)
-    with_patients = star.star_join(warehouse.fact(), dim_patient=warehouse.patients())
-    per_group = measures(with_patients, by=["patient_state", "age_group", "gender", "race"])
-    return per_group.withColumnRenamed("patient_state", "state")
+    groups = measures(_star(spark, data_dir, "dim_patient"), by=["patient_state", "age_group", "gender", "race"])
+    return groups.withColumnRenamed("patient_state", "state")
 
 
 def measures_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scorecard of the measures per provider; unknown providers share one blank row."""
-    warehouse = Warehouse(spark, data_dir)
-    with_providers = star.star_join(warehouse.fact(), dim_provider=warehouse.providers())
-    scorecard = measures(with_providers, by=["known_provider_id", "provider_name", "specialty"])
-    return scorecard.withColumnRenamed("known_provider_id", "provider_id")
+    by = ["known_provider_id", "provider_name", "specialty"]
+    return measures(_star(spark, data_dir, "dim_provider"), by=by).withColumnRenamed(by[0], "provider_id")
 
 
 def measures_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures per payer for outpatient and urgent care in the last full year."""
-    warehouse = Warehouse(spark, data_dir)
-    widened = star.star_join(warehouse.fact(), dim_payer=warehouse.payers(), dim_date=warehouse.calendar())
     return measures(
-        widened, by=["payer_name"], where=f"year = {LAST_FULL_YEAR}", classes=["outpatient", "urgentcare"]
+        _star(spark, data_dir, "dim_payer"),
+        by=["payer_name"],
+        where=f"start_date_key BETWEEN {LAST_FULL_YEAR}0101 AND {LAST_FULL_YEAR}1231",
+        classes=["outpatient", "urgentcare"],
     )
 
 
 def measures_calendar_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures in total and per year, quarter and month."""
-    warehouse = Warehouse(spark, data_dir)
-    dated = star.star_join(warehouse.fact(), dim_date=warehouse.calendar())
-    return measure_subtotals(dated, ["year", "quarter", "month"])
+    return measure_subtotals(_star(spark, data_dir, "dim_date"), ["year", "quarter", "month"])
 
 
 def cost_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims against the year before, for every year, quarter and month of the calendar."""
-    return cost_yoy_pct(Warehouse(spark, data_dir).encounters("total_claim_cost"))
+    return cost_yoy_pct(open_warehouse(spark, data_dir).encounters("total_claim_cost"))
 
 
 def cost_yoy_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims against the year before, per payer, class and month of the last full year."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     claims = warehouse.encounters("payer_id", "encounter_class", "total_claim_cost")
     compared = cost_yoy_pct(
-        star.star_join(claims, dim_payer=warehouse.payers()),
+        star.star_join(claims, dim_payer=warehouse.gold("dim_payer")),
         grains=["month"],
         by=["payer_name", "encounter_class"],
         first_year=LAST_FULL_YEAR,
@@ -174,43 +167,33 @@ def cost_yoy_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rows of monthly utilization."""
-    return kpi.recent_utilization(Warehouse(spark, data_dir).utilization())
+    return kpi.recent_utilization(open_warehouse(spark, data_dir).gold("agg_utilization_monthly"))
 
 
 def top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten costliest conditions."""
-    return kpi.top_conditions(Warehouse(spark, data_dir).cost_by_condition())
+    return kpi.top_conditions(open_warehouse(spark, data_dir).gold("agg_cost_by_condition"))
 
 
 def overall_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all inpatient stays that a readmission follows within 30 days."""
-    return kpi.overall_readmission_rate(Warehouse(spark, data_dir).readmissions())
-
-
-def _store_kpis(warehouse: Warehouse, lake: Lake) -> DataFrame:
-    fact = warehouse.fact()
-    payload = kpi.kpi_payload(
-        gold.agg_utilization_monthly(fact),
-        gold.agg_cost_by_condition(warehouse.silver_table("conditions"), fact),
-        gold.agg_readmission_30d(fact),
-    )
-    return kpi.store_kpi_document(lake, payload)
+    return kpi.overall_readmission_rate(open_warehouse(spark, data_dir).gold("agg_readmission_30d"))
 
 
 def kpi_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the KPI document behind the management summary, and return its content as rows."""
-    return kpi.kpi_rows(_store_kpis(Warehouse(spark, data_dir), Lake.scratch(spark)))
+    return kpi.kpi_rows(_store_kpis(Lake.scratch(spark), open_warehouse(spark, data_dir)))
 
 
 def exec_summary_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Narrate the KPI document as the reporting day ends, add that to the archived log, and return it."""
-    lake = Lake.scratch(spark)
-    summary_log.append_entries(lake, read_archived_summaries(spark, data_dir))
-    document = _store_kpis(Warehouse(spark, data_dir), lake)
+    """Narrate the KPI document as the reporting day ends, add that to a copy of the log, and return the copy."""
+    warehouse, lake = open_warehouse(spark, data_dir), Lake.scratch(spark)
+    summary_log.append_entries(lake, warehouse.gold("exec_summary"))
+    document = _store_kpis(lake, warehouse)
     summary_log.publish_summary(lake, document, RuleBasedNarrator(), REPORTING_TIME + timedelta(days=1))
     return lake.read_table("gold", "exec_summary")
 
 
 def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest management summary in the archived log."""
-    return summary_log.latest_summary(read_archived_summaries(spark, data_dir))
+    """The newest management summary in the log."""
+    return summary_log.latest_summary(open_warehouse(spark, data_dir).gold("exec_summary"))

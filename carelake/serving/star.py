@@ -1,6 +1,7 @@
 """The fact widened with the attributes of its dimensions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelake.operators.joins import lookup
 
@@ -29,5 +30,7 @@ def star_join(
     if dim_payer is not None:
         star = lookup(star, dim_payer, "payer_id")
     if dim_date is not None:
-        star = star.join(dim_date.withColumnRenamed("date_key", "start_date_key"), "start_date_key", "left")
+        # One row a day is all that a calendar can hold, so this is the one dimension that is always small.
+        calendar = F.broadcast(dim_date.withColumnRenamed("date_key", "start_date_key"))
+        star = star.join(calendar, "start_date_key", "left")
     return star

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelake.functions.dates import time_literal
 from carelake.operators.grouping import aggregate
@@ -18,8 +19,8 @@ def append_entries(lake: Lake, entries: DataFrame) -> None:
 
 def append_summary(lake: Lake, generated_at: datetime, model: str, summary: str) -> None:
     """Add one entry."""
-    entry = f"SELECT {time_literal(generated_at)} AS generated_at, :model AS model, :summary AS summary"
-    append_entries(lake, lake.spark.sql(entry, args={"model": model, "summary": summary}))
+    entry = lake.spark.sql(f"SELECT {time_literal(generated_at)} AS generated_at")
+    append_entries(lake, entry.withColumns({"model": F.lit(model), "summary": F.lit(summary)}))
 
 
 def publish_summary(lake: Lake, kpi_document: DataFrame, narrator: Narrator, generated_at: datetime) -> str:

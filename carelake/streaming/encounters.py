@@ -113,7 +113,7 @@ class LiveUtilization(_FromEncounters):
         """Commit the new visit counts, and return each one's effect on its group's distinct `patients`."""
         keys = self.members.keys
         moves = bookings.selectExpr(*keys, "bigint(direction) AS visits", "0L AS visits_before")
-        known = matching(self.members.read(as_of=batch_id - 1), moves, keys)
+        known = matching(self.members.read(as_of=batch_id - 1), moves.selectExpr(*keys).distinct(), keys)
         counts = aggregate(
             union_all(moves, known.selectExpr(*keys, "visits", "visits AS visits_before")),
             keys,

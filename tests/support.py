@@ -2,7 +2,9 @@
 
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -112,3 +114,10 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = df.toArrow(), run_sql(sql, data_dir)
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} instead of {_layout(expected)}"
     assert_same_rows(_tuples(actual), _tuples(expected))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as `explain` prints it; after an action, that is the plan that was run."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()

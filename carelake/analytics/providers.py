@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from carelake.operators.graph import pagerank
+from carelake.operators.grouping import aggregate
 from carelake.operators.quality import require_present
-from carelake.plans.gold import with_next_encounter
+from carelake.plans.gold import ROUTINE_CLASSES, of_class, with_next_encounter
 
 
 def provider_flow_rank(encounters: DataFrame, iterations: int = 20) -> DataFrame:
@@ -14,3 +15,23 @@ def provider_flow_rank(encounters: DataFrame, iterations: int = 20) -> DataFrame
         "provider_id AS source", "nullif(next_visit.provider_id, provider_id) AS target", "1 AS weight"
     )
     return pagerank(moves, iterations).toDF("provider_id", "moves_in", "moves_out", "score")
+
+
+def continuity_of_care(encounters: DataFrame, min_visits: int = 3) -> DataFrame:
+    """How much of each patient's routine care stays with one provider.
+
+    `usual_provider_share` is the share of visits to the most visited provider. `continuity_index` is the
+    Bice-Boxerman index: the chance that two of the patient's visits were with the same provider.
+    """
+    routine = require_present(of_class(encounters, *ROUTINE_CLASSES), ["provider_id"])
+    per_provider = aggregate(routine, ["patient_id", "provider_id"], seen="count(*)")
+    per_patient = aggregate(
+        per_provider,
+        ["patient_id"],
+        visits="sum(seen)",
+        providers="count(*)",
+        usual_provider_id="min(struct(-seen, provider_id)).provider_id",
+        usual_provider_share="max(seen) / sum(seen)",
+        continuity_index="try_divide(sum(double(seen) * (seen - 1)), double(sum(seen)) * (sum(seen) - 1))",
+    )
+    return per_patient.where(f"visits >= {min_visits}")

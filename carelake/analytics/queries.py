@@ -8,6 +8,19 @@ from carelake.plans.warehouse import LAST_FULL_YEAR, open_warehouse
 from carelake.sources.lake import Lake
 
 
+def readmission_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 30-day readmission: the earlier stay, the return stay and the days between them."""
+    encounters = open_warehouse(spark, data_dir).encounters("provider_id", "stop_ts", "encounter_class")
+    return readmissions.readmission_pairs(encounters)
+
+
+def hidden_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readmissions that the fact misses because one person has several patient ids."""
+    warehouse = open_warehouse(spark, data_dir)
+    people = patients.patient_identity_clusters(warehouse.delivered("patients"))
+    return readmissions.hidden_readmissions(warehouse.encounters("stop_ts", "encounter_class"), people)
+
+
 def readmission_windows_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rates within 7, 30, 60 and 90 days, and the cost of the return stays, per payer."""
     warehouse = open_warehouse(spark, data_dir)
@@ -49,6 +62,12 @@ def frequent_er_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.frequent_er_patients(open_warehouse(spark, data_dir).encounters("encounter_class"))
 
 
+def er_return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each organization's emergency patients are back in emergency care within 72 hours."""
+    encounters = open_warehouse(spark, data_dir).encounters("organization_id", "stop_ts", "encounter_class")
+    return utilization.er_return_visits(encounters)
+
+
 def patient_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's lifetime use, cost, diagnoses and procedures."""
     warehouse = open_warehouse(spark, data_dir)
@@ -104,6 +123,11 @@ def provider_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.provider_flow_rank(open_warehouse(spark, data_dir).encounters("provider_id"))
 
 
+def continuity_of_care(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each patient's routine care stays with one provider."""
+    return providers.continuity_of_care(open_warehouse(spark, data_dir).encounters("provider_id", "encounter_class"))
+
+
 def approx_unique_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly summaries of patients per class, and roll them up to years and totals."""
     monthly = sketches.monthly_patient_sketches(open_warehouse(spark, data_dir).encounters("encounter_class"))

@@ -10,11 +10,18 @@ from carelake.operators.grouping import aggregate
 from carelake.operators.joins import lookup, union_all
 from carelake.operators.quality import require_present
 from carelake.operators.sequences import with_running
-from carelake.plans.gold import ENCOUNTER_ORDER, READMISSION_DAYS, of_class, readmitted_within, with_next_stay
+from carelake.plans.gold import (
+    ENCOUNTER_ORDER,
+    READMISSION_DAYS,
+    ROUTINE_CLASSES,
+    of_class,
+    readmission_flags,
+    readmitted_within,
+    with_next_stay,
+)
 from carelake.serving.reports import with_payer
 
 WINDOWS_IN_DAYS = (7, 30, 60, 90)
-FOLLOWUP_CLASSES = ("outpatient", "ambulatory", "wellness")
 
 
 def readmission_pairs(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
@@ -129,7 +136,7 @@ def risk_adjusted_readmissions(
 
 
 def post_discharge_followup(stays: DataFrame, encounters: DataFrame) -> DataFrame:
-    """For each finished inpatient stay, the patient's first follow-up visit at or after its stop.
+    """For each finished inpatient stay, the patient's first routine visit at or after its stop.
 
     The fact serves as both arguments. Discharges and visits are laid on one timeline per patient and read
     backwards, so no discharge is ever compared with each visit.
@@ -137,7 +144,7 @@ def post_discharge_followup(stays: DataFrame, encounters: DataFrame) -> DataFram
     discharges = require_present(of_class(stays, "inpatient"), ["stop_ts"]).selectExpr(
         "encounter_id", "patient_id", "readmitted_30d", "stop_ts AS moment", "false AS is_visit"
     )
-    visits = of_class(encounters, *FOLLOWUP_CLASSES).selectExpr(
+    visits = of_class(encounters, *ROUTINE_CLASSES).selectExpr(
         "encounter_id", "patient_id", "start_ts AS moment", "true AS is_visit"
     )
     timeline = with_running(
@@ -157,3 +164,22 @@ def post_discharge_followup(stays: DataFrame, encounters: DataFrame) -> DataFram
         "followup.encounter_id AS followup_encounter_id",
         f"{days_apart('moment', 'followup.moment')} AS days_to_followup",
     )
+
+
+def hidden_readmissions(encounters: DataFrame, people: DataFrame) -> DataFrame:
+    """Readmissions that go unflagged because the return stay was recorded under another id of the same person.
+
+    `people` is the result of `patient_identity_clusters`. Only persons with several ids are looked at.
+    """
+    split = people.where("person_size > 1").selectExpr("patient_id", "person_id")
+    flagged = readmission_flags(lookup(of_class(encounters, "inpatient"), split, "patient_id", "inner"))
+    by_person = flagged.withColumnRenamed("patient_id", "recorded_as").withColumnRenamed("person_id", "patient_id")
+    stays = with_next_stay(by_person, ["encounter_id", "recorded_as"])
+    return stays.where(f"readmitted_30d = 0 AND {readmitted_within(READMISSION_DAYS)}").selectExpr(
+        "encounter_id",
+        "patient_id AS person_id",
+        "recorded_as AS patient_id",
+        "next_stay.encounter_id AS next_encounter_id",
+        "next_stay.recorded_as AS next_patient_id",
+        "gap_days",
+    )

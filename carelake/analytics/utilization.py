@@ -1,16 +1,16 @@
-"""Use of beds and of emergency care, day by day.
+"""Use of beds and of emergency care.
 
-Both studies first reduce encounters to one row per key and day. The calendar then bounds every window,
+Encounters are reduced or split by day before any window over a key. The calendar then bounds that window,
 however many encounters an organization or a patient id has.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from carelake.functions.dates import date_literal, utc_day
 from carelake.operators.grouping import aggregate
-from carelake.plans.gold import CALENDAR_END, CALENDAR_START, of_class
+from carelake.plans.gold import CALENDAR_END, CALENDAR_START, of_class, with_next_encounter
 
 
 def inpatient_daily_census(fact: DataFrame, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
@@ -63,3 +63,16 @@ def frequent_er_patients(fact: DataFrame, min_visits: int = 4, within_days: int
         er_visits="sum(visits)",
     )
     return per_patient.where("first_reached IS NOT NULL")
+
+
+def er_return_visits(encounters: DataFrame, within_hours: int = 72) -> DataFrame:
+    """Per organization, its finished emergency visits and how many were followed by another one soon, anywhere."""
+    visits = with_next_encounter(of_class(encounters, "emergency"), "next_visit", ["start_ts"])
+    wait = "unix_micros(next_visit.start_ts) - unix_micros(stop_ts)"
+    counts = aggregate(
+        visits.where("stop_ts IS NOT NULL"),
+        ["organization_id"],
+        er_visits="count(*)",
+        return_visits=f"count_if({wait} BETWEEN 0 AND {timedelta(hours=within_hours) // timedelta(microseconds=1)})",
+    )
+    return counts.selectExpr("*", "return_visits / er_visits AS return_rate")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.audit import claims, loads, orphans, patient_history, profile
+from carelake.audit import claims, loads, orphans, patient_history, profile, timelines
 from carelake.plans.silver import clean_patients
 from carelake.plans.warehouse import REPORTING_DATE, open_warehouse
 from carelake.schemas import SOURCE_TABLES
@@ -58,3 +58,15 @@ def claim_procedure_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     warehouse = open_warehouse(spark, data_dir)
     encounters = warehouse.encounters("encounter_class", "base_cost", "total_claim_cost")
     return claims.claim_procedure_reconciliation(encounters, warehouse.delivered("procedures"))
+
+
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inpatient stays that begin while an earlier stay of the same patient is still going on."""
+    return timelines.overlapping_stays(open_warehouse(spark, data_dir).encounters("stop_ts", "encounter_class"))
+
+
+def encounters_outside_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encounters that start before the patient's birth or after the patient's death."""
+    warehouse = open_warehouse(spark, data_dir)
+    patients = clean_patients(warehouse.delivered("patients"))
+    return timelines.encounters_outside_lifetime(warehouse.encounters(), patients)

@@ -40,6 +40,12 @@ def utc_year(instant: str) -> str:
     return f"year({utc_day(instant)})"
 
 
+def in_years(instant: str, first: int, last: int) -> str:
+    """Whether an instant falls in a range of years, in a form that Spark pushes into a scan."""
+    start, end = (time_literal(datetime(year, 1, 1)) for year in (first, last + 1))
+    return f"({instant} >= {start} AND {instant} < {end})"
+
+
 def utc_midnight(day: str) -> str:
     """The instant at which a day begins."""
     return f"timestamp_seconds(unix_date({day}) * {SECONDS_PER_DAY}L)"

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import union_all
 
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def _window(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     partition_clause = f"PARTITION BY {', '.join(partition)}" if partition else ""
@@ -48,22 +50,23 @@ def with_running(
     order: Sequence[str],
     span: str,
     descending: bool = False,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add the running `sum`, `min` or `max` of `value` over the key's rows up to and including this one.
+    """Add the `sum`, `min` or `max` of `value` over the key's earlier rows and, if `inclusive`, this one.
 
     `order` names columns; with `descending` the run starts from the key's last row. Each span is reduced
     to one value before the shuffle, and the result over all earlier spans enters a span as a seed row.
     """
     direction = "DESC" if descending else "ASC"
     rows = df.selectExpr("*", f"{span} AS _span", f"{value} AS _value", "false AS _seed")
-    earlier_spans = _window(keys, [f"_span {direction}"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    earlier_spans = _window(keys, [f"_span {direction}"], _EARLIER_ROWS)
     seeds = (
         aggregate(rows, [*keys, "_span"], _total=f"{function}(_value)")
         .selectExpr(*keys, "_span", f"{function}(_total) {earlier_spans} AS _value", "true AS _seed")
         .where("_value IS NOT NULL")
     )
     seed_first = ["_seed DESC", *(f"{column} {direction}" for column in order)]
-    so_far = _window([*keys, "_span"], seed_first, "ROWS UNBOUNDED PRECEDING")
+    so_far = _window([*keys, "_span"], seed_first, "ROWS UNBOUNDED PRECEDING" if inclusive else _EARLIER_ROWS)
     return (
         union_all(rows, seeds)
         .selectExpr("*", f"{function}(_value) {so_far} AS {name}")

@@ -25,6 +25,8 @@ from carelake.schemas import STAR
 CALENDAR_START = date(2010, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
 READMISSION_DAYS = 30
+# Planned care outside the hospital ward.
+ROUTINE_CLASSES = ("outpatient", "ambulatory", "wellness")
 # The order of a patient's encounters; the id settles equal starts.
 ENCOUNTER_ORDER = ("start_ts", "encounter_id")
 # Age bands by the age at which each ends. Everyone else, unknown ages included, is in the oldest band.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from carelake.functions.amounts import exact_sum
-from carelake.functions.dates import date_literal, utc_day, utc_year
+from carelake.functions.dates import date_literal, in_years, utc_day
 from carelake.functions.text import text_literal
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import union_all
@@ -30,9 +30,8 @@ def cost_yoy_pct(
     if not set(grains) <= set(GRAINS):
         raise ValueError(f"Grains must be among {GRAINS}, not {tuple(grains)}")
     last_year = min(last_year, CALENDAR_END.year)
-    needed = f"{utc_year('start_ts')} BETWEEN {max(first_year - 1, CALENDAR_START.year)} AND {last_year}"
     monthly = aggregate(
-        star.where(needed),
+        star.where(in_years("start_ts", max(first_year - 1, CALENDAR_START.year), last_year)),
         [*by, f"trunc({utc_day('start_ts')}, 'month') AS _month"],
         _cost=exact_sum("total_claim_cost"),
     )

@@ -13,6 +13,8 @@ from carelake.sources.keyed_table import KeyedTable
 from carelake.sources.scratch import scratch_folder
 
 _DECLARED = {"silver": SILVER, "gold": GOLD}
+# Each file of these tables is sorted by time. That takes no shuffle, and lets a date filter skip most pages.
+_SORTED_BY = {("silver", "encounters"): "start_ts", ("gold", "fact_encounters"): "start_date_key"}
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,8 @@ class Lake:
         """
         if zone == "bronze" or (zone, name) == ("silver", "patients"):
             raise ValueError(f"{zone}.{name} keeps the past and can't be replaced.")
+        if (zone, name) in _SORTED_BY:
+            df = df.sortWithinPartitions(_SORTED_BY[zone, name])
         path = self.path(zone, name)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

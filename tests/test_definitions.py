@@ -1,11 +1,13 @@
-"""Every ready-made query that has a SQL definition gives the same rows as DuckDB."""
+"""Every ready-made query that has a SQL definition gives the same rows as DuckDB, by a plan that scales."""
+
+import re
 
 import pytest
 
 from carelake.cli import ready_made_queries
 from carelake.definitions import defined_names, definition
 from carelake.plans.gold import dim_date
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = ready_made_queries()
 # A stream must end with the same table as the batch job.
@@ -21,7 +23,9 @@ DEFINED_AS = {
 
 @pytest.mark.parametrize("name", DEFINED_AS)
 def test_query_matches_its_definition(spark, archive, name):
-    assert_matches_sql(QUERIES[name](spark, archive), definition(DEFINED_AS[name]), archive)
+    result = QUERIES[name](spark, archive)
+    assert_matches_sql(result, definition(DEFINED_AS[name]), archive)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", physical_plan(result))
 
 
 def test_calendar_matches_its_definition(spark, archive):

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from carelake.operators.grouping import aggregate
+from carelake.operators.grouping import aggregate, constant_rows
 from carelake.operators.joins import union_all
 
 # Each silver table's columns that point at another table.
@@ -35,8 +35,8 @@ def orphan_audit(silver: Mapping[str, DataFrame]) -> DataFrame:
     )
     checked = used.join(known.distinct().selectExpr("*", "true AS is_known"), ["child_column", "id"], "left")
 
-    unused = ", ".join(f"('{table}', '{key}', 0L)" for table, keys in FOREIGN_KEYS.items() for key in keys)
-    every_key = used.sparkSession.sql(f"VALUES {unused} AS keys(child_table, child_column, uses)")
+    zeros = [(table, key, 0) for table, keys in FOREIGN_KEYS.items() for key in keys]
+    every_key = constant_rows(used.sparkSession, ["child_table", "child_column", "uses"], zeros)
     is_orphan = "id IS NOT NULL AND is_known IS NULL"
     return aggregate(
         union_all(checked, every_key),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from carelake.functions.parsing import parse_amount, parse_date, parse_time
 from carelake.functions.text import one_of
-from carelake.operators.grouping import aggregate
+from carelake.operators.grouping import aggregate, constant_rows
 from carelake.operators.joins import union_all
 from carelake.schemas import SOURCE_COLUMNS
 from carelake.sources.deliveries import Deliveries
@@ -37,8 +37,8 @@ def raw_column_profile(deliveries: Deliveries) -> DataFrame:
         return deliveries[table].selectExpr(f"stack({len(columns)}, {named}) AS (field, text)")
 
     texts = aggregate(union_all(*map(cells, deliveries)), ["field", "text"], copies="count(*)")
-    unused = ", ".join(f"('{table}.{column}', 0L)" for table in deliveries for column in SOURCE_COLUMNS[table])
-    every_field = texts.sparkSession.sql(f"VALUES {unused} AS fields(field, copies)")
+    zeros = [(f"{table}.{column}", 0) for table in deliveries for column in SOURCE_COLUMNS[table]]
+    every_field = constant_rows(texts.sparkSession, ["field", "copies"], zeros)
     unreadable = " ".join(
         f"WHEN {one_of('field', fields)} THEN IF(text IS NOT NULL AND {parse('text')} IS NULL, copies, 0)"
         for parse, fields in TYPED_COLUMNS.items()

@@ -9,8 +9,8 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans.journal import Run
-from carelake.plans.refresh import refresh, resume
+from carelake.jobs.journal import Run
+from carelake.jobs.refresh import refresh, resume
 from carelake.serving.adhoc import MAX_ROWS, StatementRefused, query_gold
 from carelake.serving.views import register_gold_views
 from carelake.session import build_session
@@ -18,7 +18,7 @@ from carelake.sources.deliveries import Deliveries, read_archive, read_exports
 from carelake.sources.lake import Lake
 from carelake.sources.landing import HeaderMismatch
 
-QUERY_PACKAGES = ("plans", "serving", "audit", "analytics", "streaming", "models")
+QUERY_PACKAGES = ("jobs", "plans", "serving", "audit", "analytics", "streaming", "models")
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

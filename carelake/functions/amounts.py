@@ -1,7 +1,7 @@
 """Exact sums and rounding of amounts.
 
 Amounts are stored as doubles but added as decimals. A total then doesn't depend on how rows are
-partitioned, a correction cancels what it replaces, and a tie at half a cent rounds the same way every time.
+partitioned, a correction cancels what it replaces, and half a cent is rounded the same way every time.
 """
 
 from decimal import Decimal

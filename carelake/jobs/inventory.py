@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.dates import date_literal
-from carelake.operators.grouping import aggregate
+from carelake.operators.grouping import aggregate, constant_rows
 from carelake.operators.joins import union_all
 from carelake.schemas import SOURCE_TABLES
 from carelake.session import concurrently
@@ -14,6 +14,9 @@ from carelake.sources.bronze import LINEAGE
 from carelake.sources.lake import Lake
 from carelake.sources.landing import folder_date, scan_landing
 
+# (zone, table name) -> rows
+RowCounts = dict[tuple[str, str], int]
+
 
 def _cells(rows: DataFrame) -> list[str]:
     return [f"`{column}`" for column in rows.columns if column not in LINEAGE]
@@ -37,10 +40,9 @@ def describe_landing(lake: Lake, run_dates: Sequence[date]) -> DataFrame:
             f"bigint(char_length(concat_ws('', {', '.join(_cells(rows))}))) AS characters",
         )
 
-    folders = (
-        spark.sql("SELECT explode(split(:names, ' ')) AS table_name", args={"names": " ".join(SOURCE_TABLES)})
-        .selectExpr("*", f"explode(array({', '.join(map(date_literal, run_dates))})) AS day")
-        .selectExpr("table_name", "date(day) AS ingest_date", "0L AS lines", "0L AS nulls", "0L AS characters")
+    zeros = [(table, 0, 0, 0) for table in SOURCE_TABLES]
+    folders = constant_rows(spark, ["table_name", "lines", "nulls", "characters"], zeros).selectExpr(
+        "*", f"explode(CAST(array({', '.join(map(date_literal, run_dates))}) AS ARRAY<DATE>)) AS ingest_date"
     )
     landed = concurrently(spark, lines, SOURCE_TABLES if run_dates else ())
     return aggregate(
@@ -81,10 +83,17 @@ def describe_tables(lake: Lake, zone: str, names: Iterable[str]) -> DataFrame:
     return union_all(*map(describe, names))
 
 
-def count_rows(lake: Lake, tables_by_zone: Mapping[str, Iterable[str]]) -> dict[tuple[str, str], int]:
-    """The rows that each table holds right now, by zone and name; 0 for one that doesn't exist."""
+def count_rows(lake: Lake, tables_by_zone: Mapping[str, Iterable[str]]) -> RowCounts:
+    """The rows that each table holds right now; 0 for one that doesn't exist."""
 
     def count(table: tuple[str, str]) -> int:
         return lake.read_table(*table).count() if lake.has_table(*table) else 0
 
     return concurrently(lake.spark, count, [(zone, name) for zone, names in tables_by_zone.items() for name in names])
+
+
+def compare_counts(spark: SparkSession, **counts: RowCounts) -> DataFrame:
+    """Counts of the same tables at different times, side by side in the named columns."""
+    tables = next(iter(counts.values()))
+    rows = [(*table, *(count[table] for count in counts.values())) for table in tables]
+    return constant_rows(spark, ["zone", "table_name", *counts], rows)

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from carelake.functions.dates import as_utc
-from carelake.plans import stages
-from carelake.plans.journal import Run
+from carelake.jobs import stages
+from carelake.jobs.journal import Run
 from carelake.schemas import SOURCE_TABLES
 from carelake.serving.narrative import Narrator, RuleBasedNarrator
 from carelake.sources.deliveries import Deliveries

@@ -6,12 +6,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from carelake.functions.dates import time_literal
-from carelake.operators.history import observed, scd2_delta, scd2_initial
 from carelake.plans import gold, silver
+from carelake.plans.incremental import merge_patients
 from carelake.plans.warehouse import StoredWarehouse, Warehouse
 from carelake.schemas import SOURCE_TABLES
-from carelake.serving.kpi import SOURCE_AGGREGATES, kpi_payload, store_kpi_document
+from carelake.serving.kpi import kpi_payload, store_kpi_document
 from carelake.serving.narrative import Narrator
 from carelake.serving.summary_log import publish_summary
 from carelake.session import concurrently
@@ -78,20 +77,6 @@ def run_bronze(
     return concurrently(lake.spark, append, tables)
 
 
-def merge_patients(lake: Lake, delivered: DataFrame, clock: datetime) -> None:
-    """Merge each patient's latest record into the stored history as of `clock`, or start the history.
-
-    Only closed and new versions are written. A failed merge leaves the history as it was, and a
-    repeated one adds nothing.
-    """
-    history, patients = lake.patient_history, silver.clean_patients(delivered)
-    if history.exists():
-        observations = observed(patients, silver.TRACKED_ADDRESS, time_literal(clock))
-        history.commit(scd2_delta(history.read(), observations, "patient_id"))
-    else:
-        history.commit(scd2_initial(patients, silver.TRACKED_ADDRESS, clock))
-
-
 def run_silver(lake: Lake, clock: datetime, on_merged: Callable[[], None] | None = None) -> None:
     """Merge the patient history, then rebuild the other silver tables from all of bronze."""
     delivered = StoredWarehouse(lake).delivered
@@ -101,14 +86,18 @@ def run_silver(lake: Lake, clock: datetime, on_merged: Callable[[], None] | None
         if table == "encounters":
             lake.replace_table(silver.dq_summary(stored), "silver", "dq_summary")
 
-    merge_patients(lake, delivered("patients"), clock)
+    merge_patients(lake.patient_history, delivered("patients"), clock)
     if on_merged:
         on_merged()
     concurrently(lake.spark, rebuild, silver.CLEANERS)
 
 
-def store_gold(lake: Lake, source: Warehouse, as_of: date) -> None:
-    """Replace the star schema from a warehouse's silver tables. The aggregates read the written fact."""
+def run_gold(lake: Lake, as_of: date, source: Warehouse | None = None) -> None:
+    """Replace the star schema from the lake's silver tables, or those of `source`, with ages as of a day.
+
+    The aggregates read the written fact, so that it is computed only once.
+    """
+    source = source or StoredWarehouse(lake)
     base_tables = {
         "fact_encounters": gold.fact_encounters(source.silver("encounters")),
         "dim_patient": gold.dim_patient(source.silver("patients"), as_of),
@@ -117,20 +106,10 @@ def store_gold(lake: Lake, source: Warehouse, as_of: date) -> None:
         "dim_date": gold.dim_date(lake.spark),
     }
     fact = lake.replace_tables("gold", base_tables)["fact_encounters"]
-    aggregates = {
-        "agg_readmission_30d": gold.agg_readmission_30d(fact),
-        "agg_cost_by_condition": gold.agg_cost_by_condition(source.silver("conditions"), fact),
-        "agg_utilization_monthly": gold.agg_utilization_monthly(fact),
-    }
-    lake.replace_tables("gold", aggregates)
-
-
-def run_gold(lake: Lake, as_of: date) -> None:
-    """Replace the star schema from the stored silver tables, with ages as of the given day."""
-    store_gold(lake, StoredWarehouse(lake), as_of)
+    lake.replace_tables("gold", gold.aggregates(fact, source.silver("conditions")))
 
 
 def run_summary(lake: Lake, clock: datetime, narrator: Narrator) -> str:
     """Store the KPI document from gold's aggregates, then log and return its narration."""
-    payload = kpi_payload(*(lake.read_table("gold", name) for name in SOURCE_AGGREGATES))
+    payload = kpi_payload(**StoredWarehouse(lake).aggregates())
     return publish_summary(lake, store_kpi_document(lake, payload), narrator, clock)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from carelake.functions.dates import start_of_day, time_literal
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import lookup
-from carelake.sources.scratch import materialize
 
 BANDS_PER_DOUBLING = 3
 # A stop later than this after the start is taken for a typing error, and the length for unknown.
@@ -62,7 +61,7 @@ def claim_excess(fact: DataFrame, cutoff: date) -> DataFrame:
     Negative claims are reversals, and are neither learned from nor judged.
     """
     claims, start = fact.where("total_claim_cost >= 0"), time_literal(start_of_day(cutoff))
-    norms = materialize(fit_claim_norms(claims.where(f"start_ts < {start}")))
+    norms = fit_claim_norms(claims.where(f"start_ts < {start}"))
     return expect_claims(claims.where(f"start_ts >= {start}"), norms).selectExpr(
         "encounter_id",
         "encounter_class",

@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from carelake.functions.text import text_literal
-from carelake.operators.grouping import aggregate
+from carelake.operators.grouping import aggregate, constant_rows
 from carelake.operators.joins import union_all
 from carelake.plans.gold import of_class
 
@@ -19,9 +18,9 @@ SEASON_PRIOR_ENCOUNTERS = 10_000
 def _monthly_grid(monthly: DataFrame, year: int, classes: Sequence[str]) -> DataFrame:
     """Encounters for every class and month up to the end of `year`, 0 where there were none."""
     every_month = (
-        monthly.sparkSession.sql(f"SELECT explode(array({', '.join(map(text_literal, classes))})) AS encounter_class")
+        constant_rows(monthly.sparkSession, ["encounter_class", "encounters"], [(name, 0) for name in classes])
         .selectExpr("*", f"explode(sequence({year - SEASON_YEARS}, {year})) AS year")
-        .selectExpr("*", "explode(sequence(1, 12)) AS season", "0L AS encounters")
+        .selectExpr("*", "explode(sequence(1, 12)) AS season")
     )
     observed = of_class(monthly, *classes).selectExpr(
         "encounter_class", "int(split_part(month, '-', 1)) AS year", "int(right(month, 2)) AS season", "encounters"

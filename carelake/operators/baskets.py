@@ -88,7 +88,7 @@ def frequent_sets(occurrences: DataFrame, min_share: Fraction, min_baskets: int
     baskets = aggregate(
         lookup(contents, counts, "item"), ["basket"], items=f"collect_list(IF(baskets >= {needed}, item, NULL))"
     )
-    # FPGrowth rounds its share up to a count; aiming half a basket low keeps floating point out of it.
+    # FPGrowth takes the ceiling of share times count; aiming half a basket low keeps floating point out of it.
     model = FPGrowth(minSupport=(needed - 0.5) / all_baskets).fit(baskets)
     return model.freqItemsets.selectExpr(
         "sort_array(items) AS items", "freq AS baskets", f"freq / {all_baskets} AS support"

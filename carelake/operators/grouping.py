@@ -1,10 +1,12 @@
 """Short forms for aggregates and ranked lists."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelake.functions.text import text_literal
+
 
 def aggregate(df: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by the expressions in `by` (none for a grand total) and compute the named aggregates."""
@@ -12,6 +14,12 @@ def aggregate(df: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame
     return df.groupBy(*map(F.expr, by)).agg(*columns)
 
 
+def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str | int]]) -> DataFrame:
+    """A few rows of text and counts as part of the plan, such as those that give an empty group its result."""
+    tuples = [", ".join(text_literal(v) if isinstance(v, str) else f"{v}L" for v in row) for row in rows]
+    return spark.sql(f"VALUES ({'), ('.join(tuples)})").toDF(*columns)
+
+
 def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first `n` rows in `order`, numbered from 1 in a leading `position` column.
 

@@ -1 +1 @@
-"""The warehouse: how silver and gold are derived, and the jobs that store them."""
+"""How the silver and gold tables are derived, in full or from one more load."""

@@ -156,3 +156,12 @@ def agg_utilization_monthly(fact: DataFrame) -> DataFrame:
         total_cost=rounded_total("total_claim_cost"),
         avg_los_days=rounded_mean("length_of_stay_days"),
     )
+
+
+def aggregates(fact: DataFrame, conditions: DataFrame) -> dict[str, DataFrame]:
+    """The three aggregates of the star schema, by table name."""
+    return {
+        "agg_readmission_30d": agg_readmission_30d(fact),
+        "agg_cost_by_condition": agg_cost_by_condition(conditions, fact),
+        "agg_utilization_monthly": agg_utilization_monthly(fact),
+    }

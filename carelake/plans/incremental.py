@@ -1,12 +1,16 @@
-"""Keeping a stored encounter fact current load by load, instead of rebuilding it."""
+"""Amending the stored patient history and a stored encounter fact, instead of rebuilding them."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.functions.dates import time_literal
 from carelake.operators.changes import as_upserts, row_changes
+from carelake.operators.history import observed, scd2_delta, scd2_initial
 from carelake.operators.joins import lookup, matching, not_matching, union_all
 from carelake.operators.quality import require_present
 from carelake.plans.gold import fact_encounters, of_class
-from carelake.plans.silver import accept_encounters, latest_rows
+from carelake.plans.silver import TRACKED_ADDRESS, accept_encounters, clean_patients, latest_rows
 from carelake.schemas import SILVER, STAR
 from carelake.sources.keyed_table import KeyedTable
 from carelake.sources.scratch import materialize
@@ -16,6 +20,20 @@ _KEY = ("encounter_id",)
 _FACT_INPUTS = [name for name in STAR["fact_encounters"].names if name in SILVER["encounters"].names]
 
 
+def merge_patients(history: KeyedTable, delivered: DataFrame, clock: datetime) -> None:
+    """Merge each patient's latest record into the history as of `clock`, or start the history.
+
+    Only closed and new versions are written. A failed merge leaves the history as it was, and a
+    repeated one adds nothing.
+    """
+    patients = clean_patients(delivered)
+    if history.exists():
+        observations = observed(patients, TRACKED_ADDRESS, time_literal(clock))
+        history.commit(scd2_delta(history.read(), observations, "patient_id"))
+    else:
+        history.commit(scd2_initial(patients, TRACKED_ADDRESS, clock))
+
+
 def incremental_fact(spark: SparkSession, path: str) -> KeyedTable:
     """An encounter fact that takes upserts."""
     return KeyedTable(spark, path, STAR["fact_encounters"], _KEY)

@@ -1,165 +1,42 @@
-"""The warehouse's jobs, ready to run on an archive of deliveries. Each takes a session and its folder.
+"""Single silver and gold tables, built from an archive of deliveries. Each takes a session and its folder.
 
-Every job works in a new scratch lake and returns what it reads back from there. So they also serve to
-rehearse a backfill, a rerun or a restart before doing it to a lake that matters.
+The table is stored in a new scratch lake, and returned as read back from there.
 """
 
-from collections.abc import Callable
-from contextlib import suppress
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.dates import start_of_day
-from carelake.plans import gold, inventory, silver, stages
-from carelake.plans.incremental import apply_load, incremental_fact
-from carelake.plans.refresh import PATIENTS_MERGED, refresh, resume
+from carelake.plans.gold import fact_encounters
+from carelake.plans.incremental import apply_load, incremental_fact, merge_patients
+from carelake.plans.silver import clean_encounters, dq_summary
 from carelake.plans.warehouse import REPORTING_DATE, REPORTING_TIME, DerivedWarehouse
-from carelake.schemas import SILVER, SOURCE_TABLES, STAR
-from carelake.serving.reports import payer_mix_by_age
-from carelake.session import concurrently
-from carelake.sources.deliveries import Deliveries, load_dates, loaded_before, loaded_on, read_archive
+from carelake.sources.deliveries import last_two_loads, loaded_before, loaded_on, read_delivered
 from carelake.sources.lake import Lake
 
 
-class _StopRequested(Exception):
-    """Interrupts a refresh on purpose."""
-
-
-def _stored(df: DataFrame, zone: str, name: str) -> DataFrame:
-    return Lake.scratch(df.sparkSession).replace_table(df, zone, name)
-
-
-def _last_two_loads(*delivered: DataFrame) -> tuple[date | None, date]:
-    """The date of the load before the newest, if any, and of the newest; without rows, the reporting day."""
-    *_, previous, newest = [None, *(load_dates(*delivered) or [REPORTING_DATE])]
-    return previous, newest
-
-
-def _ingest_all(lake: Lake, archive: Deliveries) -> date:
-    """Land every load, append them all to bronze in one run, and return the newest date."""
-    landed = stages.run_landing(lake, archive, None) or stages.run_landing(lake, archive, REPORTING_DATE)
-    stages.run_bronze(lake, None, REPORTING_TIME)
-    return landed[-1]
-
-
-def _backfill_then_newest(lake: Lake, archive: Deliveries, on_step: Callable[[str], None] | None = None) -> None:
-    """Refresh once for all earlier loads together and once for the newest; `on_step` follows the second run."""
-    previous, newest = _last_two_loads(*archive.values())
-    if previous:
-        earlier = {table: loaded_before(rows, newest) for table, rows in archive.items()}
-        refresh(lake, earlier, None, start_of_day(previous), as_of=REPORTING_DATE)
-    refresh(lake, archive, newest, start_of_day(newest), as_of=REPORTING_DATE, on_step=on_step)
-
-
-def _side_by_side(spark: SparkSession, **counts: dict[tuple[str, str], int]) -> DataFrame:
-    """Two results of `count_rows` as one table, with a column for each."""
-    first, second = counts.values()
-    rows = ", ".join(f"('{zone}', '{name}', {n}L, {second[zone, name]}L)" for (zone, name), n in first.items())
-    return spark.sql(f"VALUES {rows}").toDF("zone", "table_name", *counts)
-
-
-def land_source_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every load as dated CSV, land the newest once more, and measure each folder."""
-    lake, archive = Lake.scratch(spark), read_archive(spark, data_dir)
-    run_dates = stages.run_landing(lake, archive, None)
-    if run_dates:
-        stages.run_landing(lake, archive, run_dates[-1])
-    return inventory.describe_landing(lake, run_dates)
-
-
-def bronze_ingest_run_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every load, append only the newest to bronze, and return bronze encounters."""
-    lake, archive = Lake.scratch(spark), read_archive(spark, data_dir)
-    landed = stages.run_landing(lake, archive, None) or stages.run_landing(lake, archive, REPORTING_DATE)
-    stages.run_bronze(lake, landed[-1], start_of_day(landed[-1]))
-    return lake.read_table("bronze", "encounters")
-
+def _store_silver(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return Lake.scratch(spark).replace_table(DerivedWarehouse(spark, data_dir).silver(table), "silver", table)
 
-def bronze_backfill_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all landed dates to bronze in one run, and count the rows that came from each folder."""
-    lake = Lake.scratch(spark)
-    _ingest_all(lake, read_archive(spark, data_dir))
-    return inventory.describe_bronze(lake)
 
-
-def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole cleaning stage on a full bronze zone, and measure the seven tables it stores."""
-    lake = Lake.scratch(spark)
-    _ingest_all(lake, read_archive(spark, data_dir))
-    stages.run_silver(lake, REPORTING_TIME)
-    return inventory.describe_tables(lake, "silver", SILVER)
-
-
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole modelling stage on stored silver, and measure the eight tables it stores."""
-    lake, warehouse = Lake.scratch(spark), DerivedWarehouse(spark, data_dir)
-
-    def store_silver(table: str) -> None:
-        if table == "patients":
-            lake.patient_history.commit(warehouse.silver(table))
-        else:
-            lake.replace_table(warehouse.silver(table), "silver", table)
-
-    concurrently(spark, store_silver, ["encounters", "patients", "conditions", "providers", "payers"])
-    stages.run_gold(lake, REPORTING_DATE)
-    return inventory.describe_tables(lake, "gold", STAR)
-
-
-def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill an empty lake, refresh it with the newest load, and report its payer mix by age band."""
-    lake = Lake.scratch(spark)
-    _backfill_then_newest(lake, read_archive(spark, data_dir))
-    tables = [lake.read_table("gold", name) for name in ("fact_encounters", "dim_payer", "dim_patient")]
-    return payer_mix_by_age(*tables)
-
-
-def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a refresh after its patient merge, resume it, and count every table at the stop and the end."""
-    lake = Lake.scratch(spark)
-    tables = {"bronze": SOURCE_TABLES, "silver": SILVER, "gold": STAR}
-
-    def stop_after_merge(step: str) -> None:
-        if step == PATIENTS_MERGED:
-            raise _StopRequested
-
-    with suppress(_StopRequested):
-        _backfill_then_newest(lake, read_archive(spark, data_dir), stop_after_merge)
-    at_stop = inventory.count_rows(lake, tables)
-    resume(lake)
-    return _side_by_side(spark, rows_at_stop=at_stop, rows_at_end=inventory.count_rows(lake, tables))
-
-
-def refresh_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and clean everything, run the newest date again an hour later, and count the tables both times."""
-    lake, archive = Lake.scratch(spark), read_archive(spark, data_dir)
-    tables = {"bronze": SOURCE_TABLES, "silver": SILVER}
-    newest = _ingest_all(lake, archive)
-    stages.run_silver(lake, REPORTING_TIME)
-    before = inventory.count_rows(lake, tables)
-
-    rerun_time = REPORTING_TIME + timedelta(hours=1)
-    stages.run_landing(lake, archive, newest)
-    stages.run_bronze(lake, newest, rerun_time)
-    stages.run_silver(lake, rerun_time)
-    return _side_by_side(spark, rows_before=before, rows_after=inventory.count_rows(lake, tables))
+def _store_gold(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return Lake.scratch(spark).replace_table(DerivedWarehouse(spark, data_dir).gold(table), "gold", table)
 
 
 def silver_patients_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the patient history from each patient's latest record."""
-    lake = Lake.scratch(spark)
-    stages.merge_patients(lake, DerivedWarehouse(spark, data_dir).delivered("patients"), REPORTING_TIME)
-    return lake.patient_history.read()
+    history = Lake.scratch(spark).patient_history
+    merge_patients(history, read_delivered(spark, data_dir, "patients"), REPORTING_TIME)
+    return history.read()
 
 
 def silver_patients_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the patient history from the earlier loads, then merge the newest load into it."""
-    lake, patients = Lake.scratch(spark), DerivedWarehouse(spark, data_dir).delivered("patients")
-    previous, newest = _last_two_loads(patients)
+    history, patients = Lake.scratch(spark).patient_history, read_delivered(spark, data_dir, "patients")
+    previous, newest = last_two_loads(patients, default=REPORTING_DATE)
     if previous:
-        stages.merge_patients(lake, loaded_before(patients, newest), start_of_day(previous))
-    stages.merge_patients(lake, loaded_on(patients, newest), start_of_day(newest))
-    return lake.patient_history.read()
+        merge_patients(history, loaded_before(patients, newest), start_of_day(previous))
+    merge_patients(history, loaded_on(patients, newest), start_of_day(newest))
+    return history.read()
 
 
 def silver_patients_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,63 +48,64 @@ def silver_patients_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each encounter's latest delivery, typed, validated and flagged."""
-    return _stored(DerivedWarehouse(spark, data_dir).silver("encounters"), "silver", "encounters")
+    return _store_silver(spark, data_dir, "encounters")
 
 
 def silver_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one typed diagnosis per patient, encounter and code."""
-    return _stored(DerivedWarehouse(spark, data_dir).silver("conditions"), "silver", "conditions")
+    return _store_silver(spark, data_dir, "conditions")
 
 
 def silver_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each provider's latest record."""
-    return _stored(DerivedWarehouse(spark, data_dir).silver("providers"), "silver", "providers")
+    return _store_silver(spark, data_dir, "providers")
 
 
 def silver_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each payer's latest name."""
-    return _stored(DerivedWarehouse(spark, data_dir).silver("payers"), "silver", "payers")
+    return _store_silver(spark, data_dir, "payers")
 
 
 def silver_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every delivered procedure line, typed."""
-    return _stored(DerivedWarehouse(spark, data_dir).silver("procedures"), "silver", "procedures")
+    return _store_silver(spark, data_dir, "procedures")
 
 
 def silver_dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the count of cleaned encounters and of each quality flag."""
-    return _stored(silver.dq_summary(DerivedWarehouse(spark, data_dir).silver("encounters")), "silver", "dq_summary")
+    summary = dq_summary(DerivedWarehouse(spark, data_dir).silver("encounters"))
+    return Lake.scratch(spark).replace_table(summary, "silver", "dq_summary")
 
 
 def gold_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current patients with age, age band and a deceased flag."""
-    return _stored(DerivedWarehouse(spark, data_dir).gold("dim_patient"), "gold", "dim_patient")
+    return _store_gold(spark, data_dir, "dim_patient")
 
 
 def gold_fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the encounter fact with stay length, out-of-pocket cost and the readmission flag."""
-    return _stored(DerivedWarehouse(spark, data_dir).gold("fact_encounters"), "gold", "fact_encounters")
+    return _store_gold(spark, data_dir, "fact_encounters")
 
 
 def gold_readmission_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store discharges and 30-day readmissions per provider and month."""
-    return _stored(DerivedWarehouse(spark, data_dir).gold("agg_readmission_30d"), "gold", "agg_readmission_30d")
+    return _store_gold(spark, data_dir, "agg_readmission_30d")
 
 
 def gold_cost_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the claims of the encounters in which each condition was diagnosed."""
-    return _stored(DerivedWarehouse(spark, data_dir).gold("agg_cost_by_condition"), "gold", "agg_cost_by_condition")
+    return _store_gold(spark, data_dir, "agg_cost_by_condition")
 
 
 def gold_utilization_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store encounters, patients, cost and stay length per month and class."""
-    return _stored(DerivedWarehouse(spark, data_dir).gold("agg_utilization_monthly"), "gold", "agg_utilization_monthly")
+    return _store_gold(spark, data_dir, "agg_utilization_monthly")
 
 
 def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of the earlier loads, apply the newest load to it, and return what changed."""
-    encounters = DerivedWarehouse(spark, data_dir).delivered("encounters")
-    _, newest = _last_two_loads(encounters)
+    encounters = read_delivered(spark, data_dir, "encounters")
+    _, newest = last_two_loads(encounters, default=REPORTING_DATE)
     fact = incremental_fact(spark, Lake.scratch(spark).path("live", "fact_encounters"))
-    fact.commit(gold.fact_encounters(silver.clean_encounters(loaded_before(encounters, newest))))
+    fact.commit(fact_encounters(clean_encounters(loaded_before(encounters, newest))))
     return apply_load(fact, loaded_on(encounters, newest))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.dates import start_of_day
 from carelake.plans import gold, silver
+from carelake.schemas import STAR
 from carelake.sources.bronze import as_delivered
 from carelake.sources.deliveries import read_archived_summaries, read_delivered
 from carelake.sources.lake import Lake
@@ -58,6 +59,10 @@ class DerivedWarehouse:
                 return read_archived_summaries(self.spark, self.data_dir)
         raise KeyError(f"Gold has no table {table}")
 
+    def aggregates(self) -> dict[str, DataFrame]:
+        """All three aggregates by name. They share one fact, so a plan that uses them all cleans only once."""
+        return gold.aggregates(self.gold("fact_encounters"), self.silver("conditions"))
+
     def encounters(self, *fields: str) -> DataFrame:
         """Silver encounters with just id, patient, start and the named fields."""
         return silver.encounter_fields(self.delivered("encounters"), fields)
@@ -86,6 +91,10 @@ class StoredWarehouse:
         """A gold table by its name."""
         return self.lake.read_table("gold", table)
 
+    def aggregates(self) -> dict[str, DataFrame]:
+        """All three aggregates by name."""
+        return {table: self.gold(table) for table in STAR if table.startswith("agg_")}
+
     def encounters(self, *fields: str) -> DataFrame:
         """Silver encounters with just id, patient, start and the named fields."""
         return self.silver("encounters").selectExpr(*silver.REQUIRED_ENCOUNTER_FIELDS, *fields)

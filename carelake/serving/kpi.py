@@ -9,7 +9,6 @@ from carelake.operators.joins import union_all
 from carelake.schemas import DOUBLE, STAR, record
 from carelake.sources.lake import Lake
 
-SOURCE_AGGREGATES = ("agg_utilization_monthly", "agg_cost_by_condition", "agg_readmission_30d")
 RECENT_UTILIZATION_ROWS = 24
 TOP_CONDITIONS = 10
 KPI_DOCUMENT = record(
@@ -41,14 +40,16 @@ def _as_list(ranked: DataFrame) -> DataFrame:
     return aggregate(ranked, [], entries=f"sort_array(collect_list(struct(position, {entry}))).entry")
 
 
-def kpi_payload(monthly: DataFrame, cost_by_condition: DataFrame, agg_readmission: DataFrame) -> DataFrame:
-    """The document as one row of the schema `KPI_DOCUMENT`, built from the `SOURCE_AGGREGATES` alone."""
+def kpi_payload(
+    agg_utilization_monthly: DataFrame, agg_cost_by_condition: DataFrame, agg_readmission_30d: DataFrame
+) -> DataFrame:
+    """The document as one row of the schema `KPI_DOCUMENT`, built from the three gold aggregates alone."""
     members = [
-        _as_list(recent_utilization(monthly)),
-        _as_list(top_conditions(cost_by_condition)),
-        overall_readmission_rate(agg_readmission),
+        _as_list(recent_utilization(agg_utilization_monthly)),
+        _as_list(top_conditions(agg_cost_by_condition)),
+        overall_readmission_rate(agg_readmission_30d),
     ]
-    one_row = monthly.sparkSession.sql("SELECT 1")
+    one_row = members[0].sparkSession.sql("SELECT 1")
     return one_row.select(*(member.scalar() for member in members)).toDF(*KPI_DOCUMENT.names)
 
 

@@ -5,13 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.joins import union_all
-from carelake.plans.stages import store_gold
-from carelake.plans.warehouse import LAST_FULL_YEAR, REPORTING_DATE, REPORTING_TIME, Warehouse, open_warehouse
+from carelake.plans.warehouse import LAST_FULL_YEAR, REPORTING_TIME, Warehouse, open_warehouse
 from carelake.serving import kpi, reports, star, summary_log
 from carelake.serving.adhoc import query_gold
 from carelake.serving.measures import measure_subtotals, measures
 from carelake.serving.narrative import RuleBasedNarrator
-from carelake.serving.views import describe_gold_views, register_gold_views
+from carelake.serving.views import register_gold_views
 from carelake.serving.year_over_year import cost_yoy_pct
 from carelake.sources.lake import Lake
 
@@ -42,16 +41,7 @@ def _star(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
 
 
 def _store_kpis(lake: Lake, source: Warehouse) -> DataFrame:
-    return kpi.store_kpi_document(lake, kpi.kpi_payload(*map(source.gold, kpi.SOURCE_AGGREGATES)))
-
-
-def gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store gold, expose its nine tables as SQL views, and list each view's columns and rows."""
-    warehouse, lake = open_warehouse(spark, data_dir), Lake.scratch(spark)
-    store_gold(lake, warehouse, REPORTING_DATE)
-    summary_log.append_entries(lake, warehouse.gold("exec_summary"))
-    register_gold_views(lake)
-    return describe_gold_views(spark)
+    return kpi.store_kpi_document(lake, kpi.kpi_payload(**source.aggregates()))
 
 
 def adhoc_gold_query(spark: SparkSession, data_dir: str) -> DataFrame:

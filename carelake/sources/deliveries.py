@@ -55,6 +55,12 @@ def load_dates(*delivered: DataFrame) -> list[date]:
     return sorted(row.ingest_date for row in days.collect())
 
 
+def last_two_loads(*delivered: DataFrame, default: date) -> tuple[date | None, date]:
+    """The date of the load before the newest, if there is one, and of the newest; `default` if no rows came."""
+    *_, previous, newest = [None, *(load_dates(*delivered) or [default])]
+    return previous, newest
+
+
 def loaded_on(delivered: DataFrame, day: date) -> DataFrame:
     """The rows of one load."""
     return delivered.where(f"ingest_date = {date_literal(day)}")

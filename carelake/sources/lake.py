@@ -13,8 +13,11 @@ from carelake.sources.keyed_table import KeyedTable
 from carelake.sources.scratch import scratch_folder
 
 _DECLARED = {"silver": SILVER, "gold": GOLD}
-# Each file of these tables is sorted by time. That takes no shuffle, and lets a date filter skip most pages.
-_SORTED_BY = {("silver", "encounters"): "start_ts", ("gold", "fact_encounters"): "start_date_key"}
+# Each file of these tables is sorted. That takes no shuffle, and lets a filter on class or date skip pages.
+_SORTED_BY = {
+    ("silver", "encounters"): ["encounter_class", "start_ts"],
+    ("gold", "fact_encounters"): ["encounter_class", "start_date_key"],
+}
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 import pytest
 
 from carelake.operators.history import current_rows, scd2_apply, scd2_changes, scd2_initial
-from carelake.plans.stages import merge_patients
+from carelake.plans.incremental import merge_patients
 from tests.support import DAY_2, at, delivered, frame, rows
 
 T1, T2, T3 = at("2025-01-01"), at("2025-02-01"), at("2025-03-01")
@@ -68,12 +68,12 @@ def test_the_preview_lists_what_a_merge_would_close(first_load, updates):
 
 
 def test_a_failed_merge_leaves_the_stored_history_intact(spark, lake):
-    merge_patients(lake, delivered(spark, "patients", [{"id": "p", "city": "old"}]), T1)
+    merge_patients(lake.patient_history, delivered(spark, "patients", [{"id": "p", "city": "old"}]), T1)
     moved = delivered(spark, "patients", [{"id": "p", "city": "new", "ingest_date": DAY_2}])
     poisoned = moved.repartition(2).selectExpr("* EXCEPT (zip)", "string(raise_error('bad disk')) AS zip")
     with pytest.raises(Exception, match="bad disk"):
-        merge_patients(lake, poisoned, T2)
+        merge_patients(lake.patient_history, poisoned, T2)
     assert rows(lake.patient_history.read(), "city", "is_current") == [("Old", True)]
 
-    merge_patients(lake, moved, T2)
+    merge_patients(lake.patient_history, moved, T2)
     assert rows(current_rows(lake.patient_history.read()), "city", "effective_from") == [("New", T2)]

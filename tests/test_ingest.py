@@ -7,8 +7,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from carelake.plans.queries import bronze_ingest_run_date
-from carelake.plans.stages import run_bronze, run_landing
+from carelake.jobs.queries import bronze_ingest_run_date
+from carelake.jobs.stages import run_bronze, run_landing
 from carelake.schemas import SOURCE_COLUMNS, SOURCE_TABLES
 from carelake.sources.deliveries import loaded_on, read_delivered
 from carelake.sources.landing import HeaderMismatch, land_snapshot, scan_landing

@@ -6,10 +6,10 @@ import pytest
 
 from carelake.cli import main, ready_made_queries
 from carelake.definitions import definition
-from carelake.plans import stages
-from carelake.plans.journal import Run
-from carelake.plans.queries import refresh_restart, refresh_same_day_rerun
-from carelake.plans.refresh import refresh, resume
+from carelake.jobs import stages
+from carelake.jobs.journal import Run
+from carelake.jobs.queries import refresh_restart, refresh_same_day_rerun
+from carelake.jobs.refresh import refresh, resume
 from carelake.plans.warehouse import REPORTING_TIME
 from carelake.schemas import SOURCE_COLUMNS, SOURCE_TABLES
 from carelake.sources.deliveries import read_archive, read_exports

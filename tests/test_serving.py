@@ -98,7 +98,7 @@ def test_the_overall_rate_rounds_half_to_even(spark, counts, rate):
 
 def test_the_kpi_document_is_one_json_object_with_explicit_nulls(spark, lake):
     months = [("2025-01", "a", 1, 1, 1.0, 1.0), ("2025-02", None, 2, 1, None, None)]
-    tables = zip(kpi.SOURCE_AGGREGATES, [months, [], []])
+    tables = [("agg_utilization_monthly", months), ("agg_cost_by_condition", []), ("agg_readmission_30d", [])]
     kpi.store_kpi_document(lake, kpi.kpi_payload(*(gold_table(spark, name, records) for name, records in tables)))
 
     (file,) = Path(lake.path("serving", "kpi_document")).glob("*.json")

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from carelake.plans.stages import run_bronze, run_landing
+from carelake.jobs.stages import run_bronze, run_landing
 from carelake.schemas import SOURCE_COLUMNS
 from carelake.sources.deliveries import read_delivered
 from carelake.streaming.bronze import ingest_landed_files

@@ -6,6 +6,7 @@ from carelake.functions.amounts import exact_sum, total
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import lookup
 from carelake.operators.ranking import exact_median, rank_ranges
+from carelake.sources.scratch import materialize
 
 
 def patient_cost_summary(
@@ -68,7 +69,8 @@ def cost_concentration(fact: DataFrame) -> DataFrame:
 def procedure_cost_by_class(procedures: DataFrame, encounters: DataFrame) -> DataFrame:
     """Volume, total and exact median cost per procedure code and class of the encounter it was billed in."""
     billed_in = encounters.selectExpr("encounter_id", "patient_id", "encounter_class")
-    lines = lookup(procedures.drop("patient_id"), billed_in, "encounter_id", "inner")
+    billed = procedures.selectExpr("encounter_id", "procedure_code", "base_cost")
+    lines = materialize(lookup(billed, billed_in, "encounter_id", "inner"))
     by = ["procedure_code", "encounter_class"]
     # An encounter has one patient, so counting encounters first leaves a single distinct count to do.
     per_encounter = aggregate(lines, [*by, "encounter_id", "patient_id"], lines="count(*)", cost=exact_sum("base_cost"))

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from carelake.functions.amounts import exact_sum, mean, total
+from carelake.functions.amounts import exact, exact_sum, mean
 from carelake.functions.dates import days_apart, utc_day
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import lookup, union_all
 from carelake.operators.quality import require_present
-from carelake.operators.sequences import with_running
+from carelake.operators.sequences import merge_runs, with_running
 from carelake.plans.gold import (
     ENCOUNTER_ORDER,
     READMISSION_DAYS,
@@ -20,6 +20,7 @@ from carelake.plans.gold import (
     with_next_stay,
 )
 from carelake.serving.reports import with_payer
+from carelake.sources.scratch import materialize
 
 WINDOWS_IN_DAYS = (7, 30, 60, 90)
 
@@ -83,33 +84,26 @@ def readmission_by_condition(fact: DataFrame, conditions: DataFrame) -> DataFram
 
 def readmission_chains(fact: DataFrame) -> DataFrame:
     """One row per episode: a run of a patient's stays in which each but the last leads to a readmission."""
-    # A stay's episode is named by the first stay, from itself on, that no readmission follows.
-    labelled = with_running(
-        of_class(fact, "inpatient"),
-        "closing_stay",
-        "min",
-        f"IF(readmitted_30d = 0, struct({', '.join(ENCOUNTER_ORDER)}), NULL)",
+    place = f"struct({', '.join(ENCOUNTER_ORDER)})"
+    stays = of_class(fact, "inpatient").selectExpr(
+        "*", f"{place} AS opening", f"{place} AS closing", "1L AS stays", f"{exact('total_claim_cost')} AS cost"
+    )
+    episodes = merge_runs(
+        stays,
+        {"opening": "min", "closing": "max", "stop_ts": "max", "stays": "sum", "cost": "sum"},
         keys=["patient_id"],
         order=ENCOUNTER_ORDER,
         span=utc_day("start_ts"),
-        descending=True,
-    )
-    episodes = aggregate(
-        labelled,
-        ["patient_id", "closing_stay.encounter_id AS last_encounter_id"],
-        opening_stay=f"min(struct({', '.join(ENCOUNTER_ORDER)}))",
-        stop_ts="max(stop_ts)",
-        stays="count(*)",
-        total_cost=total("total_claim_cost"),
+        closes="readmitted_30d = 0",
     )
     return episodes.selectExpr(
-        "opening_stay.encounter_id AS first_encounter_id",
-        "last_encounter_id",
+        "opening.encounter_id AS first_encounter_id",
+        "closing.encounter_id AS last_encounter_id",
         "patient_id",
-        "opening_stay.start_ts",
+        "opening.start_ts",
         "stop_ts",
         "stays",
-        "total_cost",
+        "double(cost) AS total_cost",
     )
 
 
@@ -123,7 +117,7 @@ def risk_adjusted_readmissions(
     stays = lookup(of_class(fact, "inpatient"), dim_patient.selectExpr("patient_id", *strata), "patient_id")
     counted = aggregate(stays, ["organization_id", *strata], stays="count(*)", returns="sum(readmitted_30d)")
     # As JSON text, a stratum with unknown parts is still a key that can be looked up.
-    cells = counted.selectExpr("*", f"to_json(struct({', '.join(strata)})) AS stratum")
+    cells = materialize(counted.selectExpr("*", f"to_json(struct({', '.join(strata)})) AS stratum"))
     rates = aggregate(cells, ["stratum"], rate="sum(returns) / sum(stays)")
     per_organization = aggregate(
         lookup(cells, rates, "stratum"),

@@ -13,7 +13,8 @@ from carelake.jobs.journal import Run
 from carelake.jobs.refresh import refresh, resume
 from carelake.serving.adhoc import MAX_ROWS, StatementRefused, query_gold
 from carelake.serving.views import register_gold_views
-from carelake.session import build_session
+from carelake.session import build_session, size_shuffles
+from carelake.sources import files
 from carelake.sources.deliveries import Deliveries, read_archive, read_exports
 from carelake.sources.lake import Lake
 from carelake.sources.landing import HeaderMismatch
@@ -32,6 +33,13 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _session_for(*folders: str | None) -> SparkSession:
+    """A session whose shuffles suit the amount of data in the folders."""
+    spark = build_session()
+    size_shuffles(spark, sum(files.total_bytes(spark, folder) for folder in folders if folder))
+    return spark
+
+
 def _deliveries(spark: SparkSession, options: argparse.Namespace, run_date: date | None) -> Deliveries | None:
     if options.exports:
         if run_date is None:
@@ -41,24 +49,24 @@ def _deliveries(spark: SparkSession, options: argparse.Namespace, run_date: date
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    lake = Lake(build_session(), options.lake)
+    lake = Lake(_session_for(f"{options.lake}/bronze", options.exports, options.archive), options.lake)
     run_date = None if options.all_dates else options.run_date or datetime.now(UTC).date()
     refresh(lake, _deliveries(lake.spark, options, run_date), run_date, options.clock)
 
 
 def _resume(options: argparse.Namespace) -> None:
-    lake = Lake(build_session(), options.lake)
+    lake = Lake(_session_for(f"{options.lake}/bronze", options.exports, options.archive), options.lake)
     resume(lake, _deliveries(lake.spark, options, Run.latest(lake).run_date))
 
 
 def _sql(options: argparse.Namespace) -> None:
-    lake = Lake(build_session(), options.lake)
+    lake = Lake(_session_for(f"{options.lake}/gold"), options.lake)
     register_gold_views(lake)
     query_gold(lake.spark, options.statement).show(MAX_ROWS, truncate=False)
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = ready_made_queries()[options.name](build_session(), options.folder)
+    result = ready_made_queries()[options.name](_session_for(options.folder), options.folder)
     if options.output:
         result.write.parquet(options.output)
     else:

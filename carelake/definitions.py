@@ -8,6 +8,11 @@ import re
 from functools import cache
 from pathlib import Path
 
+from carelake.schemas import SOURCE_COLUMNS
+
+# The results whose rows pass through the landing zone, where empty text becomes null.
+_LANDED = {"land_source_snapshots", "bronze_backfill_all_dates", "silver_refresh", "refresh_end_to_end"}
+
 
 @cache
 def _statements() -> dict[str, str]:
@@ -19,9 +24,19 @@ def _with_dependencies(name: str) -> list[str]:
     return list(dict.fromkeys([*(needed for table in used for needed in _with_dependencies(table)), name]))
 
 
-def definition(name: str) -> str:
-    """A statement for the named result that needs only the `raw_` tables and `exec_summary`."""
+def _as_landed(table: str) -> str:
+    cells = ", ".join(f"nullif({column}, '') AS {column}" for column in SOURCE_COLUMNS[table])
+    return f"(SELECT {cells}, ingest_date FROM raw_{table})"
+
+
+def definition(name: str, landed: bool = False) -> str:
+    """A statement for the named result that needs only the `raw_` tables and `exec_summary`.
+
+    With `landed`, any result is stated for rows that have been through the landing zone.
+    """
     tables = ",\n".join(f"{table} AS (\n{_statements()[table]})" for table in _with_dependencies(name))
+    if landed or name in _LANDED:
+        tables = re.sub(r"(?<=FROM )raw_(\w+)", lambda source: _as_landed(source[1]), tables)
     return f"WITH {tables}\nSELECT * FROM {name}"
 
 

@@ -5,7 +5,7 @@ on the spans independently and connect them through one or two rows each. A span
 never decreases along the order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -73,3 +73,26 @@ def with_running(
         .where("NOT _seed")
         .drop("_span", "_value", "_seed")
     )
+
+
+def merge_runs(
+    df: DataFrame, merges: Mapping[str, str], *, keys: Sequence[str], order: Sequence[str], span: str, closes: str
+) -> DataFrame:
+    """Reduce each run of a key's rows to one row; a run ends with a row on which `closes` is true.
+
+    `merges` maps each column to keep to `sum`, `min` or `max`. Runs are first merged within their span.
+    Only a span's first piece and an unfinished last one can reach beyond it, and only those then meet.
+    """
+
+    def merge_within(pieces: DataFrame, partition: Sequence[str], **more: str) -> DataFrame:
+        numbered = pieces.selectExpr("*", f"count_if(_closes) {_window(partition, ['_first'], _EARLIER_ROWS)} AS _run")
+        merged = {column: f"{function}({column})" for column, function in merges.items()}
+        return aggregate(numbered, [*partition, "_run"], **merged, **more)
+
+    rows = df.selectExpr("*", f"{span} AS _span", f"struct({', '.join(order)}) AS _first", f"{closes} AS _closes")
+    pieces = (
+        merge_within(rows, [*keys, "_span"], _first="min(_first)", _closes="bool_or(_closes)")
+        .selectExpr("*", "_run > 0 AND _closes IS TRUE AS _inner")
+        .selectExpr("* EXCEPT (_run)", "IF(_inner, _span, NULL) AS _home")
+    )
+    return merge_within(pieces, [*keys, "_inner", "_home"]).selectExpr(*keys, *merges)

@@ -1,4 +1,4 @@
-"""Spark session defaults, and a helper that submits independent Spark jobs side by side."""
+"""Setting up a Spark session, and submitting independent jobs to it side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+# Compressed bytes; rows take about five times as much once they are decoded.
+INPUT_BYTES_PER_PARTITION = 128 * 2**20
+# Beyond this, tracking shuffle blocks costs more than letting tasks spill.
+MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,6 +31,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions until a task's share of that much input fits in memory.
+
+    Too many do little harm, since adaptive execution merges small ones again.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    spark.conf.set(setting, max(int(spark.conf.get(setting)), needed))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -20,6 +20,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under a path; 0 if there is nothing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def create(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file; fails if the path is taken."""
     file_system, location = _resolve(spark, path)

@@ -12,6 +12,7 @@ from tests.support import write_archive
 
 LOADS = [date(2024, 1, 2), date(2024, 9, 2), date(2025, 6, 15), date(2026, 1, 1)]
 BUSY_DAYS = [date(2009, 12, 20), date(2023, 12, 10), date(2024, 2, 10), date(2025, 2, 10), date(2030, 12, 15)]
+BLANKS = [None, None, None, ""]
 CLOCKS = ["", "T00:00:00Z", " 12:00:00", "T12:07:12Z", "T23:30:00-05:00", "T00:30:00.750+02:00"]
 AMOUNTS = ["0", "0.10", "0.20", "-0.30", "1.005", "2.675", " 100 ", "+7.5", "250000.49", "$12.50", "12,50", "N/A"]
 CLASSES = ["inpatient"] * 4 + ["INPATIENT", "inpatient ", "emergency", "Emergency", "outpatient", "urgentcare"]
@@ -35,7 +36,7 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
     def table(size, loads=LOADS, **columns):
         rows = []
         for _ in range(size):
-            row = {name: None if rng.random() < 0.06 else draw() for name, draw in columns.items()}
+            row = {name: rng.choice(BLANKS) if rng.random() < 0.08 else draw() for name, draw in columns.items()}
             row["ingest_date"] = rng.choice(loads)
             if rows and rng.random() < 0.3:
                 changed = rng.sample(sorted(row), rng.choice([0, 1, 2]))

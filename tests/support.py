@@ -60,6 +60,11 @@ def encounter(id, patient, start, stop=None, kind="inpatient", **columns) -> dic
     return {"id": id, "patient": patient, "start_at": start, "stop_at": stop, "encounterclass": kind, **columns}
 
 
+def blank_as_null(columns: list[str]) -> list[str]:
+    """Expressions for text columns as they come back from the landing zone."""
+    return [f"nullif({column}, '')" for column in columns]
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     in_utc = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
@@ -100,9 +105,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def defined_rows(name: str, data_dir: str) -> list[dict]:
+def defined_rows(name: str, data_dir: str, landed: bool = False) -> list[dict]:
     """The rows that the named SQL definition gives."""
-    return run_sql(definition(name), data_dir).to_pylist()
+    return run_sql(definition(name, landed), data_dir).to_pylist()
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:

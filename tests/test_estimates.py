@@ -50,7 +50,7 @@ def test_claim_quantiles_are_claims_of_nearly_the_right_rank(spark, data_dir, en
 
 def test_busiest_keys_of_the_deliveries(spark, data_dir):
     table = run_sql("SELECT patient, provider, organization, payer FROM raw_encounters", data_dir)
-    counts = Counter((name, value) for name, values in table.to_pydict().items() for value in values if value)
+    counts = Counter(cell for row in table.to_pylist() for cell in row.items() if cell[1] is not None)
     listed = rows(queries.approx_busiest_keys(spark, data_dir))
     assert {key for key, n in counts.items() if n >= 0.005 * len(table)} <= {row[:2] for row in listed}
     for column, value, estimate, total in listed:

@@ -12,7 +12,7 @@ from carelake.jobs.stages import run_bronze, run_landing
 from carelake.schemas import SOURCE_COLUMNS, SOURCE_TABLES
 from carelake.sources.deliveries import loaded_on, read_delivered
 from carelake.sources.landing import HeaderMismatch, land_snapshot, scan_landing
-from tests.support import DAY_1, DAY_2, assert_same_rows, at, delivered, frame, rows
+from tests.support import DAY_1, DAY_2, assert_same_rows, at, blank_as_null, delivered, frame, rows
 
 CLOCK = at("2025-02-01 06:00")
 # Made-up values that are hard on a CSV reader.
@@ -108,6 +108,7 @@ def test_files_whose_headers_disagree_append_nothing(lake):
 def test_ingesting_the_newest_date_copies_exactly_its_rows(spark, archive):
     newest, columns = date(2026, 1, 1), SOURCE_COLUMNS["encounters"]
     bronze = bronze_ingest_run_date(spark, archive)
-    assert rows(bronze, *columns) == rows(loaded_on(read_delivered(spark, archive, "encounters"), newest), *columns)
+    load = loaded_on(read_delivered(spark, archive, "encounters"), newest)
+    assert rows(bronze, *columns) == rows(load, *blank_as_null(columns))
     lineage = [f"contains(_source_file, 'encounters/ingest_date={newest}/')", "_ingest_ts", "_run_date"]
     assert set(rows(bronze, *lineage)) == {(True, at("2026-01-01"), "2026-01-01")}

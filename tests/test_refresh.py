@@ -92,7 +92,7 @@ def test_a_corrected_export_of_the_same_day_wins(spark, lake, tmp_path):
 
 
 def sizes(name, archive):
-    return {row["table_name"]: row["row_count"] for row in defined_rows(name, archive)}
+    return {row["table_name"]: row["row_count"] for row in defined_rows(name, archive, landed=True)}
 
 
 def delivered_sizes(archive, newest_only=False):
@@ -108,7 +108,7 @@ def by_zone(counts, column):
 def test_a_restarted_refresh_ends_like_an_unbroken_one(spark, archive):
     counts = rows(refresh_restart(spark, archive))
     at_stop, at_end = by_zone(counts, 2), by_zone(counts, 3)
-    versions = len(defined_rows("silver_patients_merge", archive))
+    versions = len(defined_rows("silver_patients_merge", archive, landed=True))
     assert at_end == {
         "bronze": delivered_sizes(archive),
         "silver": sizes("silver_refresh", archive) | {"patients": versions},
@@ -138,7 +138,7 @@ def refreshed(spark, archive):
     ["measures_sliced", "kpi_payload", "readmission_chains", "encounter_rejects", "claim_procedure_reconciliation"],
 )
 def test_a_query_on_a_lake_equals_the_same_query_on_its_archive(spark, archive, refreshed, name):
-    assert_matches_sql(ready_made_queries()[name](spark, refreshed), definition(name), archive)
+    assert_matches_sql(ready_made_queries()[name](spark, refreshed), definition(name, landed=True), archive)
 
 
 def test_reports_on_a_lake_push_filters_and_columns_into_the_scan(spark, configure, refreshed):

@@ -13,7 +13,7 @@ from carelake.streaming.encounters import LiveEncounters, LiveReadmissions, Live
 from carelake.streaming.inbox import replay, watch_inbox
 from carelake.streaming.patients import LivePatientHistory
 from carelake.streaming.queries import stream_bronze_ingest
-from tests.support import DAY_1, DAY_2, DAY_3, at, delivered, encounter, rows
+from tests.support import DAY_1, DAY_2, DAY_3, at, blank_as_null, delivered, encounter, rows
 
 
 def states_after(spark, live, table, batches, *columns):
@@ -104,7 +104,8 @@ def test_every_landed_row_reaches_bronze_once_across_a_restart(spark, archive):
     columns = SOURCE_COLUMNS["encounters"]
     bronze = stream_bronze_ingest(spark, archive)
     assert bronze.columns == [*columns, "_source_file", "_ingest_ts", "_run_date"]
-    assert rows(bronze, *columns, "date(_run_date)") == rows(read_delivered(spark, archive, "encounters"))
+    sent = read_delivered(spark, archive, "encounters")
+    assert rows(bronze, *columns, "date(_run_date)") == rows(sent, *blank_as_null(columns), "ingest_date")
     traced = "_ingest_ts IS NOT NULL AND contains(_source_file, 'ingest_date=' || _run_date)"
     assert set(rows(bronze, traced)) == {(True,)}
 

@@ -1,6 +1,7 @@
 """A record of each refresh under `<lake>/runs/<number>/`: its parameters, and a file per finished step."""
 
 import json
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -27,14 +28,15 @@ class Run:
     run_date: date | None
     clock: datetime
     as_of: date
+    load_id: str
 
     @classmethod
     def begin(cls, lake: Lake, run_date: date | None, clock: datetime, as_of: date) -> "Run":
         """Record the start of a new run."""
         number = max(_run_numbers(lake), default=0) + 1
-        parameters = json.dumps({"run_date": run_date, "clock": clock, "as_of": as_of}, default=str)
-        files.create(lake.spark, _run_file(lake, number, _PARAMETERS), parameters)
-        return cls(lake, number, run_date, clock, as_of)
+        parameters = {"run_date": run_date, "clock": clock, "as_of": as_of, "load_id": str(uuid.uuid4())}
+        files.create(lake.spark, _run_file(lake, number, _PARAMETERS), json.dumps(parameters, default=str))
+        return cls(lake, number, **parameters)
 
     @classmethod
     def latest(cls, lake: Lake) -> "Run":
@@ -49,6 +51,7 @@ class Run:
             date.fromisoformat(stored["run_date"]) if stored["run_date"] else None,
             datetime.fromisoformat(stored["clock"]),
             date.fromisoformat(stored["as_of"]),
+            stored["load_id"],
         )
 
     def finished_steps(self) -> set[str]:

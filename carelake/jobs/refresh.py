@@ -7,7 +7,6 @@ from datetime import UTC, date, datetime
 from carelake.functions.dates import as_utc
 from carelake.jobs import stages
 from carelake.jobs.journal import Run
-from carelake.schemas import SOURCE_TABLES
 from carelake.serving.narrative import Narrator, RuleBasedNarrator
 from carelake.sources.deliveries import Deliveries
 from carelake.sources.lake import Lake
@@ -50,7 +49,7 @@ def resume(
 ) -> Run:
     """Finish the lake's latest refresh, from the stage in which it stopped, with its own date and clock.
 
-    Bronze tables that it has appended to are left alone. `deliveries` is needed only if landing failed.
+    No bronze row or patient version is doubled, wherever it stopped. `deliveries` is needed only if landing failed.
     """
     run = Run.latest(lake)
     _run_remaining(run, deliveries, narrator, on_step)
@@ -74,8 +73,7 @@ def _run_remaining(
         stages.run_landing(lake, deliveries, run.run_date)
         finished("landing")
     if "bronze" not in done:
-        pending = [table for table in SOURCE_TABLES if f"bronze.{table}" not in done]
-        stages.run_bronze(lake, run.run_date, run.clock, pending, lambda name: finished(f"bronze.{name}"))
+        stages.run_bronze(lake, run.run_date, run.clock, load_id=run.load_id)
         finished("bronze")
     if "silver" not in done:
         stages.run_silver(lake, run.clock, on_merged=lambda: finished(PATIENTS_MERGED))

@@ -28,23 +28,20 @@ def run_landing(lake: Lake, deliveries: Deliveries, run_date: date | None) -> li
     Every table gets a folder for each of those dates, holding just a header if nothing came that day.
     """
     landing = lake.path("landing")
-    if run_date is not None:
 
-        def land_one_date(table: str) -> None:
-            land_snapshot(loaded_on(deliveries[table], run_date).drop("ingest_date"), landing, table, run_date)
+    def land_folder(folder: tuple[str, date]) -> None:
+        table, day = folder
+        land_snapshot(loaded_on(deliveries[table], day).drop("ingest_date"), landing, table, day)
 
-        concurrently(lake.spark, land_one_date, deliveries)
+    if run_date is not None:
+        concurrently(lake.spark, land_folder, [(table, run_date) for table in deliveries])
         return [run_date]
 
     delivered_on = load_dates_by_table(deliveries)
     run_dates = set().union(*delivered_on.values())
-
-    def land_all_dates(table: str) -> None:
-        land_loads(deliveries[table], landing, table)
-        for quiet_day in run_dates - delivered_on[table]:
-            land_snapshot(deliveries[table].drop("ingest_date").limit(0), landing, table, quiet_day)
-
-    concurrently(lake.spark, land_all_dates, deliveries)
+    quiet_days = [(table, day) for table in deliveries for day in run_dates - delivered_on[table]]
+    concurrently(lake.spark, lambda table: land_loads(deliveries[table], landing, table), deliveries)
+    concurrently(lake.spark, land_folder, quiet_days)
     return sorted(run_dates)
 
 
@@ -53,11 +50,12 @@ def run_bronze(
     run_date: date | None,
     clock: datetime,
     tables: Sequence[str] = SOURCE_TABLES,
-    on_appended: Callable[[str], None] | None = None,
+    load_id: str | None = None,
 ) -> dict[str, int]:
     """Append one landed run date, or with `None` all of them, and return the rows appended per table.
 
-    The folders and columns of all tables are checked before the first is appended.
+    The folders and columns of all tables are checked before the first is appended. Running again appends
+    again, unless it is a retry under the same `load_id`.
     """
 
     def prepare(table: str) -> DataFrame:
@@ -68,10 +66,8 @@ def run_bronze(
     loads = concurrently(lake.spark, prepare, tables)
 
     def append(table: str) -> int:
-        rows = append_bronze(loads[table], lake.path("bronze", table))
+        rows = append_bronze(loads[table], lake.path("bronze", table), load_id)
         log.info("Appended %d rows to bronze.%s", rows, table)
-        if on_appended:
-            on_appended(table)
         return rows
 
     return concurrently(lake.spark, append, tables)

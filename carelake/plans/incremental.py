@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.functions.dates import time_literal
 from carelake.operators.changes import as_upserts, row_changes
 from carelake.operators.history import observed, scd2_delta, scd2_initial
-from carelake.operators.joins import lookup, matching, not_matching, union_all
+from carelake.operators.joins import lookup, not_matching, union_all
 from carelake.operators.quality import require_present
 from carelake.plans.gold import fact_encounters, of_class
 from carelake.plans.silver import TRACKED_ADDRESS, accept_encounters, clean_patients, latest_rows
@@ -39,7 +39,7 @@ def incremental_fact(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STAR["fact_encounters"], _KEY)
 
 
-def fact_changes(fact: DataFrame, latest: DataFrame) -> DataFrame:
+def fact_changes(fact: KeyedTable, latest: DataFrame) -> DataFrame:
     """The `row_changes` that the latest delivered rows of some encounters make to a fact.
 
     Besides those encounters, only the stays of patients who gained, lost or changed a stay can differ,
@@ -47,9 +47,10 @@ def fact_changes(fact: DataFrame, latest: DataFrame) -> DataFrame:
     """
     incoming = accept_encounters(latest).selectExpr(*_FACT_INPUTS)
     resent = latest.selectExpr("id AS encounter_id")
-    replaced = matching(fact, resent, _KEY)
+    replaced = fact.fetch(resent)
     patients = of_class(union_all(incoming, replaced), "inpatient").selectExpr("patient_id").distinct()
-    other_stays = lookup(not_matching(of_class(fact, "inpatient"), resent, _KEY), patients, "patient_id", "semi")
+    their_stays = lookup(of_class(fact.read(), "inpatient"), patients, "patient_id", "semi")
+    other_stays = not_matching(their_stays, resent, _KEY)
     recomputed = fact_encounters(incoming.unionByName(other_stays.selectExpr(*_FACT_INPUTS)))
     return row_changes(replaced.unionByName(other_stays), recomputed, _KEY)
 
@@ -60,7 +61,7 @@ def apply_load(fact: KeyedTable, load: DataFrame) -> DataFrame:
     Afterwards the fact equals a full rebuild. Applying the same load again changes nothing.
     """
     latest = materialize(latest_rows(require_present(load, ["id"])))
-    changes = materialize(fact_changes(fact.read(), latest))
+    changes = materialize(fact_changes(fact, latest))
     fact.commit(as_upserts(changes, _KEY))
     return changes.selectExpr(
         "encounter_id",

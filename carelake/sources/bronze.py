@@ -1,5 +1,6 @@
-"""The bronze zone: every delivered line as text with its lineage, append-only, partitioned by run date."""
+"""The bronze zone: every delivered line as text with its lineage. Each load is added as a folder of its own."""
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,8 +26,12 @@ def with_lineage(landed: DataFrame, run_date: date | None, ingest_ts: datetime)
 
 
 def has_loads(spark: SparkSession, path: str) -> bool:
-    """Whether any rows have been appended to a bronze table."""
-    return bool(files.find(spark, f"{path}/_run_date=*"))
+    """Whether any rows have been appended to a bronze table, by a batch or by a stream."""
+    return bool(files.find(spark, f"{path}/_load=*/_run_date=*") or files.find(spark, f"{path}/_run_date=*"))
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("_load").withColumn("_run_date", F.expr("CAST(_run_date AS STRING)"))
 
 
 def check_appendable(load: DataFrame, path: str) -> None:
@@ -35,17 +40,20 @@ def check_appendable(load: DataFrame, path: str) -> None:
     if files.exists(spark, f"{path}/{STREAM_LOG}"):
         raise ValueError(f"{path} is fed by a stream and takes no batch loads.")
     if has_loads(spark, path):
-        stored = spark.read.parquet(path).columns
+        stored = _scan(spark, path).columns
         differing = {name.lower() for name in stored} ^ {name.lower() for name in load.columns}
         if differing:
             raise HeaderMismatch(f"The load and {path} differ in {', '.join(sorted(differing))}")
 
 
-def append_bronze(load: DataFrame, path: str) -> int:
-    """Append a load and return its number of rows, counted during the write."""
+def append_bronze(load: DataFrame, path: str, load_id: str | None = None) -> int:
+    """Append a load, keeping all earlier ones, and return its number of rows, counted during the write.
+
+    Another attempt under the same `load_id` takes the place of the first, so a retry never doubles rows.
+    """
     counter = Observation()
     counted = load.observe(counter, F.expr("count(*) AS appended"))
-    counted.write.mode("append").partitionBy("_run_date").parquet(path)
+    counted.write.mode("overwrite").partitionBy("_run_date").parquet(f"{path}/_load={load_id or uuid.uuid4()}")
     return counter.get["appended"]
 
 
@@ -53,7 +61,7 @@ def read_bronze(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A bronze table with the columns it was delivered with, followed by the lineage columns."""
     if not has_loads(spark, path):
         return spark.read.schema(record(**dict.fromkeys(SOURCE_COLUMNS[table], TEXT), **LINEAGE)).parquet(path)
-    return spark.read.parquet(path).withColumn("_run_date", F.expr("CAST(_run_date AS STRING)"))
+    return _scan(spark, path)
 
 
 def as_delivered(bronze: DataFrame, table: str) -> DataFrame:

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carelake.operators.dedup import latest_per_key
-from carelake.operators.joins import not_matching
+from carelake.operators.joins import matching, not_matching, screen, union_all
 from carelake.schemas import FLAG, LONG, record
 from carelake.sources import files
 
 _MARKER = "_COMMITTED"
 
 
+def _surviving(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _deleted").drop("_deleted", "_version")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with unique `keys`, kept as numbered folders of changed rows. One writer at a time.
@@ -21,6 +25,7 @@ class KeyedTable:
     A commit writes only what changed, to a folder of its own that counts once its marker file exists.
     So a failed write leaves the table as it was, and the cost of a commit doesn't grow with the table.
     Readers overlay the changes on the latest full snapshot, which is taken every `snapshot_every` commits.
+    Beyond `large_bytes`, rows are screened before any join, so that the bulk of the table is never shuffled.
     """
 
     spark: SparkSession
@@ -28,6 +33,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     snapshot_every: int = 32
+    large_bytes: int = 2**30
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -36,12 +42,22 @@ class KeyedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after commit `as_of`, or after the latest. The result is unaffected by later commits."""
         folders = self._live_folders(as_of)
-        rows = self._scan(folders[:1])
-        if len(folders) > 1:
-            recent = self._scan(folders[1:])
-            newest = latest_per_key(recent, self.keys, ["_version"]) if len(folders) > 2 else recent
-            rows = not_matching(rows, recent, self.keys).unionByName(newest)
-        return rows.where("NOT _deleted").drop("_deleted", "_version")
+        base = self._scan(folders[:1])
+        if len(folders) < 2:
+            return _surviving(base)
+        recent = self._scan(folders[1:])
+        newest = latest_per_key(recent, self.keys, ["_version"]) if len(folders) > 2 else recent
+        suspects, *untouched = screen(base, recent, self.keys) if self._is_large(folders[:1]) else [base]
+        return _surviving(union_all(not_matching(suspects, recent, self.keys), *untouched, newest))
+
+    def fetch(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows of `read` that agree with a row of `wanted`, whose columns are some or all of the keys."""
+        folders, keys = self._live_folders(as_of), wanted.columns
+        stored = self._scan(folders)
+        if self._is_large(folders):
+            stored, _ = screen(stored, wanted, keys)
+        found = matching(stored, wanted.distinct(), keys)
+        return _surviving(latest_per_key(found, self.keys, ["_version"]) if len(folders) > 1 else found)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows of one commit, with their `_deleted` flag."""
@@ -92,6 +108,9 @@ class KeyedTable:
         later = [self._folder("changes", version) for version in visible["changes"] if version > base]
         return later if base < 0 else [self._folder("snapshot", base), *later]
 
+    def _is_large(self, folders: Sequence[str]) -> bool:
+        return sum(files.total_bytes(self.spark, folder) for folder in folders) > self.large_bytes
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, *record(_deleted=FLAG, _version=LONG)])
         rows = self.spark.read.schema(stored).parquet(*folders)

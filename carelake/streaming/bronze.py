@@ -13,7 +13,8 @@ from carelake.streaming.live_table import trigger_settings
 def ingest_landed_files(lake: Lake, table: str, every: str | None = None) -> StreamingQuery:
     """Append each landed CSV file of a table to bronze exactly once, across stops and restarts.
 
-    Rows get the date of their folder as run date. A bronze table is fed either by this or by the refresh.
+    Files must have the headers of `SOURCE_COLUMNS`, in that order. Rows get the date of their folder as
+    run date. A bronze table is fed either by this or by the refresh.
     """
     spark, bronze = lake.spark, lake.path("bronze", table)
     if has_loads(spark, bronze) and not files.exists(spark, f"{bronze}/{STREAM_LOG}"):

@@ -8,7 +8,7 @@ from carelake.functions.amounts import exact_sum, rounded_ratio
 from carelake.functions.dates import utc_month
 from carelake.operators.changes import as_upserts, row_changes
 from carelake.operators.grouping import aggregate
-from carelake.operators.joins import lookup, matching, not_matching, union_all
+from carelake.operators.joins import lookup, not_matching, union_all
 from carelake.plans.gold import of_class, with_stay_length
 from carelake.schemas import INT, LONG, SILVER, TEXT, record
 from carelake.sources.keyed_table import KeyedTable
@@ -113,7 +113,7 @@ class LiveUtilization(_FromEncounters):
         """Commit the new visit counts, and return each one's effect on its group's distinct `patients`."""
         keys = self.members.keys
         moves = bookings.selectExpr(*keys, "bigint(direction) AS visits", "0L AS visits_before")
-        known = matching(self.members.read(as_of=batch_id - 1), moves.selectExpr(*keys).distinct(), keys)
+        known = self.members.fetch(moves.selectExpr(*keys), as_of=batch_id - 1)
         counts = aggregate(
             union_all(moves, known.selectExpr(*keys, "visits", "visits AS visits_before")),
             keys,

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.grouping import aggregate
-from carelake.operators.joins import matching, union_all
+from carelake.operators.joins import union_all
 from carelake.operators.quality import require_present
 from carelake.plans.silver import accept_encounters
 from carelake.schemas import DATE, SOURCE_COLUMNS, TEXT, record
@@ -40,7 +40,7 @@ class EncounterLedger:
         """Store the deliveries that beat their id's latest, and return the effect on silver."""
         delivery = f"struct({', '.join(_DELIVERY.names)}) AS delivery"
         arrived = require_present(batch, ["id"]).selectExpr("id", delivery)
-        known = matching(self.table.read(as_of=batch_id - 1), arrived.selectExpr("id").distinct(), ["id"])
+        known = self.table.fetch(arrived.selectExpr("id"), as_of=batch_id - 1)
         rivals = union_all(arrived, known.selectExpr("id", "latest AS delivery", "true AS is_stored"))
         outcome = aggregate(rivals, ["id"], latest="max(delivery)", replaced="max(IF(is_stored, delivery, NULL))")
         self.table.commit(outcome.where("NOT latest <=> replaced"), batch_id)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from carelake.operators.history import scd2_delta
-from carelake.operators.joins import matching
 from carelake.plans.silver import patient_observations
 from carelake.schemas import SILVER
 from carelake.streaming.live_table import LiveTable
@@ -19,6 +18,5 @@ class LivePatientHistory(LiveTable):
     keys = ("patient_id", "effective_from")
 
     def upserts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = batch.selectExpr("id AS patient_id").distinct()
-        history = matching(self.table.read(as_of=batch_id - 1), arrived, ["patient_id"])
+        history = self.table.fetch(batch.selectExpr("id AS patient_id"), as_of=batch_id - 1)
         return scd2_delta(history, patient_observations(batch), "patient_id")

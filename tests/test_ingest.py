@@ -102,7 +102,7 @@ def test_files_whose_headers_disagree_append_nothing(lake):
     drop_file(lake, "payers", DAY_2, "payer_name,id\nTwo,2\n")
     with pytest.raises(Exception, match="header does not conform"):
         run_bronze(lake, None, CLOCK, ["payers"])
-    assert not list(Path(lake.root).glob("bronze/payers/_run_date=*"))
+    assert not list(Path(lake.root).glob("bronze/**/*.parquet"))
 
 
 def test_ingesting_the_newest_date_copies_exactly_its_rows(spark, archive):

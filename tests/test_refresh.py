@@ -59,15 +59,15 @@ def test_two_days_of_exports_through_the_command_line(lake, tmp_path, capsys):
         main(["sql", lake.root, "DROP VIEW gold.dim_date"])
 
 
-def test_resuming_appends_only_the_bronze_tables_that_were_missed(spark, lake, tmp_path, monkeypatch):
+def test_resuming_a_half_done_bronze_stage_doubles_no_rows(spark, lake, tmp_path, monkeypatch):
     records = {table: [{columns[0]: "x"}] for table, columns in SOURCE_COLUMNS.items()}
     exports = read_exports(spark, write_exports(tmp_path / "exports", **records), DAY_1)
     append = stages.append_bronze
 
-    def append_all_but_payers(load, path):
+    def append_all_but_payers(load, path, load_id):
         if path.endswith("payers"):
             raise OSError("storage is away")
-        return append(load, path)
+        return append(load, path, load_id)
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(stages, "append_bronze", append_all_but_payers)

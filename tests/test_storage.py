@@ -1,5 +1,6 @@
 """Keyed tables, replaced tables and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 from carelake.schemas import INT, TEXT, record
 from carelake.sources.keyed_table import KeyedTable
 from carelake.sources.scratch import materialize, scratch_folder
-from tests.support import frame, rows
+from tests.support import assert_same_rows, frame, rows
 
 
 @pytest.fixture
@@ -26,7 +27,10 @@ def test_a_table_without_commits_is_empty(table):
     assert rows(table.read()) == []
 
 
-def test_every_version_equals_a_dictionary_with_the_same_changes(spark, table):
+@pytest.mark.parametrize("large_bytes", [0, 2**30])
+def test_every_version_equals_a_dictionary_with_the_same_changes(spark, table, large_bytes):
+    table = replace(table, large_bytes=large_bytes)
+    wanted = frame(spark, "key string", [("b",), ("b",), (None,), ("unknown",)])
     commits = [
         [("a", 1, False), ("b", 1, False), (None, 1, False)],
         [("a", 2, False), ("b", None, True)],
@@ -41,7 +45,8 @@ def test_every_version_equals_a_dictionary_with_the_same_changes(spark, table):
     for version, changes in enumerate(commits):
         state.update({key: (value, deleted) for key, value, deleted in changes})
         live = [(key, value) for key, (value, deleted) in state.items() if not deleted]
-        assert sorted(rows(table.read(as_of=version)), key=str) == sorted(live, key=str)
+        assert_same_rows(rows(table.read(as_of=version)), live)
+        assert_same_rows(rows(table.fetch(wanted, as_of=version)), [row for row in live if row[0] != "a"])
     assert [Path(folder).name for folder in table.superseded_folders()] == [f"changes-{n:010d}" for n in range(4)]
     assert not any(folder in file for folder in table.superseded_folders() for file in table.read().inputFiles())
 

@@ -6,8 +6,8 @@ partitioned, a correction cancels what it replaces, and half a cent is rounded t
 
 from decimal import Decimal
 
-# Seventeen digits before the point and ten after it; a sum of these still fits Spark's 38 digits.
-EXACT_TYPE = "DECIMAL(27, 10)"
+# Wide enough that even a long code delivered in an amount column can't overflow a total.
+EXACT_TYPE = "DECIMAL(38, 10)"
 
 
 def exact(amount: str) -> str:
@@ -44,7 +44,10 @@ def rounded_ratio(numerator: str, count: str, places: int) -> str:
     """An integer or decimal over a count, rounded half away from zero; null if the count is 0.
 
     Integral division gives the rounded digits directly, where an ordinary quotient would be rounded twice.
+    A quotient too large for that has no digits left to round in a double.
     """
     step = Decimal(1).scaleb(-places)
     steps = f"(abs({numerator}) + ({count}) * {step / 2:f}) DIV (nullif({count}, 0) * {step:f})"
-    return f"(CAST(sign({numerator}) AS BIGINT) * ({steps}) / {10**places}D)"
+    rounded = f"CAST(sign({numerator}) AS BIGINT) * ({steps}) / {10**places}D"
+    quotient = f"try_divide(double({numerator}), {count})"
+    return f"IF(abs({quotient}) < 1e{18 - places}, {rounded}, {quotient})"

@@ -4,7 +4,7 @@ A pattern guards each cast, because Spark's casts also accept text such as `NaN`
 and a single NaN would spoil every total it enters.
 """
 
-_AMOUNT = r"[+-]?(\d+\.?\d*|\.\d+)"
+_AMOUNT = r"[+-]?(0*\d{1,22}(\.\d*)?|\.\d+)"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
@@ -15,7 +15,7 @@ def _spelled(text: str, pattern: str) -> str:
 
 
 def parse_amount(text: str) -> str:
-    """A decimal number with an optional sign, as a double."""
+    """A decimal number with an optional sign, as a double. More than 22 digits before the point are no amount."""
     return f"CASE WHEN {_spelled(text, _AMOUNT)} THEN CAST({text} AS DOUBLE) END"
 
 

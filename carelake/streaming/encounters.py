@@ -15,7 +15,7 @@ from carelake.sources.keyed_table import KeyedTable
 from carelake.streaming.ledger import EncounterLedger
 from carelake.streaming.live_table import LiveTable
 
-_EXACT_TOTAL = DecimalType(37, 10)
+_EXACT_TOTAL = DecimalType(38, 10)
 
 
 class _FromEncounters(LiveTable):

@@ -7,7 +7,7 @@ import pytest
 from carelake.cli import ready_made_queries
 from carelake.definitions import defined_names, definition
 from carelake.plans.gold import dim_date
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, write_archive
 
 QUERIES = ready_made_queries()
 # A stream must end with the same table as the batch job.
@@ -28,5 +28,11 @@ def test_query_matches_its_definition(spark, archive, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", physical_plan(result))
 
 
+@pytest.mark.parametrize("name", ["cost_yoy", "gold_refresh", "kpi_payload", "orphan_audit", "raw_column_profile"])
+def test_rows_that_are_always_listed_appear_for_empty_tables(spark, tmp_path, name):
+    empty = write_archive(tmp_path)
+    assert_matches_sql(QUERIES[name](spark, empty), definition(name), empty)
+
+
 def test_calendar_matches_its_definition(spark, archive):
     assert_matches_sql(dim_date(spark), definition("calendar_days"), archive)

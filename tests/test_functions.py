@@ -15,7 +15,7 @@ from tests.support import at, frame, in_order
 
 # Made-up spellings, many of them deliberately unreadable.
 AMOUNTS = {"12.50": 12.5, " -3 ": -3.0, "+.5": 0.5, "007": 7.0} | dict.fromkeys(
-    [None, "", " ", "$1,204.50", "12,50", "N/A", "NaN", "Infinity", "12d", "1.2.3", "--1", "."]
+    [None, "", " ", "$1,204.50", "12,50", "N/A", "NaN", "Infinity", "12d", "1.2.3", "--1", ".", "9" * 400]
 )
 DATES = {"2024-02-29": date(2024, 2, 29), " 1500-01-01 ": date(1500, 1, 1)} | dict.fromkeys(
     [None, "", "2023-02-30", "03/14/2021", "unknown", "2021", "0000-01-01"]
@@ -72,6 +72,11 @@ def test_amounts_add_and_round_as_decimals(spark):
     assert in_order(amounts, *measures) == [(0.0, 1.01, 1.01, -1.01, None)]
 
 
+def test_an_absurd_amount_breaks_no_total(spark):
+    amounts = frame(spark, "text string", [("9" * 22,), ("1.00",)]).selectExpr(f"{parse_amount('text')} AS a")
+    assert in_order(amounts, rounded_total("a"), rounded_mean("a")) == [(1e22, 5e21)]
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(-(10**13), 10**13), st.integers(1, 10**12)), min_size=30, max_size=60))
 def test_rounded_ratio_equals_decimal_arithmetic(spark, pairs):

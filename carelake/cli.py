@@ -44,7 +44,7 @@ def _deliveries(spark: SparkSession, options: argparse.Namespace, run_date: date
     if options.exports:
         if run_date is None:
             raise SystemExit("Exports are the load of one run date, and can't be used for all dates.")
-        return read_exports(spark, options.exports, run_date)
+        return read_exports(spark, options.exports, run_date, line_breaks=not options.no_line_breaks)
     return read_archive(spark, options.archive) if options.archive else None
 
 
@@ -82,6 +82,7 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group()
     source.add_argument("--exports", metavar="FOLDER", help="land the files <table>.csv from this folder")
     source.add_argument("--archive", metavar="FOLDER", help="land from the tables raw_<table>.parquet in this folder")
+    command.add_argument("--no-line-breaks", action="store_true", help="no exported value has one, so files can split")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -43,7 +43,7 @@ class Run:
         """The run that was begun last, finished or not."""
         numbers = _run_numbers(lake)
         if not numbers:
-            raise LookupError(f"No refresh has been started in {lake.root}")
+            raise FileNotFoundError(f"No refresh has been started in {lake.root}")
         stored = json.loads(lake.spark.read.text(_run_file(lake, max(numbers), _PARAMETERS)).first().value)
         return cls(
             lake,

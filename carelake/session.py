@@ -23,6 +23,7 @@ DEFAULT_SETTINGS = {
 INPUT_BYTES_PER_PARTITION = 128 * 2**20
 # Beyond this, tracking shuffle blocks costs more than letting tasks spill.
 MAX_SHUFFLE_PARTITIONS = 200_000
+MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -48,6 +49,6 @@ def concurrently(
 
     All actions have ended when this returns or raises, so a failure leaves no write running behind it.
     """
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in pending.items()}

@@ -30,11 +30,14 @@ def read_archived_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SUMMARY_LOG).parquet(f"{data_dir}/exec_summary.parquet")
 
 
-def read_exports(spark: SparkSession, folder: str, run_date: date) -> Deliveries:
-    """The files `<folder>/<table>.csv`, as the load of `run_date`."""
+def read_exports(spark: SparkSession, folder: str, run_date: date, line_breaks: bool = True) -> Deliveries:
+    """The files `<folder>/<table>.csv`, as the load of `run_date`.
+
+    If no value holds a line break, say so: Spark can then split a large file over many tasks.
+    """
     return {
         table: spark.read.options(**CSV_READ_OPTIONS)
-        .csv(f"{folder}/{table}.csv")
+        .csv(f"{folder}/{table}.csv", multiLine=line_breaks)
         .selectExpr("*", f"{date_literal(run_date)} AS ingest_date")
         for table in SOURCE_TABLES
     }

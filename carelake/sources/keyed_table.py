@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +25,7 @@ class KeyedTable:
 
     A commit writes only what changed, to a folder of its own that counts once its marker file exists.
     So a failed write leaves the table as it was, and the cost of a commit doesn't grow with the table.
-    Readers overlay the changes on the latest full snapshot, which is taken every `snapshot_every` commits.
+    Readers overlay the changes on the latest full snapshot, and a new one is taken when they need `max_folders`.
     Beyond `large_bytes`, rows are screened before any join, so that the bulk of the table is never shuffled.
     """
 
@@ -32,7 +33,7 @@ class KeyedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 32
+    max_folders: int = 32
     large_bytes: int = 2**30
 
     def exists(self) -> bool:
@@ -77,7 +78,7 @@ class KeyedTable:
         elif version < newest:
             raise ValueError(f"{self.path} is at version {newest}; version {version} comes too late.")
         self._write(upserts, "changes", version)
-        if (len(committed) + 1) % self.snapshot_every == 0:
+        if len(self._live_folders(None)) >= self.max_folders:
             self._write(self.read(), "snapshot", version)
 
     def superseded_folders(self) -> list[str]:
@@ -109,7 +110,8 @@ class KeyedTable:
         return later if base < 0 else [self._folder("snapshot", base), *later]
 
     def _is_large(self, folders: Sequence[str]) -> bool:
-        return sum(files.total_bytes(self.spark, folder) for folder in folders) > self.large_bytes
+        sizes = (files.total_bytes(self.spark, folder) for folder in folders)
+        return any(so_far > self.large_bytes for so_far in accumulate(sizes))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, *record(_deleted=FLAG, _version=LONG)])

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from carelake.jobs.queries import bronze_ingest_run_date
 from carelake.jobs.stages import run_bronze, run_landing
 from carelake.schemas import SOURCE_COLUMNS, SOURCE_TABLES
-from carelake.sources.deliveries import loaded_on, read_delivered
+from carelake.sources.deliveries import loaded_on, read_delivered, read_exports
 from carelake.sources.landing import HeaderMismatch, land_snapshot, scan_landing
 from tests.support import DAY_1, DAY_2, assert_same_rows, at, blank_as_null, delivered, frame, rows
 
@@ -45,6 +45,15 @@ def test_random_values_survive_landing(spark, lake, records):
     assert_same_rows(round_trip(spark, lake.path("landing"), records), records)
 
 
+def test_an_export_without_line_breaks_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    for table in SOURCE_TABLES:
+        (tmp_path / f"{table}.csv").write_text("Id,NAME\n" + '007,"Mutual, Inc."\n' * 500)
+    payers = read_exports(spark, str(tmp_path), DAY_1, line_breaks=False)["payers"]
+    assert rows(payers) == [("007", "Mutual, Inc.", DAY_1)] * 500
+    assert len(set(rows(payers, "spark_partition_id()"))) > 1
+
+
 def test_landing_a_date_again_replaces_only_that_date(spark, lake):
     def land(run_date, *records):
         run_landing(lake, {"payers": delivered(spark, "payers", list(records))}, run_date)

@@ -10,8 +10,10 @@ from carelake.schemas import STAR
 from carelake.serving import kpi, reports, summary_log
 from carelake.serving.measures import MEASURES, measure_subtotals, measures
 from carelake.serving.narrative import RuleBasedNarrator
+from carelake.serving.queries import exec_summary_narrative
 from carelake.serving.year_over_year import cost_yoy_pct
-from tests.support import at, frame, in_order, rows
+from carelake.sources.deliveries import read_archived_summaries
+from tests.support import at, defined_rows, frame, in_order, rows
 
 
 def gold_table(spark, name, records):
@@ -145,6 +147,14 @@ def test_a_month_that_the_list_may_cut_short_is_not_compared():
     assert "2025-01" not in RuleBasedNarrator().write(document(months))
 
 
+def test_the_narration_of_an_archive_is_appended_as_its_newest_entry(spark, archive):
+    *earlier, (_, model, summary) = rows(exec_summary_narrative(spark, archive))
+    assert earlier == rows(read_archived_summaries(spark, archive))
+    (overall,) = defined_rows("overall_readmission_rate", archive)
+    costliest = max(row["total_cost"] for row in defined_rows("top_conditions", archive))
+    assert model == "rule-based" and f"{overall['readmission_rate']:.2%}" in summary and f"{costliest:,.2f}" in summary
+
+
 def test_the_log_keeps_every_entry_unchanged(lake):
     # Made-up summaries; the last two share the newest time.
     entries = [(at("2022-01-01"), "m", "x")] * 2 + [(at("2022-01-02"), "m", text) for text in ("b'\n${x}", "a")]

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, frame, rows
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), record(key=TEXT, value=INT), ["key"], snapshot_every=4)
+    return KeyedTable(spark, str(tmp_path / "table"), record(key=TEXT, value=INT), ["key"], max_folders=4)
 
 
 def upserts(spark, *records):

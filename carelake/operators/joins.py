@@ -15,14 +15,14 @@ FILTER_WORDS = 2**22
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", condition: str = "true"
 ) -> DataFrame:
-    """Add the columns of `table` to the `rows` that share its text `key` and meet `condition`.
+    """Add the columns of `table` to the `rows` that share its text or integer `key` and meet `condition`.
 
     A null key matches nothing. Spark broadcasts `table` only if it measures it to be small. Otherwise
     adaptive execution splits the partition of a hot key over many tasks, but only in a join that reads
     both sides straight from a shuffle and whose partitioning nothing later depends on. Comparing the
     keys as bytes ensures both, since no neighbouring aggregate or window is partitioned that way.
     """
-    same_key = f"CAST({key} AS BINARY) = CAST(_lookup_key AS BINARY)"
+    same_key = f"binary(string({key})) = binary(string(_lookup_key))"
     matches = F.expr(f"{same_key} AND ({condition})")
     return rows.join(table.withColumnRenamed(key, "_lookup_key"), matches, how).drop("_lookup_key")
 

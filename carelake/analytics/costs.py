@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from carelake.functions.amounts import exact_sum, total
+from carelake.functions.amounts import total
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import lookup
 from carelake.operators.ranking import exact_median, rank_ranges
@@ -41,7 +41,7 @@ def cost_concentration(fact: DataFrame) -> DataFrame:
     Rank r of n falls in percentile ceil(100 r / n). Patients of equal cost are ranked as one block, which
     is then cut at the percentile borders; which of them lands on which side changes no figure.
     """
-    per_patient = aggregate(fact, ["patient_id"], cost=f"coalesce({exact_sum('total_claim_cost')}, 0)")
+    per_patient = aggregate(fact, ["patient_id"], cost=f"coalesce({total('total_claim_cost')}, 0)")
     first, last = (f"int((100 * {rank} - 1) DIV group_size + 1)" for rank in ("first_rank", "last_rank"))
     pieces = (
         rank_ranges(per_patient, "cost", descending=True)
@@ -55,14 +55,14 @@ def cost_concentration(fact: DataFrame) -> DataFrame:
         .where("members > 0")
     )
     percentiles = aggregate(
-        pieces, ["percentile"], patients="sum(members)", spent="sum(cost * members)", min_cost="double(min(cost))"
+        pieces, ["percentile"], patients="sum(members)", spent=total("cost * members"), min_cost="min(cost)"
     )
     return percentiles.selectExpr(
         "percentile",
         "patients",
-        "double(spent) AS total_cost",
+        "spent AS total_cost",
         "min_cost",
-        "try_divide(double(sum(spent) OVER (ORDER BY percentile)), double(sum(spent) OVER ())) AS cumulative_share",
+        f"try_divide({total('spent', 'OVER (ORDER BY percentile)')}, {total('spent', 'OVER ()')}) AS cumulative_share",
     )
 
 
@@ -73,14 +73,14 @@ def procedure_cost_by_class(procedures: DataFrame, encounters: DataFrame) -> Dat
     lines = materialize(lookup(billed, billed_in, "encounter_id", "inner"))
     by = ["procedure_code", "encounter_class"]
     # An encounter has one patient, so counting encounters first leaves a single distinct count to do.
-    per_encounter = aggregate(lines, [*by, "encounter_id", "patient_id"], lines="count(*)", cost=exact_sum("base_cost"))
+    per_encounter = aggregate(lines, [*by, "encounter_id", "patient_id"], lines="count(*)", cost=total("base_cost"))
     volumes = aggregate(
         per_encounter,
         by,
         procedure_lines="sum(lines)",
         encounters="count(*)",
         patients="count(DISTINCT patient_id)",
-        total_cost="double(sum(cost))",
+        total_cost=total("cost"),
     )
     # Inside a struct, null codes and classes match each other.
     group = f"struct({', '.join(by)}) AS _group"

@@ -1,10 +1,13 @@
 """The studies, ready to run. Each takes a session and the folder of a lake or of an archive of deliveries."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.analytics import conditions, costs, patients, providers, readmissions, sketches, utilization
+from carelake.analytics import conditions, costs, patients, population, providers, readmissions, sketches, utilization
 from carelake.plans.gold import CALENDAR_START, readmission_flags
-from carelake.plans.warehouse import LAST_FULL_YEAR, open_warehouse
+from carelake.plans.silver import clean_patients
+from carelake.plans.warehouse import REPORTING_DATE, open_warehouse
 from carelake.sources.lake import Lake
 
 
@@ -39,9 +42,9 @@ def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return readmissions.readmission_chains(open_warehouse(spark, data_dir).stays("total_claim_cost"))
 
 
-def risk_adjusted_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_adjusted_readmissions(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each organization's readmissions against those expected from its patients' age and gender."""
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, as_of)
     return readmissions.risk_adjusted_readmissions(warehouse.stays("organization_id"), warehouse.gold("dim_patient"))
 
 
@@ -68,9 +71,9 @@ def er_return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.er_return_visits(encounters)
 
 
-def patient_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_cost_summary(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each patient's lifetime use, cost, diagnoses and procedures."""
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, as_of)
     return costs.patient_cost_summary(
         warehouse.gold("dim_patient"),
         warehouse.gold("fact_encounters"),
@@ -101,10 +104,18 @@ def frequent_condition_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.frequent_condition_sets(open_warehouse(spark, data_dir).silver("conditions"))
 
 
-def condition_prevalence_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_prevalence_yearly(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Active and new patients per diagnosis and year, up to the last full year."""
     diagnoses = open_warehouse(spark, data_dir).silver("conditions")
-    return conditions.condition_prevalence_yearly(diagnoses, CALENDAR_START.year, LAST_FULL_YEAR)
+    return conditions.condition_prevalence_yearly(diagnoses, CALENDAR_START.year, as_of.year - 1)
+
+
+def population_utilization_rates(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Cost per member and month, and stays and emergency visits per 1,000 member years, up to the last full year."""
+    warehouse = open_warehouse(spark, data_dir)
+    encounters = warehouse.encounters("encounter_class", "total_claim_cost")
+    people = clean_patients(warehouse.delivered("patients"))
+    return population.population_utilization_rates(encounters, people, CALENDAR_START.year, as_of.year - 1)
 
 
 def encounter_address_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from carelake.functions.amounts import exact, exact_sum, mean
-from carelake.functions.dates import days_apart, utc_day
+from carelake.functions.amounts import mean, total
+from carelake.functions.dates import days_apart
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import lookup, union_all
 from carelake.operators.quality import require_present
@@ -25,8 +25,8 @@ from carelake.sources.scratch import materialize
 WINDOWS_IN_DAYS = (7, 30, 60, 90)
 
 
-def readmission_pairs(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """One row per stay that a readmission follows, with the return stay and the days in between."""
+def readmission_pairs(encounters: DataFrame, days: int = READMISSION_DAYS, more: Sequence[str] = ()) -> DataFrame:
+    """One row per stay that a readmission follows: the return stay, the days in between and any `more` columns."""
     stays = with_next_stay(encounters, ["encounter_id", "provider_id"])
     return stays.where(readmitted_within(days)).selectExpr(
         "encounter_id",
@@ -35,6 +35,7 @@ def readmission_pairs(encounters: DataFrame, days: int = READMISSION_DAYS) -> Da
         "next_stay.encounter_id AS next_encounter_id",
         "next_stay.provider_id AS next_provider_id",
         "gap_days",
+        *more,
     )
 
 
@@ -49,7 +50,7 @@ def readmission_windows_by_payer(
         ["payer_id", "window_days"],
         stays="count(*)",
         returns=f"count_if({returned})",
-        cost=exact_sum(f"IF({returned}, next_stay.total_claim_cost, NULL)"),
+        cost=total(f"IF({returned}, next_stay.total_claim_cost, NULL)"),
     )
     return aggregate(
         with_payer(per_payer, dim_payer, "left"),
@@ -57,7 +58,7 @@ def readmission_windows_by_payer(
         discharges="sum(stays)",
         readmissions="sum(returns)",
         readmission_rate="sum(returns) / sum(stays)",
-        return_cost="double(coalesce(sum(cost), 0))",
+        return_cost=f"coalesce({total('cost')}, 0)",
     )
 
 
@@ -85,17 +86,15 @@ def readmission_by_condition(fact: DataFrame, conditions: DataFrame) -> DataFram
 def readmission_chains(fact: DataFrame) -> DataFrame:
     """One row per episode: a run of a patient's stays in which each but the last leads to a readmission."""
     place = f"struct({', '.join(ENCOUNTER_ORDER)})"
-    stays = of_class(fact, "inpatient").selectExpr(
-        "*", f"{place} AS opening", f"{place} AS closing", "1L AS stays", f"{exact('total_claim_cost')} AS cost"
-    )
-    episodes = merge_runs(
-        stays,
-        {"opening": "min", "closing": "max", "stop_ts": "max", "stays": "sum", "cost": "sum"},
-        keys=["patient_id"],
-        order=ENCOUNTER_ORDER,
-        span=utc_day("start_ts"),
-        closes="readmitted_30d = 0",
-    )
+    stays = of_class(fact, "inpatient").selectExpr("*", f"{place} AS opening", f"{place} AS closing", "1L AS stays")
+    merges = {
+        "opening": "min(opening)",
+        "closing": "max(closing)",
+        "stop_ts": "max(stop_ts)",
+        "stays": "sum(stays)",
+        "total_claim_cost": total("total_claim_cost"),
+    }
+    episodes = merge_runs(stays, merges, keys=["patient_id"], order=ENCOUNTER_ORDER, closes="readmitted_30d = 0")
     return episodes.selectExpr(
         "opening.encounter_id AS first_encounter_id",
         "closing.encounter_id AS last_encounter_id",
@@ -103,7 +102,7 @@ def readmission_chains(fact: DataFrame) -> DataFrame:
         "opening.start_ts",
         "stop_ts",
         "stays",
-        "double(cost) AS total_cost",
+        "total_claim_cost AS total_cost",
     )
 
 
@@ -147,8 +146,7 @@ def post_discharge_followup(stays: DataFrame, encounters: DataFrame) -> DataFram
         "min",
         "IF(is_visit, struct(moment, encounter_id), NULL)",
         keys=["patient_id"],
-        order=["moment", "is_visit"],
-        span=utc_day("moment"),
+        order=["moment", "is_visit", "encounter_id"],
         descending=True,
     )
     return timeline.where("NOT is_visit").selectExpr(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from carelake.functions.amounts import exact, exact_sum
+from carelake.functions.amounts import rounded_balance, total
 from carelake.functions.parsing import parse_amount
 from carelake.operators.grouping import aggregate
 from carelake.operators.quality import require_present
@@ -18,17 +18,17 @@ def claim_procedure_reconciliation(encounters: DataFrame, delivered_procedures:
         require_present(delivered_procedures, ["encounter"]),
         ["encounter AS encounter_id", *load_order(delivered_procedures)],
         lines="count(*)",
-        billed=exact_sum(parse_amount("base_cost")),
+        billed=total(parse_amount("base_cost")),
     )
     priced = require_present(encounters, ["total_claim_cost", "base_cost"])
-    remainder = f"{exact('total_claim_cost')} - {exact('base_cost')} - coalesce(billed, 0)"
+    remainder = rounded_balance("total_claim_cost", "-base_cost", "-coalesce(billed, 0)")
     compared = priced.join(latest_rows(per_load, ["encounter_id"]), "encounter_id", "left").selectExpr(
         "encounter_id",
         "encounter_class",
         "total_claim_cost",
         "base_cost",
         "coalesce(lines, 0) AS procedure_lines",
-        "double(coalesce(billed, 0)) AS procedure_cost",
-        f"double(round({remainder}, 2)) AS unexplained",
+        "coalesce(billed, 0) AS procedure_cost",
+        f"{remainder} AS unexplained",
     )
     return compared.where("unexplained != 0")

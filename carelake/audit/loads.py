@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from carelake.functions.amounts import exact
+from carelake.functions.amounts import total
 from carelake.functions.dates import utc_day, utc_month
 from carelake.functions.parsing import parse_time
 from carelake.operators.dedup import mark_latest
@@ -86,7 +86,7 @@ def utilization_restatement(delivered: DataFrame) -> DataFrame:
         bookings,
         ["ingest_date", f"{utc_month('start_ts')} AS month", "encounter_class"],
         encounters_change="sum(direction)",
-        cost=f"coalesce(sum({exact('direction * total_claim_cost')}), 0)",
+        cost=f"coalesce({total('direction * total_claim_cost')}, 0)",
     )
     so_far = "OVER (PARTITION BY month, encounter_class ORDER BY ingest_date)"
     return changes.where("encounters_change != 0 OR cost != 0").selectExpr(
@@ -94,7 +94,7 @@ def utilization_restatement(delivered: DataFrame) -> DataFrame:
         "month",
         "encounter_class",
         f"sum(encounters_change) {so_far} AS encounters",
-        f"double(sum(cost) {so_far}) AS total_cost",
+        f"{total('cost', so_far)} AS total_cost",
         "encounters_change",
-        "double(cost) AS cost_change",
+        "cost AS cost_change",
     )

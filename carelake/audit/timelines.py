@@ -11,24 +11,25 @@ from carelake.plans.gold import ENCOUNTER_ORDER, of_class
 def overlapping_stays(encounters: DataFrame) -> DataFrame:
     """Each stay that starts before an earlier one of the patient has stopped, with the one that stops last.
 
-    Such stays fill two beds at once in the census, and can hide a readmission from the flag.
+    Such stays fill two beds at once in the census, and can hide a readmission from the flag. A stay without a
+    stop is still running and outlasts all others: `earlier_is_open` says so, and there are no days to count.
     """
     stays = with_running(
         of_class(encounters, "inpatient"),
         "open_stay",
         "max",
-        "struct(stop_ts, encounter_id)",
+        "struct(stop_ts IS NULL AS is_open, stop_ts, encounter_id)",
         keys=["patient_id"],
         order=ENCOUNTER_ORDER,
-        span=utc_day("start_ts"),
         inclusive=False,
     )
-    return stays.where("open_stay.stop_ts > start_ts").selectExpr(
+    return stays.where("open_stay.is_open OR open_stay.stop_ts > start_ts").selectExpr(
         "encounter_id",
         "patient_id",
         "start_ts",
         "open_stay.encounter_id AS earlier_encounter_id",
         f"{days_apart('start_ts', 'open_stay.stop_ts')} AS days_before_earlier_stop",
+        "open_stay.is_open AS earlier_is_open",
     )
 
 

@@ -1,4 +1,4 @@
-"""The command line: refresh a lake, resume a refresh, and run SQL or a ready-made query."""
+"""The command line: refresh a lake, resume a refresh, erase patients, and run SQL or a ready-made query."""
 
 import argparse
 import inspect
@@ -9,8 +9,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.jobs.erasure import erase_patients
 from carelake.jobs.journal import Run
-from carelake.jobs.refresh import refresh, resume
+from carelake.jobs.refresh import FullRefreshNeeded, refresh, resume
 from carelake.serving.adhoc import MAX_ROWS, StatementRefused, query_gold
 from carelake.serving.views import register_gold_views
 from carelake.session import build_session, size_shuffles
@@ -44,14 +45,14 @@ def _deliveries(spark: SparkSession, options: argparse.Namespace, run_date: date
     if options.exports:
         if run_date is None:
             raise SystemExit("Exports are the load of one run date, and can't be used for all dates.")
-        return read_exports(spark, options.exports, run_date, line_breaks=not options.no_line_breaks)
+        return read_exports(spark, options.exports, run_date)
     return read_archive(spark, options.archive) if options.archive else None
 
 
 def _refresh(options: argparse.Namespace) -> None:
     lake = Lake(_session_for(f"{options.lake}/bronze", options.exports, options.archive), options.lake)
     run_date = None if options.all_dates else options.run_date or datetime.now(UTC).date()
-    refresh(lake, _deliveries(lake.spark, options, run_date), run_date, options.clock)
+    refresh(lake, _deliveries(lake.spark, options, run_date), run_date, options.clock, incremental=options.incremental)
 
 
 def _resume(options: argparse.Namespace) -> None:
@@ -59,6 +60,11 @@ def _resume(options: argparse.Namespace) -> None:
     resume(lake, _deliveries(lake.spark, options, Run.latest(lake).run_date))
 
 
+def _erase(options: argparse.Namespace) -> None:
+    lake = Lake(_session_for(f"{options.lake}/bronze"), options.lake)
+    erase_patients(lake, lake.spark.read.text(options.patients).toDF("patient_id"))
+
+
 def _sql(options: argparse.Namespace) -> None:
     lake = Lake(_session_for(f"{options.lake}/gold"), options.lake)
     register_gold_views(lake)
@@ -66,7 +72,9 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = ready_made_queries()[options.name](_session_for(options.folder), options.folder)
+    query = ready_made_queries()[options.name]
+    dated = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(_session_for(options.folder), options.folder, **dated)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -82,7 +90,6 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group()
     source.add_argument("--exports", metavar="FOLDER", help="land the files <table>.csv from this folder")
     source.add_argument("--archive", metavar="FOLDER", help="land from the tables raw_<table>.parquet in this folder")
-    command.add_argument("--no-line-breaks", action="store_true", help="no exported value has one, so files can split")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,12 +104,18 @@ def _parser() -> argparse.ArgumentParser:
     dates.add_argument("--run-date", type=date.fromisoformat, help="yyyy-MM-dd; today in UTC by default")
     dates.add_argument("--all-dates", action="store_true", help="backfill every date")
     command.add_argument("--clock", type=datetime.fromisoformat, help="the time to record; now by default")
+    command.add_argument("--incremental", action="store_true", help="amend silver and gold from this load alone")
 
     command = commands.add_parser("resume", help="finish the latest refresh from where it stopped")
     command.set_defaults(run=_resume)
     command.add_argument("lake")
     _add_source_options(command)
 
+    command = commands.add_parser("erase", help="erase patients from every zone")
+    command.set_defaults(run=_erase)
+    command.add_argument("lake")
+    command.add_argument("patients", help="a text file, or a folder of them, with one patient id per line")
+
     command = commands.add_parser("sql", help="run one read-only select on the gold views")
     command.set_defaults(run=_sql)
     command.add_argument("lake")
@@ -112,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_query)
     command.add_argument("name", choices=ready_made_queries(), metavar="name")
     command.add_argument("folder")
+    today = datetime.now(UTC).date()
+    command.add_argument("--as-of", type=date.fromisoformat, default=today, help="the day to report on; today by default")
     command.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder as Parquet")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
@@ -125,5 +140,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("carelake").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (FileNotFoundError, HeaderMismatch, StatementRefused) as problem:
+    except (FileNotFoundError, FullRefreshNeeded, HeaderMismatch, StatementRefused) as problem:
         raise SystemExit(str(problem)) from None

@@ -11,7 +11,7 @@ from pathlib import Path
 from carelake.schemas import SOURCE_COLUMNS
 
 # The results whose rows pass through the landing zone, where empty text becomes null.
-_LANDED = {"land_source_snapshots", "bronze_backfill_all_dates", "silver_refresh", "refresh_end_to_end"}
+_LANDED = {"land_source_snapshots", "bronze_backfill_all_dates", "refresh_end_to_end"}
 
 
 @cache

@@ -2,27 +2,30 @@
 
 Amounts are stored as doubles but added as decimals. A total then doesn't depend on how rows are
 partitioned, a correction cancels what it replaces, and half a cent is rounded the same way every time.
+Totals are amounts again, and can be added up in the same way.
 """
 
 from decimal import Decimal
 
-# Wide enough that even a long code delivered in an amount column can't overflow a total.
-EXACT_TYPE = "DECIMAL(38, 10)"
+# From here on a double has no cents left, and a decimal could overflow. Such amounts are added as doubles.
+_HUGE = "1e15"
 
 
-def exact(amount: str) -> str:
-    """The decimal number that a double was read from."""
-    return f"CAST({amount} AS {EXACT_TYPE})"
+def _parts(amount: str) -> tuple[str, str]:
+    """An amount as a decimal and a double, of which one is 0."""
+    is_huge = f"abs({amount}) >= {_HUGE}"
+    return f"CAST(IF({is_huge}, 0, {amount}) AS DECIMAL(28, 10))", f"IF({is_huge}, {amount}, 0D)"
 
 
-def exact_sum(amount: str) -> str:
-    """Aggregate: the decimal sum of the non-null amounts, null if there are none."""
-    return f"sum({exact(amount)})"
+def _sums(amount: str, over: str = "") -> tuple[str, str]:
+    exact, huge = _parts(amount)
+    return f"sum({exact}) {over}", f"sum({huge}) {over}"
 
 
-def total(amount: str) -> str:
-    """Aggregate: the exact sum, as a double."""
-    return f"CAST({exact_sum(amount)} AS DOUBLE)"
+def total(amount: str, over: str = "") -> str:
+    """Aggregate, or window function if given an OVER clause: the sum of the non-null amounts, null if none."""
+    exact, huge = _sums(amount, over)
+    return f"(double({exact}) + {huge})"
 
 
 def mean(amount: str) -> str:
@@ -32,12 +35,20 @@ def mean(amount: str) -> str:
 
 def rounded_total(amount: str, places: int = 2) -> str:
     """Aggregate: the exact sum, rounded half away from zero."""
-    return f"CAST(round({exact_sum(amount)}, {places}) AS DOUBLE)"
+    exact, huge = _sums(amount)
+    return f"(double(round({exact}, {places})) + {huge})"
 
 
-def rounded_mean(amount: str, places: int = 2) -> str:
-    """Aggregate: the exact mean of the non-null amounts, rounded half away from zero."""
-    return rounded_ratio(exact_sum(amount), f"count({amount})", places)
+def rounded_mean(amount: str, places: int = 2, count: str | None = None) -> str:
+    """Aggregate: the exact mean of the non-null amounts, or their sum over `count`, rounded half away from zero."""
+    (exact, huge), count = _sums(amount), count or f"count({amount})"
+    return f"({rounded_ratio(exact, count, places)} + try_divide({huge}, {count}))"
+
+
+def rounded_balance(*amounts: str, places: int = 2) -> str:
+    """The exact sum of several amounts of one row, rounded half away from zero."""
+    exact, huge = (" + ".join(terms) for terms in zip(*map(_parts, amounts)))
+    return f"(double(round({exact}, {places})) + ({huge}))"
 
 
 def rounded_ratio(numerator: str, count: str, places: int) -> str:

@@ -4,7 +4,7 @@ A pattern guards each cast, because Spark's casts also accept text such as `NaN`
 and a single NaN would spoil every total it enters.
 """
 
-_AMOUNT = r"[+-]?(0*\d{1,22}(\.\d*)?|\.\d+)"
+_AMOUNT = r"[+-]?(\d+(\.\d*)?|\.\d+)"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
@@ -15,7 +15,7 @@ def _spelled(text: str, pattern: str) -> str:
 
 
 def parse_amount(text: str) -> str:
-    """A decimal number with an optional sign, as a double. More than 22 digits before the point are no amount."""
+    """A decimal number with an optional sign, of any length, as a double."""
     return f"CASE WHEN {_spelled(text, _AMOUNT)} THEN CAST({text} AS DOUBLE) END"
 
 
@@ -26,8 +26,8 @@ def parse_date(text: str) -> str:
 
 def parse_time(text: str) -> str:
     """An ISO 8601 instant. No zone means UTC, and a date alone means its midnight."""
-    return f"""try_cast(
-        CASE WHEN {_spelled(text, _DAY + _CLOCK + _ZONE)} THEN {text}
-             WHEN {_spelled(text, _DAY + _CLOCK)} THEN trim({text}) || 'Z'
-             WHEN {_spelled(text, _DAY)} THEN trim({text}) || 'T00:00:00Z'
+    return f"""try_cast(CASE WHEN {_spelled(text, f"{_DAY}({_CLOCK}{_ZONE}?)?")} THEN trim({text}) ||
+        CASE WHEN octet_length(trim({text})) = 10 THEN 'T00:00:00Z'
+             WHEN endswith(rtrim({text}), 'Z') OR substr(rtrim({text}), -6, 1) IN ('+', '-') THEN ''
+             ELSE 'Z' END
         END AS TIMESTAMP_LTZ)"""

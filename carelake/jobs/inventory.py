@@ -1,10 +1,11 @@
 """What a lake holds, found by reading it back."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.functions.amounts import total
 from carelake.functions.dates import date_literal
 from carelake.operators.grouping import aggregate, constant_rows
 from carelake.operators.joins import union_all
@@ -16,6 +17,8 @@ from carelake.sources.landing import folder_date, scan_landing
 
 # (zone, table name) -> rows
 RowCounts = dict[tuple[str, str], int]
+# A table's two control totals are over the first of these amounts and of these counts that it has.
+_CONTROL_COLUMNS = (("total_claim_cost", "total_cost", "base_cost"), ("readmitted_30d", "readmissions", "patients"))
 
 
 def _cells(rows: DataFrame) -> list[str]:
@@ -83,13 +86,64 @@ def describe_tables(lake: Lake, zone: str, names: Iterable[str]) -> DataFrame:
     return union_all(*map(describe, names))
 
 
+def _add_up(lake: Lake, tables_by_zone: Mapping[str, Iterable[str]], per_row: Callable[[DataFrame], str]) -> RowCounts:
+    def add_up(table: tuple[str, str]) -> int:
+        zone, name = table
+        if not lake.has_table(zone, name):
+            return 0
+        rows = scan_landing(lake.spark, lake.path(zone), name) if zone == "landing" else lake.read_table(zone, name)
+        return rows.selectExpr(f"coalesce(sum({per_row(rows)}), 0)").first()[0]
+
+    return concurrently(lake.spark, add_up, [(zone, name) for zone, names in tables_by_zone.items() for name in names])
+
+
 def count_rows(lake: Lake, tables_by_zone: Mapping[str, Iterable[str]]) -> RowCounts:
     """The rows that each table holds right now; 0 for one that doesn't exist."""
+    return _add_up(lake, tables_by_zone, lambda rows: "1")
+
+
+def count_null_cells(lake: Lake, tables_by_zone: Mapping[str, Iterable[str]]) -> RowCounts:
+    """The null values that each table holds right now."""
+    return _add_up(lake, tables_by_zone, _null_cells)
+
+
+def row_hashes(rows: DataFrame) -> DataFrame:
+    """A `hash` of each row's values, which is enough to tell later whether it has changed."""
+    micros = [f"unix_micros({name})" if kind == "timestamp" else name for name, kind in rows.dtypes]
+    return rows.selectExpr(f"unhex(sha2(to_json(struct({', '.join(micros)})), 256)) AS hash")
 
-    def count(table: tuple[str, str]) -> int:
-        return lake.read_table(*table).count() if lake.has_table(*table) else 0
 
-    return concurrently(lake.spark, count, [(zone, name) for zone, names in tables_by_zone.items() for name in names])
+def describe_changes(lake: Lake, before: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """For tables and their earlier `row_hashes`: rows then and now, those added and removed, and control totals."""
+
+    def describe(zone: str, name: str) -> DataFrame:
+        rows = lake.read_table(zone, name)
+        cost, count = (next((c for c in names if c in rows.columns), "NULL") for names in _CONTROL_COLUMNS)
+        sides = union_all(
+            before[zone, name].selectExpr("hash", "1L AS was"),
+            row_hashes(rows).selectExpr("hash", "1L AS now"),
+            rows.selectExpr(f"{total(f'double({cost})')} AS cost", f"sum(bigint({count})) AS count"),
+        )
+        return sides.selectExpr(f"'{zone}' AS zone", f"'{name}' AS table_name", "*")
+
+    copies = aggregate(
+        union_all(*(describe(*table) for table in before)),
+        ["zone", "table_name", "hash"],
+        was="count(was)",
+        now="count(now)",
+        cost="max(cost)",
+        count="max(count)",
+    )
+    return aggregate(
+        copies,
+        ["zone", "table_name"],
+        rows_before="sum(was)",
+        rows_after="sum(now)",
+        rows_added="sum(greatest(now - was, 0))",
+        rows_removed="sum(greatest(was - now, 0))",
+        cost_sum="max(cost)",
+        count_sum="max(count)",
+    )
 
 
 def compare_counts(spark: SparkSession, **counts: RowCounts) -> DataFrame:

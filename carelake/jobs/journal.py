@@ -29,12 +29,14 @@ class Run:
     clock: datetime
     as_of: date
     load_id: str
+    incremental: bool
 
     @classmethod
-    def begin(cls, lake: Lake, run_date: date | None, clock: datetime, as_of: date) -> "Run":
+    def begin(cls, lake: Lake, run_date: date | None, clock: datetime, as_of: date, incremental: bool = False) -> "Run":
         """Record the start of a new run."""
         number = max(_run_numbers(lake), default=0) + 1
-        parameters = {"run_date": run_date, "clock": clock, "as_of": as_of, "load_id": str(uuid.uuid4())}
+        load_id = str(uuid.uuid4())
+        parameters = dict(run_date=run_date, clock=clock, as_of=as_of, load_id=load_id, incremental=incremental)
         files.create(lake.spark, _run_file(lake, number, _PARAMETERS), json.dumps(parameters, default=str))
         return cls(lake, number, **parameters)
 
@@ -52,8 +54,14 @@ class Run:
             datetime.fromisoformat(stored["clock"]),
             date.fromisoformat(stored["as_of"]),
             stored["load_id"],
+            stored["incremental"],
         )
 
+    @classmethod
+    def is_unfinished(cls, lake: Lake) -> bool:
+        """Whether the lake's latest run stopped before gold was up to date."""
+        return bool(_run_numbers(lake)) and "gold" not in cls.latest(lake).finished_steps()
+
     def finished_steps(self) -> set[str]:
         """The names of the steps recorded so far."""
         markers = files.find(self.lake.spark, _run_file(self.lake, self.number, "*.done"))

@@ -11,7 +11,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.dates import start_of_day
+from carelake.functions.parsing import parse_date
 from carelake.jobs import inventory, stages
+from carelake.jobs.erasure import erase_patients
 from carelake.jobs.refresh import PATIENTS_MERGED, refresh, resume
 from carelake.plans.warehouse import REPORTING_DATE, REPORTING_TIME, DerivedWarehouse
 from carelake.schemas import SILVER, SOURCE_TABLES, STAR
@@ -21,6 +23,7 @@ from carelake.serving.views import describe_gold_views, register_gold_views
 from carelake.session import concurrently
 from carelake.sources.deliveries import Deliveries, last_two_loads, loaded_before, read_archive
 from carelake.sources.lake import Lake
+from carelake.sources.scratch import materialize
 
 
 class _StopRequested(Exception):
@@ -32,12 +35,15 @@ def _land_all(lake: Lake, archive: Deliveries) -> date:
     return max(stages.run_landing(lake, archive, None) or stages.run_landing(lake, archive, REPORTING_DATE))
 
 
+def _loaded_before(archive: Deliveries, day: date) -> Deliveries:
+    return {table: loaded_before(rows, day) for table, rows in archive.items()}
+
+
 def _backfill_then_newest(lake: Lake, archive: Deliveries, on_step: Callable[[str], None] | None = None) -> None:
     """Refresh once for all earlier loads together and once for the newest; `on_step` follows the second run."""
     previous, newest = last_two_loads(*archive.values(), default=REPORTING_DATE)
     if previous:
-        earlier = {table: loaded_before(rows, newest) for table, rows in archive.items()}
-        refresh(lake, earlier, None, start_of_day(previous), as_of=REPORTING_DATE)
+        refresh(lake, _loaded_before(archive, newest), None, start_of_day(previous), as_of=REPORTING_DATE)
     refresh(lake, archive, newest, start_of_day(newest), as_of=REPORTING_DATE, on_step=on_step)
 
 
@@ -69,8 +75,7 @@ def bronze_backfill_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cleaning stage on a full bronze zone, and measure the seven tables it stores."""
     lake = Lake.scratch(spark)
-    _land_all(lake, read_archive(spark, data_dir))
-    stages.run_bronze(lake, None, REPORTING_TIME)
+    stages.ingest_archive(lake, read_archive(spark, data_dir), REPORTING_TIME)
     stages.run_silver(lake, REPORTING_TIME)
     return inventory.describe_tables(lake, "silver", SILVER)
 
@@ -78,14 +83,8 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole modelling stage on stored silver, and measure the eight tables it stores."""
     lake, warehouse = Lake.scratch(spark), DerivedWarehouse(spark, data_dir)
-
-    def store_silver(table: str) -> None:
-        if table == "patients":
-            lake.patient_history.commit(warehouse.silver(table))
-        else:
-            lake.replace_table(warehouse.silver(table), "silver", table)
-
-    concurrently(spark, store_silver, ["encounters", "patients", "conditions", "providers", "payers"])
+    needed = ["encounters", "patients", "conditions", "providers", "payers"]
+    concurrently(spark, lambda name: lake.table("silver", name).replace(warehouse.silver(name)), needed)
     stages.run_gold(lake, REPORTING_DATE)
     return inventory.describe_tables(lake, "gold", STAR)
 
@@ -137,3 +136,31 @@ def refresh_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.run_bronze(lake, newest, rerun_time)
     stages.run_silver(lake, rerun_time)
     return inventory.compare_counts(spark, rows_before=before, rows_after=inventory.count_rows(lake, tables))
+
+
+def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the earlier loads, apply the newest one incrementally, and report how each table changed."""
+    lake, archive = Lake.scratch(spark), read_archive(spark, data_dir)
+    previous, newest = last_two_loads(*archive.values(), default=REPORTING_DATE)
+    if previous:
+        refresh(lake, _loaded_before(archive, newest), None, start_of_day(previous))
+    tables = [(zone, name) for zone, names in {"silver": SILVER, "gold": STAR}.items() for name in names]
+    before = concurrently(spark, lambda table: materialize(inventory.row_hashes(lake.table(*table).read())), tables)
+    refresh(lake, archive, newest, start_of_day(newest), as_of=REPORTING_DATE, incremental=True)
+    return inventory.describe_changes(lake, before)
+
+
+def patient_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a lake, erase every patient who has a death date, and count all tables before and after."""
+    lake, archive = Lake.scratch(spark), read_archive(spark, data_dir)
+    _land_all(lake, archive)
+    stages.run_bronze(lake, None, REPORTING_TIME)
+    stages.run_silver(lake, REPORTING_TIME)
+    stages.run_gold(lake, REPORTING_DATE)
+    tables = {"landing": SOURCE_TABLES, "bronze": SOURCE_TABLES, "silver": SILVER, "gold": STAR}
+    before = inventory.count_rows(lake, tables)
+
+    deceased = archive["patients"].where(f"{parse_date('deathdate')} IS NOT NULL")
+    erase_patients(lake, deceased.selectExpr("id AS patient_id"))
+    after, nulls = inventory.count_rows(lake, tables), inventory.count_null_cells(lake, tables)
+    return inventory.compare_counts(spark, rows_before=before, rows_after=after, null_cells=nulls)

@@ -6,8 +6,10 @@ from datetime import UTC, date, datetime
 
 from carelake.functions.dates import as_utc
 from carelake.jobs import stages
+from carelake.jobs.incremental import amend_gold, amend_silver
 from carelake.jobs.journal import Run
 from carelake.serving.narrative import Narrator, RuleBasedNarrator
+from carelake.sources.bronze import newest_source_date
 from carelake.sources.deliveries import Deliveries
 from carelake.sources.lake import Lake
 
@@ -16,6 +18,10 @@ log = logging.getLogger(__name__)
 PATIENTS_MERGED = "silver.patients"
 
 
+class FullRefreshNeeded(ValueError):
+    """A load can't be applied on its own."""
+
+
 def refresh(
     lake: Lake,
     deliveries: Deliveries | None,
@@ -23,6 +29,7 @@ def refresh(
     clock: datetime | None = None,
     *,
     as_of: date | None = None,
+    incremental: bool = False,
     narrator: Narrator | None = None,
     on_step: Callable[[str], None] | None = None,
 ) -> Run:
@@ -31,9 +38,17 @@ def refresh(
     Without `deliveries`, the files must be in the landing zone already. `clock` stamps lineage, patient
     versions and the summary, and defaults to now; ages are as of its day, unless `as_of` is given.
     `on_step` is told the name of each finished step, and can stop the run by raising.
+
+    An `incremental` refresh gives the same tables, but amends them from this run date's rows alone. It needs the
+    refresh before it to have finished, and a run date that is no older than any in bronze.
     """
+    if incremental:
+        if run_date is None or run_date < (newest_source_date(lake.spark, lake.path("bronze")) or run_date):
+            raise FullRefreshNeeded("Only the newest run date can be applied incrementally.")
+        if Run.is_unfinished(lake):
+            raise FullRefreshNeeded("The last refresh didn't finish; resume it, or run a full one.")
     clock = as_utc(clock or datetime.now(UTC))
-    run = Run.begin(lake, run_date, clock, as_of or clock.date())
+    run = Run.begin(lake, run_date, clock, as_of or clock.date(), incremental)
     if deliveries is None:
         run.record("landing")
     _run_remaining(run, deliveries, narrator, on_step)
@@ -76,11 +91,17 @@ def _run_remaining(
         stages.run_bronze(lake, run.run_date, run.clock, load_id=run.load_id)
         finished("bronze")
     if "silver" not in done:
-        stages.run_silver(lake, run.clock, on_merged=lambda: finished(PATIENTS_MERGED))
+        if run.incremental:
+            amend_silver(lake, run.load_id, run.clock)
+        else:
+            stages.run_silver(lake, run.clock, on_merged=lambda: finished(PATIENTS_MERGED))
         finished("silver")
     if "gold" not in done:
-        stages.run_gold(lake, run.as_of)
+        if run.incremental:
+            amend_gold(lake, run.load_id, run.as_of)
+        else:
+            stages.run_gold(lake, run.as_of)
         finished("gold")
     if "summary" not in done:
-        stages.run_summary(lake, run.clock, narrator or RuleBasedNarrator())
+        stages.run_summary(lake, run.clock, narrator or RuleBasedNarrator(), once="gold" in done)
         finished("summary")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from carelake.plans import gold, silver
 from carelake.plans.incremental import merge_patients
-from carelake.plans.warehouse import StoredWarehouse, Warehouse
+from carelake.plans.warehouse import StoredWarehouse, Warehouse, dimensions
 from carelake.schemas import SOURCE_TABLES
 from carelake.serving.kpi import kpi_payload, store_kpi_document
 from carelake.serving.narrative import Narrator
@@ -73,16 +73,28 @@ def run_bronze(
     return concurrently(lake.spark, append, tables)
 
 
+def ingest_archive(lake: Lake, archive: Deliveries, clock: datetime) -> None:
+    """Append every row of a Parquet archive to bronze as it is, without a detour through the landing zone."""
+
+    def append(table: str) -> None:
+        rows = archive[table].selectExpr("*", "_metadata.file_path AS _source_file")
+        append_bronze(with_lineage(rows, None, clock), lake.path("bronze", table))
+
+    concurrently(lake.spark, append, archive)
+
+
 def run_silver(lake: Lake, clock: datetime, on_merged: Callable[[], None] | None = None) -> None:
     """Merge the patient history, then rebuild the other silver tables from all of bronze."""
-    delivered = StoredWarehouse(lake).delivered
+    warehouse = StoredWarehouse(lake)
 
-    def rebuild(table: str) -> None:
-        stored = lake.replace_table(silver.CLEANERS[table](delivered(table)), "silver", table)
-        if table == "encounters":
-            lake.replace_table(silver.dq_summary(stored), "silver", "dq_summary")
+    def rebuild(name: str) -> None:
+        table = lake.table("silver", name)
+        is_keyed = name != "procedures"
+        table.replace(silver.CLEANERS[name](warehouse.delivered(name)) if is_keyed else warehouse.procedures_by_ingestion())
+        if name == "encounters":
+            lake.table("silver", "dq_summary").replace(silver.dq_summary(table.read()))
 
-    merge_patients(lake.patient_history, delivered("patients"), clock)
+    merge_patients(lake.patient_history, warehouse.delivered("patients"), clock)
     if on_merged:
         on_merged()
     concurrently(lake.spark, rebuild, silver.CLEANERS)
@@ -94,18 +106,15 @@ def run_gold(lake: Lake, as_of: date, source: Warehouse | None = None) -> None:
     The aggregates read the written fact, so that it is computed only once.
     """
     source = source or StoredWarehouse(lake)
-    base_tables = {
-        "fact_encounters": gold.fact_encounters(source.silver("encounters")),
-        "dim_patient": gold.dim_patient(source.silver("patients"), as_of),
-        "dim_provider": source.silver("providers"),
-        "dim_payer": source.silver("payers"),
-        "dim_date": gold.dim_date(lake.spark),
-    }
+    base_tables = {"fact_encounters": gold.fact_encounters(source.silver("encounters")), **dimensions(source, as_of)}
     fact = lake.replace_tables("gold", base_tables)["fact_encounters"]
     lake.replace_tables("gold", gold.aggregates(fact, source.silver("conditions")))
 
 
-def run_summary(lake: Lake, clock: datetime, narrator: Narrator) -> str:
-    """Store the KPI document from gold's aggregates, then log and return its narration."""
+def run_summary(lake: Lake, clock: datetime, narrator: Narrator, once: bool = False) -> str:
+    """Store the KPI document from gold's aggregates, then log and return its narration.
+
+    With `once`, an entry that is in the log already isn't added again.
+    """
     payload = kpi_payload(**StoredWarehouse(lake).aggregates())
-    return publish_summary(lake, store_kpi_document(lake, payload), narrator, clock)
+    return publish_summary(lake, store_kpi_document(lake, payload), narrator, clock, once)

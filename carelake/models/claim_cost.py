@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from carelake.functions.dates import start_of_day, time_literal
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import lookup
+from carelake.sources.scratch import materialize
 
 BANDS_PER_DOUBLING = 3
 # A stop later than this after the start is taken for a typing error, and the length for unknown.
@@ -43,11 +44,16 @@ def fit_claim_norms(past: DataFrame) -> DataFrame:
 
 
 def expect_claims(encounters: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add `expected_cost`, which never looks at the encounter's own claim."""
-    peers = _with_groups(encounters)
+    """Add `expected_cost`, which never looks at the encounter's own claim.
+
+    The three levels of norms are combined per band and stored, so the encounters meet one table of known size.
+    """
+    grouped, norms = _with_groups(encounters), materialize(norms)
+    bands = materialize(grouped.select(*_LEVELS).distinct())
     for level in _LEVELS:
         norm = norms.selectExpr(f"peer_group AS {level}", f"struct(claims, base, surcharge) AS {level}_norm")
-        peers = lookup(peers, norm, level)
+        bands = lookup(bands, norm, level)
+    peers = lookup(grouped, materialize(bands.drop("overall", "kind")), "band")
     base = "coalesce(base_cost, kind_norm.base, overall_norm.base, 0)"
     usual = "coalesce(kind_norm.surcharge, overall_norm.surcharge, 0)"
     trust = f"band_norm.claims / (band_norm.claims + {BAND_PRIOR_CLAIMS})"

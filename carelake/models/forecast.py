@@ -9,55 +9,62 @@ from carelake.operators.joins import union_all
 from carelake.plans.gold import of_class
 
 PLANNED_CLASSES = ("inpatient", "emergency", "outpatient", "ambulatory", "urgentcare", "wellness")
-TREND_YEARS = 4
-SEASON_YEARS = 10
+# How much a year counts against the one after it, for the trend and for the seasons.
+TREND_DECAY = 0.5
+SEASON_DECAY = 0.9
 # A class's own seasons count for half once it has this many encounters; those of all classes are the rest.
 SEASON_PRIOR_ENCOUNTERS = 10_000
 
 
-def _monthly_grid(monthly: DataFrame, year: int, classes: Sequence[str]) -> DataFrame:
-    """Encounters for every class and month up to the end of `year`, 0 where there were none."""
-    every_month = (
-        constant_rows(monthly.sparkSession, ["encounter_class", "encounters"], [(name, 0) for name in classes])
-        .selectExpr("*", f"explode(sequence({year - SEASON_YEARS}, {year})) AS year")
-        .selectExpr("*", "explode(sequence(1, 12)) AS season")
-    )
+def _monthly_counts(monthly: DataFrame, year: int, classes: Sequence[str]) -> DataFrame:
+    """Encounters per class and month up to the end of `year`, whose own months are all listed."""
+    wanted = constant_rows(monthly.sparkSession, ["encounter_class", "encounters"], [(name, 0) for name in classes])
     observed = of_class(monthly, *classes).selectExpr(
         "encounter_class", "int(split_part(month, '-', 1)) AS year", "int(right(month, 2)) AS season", "encounters"
     )
-    counts = union_all(every_month, observed).where(f"year BETWEEN {year - SEASON_YEARS} AND {year}")
-    return aggregate(counts, ["encounter_class", "year", "season"], actual="sum(encounters)")
+    counts = union_all(wanted.selectExpr("*", f"{year} AS year", "explode(sequence(1, 12)) AS season"), observed)
+    return aggregate(counts.where(f"year <= {year}"), ["encounter_class", "year", "season"], actual="sum(encounters)")
 
 
-def utilization_forecast(monthly: DataFrame, year: int, classes: Sequence[str] = PLANNED_CLASSES) -> DataFrame:
-    """Forecast each month of `year` from the monthly utilization before it, next to the actual count.
+def _year_totals(past: DataFrame) -> DataFrame:
+    """Each class's `year_total` at age 0, from a line through the logarithms of its years, weighted by age.
 
-    A class's year total continues the exponential trend of its recent years, but at most doubles its best
-    one. The total is then dealt to the months by their past shares. All windows run over the grid of
-    classes and months, whose size the arguments fix.
+    It is at most twice the class's best year, and fades with every year for which the class has been silent.
     """
-    of_this_class = "OVER (PARTITION BY encounter_class)"
-    grid = _monthly_grid(monthly, year, classes).selectExpr("*", f"IF(year < {year}, actual, 0) AS past")
-    totals = grid.selectExpr(
-        "*",
-        "sum(past) OVER () AS all_past",
-        "sum(past) OVER (PARTITION BY season) AS season_past",
-        f"sum(past) {of_this_class} AS class_past",
-        "sum(past) OVER (PARTITION BY encounter_class, season) AS class_season_past",
-        f"sum(IF(year >= {year - TREND_YEARS}, past, 0)) OVER (PARTITION BY encounter_class, year) AS recent_total",
+    yearly = aggregate(past, ["encounter_class", "age"], encounters="sum(actual)").selectExpr(
+        "*", "ln(encounters) AS level", "min(age) OVER (PARTITION BY encounter_class) AS newest"
     )
-    trend = f"exp(regr_intercept(ln(recent_total), year - {year}) {of_this_class})"
-    last_year = f"max(IF(year = {year - 1}, recent_total, 0)) {of_this_class}"
-    pooled_share = "(season_past + 1) / (all_past + 12)"
-    fitted = totals.selectExpr(
+    weight = f"pow({TREND_DECAY}, age - newest)"
+    moments = {"x": "age - newest", "y": "level", "xx": "pow(age - newest, 2)", "xy": "(age - newest) * level"}
+    means = {name: f"sum({weight} * ({term})) / sum({weight})" for name, term in moments.items()}
+    fitted = aggregate(yearly, ["encounter_class", "newest"], best="max(encounters)", **means)
+    slope = "coalesce(try_divide(xy - x * y, xx - x * x), 0)"
+    following = f"least(exp(y - {slope} * (x + 1)), 2 * best)"
+    return fitted.selectExpr("encounter_class", f"{following} * pow({TREND_DECAY}, newest - 1) AS year_total")
+
+
+def utilization_forecast(monthly: DataFrame, year: int, classes: Sequence[str] = PLANNED_CLASSES) -> DataFrame:
+    """Forecast each month of `year` from all monthly utilization before it, next to the actual count.
+
+    A class's year total continues its exponential trend, and is then dealt to the months by their past shares.
+    Older years count for less in both. All windows run over classes and months, which the calendar bounds.
+    """
+    counts = _monthly_counts(monthly, year, classes).selectExpr("*", f"{year} - year AS age")
+    past = f"IF(age > 0, actual * pow({SEASON_DECAY}, age - 1), 0)"
+    pooled_share = f"(sum({past}) OVER (PARTITION BY season) + 1) / (sum({past}) OVER () + 12)"
+    shares = counts.selectExpr(
         "*",
-        f"least(coalesce({trend}, {last_year}), 2 * max(recent_total) {of_this_class}) AS year_total",
-        f"""(class_season_past + {SEASON_PRIOR_ENCOUNTERS} * {pooled_share})
-            / (class_past + {SEASON_PRIOR_ENCOUNTERS}) AS share""",
+        f"""(sum({past}) OVER (PARTITION BY encounter_class, season) + {SEASON_PRIOR_ENCOUNTERS} * {pooled_share})
+            / (sum({past}) OVER (PARTITION BY encounter_class) + {SEASON_PRIOR_ENCOUNTERS}) AS share""",
     )
-    return fitted.where(f"year = {year}").selectExpr(
-        "encounter_class",
-        "format_string('%04d-%02d', year, season) AS month",
-        "actual AS actual_encounters",
-        "year_total * share AS forecast_encounters",
+    totals = _year_totals(counts.where("age > 0 AND actual > 0"))
+    return (
+        shares.where("age = 0")
+        .join(totals, "encounter_class", "left")
+        .selectExpr(
+            "encounter_class",
+            "format_string('%04d-%02d', year, season) AS month",
+            "actual AS actual_encounters",
+            "coalesce(year_total, 0) * share AS forecast_encounters",
+        )
     )

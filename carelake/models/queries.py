@@ -7,23 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.models import claim_cost, forecast, readmission_risk, segments
 from carelake.plans.gold import with_stay_length
 from carelake.plans.silver import clean_patients
-from carelake.plans.warehouse import LAST_FULL_YEAR, open_warehouse
+from carelake.plans.warehouse import REPORTING_DATE, open_warehouse
 
-# The last two full years are held out: models learn from the time before and are judged on these.
-LEARNING_ENDS = date(LAST_FULL_YEAR - 1, 1, 1)
 
+def _learning_ends(as_of: date) -> date:
+    """The last two full years are held out: models learn from the time before and are judged on these."""
+    return date(as_of.year - 2, 1, 1)
 
-def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def readmission_risk_model(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each recent discharge's risk of readmission, learned from earlier ones, next to what happened."""
     warehouse = open_warehouse(spark, data_dir)
     patients = clean_patients(warehouse.delivered("patients"))
-    return readmission_risk.readmission_risk(warehouse.stays("reason_desc"), patients, LEARNING_ENDS)
+    return readmission_risk.readmission_risk(warehouse.stays("reason_desc"), patients, _learning_ends(as_of))
 
 
-def claim_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_cost_model(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each recent claim against the one expected from earlier encounters, to find those worth a review."""
     claims = open_warehouse(spark, data_dir).encounters("stop_ts", "encounter_class", "base_cost", "total_claim_cost")
-    return claim_cost.claim_excess(with_stay_length(claims), LEARNING_ENDS)
+    return claim_cost.claim_excess(with_stay_length(claims), _learning_ends(as_of))
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.patient_segments(encounters)
 
 
-def utilization_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def utilization_forecast(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The last full year's encounters per class and month, as forecast from the years before and as they were."""
     monthly = open_warehouse(spark, data_dir).gold("agg_utilization_monthly")
-    return forecast.utilization_forecast(monthly, LAST_FULL_YEAR)
+    return forecast.utilization_forecast(monthly, as_of.year - 1)

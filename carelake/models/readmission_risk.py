@@ -36,13 +36,13 @@ def _with_stay_history(stays: DataFrame) -> DataFrame:
     dated = stays.selectExpr("*", f"unix_date({utc_day('start_ts')}) AS day")
     daily = aggregate(dated, ["patient_id", "day"], admissions="count(*)")
     before = "sum(admissions) OVER (PARTITION BY patient_id ORDER BY day RANGE BETWEEN {} PRECEDING AND 1 PRECEDING)"
+    patient_day = "day || ' ' || patient_id AS patient_day"
     history = daily.selectExpr(
-        "patient_id",
-        "day",
+        patient_day,
         f"coalesce({before.format('UNBOUNDED')}, 0) AS earlier_stays",
         f"coalesce({before.format(365)}, 0) AS recent_stays",
     )
-    return dated.join(history, ["patient_id", "day"])
+    return lookup(dated.selectExpr("*", patient_day), history, "patient_day", "inner")
 
 
 def _discharges(fact: DataFrame, patients: DataFrame, cutoff: date) -> DataFrame:

@@ -16,8 +16,3 @@ def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
     values = f"struct({', '.join(column for column in after.columns if column not in keys)})"
     sides = union_all(before.selectExpr(*keys, f"{values} AS old"), after.selectExpr(*keys, f"{values} AS new"))
     return aggregate(sides, keys, old="max(old)", new="max(new)").where("NOT old <=> new")
-
-
-def as_upserts(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The result of `row_changes` as rows to write, with `_deleted` set on those to remove."""
-    return changes.selectExpr(*keys, "new.*", "new IS NULL AS _deleted")

@@ -42,18 +42,31 @@ def scd2_versions(observations: DataFrame, key: str) -> DataFrame:
     )
 
 
-def scd2_delta(history: DataFrame, observations: DataFrame, key: str) -> DataFrame:
-    """The versions that new observations close or open, to be upserted on key and `effective_from`.
+def scd2_delta(history: DataFrame, observations: DataFrame, key: str, replayed: bool = False) -> DataFrame:
+    """The versions that new observations close, open or correct, to be upserted on key and `effective_from`.
 
-    An observation no newer than the key's current version is ignored, so a replay changes nothing.
+    An observation that differs from the key's current version replaces it if both have the same time. If it is
+    older it fails the job, unless the observations may be `replayed`: then it is taken as merged already.
     """
     stored = current_rows(history).drop("effective_to", "is_current").selectExpr("*", "true AS _stored")
+    of_key, at_time = f"OVER (PARTITION BY {key})", f"OVER (PARTITION BY {key}, effective_from)"
+    too_old = f"raise_error('A change of ' || {key} || ' is dated before its current version.') IS NULL"
     timeline = (
         union_all(stored, observations.selectExpr("*", "false AS _stored"))
-        .selectExpr("*", f"max(IF(_stored, effective_from, NULL)) OVER (PARTITION BY {key}) AS _since")
-        .where("_stored OR _since IS NULL OR effective_from > _since")
+        .selectExpr(
+            "*",
+            f"max(IF(_stored, struct(effective_from, row_hash), NULL)) {of_key} AS _current",
+            f"min(row_hash) {at_time} != max(row_hash) {at_time} AS _corrected",
+        )
+        .where(
+            f"""CASE WHEN _current IS NULL OR effective_from > _current.effective_from THEN true
+                     WHEN effective_from = _current.effective_from THEN _stored != _corrected
+                     WHEN {replayed} OR row_hash = _current.row_hash THEN false
+                     ELSE {too_old} END"""
+        )
     )
-    return scd2_versions(timeline, key).where("NOT (_stored AND is_current)").drop("_stored", "_since")
+    changed = scd2_versions(timeline, key).where("NOT (_stored AND is_current)")
+    return changed.drop("_stored", "_current", "_corrected")
 
 
 def scd2_initial(updates: DataFrame, tracked: Sequence[str], effective_ts: datetime) -> DataFrame:

@@ -6,11 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.grouping import aggregate
-
-# 64 bits each. With ten million keys, about one other row in three hundred passes the filter.
-FILTER_WORDS = 2**22
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", condition: str = "true"
@@ -42,20 +37,6 @@ def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how
     return rows.join(listed, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
 
 
-def screen(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split `rows`, without shuffling them, into those whose keys may occur in `others` and those whose don't.
-
-    The keys of `others` are folded into a Bloom filter of at most `FILTER_WORDS` numbers, which is what is
-    broadcast. The more keys there are the more rows pass in error, so an exact join must follow.
-    """
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = f"pmod({hashed}, {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {offset}) & 63))" for offset in (40, 48, 56))
-    bloom = F.broadcast(aggregate(others, [f"{word} AS _word"], _bits=f"bit_or({bits})"))
-    passes = F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
-    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
-
-
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,17 +1,22 @@
 """Ordered computations per key that never bring all rows of a key into one task.
 
-A plain window would. These operators cut each key's sequence into *spans*, such as calendar days, work
-on the spans independently and connect them through one or two rows each. A span is any expression that
-never decreases along the order.
+A plain window would. These operators sort a sample of the rows by key and order, and cut the table into *spans*
+at the sampled rows. Spans are thus about equally long however the rows are distributed, even if one key has
+them all at one instant. The sample only places the cuts; every row is processed.
+
+In all operators, `order` names columns that tell the rows of a key apart.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import union_all
 
+SPANS_PER_PARTITION = 8
+MAX_SPANS = 4096
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -20,24 +25,34 @@ def _window(partition: Sequence[str], order: Sequence[str], frame: str = "") ->
     return f"OVER ({partition_clause} ORDER BY {', '.join(order)} {frame})"
 
 
+def _with_spans(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "0") -> DataFrame:
+    """Add each row's `_span`, and as `_beyond` the `value` of the row that opens the next span, if it has the key."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(SPANS_PER_PARTITION * partitions, MAX_SPANS)
+    place = f"struct(struct({', '.join(keys)}) AS owner, {', '.join(order)})"
+    sample = df.selectExpr(f"{place} AS place", f"{value} AS value").orderBy(F.xxhash64("place"), "place").limit(count)
+    cuts = sample.selectExpr("sort_array(collect_list(struct(place, value)))").scalar()
+
+    halvings = ", ".join(str(2**power) for power in reversed(range(count.bit_length())))
+    search = f"""aggregate(
+        array({halvings}), 0,
+        (passed, step) -> IF(get(cuts, passed + step - 1).place <= {place}, passed + step, passed),
+        passed -> struct(passed AS _span,
+            IF(get(cuts, passed).place.owner = {place}.owner, get(cuts, passed).value, NULL) AS _beyond))"""
+    located = df.withColumn("_cuts", cuts).withColumn("_found", F.expr(f"transform(array(_cuts), cuts -> {search})[0]"))
+    return located.select("*", "_found.*").drop("_cuts", "_found")
+
+
 def with_next(
-    df: DataFrame, name: str, columns: Sequence[str], *, keys: Sequence[str], order: Sequence[str], span: str
+    df: DataFrame, name: str, columns: Sequence[str], *, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the struct `name` with `columns` of the key's next row, or null on its last row.
 
-    `order` must tell the rows of a key apart. The first pass settles all but the last row of each span.
-    In the second only the first and last rows of a key's spans meet, while the rest stay scattered.
+    A span's last row is followed by a sampled one, which every task knows. So the rows are shuffled only once.
     """
-    following = f"lead(struct({', '.join(columns)}))"
-    in_span = _window([*keys, "_span"], order)
-    across_spans = _window([*keys, "_inner", "IF(_inner, _span, NULL)"], order)
-    return (
-        df.selectExpr("*", f"{span} AS _span")
-        .selectExpr("*", f"{following} {in_span} AS _near", f"row_number() {in_span} AS _place")
-        .selectExpr("*", "_place > 1 AND _near IS NOT NULL AS _inner")
-        .selectExpr("*", f"coalesce(_near, {following} {across_spans}) AS {name}")
-        .drop("_span", "_near", "_place", "_inner")
-    )
+    value = f"struct({', '.join(columns)})"
+    following = f"coalesce(lead({value}) {_window([*keys, '_span'], order)}, _beyond) AS {name}"
+    return _with_spans(df, keys, order, value).selectExpr("* EXCEPT (_span, _beyond)", following)
 
 
 def with_running(
@@ -48,17 +63,16 @@ def with_running(
     *,
     keys: Sequence[str],
     order: Sequence[str],
-    span: str,
     descending: bool = False,
     inclusive: bool = True,
 ) -> DataFrame:
     """Add the `sum`, `min` or `max` of `value` over the key's earlier rows and, if `inclusive`, this one.
 
-    `order` names columns; with `descending` the run starts from the key's last row. Each span is reduced
-    to one value before the shuffle, and the result over all earlier spans enters a span as a seed row.
+    With `descending` the run starts from the key's last row. Each span is reduced to one value per key before
+    the shuffle, and the result over all earlier spans enters a span as a seed row.
     """
     direction = "DESC" if descending else "ASC"
-    rows = df.selectExpr("*", f"{span} AS _span", f"{value} AS _value", "false AS _seed")
+    rows = _with_spans(df, keys, order).selectExpr("* EXCEPT (_beyond)", f"{value} AS _value", "false AS _seed")
     earlier_spans = _window(keys, [f"_span {direction}"], _EARLIER_ROWS)
     seeds = (
         aggregate(rows, [*keys, "_span"], _total=f"{function}(_value)")
@@ -76,20 +90,21 @@ def with_running(
 
 
 def merge_runs(
-    df: DataFrame, merges: Mapping[str, str], *, keys: Sequence[str], order: Sequence[str], span: str, closes: str
+    df: DataFrame, merges: Mapping[str, str], *, keys: Sequence[str], order: Sequence[str], closes: str
 ) -> DataFrame:
     """Reduce each run of a key's rows to one row; a run ends with a row on which `closes` is true.
 
-    `merges` maps each column to keep to `sum`, `min` or `max`. Runs are first merged within their span.
-    Only a span's first piece and an unfinished last one can reach beyond it, and only those then meet.
+    `merges` maps each column to keep to an aggregate of it that can be applied again to its own results. Runs
+    are first merged within their span. Only a span's first piece and an unfinished last one can reach beyond
+    it, and only those then meet.
     """
 
     def merge_within(pieces: DataFrame, partition: Sequence[str], **more: str) -> DataFrame:
         numbered = pieces.selectExpr("*", f"count_if(_closes) {_window(partition, ['_first'], _EARLIER_ROWS)} AS _run")
-        merged = {column: f"{function}({column})" for column, function in merges.items()}
-        return aggregate(numbered, [*partition, "_run"], **merged, **more)
+        return aggregate(numbered, [*partition, "_run"], **merges, **more)
 
-    rows = df.selectExpr("*", f"{span} AS _span", f"struct({', '.join(order)}) AS _first", f"{closes} AS _closes")
+    first = f"struct({', '.join(order)}) AS _first"
+    rows = _with_spans(df, keys, order).selectExpr("*", first, f"{closes} AS _closes")
     pieces = (
         merge_within(rows, [*keys, "_span"], _first="min(_first)", _closes="bool_or(_closes)")
         .selectExpr("*", "_run > 0 AND _closes IS TRUE AS _inner")

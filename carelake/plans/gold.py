@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.functions.amounts import rounded_mean, rounded_ratio, rounded_total
+from carelake.functions.amounts import rounded_mean, rounded_ratio, rounded_total, total
 from carelake.functions.dates import (
     SECONDS_PER_DAY,
     date_key,
@@ -46,14 +46,23 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALE
     )
 
 
+def age_on(day: str) -> str:
+    """Expression for a patient's whole years at death, or else on the given day."""
+    return whole_years("birth_date", f"coalesce(death_date, {day})")
+
+
+def age_band(age: str) -> str:
+    """Expression for the band of an age."""
+    bands = " ".join(f"WHEN {age} < {end} THEN '{band}'" for end, band in AGE_BANDS.items())
+    return f"CASE {bands} ELSE '{OLDEST_BAND}' END"
+
+
 def dim_patient(history: DataFrame, as_of: date) -> DataFrame:
     """Current patients with their age at death, or else on the day `as_of`, and its band."""
-    age = whole_years("birth_date", f"coalesce(death_date, {date_literal(as_of)})")
-    bands = " ".join(f"WHEN age < {end} THEN '{band}'" for end, band in AGE_BANDS.items())
     return (
         current_rows(history)
-        .selectExpr("*", f"{age} AS age", "death_date IS NOT NULL AS is_deceased")
-        .selectExpr("*", f"CASE {bands} ELSE '{OLDEST_BAND}' END AS age_group")
+        .selectExpr("*", f"{age_on(date_literal(as_of))} AS age", "death_date IS NOT NULL AS is_deceased")
+        .selectExpr("*", f"{age_band('age')} AS age_group")
         .selectExpr(*STAR["dim_patient"].names)
     )
 
@@ -73,9 +82,7 @@ def with_stay_length(encounters: DataFrame) -> DataFrame:
 
 def with_next_encounter(encounters: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
     """Add the struct `name` with `columns` of the patient's next row among `encounters`."""
-    return with_next(
-        encounters, name, columns, keys=["patient_id"], order=ENCOUNTER_ORDER, span=utc_day("start_ts")
-    )
+    return with_next(encounters, name, columns, keys=["patient_id"], order=ENCOUNTER_ORDER)
 
 
 def with_next_stay(encounters: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -136,13 +143,21 @@ def condition_costs(conditions: DataFrame, fact: DataFrame) -> DataFrame:
 
 def agg_cost_by_condition(conditions: DataFrame, fact: DataFrame) -> DataFrame:
     """Claims per diagnosis text. A claim counts for each of its diagnoses, so the totals don't add up."""
+    # Each diagnosis is tallied under its encounter, which brings the claim, and under its patient.
+    roles = "stack(2, true, encounter_id, total_claim_cost, false, patient_id, NULL) AS (is_encounter, id, claim)"
+    members = aggregate(
+        condition_costs(conditions, fact).selectExpr("condition_desc", roles),
+        ["condition_desc", "is_encounter", "id"],
+        cost=total("claim"),
+        claims="count(claim)",
+    )
     return aggregate(
-        condition_costs(conditions, fact),
+        members,
         ["condition_desc"],
-        patients="count(DISTINCT patient_id)",
-        encounters="count(DISTINCT encounter_id)",
-        total_cost=rounded_total("total_claim_cost"),
-        avg_cost_per_encounter=rounded_mean("total_claim_cost"),
+        patients="count_if(NOT is_encounter AND id IS NOT NULL)",
+        encounters="count_if(is_encounter)",
+        total_cost=rounded_total("cost"),
+        avg_cost_per_encounter=rounded_mean("cost", count="sum(claims)"),
     )
 
 

@@ -1,74 +1,90 @@
-"""Amending the stored patient history and a stored encounter fact, instead of rebuilding them."""
+"""Amending stored silver tables and the encounter fact, instead of rebuilding them."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from carelake.functions.dates import time_literal
-from carelake.operators.changes import as_upserts, row_changes
-from carelake.operators.history import observed, scd2_delta, scd2_initial
-from carelake.operators.joins import lookup, not_matching, union_all
-from carelake.operators.quality import require_present
+from carelake.operators.changes import row_changes
+from carelake.operators.history import observed, scd2_delta, scd2_versions
+from carelake.operators.joins import lookup, matching, not_matching, union_all
 from carelake.plans.gold import fact_encounters, of_class
-from carelake.plans.silver import TRACKED_ADDRESS, accept_encounters, clean_patients, latest_rows
+from carelake.plans.silver import TRACKED_ADDRESS, accept_encounters, clean_patients
 from carelake.schemas import SILVER, STAR
-from carelake.sources.keyed_table import KeyedTable
+from carelake.sources.layouts import CURRENT_VERSIONS, STAYS
 from carelake.sources.scratch import materialize
+from carelake.sources.table import Table
 
 _KEY = ("encounter_id",)
 # The fact keeps every silver column it is computed from, so a stored row can be computed again.
 _FACT_INPUTS = [name for name in STAR["fact_encounters"].names if name in SILVER["encounters"].names]
 
 
-def merge_patients(history: KeyedTable, delivered: DataFrame, clock: datetime) -> None:
+def merge_patients(history: Table, delivered: DataFrame, clock: datetime) -> None:
     """Merge each patient's latest record into the history as of `clock`, or start the history.
 
-    Only closed and new versions are written. A failed merge leaves the history as it was, and a
-    repeated one adds nothing.
+    A failed merge leaves the history as it was, and a repeated one adds nothing.
     """
-    patients = clean_patients(delivered)
-    if history.exists():
-        observations = observed(patients, TRACKED_ADDRESS, time_literal(clock))
-        history.commit(scd2_delta(history.read(), observations, "patient_id"))
-    else:
-        history.commit(scd2_initial(patients, TRACKED_ADDRESS, clock))
+    merge_observations(history, observed(clean_patients(delivered), TRACKED_ADDRESS, time_literal(clock)))
 
 
-def incremental_fact(spark: SparkSession, path: str) -> KeyedTable:
-    """An encounter fact that takes upserts."""
-    return KeyedTable(spark, path, STAR["fact_encounters"], _KEY)
+def merge_observations(history: Table, observations: DataFrame, replayed: bool = False) -> None:
+    """Store the `scd2_delta` of patient observations. Versions closed in earlier months are left unread."""
+    if not history.partitions():
+        history.replace(scd2_versions(observations, "patient_id"))
+        return
+    delta = materialize(scd2_delta(history.read(where=CURRENT_VERSIONS), observations, "patient_id", replayed))
+    history.upsert(delta, delta.select("patient_id", "effective_from"), history.partitions_of(delta))
 
 
-def fact_changes(fact: KeyedTable, latest: DataFrame) -> DataFrame:
-    """The `row_changes` that the latest delivered rows of some encounters make to a fact.
+@dataclass(frozen=True)
+class FactChanges:
+    """The stored `row_changes` that some deliveries make to a fact, which they haven't been applied to yet."""
 
-    Besides those encounters, only the stays of patients who gained, lost or changed a stay can differ,
-    since a readmission flag depends on nothing else. Just these rows are computed again.
-    """
-    incoming = accept_encounters(latest).selectExpr(*_FACT_INPUTS)
-    resent = latest.selectExpr("id AS encounter_id")
-    replaced = fact.fetch(resent)
-    patients = of_class(union_all(incoming, replaced), "inpatient").selectExpr("patient_id").distinct()
-    their_stays = lookup(of_class(fact.read(), "inpatient"), patients, "patient_id", "semi")
-    other_stays = not_matching(their_stays, resent, _KEY)
-    recomputed = fact_encounters(incoming.unionByName(other_stays.selectExpr(*_FACT_INPUTS)))
-    return row_changes(replaced.unionByName(other_stays), recomputed, _KEY)
+    fact: Table
+    rows: DataFrame
 
+    @classmethod
+    def of(cls, fact: Table, latest: DataFrame) -> "FactChanges":
+        """The changes from `latest`: stored text rows, one per id, that are newer than all in the fact.
 
-def apply_load(fact: KeyedTable, load: DataFrame) -> DataFrame:
-    """Upsert delivered rows that are newer than all those in the fact, and return the changes made.
+        Besides those encounters, only the stays of patients who gained, lost or changed a stay can differ,
+        since a readmission flag depends on nothing else. Just these rows are computed again.
+        """
+        incoming = accept_encounters(latest).select(*_FACT_INPUTS)
+        resent = latest.selectExpr("id AS encounter_id")
+        replaced = materialize(matching(fact.read(fact.partitions_of(fact.locate(resent))), resent, _KEY))
+        patients = of_class(union_all(incoming, replaced), "inpatient").select("patient_id").distinct()
+        their_stays = lookup(fact.read(where=STAYS), patients, "patient_id", "semi")
+        other_stays = materialize(not_matching(their_stays, resent, _KEY))
+        recomputed = fact_encounters(incoming.unionByName(other_stays.select(*_FACT_INPUTS)))
+        return cls(fact, materialize(row_changes(replaced.unionByName(other_stays), recomputed, _KEY)))
 
-    Afterwards the fact equals a full rebuild. Applying the same load again changes nothing.
-    """
-    latest = materialize(latest_rows(require_present(load, ["id"])))
-    changes = materialize(fact_changes(fact, latest))
-    fact.commit(as_upserts(changes, _KEY))
-    return changes.selectExpr(
-        "encounter_id",
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
-        *(
-            f"{side}.{column} AS {side}_{column}"
-            for column in ("total_claim_cost", "readmitted_30d")
-            for side in ("old", "new")
-        ),
-    )
+    def side(self, name: str) -> DataFrame:
+        """The fact rows that go (`old`) or come (`new`)."""
+        return self.rows.where(f"{name} IS NOT NULL").select(*_KEY, f"{name}.*")
+
+    def touched(self) -> DataFrame:
+        """The fact rows of both sides."""
+        return union_all(self.side("old"), self.side("new"))
+
+    def preview(self, stored: DataFrame) -> DataFrame:
+        """Some of the fact's rows without those that go, and with all that come."""
+        return union_all(not_matching(stored, self.rows, _KEY), self.side("new"))
+
+    def apply(self) -> None:
+        """Rewrite the partitions that change. Afterwards the fact equals a full rebuild."""
+        self.fact.upsert(self.side("new"), self.rows.select(*_KEY), self.fact.partitions_of(self.touched()))
+
+    def report(self) -> DataFrame:
+        """The kind of each change, with the claim and the readmission flag before and after."""
+        return self.rows.selectExpr(
+            "encounter_id",
+            "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
+            *(
+                f"{side}.{column} AS {side}_{column}"
+                for column in ("total_claim_cost", "readmitted_30d")
+                for side in ("old", "new")
+            ),
+        )

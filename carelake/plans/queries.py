@@ -5,13 +5,16 @@ The table is stored in a new scratch lake, and returned as read back from there.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.functions.dates import start_of_day
+from carelake.functions.dates import date_key, start_of_day, utc_day
+from carelake.operators.grouping import aggregate
+from carelake.operators.quality import require_present
 from carelake.plans.gold import fact_encounters
-from carelake.plans.incremental import apply_load, incremental_fact, merge_patients
-from carelake.plans.silver import clean_encounters, dq_summary
+from carelake.plans.incremental import FactChanges, merge_patients
+from carelake.plans.silver import clean_encounters, dq_summary, latest_rows
 from carelake.plans.warehouse import REPORTING_DATE, REPORTING_TIME, DerivedWarehouse
 from carelake.sources.deliveries import last_two_loads, loaded_before, loaded_on, read_delivered
 from carelake.sources.lake import Lake
+from carelake.sources.scratch import materialize
 
 
 def _store_silver(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -42,7 +45,7 @@ def silver_patients_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_patients_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the full address history: a version for every load that changed a patient's address."""
     history = Lake.scratch(spark).patient_history
-    history.commit(DerivedWarehouse(spark, data_dir).silver("patients"))
+    history.replace(DerivedWarehouse(spark, data_dir).silver("patients"))
     return history.read()
 
 
@@ -77,6 +80,13 @@ def silver_dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.scratch(spark).replace_table(summary, "silver", "dq_summary")
 
 
+def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the calendar, and show how many encounters start on each of its days."""
+    encounters = DerivedWarehouse(spark, data_dir).encounters()
+    daily = aggregate(encounters, [f"{date_key(utc_day('start_ts'))} AS date_key"], encounters="count(*)")
+    return _store_gold(spark, data_dir, "dim_date").join(daily, "date_key", "left").fillna({"encounters": 0})
+
+
 def gold_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current patients with age, age band and a deceased flag."""
     return _store_gold(spark, data_dir, "dim_patient")
@@ -106,6 +116,8 @@ def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of the earlier loads, apply the newest load to it, and return what changed."""
     encounters = read_delivered(spark, data_dir, "encounters")
     _, newest = last_two_loads(encounters, default=REPORTING_DATE)
-    fact = incremental_fact(spark, Lake.scratch(spark).path("live", "fact_encounters"))
-    fact.commit(fact_encounters(clean_encounters(loaded_before(encounters, newest))))
-    return apply_load(fact, loaded_on(encounters, newest))
+    fact = Lake.scratch(spark).table("gold", "fact_encounters")
+    fact.replace(fact_encounters(clean_encounters(loaded_before(encounters, newest))))
+    changes = FactChanges.of(fact, materialize(latest_rows(require_present(loaded_on(encounters, newest), ["id"]))))
+    changes.apply()
+    return changes.report()

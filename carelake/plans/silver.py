@@ -162,7 +162,7 @@ def clean_payers(delivered: DataFrame) -> DataFrame:
     return latest_rows(delivered).selectExpr("id AS payer_id", "payer_name")
 
 
-def clean_procedures(delivered: DataFrame) -> DataFrame:
+def clean_procedures(delivered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every procedure line, typed. Lines have no key, so one done twice and one sent twice both stay."""
     return delivered.selectExpr(
         "patient AS patient_id",
@@ -170,6 +170,7 @@ def clean_procedures(delivered: DataFrame) -> DataFrame:
         "code AS procedure_code",
         "description AS procedure_desc",
         f"{parse_amount('base_cost')} AS base_cost",
+        *keep,
     )
 
 

@@ -5,17 +5,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.functions.dates import start_of_day
+from carelake.functions.dates import in_years, start_of_day
+from carelake.functions.text import one_of
+from carelake.operators.history import current_rows
 from carelake.plans import gold, silver
 from carelake.schemas import STAR
-from carelake.sources.bronze import as_delivered
+from carelake.sources.bronze import as_delivered, bronze_table
 from carelake.sources.deliveries import read_archived_summaries, read_delivered
 from carelake.sources.lake import Lake
+from carelake.sources.layouts import CURRENT_VERSIONS, STAYS, in_periods_of
 
-# The day that the ready-made queries report on. It is fixed, so that their results can be reproduced.
+# The day that the ready-made queries report on unless they are given one. It is fixed, so that results repeat.
 REPORTING_DATE = date(2026, 1, 1)
 REPORTING_TIME = start_of_day(REPORTING_DATE)
-LAST_FULL_YEAR = REPORTING_DATE.year - 1
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,14 @@ class DerivedWarehouse:
         """All three aggregates by name. They share one fact, so a plan that uses them all cleans only once."""
         return gold.aggregates(self.gold("fact_encounters"), self.silver("conditions"))
 
+    def facts_of(self, first_year: int, last_year: int) -> DataFrame:
+        """The facts that start in a range of years."""
+        return self.gold("fact_encounters").where(in_years("start_ts", first_year, last_year))
+
+    def current_patients(self) -> DataFrame:
+        """Each patient's open version."""
+        return current_rows(self.silver("patients"))
+
     def encounters(self, *fields: str) -> DataFrame:
         """Silver encounters with just id, patient, start and the named fields."""
         return silver.encounter_fields(self.delivered("encounters"), fields)
@@ -78,36 +88,73 @@ class StoredWarehouse:
     """The same tables as scans of a refreshed lake, so that a query pays for no cleaning or modelling."""
 
     lake: Lake
+    as_of: date | None = None
 
-    def delivered(self, table: str) -> DataFrame:
-        """Every ingested row of a source table."""
-        return as_delivered(self.lake.read_table("bronze", table), table)
+    @property
+    def spark(self) -> SparkSession:
+        """The lake's session."""
+        return self.lake.spark
+
+    def delivered(self, table: str, load_id: str | None = None) -> DataFrame:
+        """Every ingested row of a source table, or those of one ingestion."""
+        return self._ingested(table, load_id).drop("_load")
+
+    def procedures_by_ingestion(self, load_id: str | None = None) -> DataFrame:
+        """Cleaned procedures with the `_load` that brought them, which stands in for the key that they lack."""
+        return silver.clean_procedures(self._ingested("procedures", load_id), keep=["_load"])
+
+    def _ingested(self, table: str, load_id: str | None) -> DataFrame:
+        rows = as_delivered(bronze_table(self.spark, self.lake.path("bronze", table), table).scan(), table)
+        return rows if load_id is None else rows.where(one_of("_load", [load_id]))
 
     def silver(self, table: str) -> DataFrame:
         """A silver table by its name."""
         return self.lake.read_table("silver", table)
 
     def gold(self, table: str) -> DataFrame:
-        """A gold table by its name."""
+        """A gold table by its name. Ages are those of the last refresh, unless the warehouse has a day of its own."""
+        if table == "dim_patient" and self.as_of:
+            return gold.dim_patient(self.current_patients(), self.as_of)
         return self.lake.read_table("gold", table)
 
     def aggregates(self) -> dict[str, DataFrame]:
         """All three aggregates by name."""
         return {table: self.gold(table) for table in STAR if table.startswith("agg_")}
 
+    def facts_of(self, first_year: int, last_year: int) -> DataFrame:
+        """The facts that start in a range of years, from the partitions that hold them."""
+        years = f"start_date_key >= {first_year}0101 AND start_date_key <= {last_year}1231"
+        return self.lake.read_table("gold", "fact_encounters", f"{in_periods_of(first_year, last_year)} AND {years}")
+
+    def current_patients(self) -> DataFrame:
+        """Each patient's open version."""
+        return self.lake.read_table("silver", "patients", CURRENT_VERSIONS)
+
     def encounters(self, *fields: str) -> DataFrame:
         """Silver encounters with just id, patient, start and the named fields."""
         return self.silver("encounters").selectExpr(*silver.REQUIRED_ENCOUNTER_FIELDS, *fields)
 
     def stays(self, *fields: str) -> DataFrame:
         """The fact's inpatient rows; Spark reads only the fields that are used."""
-        return gold.of_class(self.gold("fact_encounters"), "inpatient")
+        return self.lake.read_table("gold", "fact_encounters", STAYS)
 
 
 Warehouse = DerivedWarehouse | StoredWarehouse
 
 
-def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse in a folder that is either a refreshed lake or an archive of deliveries."""
+def dimensions(source: Warehouse, as_of: date) -> dict[str, DataFrame]:
+    """The four dimensions by name, computed from a warehouse's silver tables with ages as of a day."""
+    return {
+        "dim_patient": gold.dim_patient(source.current_patients(), as_of),
+        "dim_provider": source.silver("providers"),
+        "dim_payer": source.silver("payers"),
+        "dim_date": gold.dim_date(source.spark),
+    }
+
+
+def open_warehouse(spark: SparkSession, folder: str, as_of: date | None = None) -> Warehouse:
+    """The warehouse in a folder that is either a refreshed lake or an archive, with ages as of a day if given."""
     lake = Lake(spark, folder)
-    return StoredWarehouse(lake) if lake.has_table("bronze", "encounters") else DerivedWarehouse(spark, folder)
+    if lake.has_table("bronze", "encounters"):
+        return StoredWarehouse(lake, as_of)
+    return DerivedWarehouse(spark, folder, as_of or REPORTING_DATE)

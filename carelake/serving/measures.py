@@ -7,51 +7,64 @@ operand is null or the divisor 0. Three of them are *bound to a class*: `inpatie
 
 import re
 from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.amounts import exact_sum
+from carelake.functions.amounts import total
+from carelake.functions.dates import date_key, date_literal, utc_day
 from carelake.functions.text import one_of
 from carelake.operators.grouping import aggregate
-from carelake.operators.joins import union_all
+from carelake.operators.history import current_rows
+from carelake.operators.joins import lookup, union_all
+from carelake.plans.gold import CALENDAR_END, CALENDAR_START, age_band, age_on
 
-_INPATIENT_DAYS = "IF(encounter_class = 'inpatient', length_of_stay_days, NULL)"
+_INPATIENT_DAYS = "IF(_class = 'inpatient', length_of_stay_days, NULL)"
 
-# What is counted in the one pass over the facts. `_selected` marks the facts that pass the class filter.
+# What is counted in the one pass over the facts. `_selected` marks those of the reported days that pass the class
+# filter, and `_prior` those that do so a year earlier. `_class` is set on all facts of the reported days.
 _SELECTED_TALLIES = {
     "_encounters": "count_if(_selected)",
-    "_patients": "count(DISTINCT IF(_selected, patient_id, NULL))",
-    "_claimed": exact_sum("IF(_selected, total_claim_cost, NULL)"),
-    "_covered": exact_sum("IF(_selected, payer_coverage, NULL)"),
+    "_claimed": total("IF(_selected, total_claim_cost, NULL)"),
+    "_covered": total("IF(_selected, payer_coverage, NULL)"),
     "_readmissions": "sum(IF(_selected, readmitted_30d, NULL))",
+    "_prior_encounters": "count_if(_prior)",
+    "_prior_claimed": total("IF(_prior, total_claim_cost, NULL)"),
 }
 _CLASS_BOUND_TALLIES = {
-    "_stays": "count_if(encounter_class = 'inpatient')",
-    "_stay_days": exact_sum(_INPATIENT_DAYS),
+    "_stays": "count_if(_class = 'inpatient')",
+    "_stay_days": total(_INPATIENT_DAYS),
     "_timed_stays": f"count({_INPATIENT_DAYS})",
-    "_er_visits": "count_if(encounter_class = 'emergency')",
+    "_er_visits": "count_if(_class = 'emergency')",
 }
 _TALLIES = {**_SELECTED_TALLIES, **_CLASS_BOUND_TALLIES}
+_AMOUNT_TALLIES = ("_claimed", "_covered", "_prior_claimed", "_stay_days")
+_PATIENT = "IF(_selected, patient_id, NULL)"
 
 MEASURES = {
     "total_encounters": "nullif(_encounters, 0)",
     "unique_patients": "nullif(_patients, 0)",
     "visits_per_patient": "try_divide(_encounters, _patients)",
-    "total_claim_cost": "double(_claimed)",
-    "avg_cost_per_encounter": "try_divide(double(_claimed), _encounters)",
-    "payer_coverage_pct": "try_divide(double(_covered), double(_claimed))",
+    "total_claim_cost": "_claimed",
+    "avg_cost_per_encounter": "try_divide(_claimed, _encounters)",
+    "payer_coverage_pct": "try_divide(_covered, _claimed)",
     "inpatient_discharges": "nullif(_stays, 0)",
     "readmissions_30d": "_readmissions",
     "readmission_rate_30d": "try_divide(_readmissions, _stays)",
-    "avg_los_days": "try_divide(double(_stay_days), _timed_stays)",
+    "avg_los_days": "try_divide(_stay_days, _timed_stays)",
     "er_encounters": "nullif(_er_visits, 0)",
     "er_share_pct": "try_divide(nullif(_er_visits, 0), _encounters)",
 }
+# These two compare a range of days with the same days a year earlier, and are null without one.
+MEASURES_WITH_YOY = {
+    **MEASURES,
+    "prior_cost": "_prior_claimed",
+    "cost_yoy_pct": "try_divide(coalesce(_claimed, 0) - _prior_claimed, _prior_claimed)",
+}
 
-
-def _formulas(names: Sequence[str]) -> list[str]:
-    return [f"{MEASURES[name]} AS {name}" for name in names]
+# The first and the last day to report on.
+Days = tuple[date, date]
 
 
 def measures(
@@ -60,42 +73,117 @@ def measures(
     by: Sequence[str] = (),
     where: str = "true",
     classes: Sequence[str] | None = None,
+    days: Days | None = None,
 ) -> DataFrame:
     """Evaluate the named measures for each group of the columns `by`.
 
-    `where` filters the facts for all measures. `classes` is the filter on `encounter_class`; it is given
-    apart because the class-bound measures replace it.
+    `where` filters the facts for all measures. `classes` is the filter on `encounter_class`, and `days` that on
+    the start day. They are given apart because the class-bound measures replace the one, and the year-over-year
+    measures shift the other. Facts of the year before count in the group of the following `year`.
     """
-    if re.search(r"\bencounter_class\b", where, re.IGNORECASE):
-        raise ValueError("Pass a filter on encounter_class as `classes`, not in `where`.")
-    selected = "true" if classes is None else one_of("encounter_class", classes)
-    tallies = aggregate(star.where(where).selectExpr("*", f"{selected} AS _selected"), by, **_TALLIES)
+    tallies = _tallied(_marked(star, where, classes, days), by)
     if "encounter_class" in by:
-        tallies = _shared_across_classes(tallies, by).where(selected)
+        tallies = _shared_across_classes(tallies, by).where(_in_classes(classes))
     return tallies.selectExpr(*by, *_formulas(names))
 
 
-def _shared_across_classes(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the class-bound tallies of all rows that differ from it in class alone."""
-    others = [column for column in by if column != "encounter_class"]
-    siblings = f"PARTITION BY {', '.join(others)}" if others else ""
-    shared = [f"sum({name}) OVER ({siblings}) AS {name}" for name in _CLASS_BOUND_TALLIES]
-    return tallies.selectExpr(*by, *_SELECTED_TALLIES, *shared)
-
-
 def measure_subtotals(
-    star: DataFrame, levels: Sequence[str], names: Sequence[str] = tuple(MEASURES)
+    star: DataFrame,
+    levels: Sequence[str],
+    names: Sequence[str] = tuple(MEASURES),
+    where: str = "true",
+    classes: Sequence[str] | None = None,
+    days: Days | None = None,
 ) -> DataFrame:
     """Evaluate the measures at every depth of a hierarchy, coarsest level first, and as a grand total.
 
-    `grain` names a row's finest level, or is `total`. Each row is computed from its own facts.
+    `grain` names a row's finest level, or is `total`. The filters are those of `measures`, and a group is
+    listed if it has facts that pass them, now or a year earlier. Facts are tallied per finest level and patient
+    before they are rolled up.
     """
-    # A rollup of nothing has no rows; one unselected row makes sure of the total and counts nowhere.
-    blank = star.sparkSession.sql("SELECT false AS _selected")
-    facts = union_all(star.selectExpr("*", "true AS _selected"), blank)
+    facts = _marked(star, where, classes, days)
+    # A rollup of nothing has no rows; one blank row makes sure of the total and counts nowhere.
+    blank = star.sparkSession.sql("SELECT 0L AS _encounters")
+    per_patient = union_all(aggregate(facts, [*levels, f"{_PATIENT} AS _patient"], **_TALLIES), blank)
     finest = " ".join(f"WHEN grouping({level}) = 0 THEN '{level}'" for level in reversed(levels))
-    tallies = facts.rollup(*levels).agg(
+    tallies = per_patient.rollup(*levels).agg(
         F.expr(f"CASE {finest} ELSE 'total' END AS grain"),
-        *(F.expr(f"{sql} AS {name}") for name, sql in _TALLIES.items()),
+        F.expr("count(DISTINCT _patient) AS _patients"),
+        *(F.expr(_added_up(name)) for name in _TALLIES),
+    )
+    if "encounter_class" in levels:
+        tallies = _shared_across_classes(tallies, ["grain", *levels])
+    listed = tallies.where("_encounters > 0 OR _prior_encounters > 0 OR grain = 'total'")
+    return listed.selectExpr("grain", *levels, *_formulas(names))
+
+
+def dashboard_as_of(fact: DataFrame, history: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """All measures per age band, for the year before each of the `days` against the year before that.
+
+    The default is today in UTC. Ages are those on the day, and `known_patients` counts a band's patients with
+    or without facts. Facts of unknown patients have no band, and facts outside the calendar count nowhere.
+    """
+    days = [datetime.now(UTC).date()] if days is None else sorted(set(days))
+    each_day = f"explode(CAST(array({', '.join(map(date_literal, days))}) AS ARRAY<DATE>)) AS as_of"
+    patients = current_rows(history).selectExpr("patient_id", "birth_date", "death_date", "true AS _known")
+    dated = lookup(fact.where(_starts_in((CALENDAR_START, CALENDAR_END))), patients, "patient_id")
+    facts = (
+        dated.selectExpr("*", f"{utc_day('start_ts')} AS _day", each_day)
+        .where("_day >= add_months(as_of, -24) AND _day < as_of")
+        .selectExpr("*", "_day >= add_months(as_of, -12) AS _selected")
+        .selectExpr("*", "NOT _selected AS _prior", "IF(_selected, encounter_class, NULL) AS _class")
+    )
+    rows = union_all(facts, patients.selectExpr("*", "true AS _is_patient", each_day))
+    groups = ["as_of", f"IF(_known, {age_band(age_on('as_of'))}, NULL) AS age_group"]
+    tallies = _tallied(rows, groups, known_patients="count_if(_is_patient)")
+    return tallies.selectExpr("as_of", "age_group", "known_patients", *_formulas(MEASURES_WITH_YOY))
+
+
+def _formulas(names: Sequence[str]) -> list[str]:
+    return [f"{MEASURES_WITH_YOY[name]} AS {name}" for name in names]
+
+
+def _tallied(marked: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
+    return aggregate(marked, by, **_TALLIES, _patients=f"count(DISTINCT {_PATIENT})", **more)
+
+
+def _added_up(tally: str, over: str = "") -> str:
+    return f"{total(tally, over) if tally in _AMOUNT_TALLIES else f'sum({tally}) {over}'} AS {tally}"
+
+
+def _in_classes(classes: Sequence[str] | None) -> str:
+    return "true" if classes is None else one_of("encounter_class", classes)
+
+
+def _starts_in(days: Days, months_later: int = 0) -> str:
+    first, last = (date_key(f"add_months({date_literal(day)}, {months_later})") for day in days)
+    return f"(start_date_key >= {first} AND start_date_key <= {last})"
+
+
+def _marked(star: DataFrame, where: str, classes: Sequence[str] | None, days: Days | None) -> DataFrame:
+    """The facts with the marks that the tallies look at. One that counts in both years appears twice."""
+    if re.search(r"\bencounter_class\b", where, re.IGNORECASE):
+        raise ValueError("Pass a filter on encounter_class as `classes`, not in `where`.")
+    facts = star.where(where)
+    if days is None:
+        facts = facts.selectExpr("*", "0 AS _years_back")
+    else:
+        now, before = _starts_in(days), _starts_in(days, -12)
+        roles = f"explode(array_compact(array(IF({now}, 0, NULL), IF({before}, 1, NULL)))) AS _years_back"
+        facts = facts.where(f"{now} OR {before}").selectExpr("*", roles)
+        if "year" in facts.columns:
+            facts = facts.withColumn("year", F.expr("year + _years_back"))
+    return facts.selectExpr(
+        "*",
+        f"_years_back = 0 AND {_in_classes(classes)} AS _selected",
+        f"_years_back = 1 AND {_in_classes(classes)} AS _prior",
+        "IF(_years_back = 0, encounter_class, NULL) AS _class",
     )
-    return tallies.where("_encounters > 0 OR grain = 'total'").selectExpr("grain", *levels, *_formulas(names))
+
+
+def _shared_across_classes(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row the class-bound tallies of all rows that differ from it in class alone."""
+    others = [column for column in by if column != "encounter_class"]
+    siblings = f"OVER (PARTITION BY {', '.join(others)})" if others else "OVER ()"
+    shared = [_added_up(name, siblings) for name in _CLASS_BOUND_TALLIES]
+    return tallies.selectExpr(*by, "_patients", *_SELECTED_TALLIES, *shared)

@@ -5,6 +5,7 @@ nothing else, so one that calls an outside service can't leak a patient's record
 """
 
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -23,28 +24,35 @@ class Narrator(Protocol):
 @dataclass
 class _Month:
     label: str
-    encounters: int = 0
+    is_whole: bool = True
+    encounters_by_class: Counter = field(default_factory=Counter)
     cost_by_class: Counter = field(default_factory=Counter)
 
-    @property
-    def cost(self) -> float:
-        return self.cost_by_class.total()
+    def limited_to(self, classes: Collection[str | None]) -> "_Month":
+        def part(figures: Counter) -> Counter:
+            return Counter({name: figures[name] for name in classes})
+
+        return _Month(self.label, False, part(self.encounters_by_class), part(self.cost_by_class))
 
 
 def _latest_months(rows: list[dict]) -> tuple[_Month | None, _Month | None]:
-    """The newest month and the one before. A full list may cut its oldest month short, so that is skipped."""
+    """The newest month and the one before. A full list may cut its oldest month short."""
     months = {}
     for row in rows:
         month = months.setdefault(row["month"], _Month(row["month"]))
-        month.encounters += row["encounters"]
-        month.cost_by_class[row["encounter_class"] or "unclassified"] += row["total_cost"] or 0
-    complete = list(months.values())
-    if len(rows) >= RECENT_UTILIZATION_ROWS and len(complete) > 1:
-        complete.pop()
-    latest, previous, *_ = [*complete, None, None]
+        month.encounters_by_class[row["encounter_class"]] += row["encounters"]
+        month.cost_by_class[row["encounter_class"]] += row["total_cost"] or 0
+    if len(rows) >= RECENT_UTILIZATION_ROWS:
+        months[rows[-1]["month"]].is_whole = False
+    latest, previous, *_ = [*months.values(), None, None]
     return latest, previous
 
 
+def _comparable(latest: _Month, previous: _Month) -> _Month:
+    """The newest month, with only those classes for which the month before is known."""
+    return latest if previous.is_whole else latest.limited_to(previous.encounters_by_class)
+
+
 def _movement(now: float, before: float, label: str) -> str:
     if now == before:
         return f", unchanged from {label}"
@@ -59,11 +67,19 @@ def _condition_name(row: dict) -> str:
 def _monthly_trends(latest: _Month | None, previous: _Month | None) -> list[str]:
     if latest is None:
         return ["No encounters are on record.", "No claims are on record."]
-    volume = _movement(latest.encounters, previous.encounters, previous.label) if previous else ""
-    cost = _movement(latest.cost, previous.cost, previous.label) if previous else ""
+    encounters, cost = latest.encounters_by_class.total(), latest.cost_by_class.total()
+    if not latest.is_whole:
+        listed = f"The {len(latest.encounters_by_class)} classes listed for {latest.label}, which may not be all,"
+        return [f"{listed} had {encounters:,} encounters.", f"Claims in those classes alone total {cost:,.2f}."]
+    volume_trend = cost_trend = ""
+    if previous:
+        now = _comparable(latest, previous)
+        since = previous.label if previous.is_whole else f"{previous.label} in the classes listed for that month"
+        volume_trend = _movement(now.encounters_by_class.total(), previous.encounters_by_class.total(), since)
+        cost_trend = _movement(now.cost_by_class.total(), previous.cost_by_class.total(), since)
     return [
-        f"{latest.label} had {latest.encounters:,} encounters{volume}.",
-        f"Claims for {latest.label} total {latest.cost:,.2f}{cost}.",
+        f"{latest.label} had {encounters:,} encounters{volume_trend}.",
+        f"Claims for {latest.label} total {cost:,.2f}{cost_trend}.",
     ]
 
 
@@ -79,11 +95,13 @@ def _condition_trend(conditions: list[dict]) -> str:
 
 def _cost_risk(latest: _Month | None, previous: _Month | None, conditions: list[dict]) -> tuple[str, str]:
     """The most pressing cost risk and the action that answers it."""
-    rises = latest.cost_by_class - previous.cost_by_class if previous else Counter()
+    rises = _comparable(latest, previous).cost_by_class - previous.cost_by_class if previous else Counter()
     if rises:
         ((name, rise),) = rises.most_common(1)
+        name = name or "unclassified"
+        claims = "Claims" if previous.is_whole else "Among the classes listed for both months, claims"
         return (
-            f"Claims rose most in {name} care: by {rise:,.2f} from {previous.label} to {latest.label}.",
+            f"{claims} rose most in {name} care: by {rise:,.2f} from {previous.label} to {latest.label}.",
             f"Review the {name} claims of {latest.label} for changes in volume, length of stay and price.",
         )
     if conditions:

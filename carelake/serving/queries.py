@@ -1,17 +1,20 @@
 """Ready-made reports and dashboards. Each takes a session and the folder of a lake or of an archive."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.functions.dates import start_of_day
 from carelake.operators.joins import union_all
-from carelake.plans.warehouse import LAST_FULL_YEAR, REPORTING_TIME, Warehouse, open_warehouse
+from carelake.plans.warehouse import REPORTING_DATE, StoredWarehouse, Warehouse, open_warehouse
 from carelake.serving import kpi, reports, star, summary_log
+from carelake.serving import measures as dashboard
 from carelake.serving.adhoc import query_gold
-from carelake.serving.measures import measure_subtotals, measures
+from carelake.serving.measures import MEASURES_WITH_YOY, measure_subtotals, measures
 from carelake.serving.narrative import RuleBasedNarrator
 from carelake.serving.views import register_gold_views
 from carelake.serving.year_over_year import cost_yoy_pct
+from carelake.sources.deliveries import load_dates
 from carelake.sources.lake import Lake
 
 STAR_COLUMNS = """
@@ -20,6 +23,8 @@ STAR_COLUMNS = """
     provider_organization_id provider_city provider_state payer_name year quarter month weekday
 """.split()
 
+MATRIX_DAYS = (date(2015, 2, 15), date(2025, 8, 20))
+
 # The largest claims, and the patients with the most encounters.
 SAVED_STATEMENTS = {
     "plain": """
@@ -35,8 +40,8 @@ def _gold(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     return list(map(open_warehouse(spark, data_dir).gold, tables))
 
 
-def _star(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
-    fact, *tables = _gold(spark, data_dir, "fact_encounters", *dimensions)
+def _star(spark: SparkSession, data_dir: str, *dimensions: str, as_of: date | None = None) -> DataFrame:
+    fact, *tables = map(open_warehouse(spark, data_dir, as_of).gold, ["fact_encounters", *dimensions])
     return star.star_join(fact, **dict(zip(dimensions, tables)))
 
 
@@ -46,8 +51,12 @@ def _store_kpis(lake: Lake, source: Warehouse) -> DataFrame:
 
 def adhoc_gold_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved SQL statements on the fact's view, and number the capped rows that each returns."""
-    lake = Lake.scratch(spark)
-    lake.replace_table(open_warehouse(spark, data_dir).gold("fact_encounters"), "gold", "fact_encounters")
+    warehouse = open_warehouse(spark, data_dir)
+    if isinstance(warehouse, StoredWarehouse):
+        lake = warehouse.lake
+    else:
+        lake = Lake.scratch(spark)
+        lake.table("gold", "fact_encounters").replace(warehouse.gold("fact_encounters"))
     register_gold_views(lake, ["fact_encounters"])
     answers = [
         query_gold(spark, sql).selectExpr(
@@ -83,9 +92,9 @@ def top_readmission_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_readmission_providers(*_gold(spark, data_dir, "agg_readmission_30d", "dim_provider"))
 
 
-def los_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def los_by_age_group(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The mean length of inpatient stays per age band."""
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, as_of)
     return reports.los_by_age_group(warehouse.stays(), warehouse.gold("dim_patient"))
 
 
@@ -94,9 +103,10 @@ def er_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.er_by_year(open_warehouse(spark, data_dir).encounters("encounter_class"))
 
 
-def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_join(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Every fact with its patient, provider, payer and calendar attributes, for self-service analysis."""
-    return _star(spark, data_dir, "dim_patient", "dim_provider", "dim_payer", "dim_date").selectExpr(*STAR_COLUMNS)
+    facts = _star(spark, data_dir, "dim_patient", "dim_provider", "dim_payer", "dim_date", as_of=as_of)
+    return facts.selectExpr(*STAR_COLUMNS)
 
 
 def measures_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +119,10 @@ def measures_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures(_star(spark, data_dir, "dim_date"), by=["year", "encounter_class"])
 
 
-def measures_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_by_demographics(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The measures per patient state, age band, gender and race."""
-    groups = measures(_star(spark, data_dir, "dim_patient"), by=["patient_state", "age_group", "gender", "race"])
+    facts = _star(spark, data_dir, "dim_patient", as_of=as_of)
+    groups = measures(facts, by=["patient_state", "age_group", "gender", "race"])
     return groups.withColumnRenamed("patient_state", "state")
 
 
@@ -121,14 +132,11 @@ def measures_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures(_star(spark, data_dir, "dim_provider"), by=by).withColumnRenamed(by[0], "provider_id")
 
 
-def measures_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_sliced(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The measures per payer for outpatient and urgent care in the last full year."""
-    return measures(
-        _star(spark, data_dir, "dim_payer"),
-        by=["payer_name"],
-        where=f"start_date_key BETWEEN {LAST_FULL_YEAR}0101 AND {LAST_FULL_YEAR}1231",
-        classes=["outpatient", "urgentcare"],
-    )
+    warehouse = open_warehouse(spark, data_dir)
+    facts = star.star_join(warehouse.facts_of(as_of.year - 1, as_of.year - 1), dim_payer=warehouse.gold("dim_payer"))
+    return measures(facts, by=["payer_name"], classes=["outpatient", "urgentcare"])
 
 
 def measures_calendar_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +144,38 @@ def measures_calendar_subtotals(spark: SparkSession, data_dir: str) -> DataFrame
     return measure_subtotals(_star(spark, data_dir, "dim_date"), ["year", "quarter", "month"])
 
 
+def dashboard_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All measures and cost year over year for women's hospital and urgent care, by year, class and month."""
+    warehouse, (first, last) = open_warehouse(spark, data_dir), MATRIX_DAYS
+    matrix = measure_subtotals(
+        star.star_join(
+            warehouse.facts_of(first.year - 1, last.year),
+            dim_patient=warehouse.gold("dim_patient"),
+            dim_date=warehouse.gold("dim_date"),
+        ),
+        ["year", "encounter_class", "month"],
+        list(MEASURES_WITH_YOY),
+        where="gender = 'F'",
+        classes=["inpatient", "outpatient", "urgentcare"],
+        days=MATRIX_DAYS,
+    )
+    return matrix.replace("encounter_class", "class", "grain")
+
+
+def dashboard_as_of(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The last twelve months' measures per age band, as of a day or else of each load of encounters."""
+    warehouse = open_warehouse(spark, data_dir)
+    days = [as_of] if as_of else load_dates(warehouse.delivered("encounters"))
+    facts = warehouse.facts_of(min(days, default=REPORTING_DATE).year - 2, max(days, default=REPORTING_DATE).year)
+    return dashboard.dashboard_as_of(facts, warehouse.current_patients(), days)
+
+
 def cost_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims against the year before, for every year, quarter and month of the calendar."""
     return cost_yoy_pct(open_warehouse(spark, data_dir).encounters("total_claim_cost"))
 
 
-def cost_yoy_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_yoy_by_payer(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Claims against the year before, per payer, class and month of the last full year."""
     warehouse = open_warehouse(spark, data_dir)
     claims = warehouse.encounters("payer_id", "encounter_class", "total_claim_cost")
@@ -149,8 +183,8 @@ def cost_yoy_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
         star.star_join(claims, dim_payer=warehouse.gold("dim_payer")),
         grains=["month"],
         by=["payer_name", "encounter_class"],
-        first_year=LAST_FULL_YEAR,
-        last_year=LAST_FULL_YEAR,
+        first_year=as_of.year - 1,
+        last_year=as_of.year - 1,
     )
     return compared.drop("grain").withColumnRenamed("period_start", "month_start")
 
@@ -175,12 +209,12 @@ def kpi_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.kpi_rows(_store_kpis(Lake.scratch(spark), open_warehouse(spark, data_dir)))
 
 
-def exec_summary_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
+def exec_summary_narrative(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Narrate the KPI document as the reporting day ends, add that to a copy of the log, and return the copy."""
     warehouse, lake = open_warehouse(spark, data_dir), Lake.scratch(spark)
     summary_log.append_entries(lake, warehouse.gold("exec_summary"))
     document = _store_kpis(lake, warehouse)
-    summary_log.publish_summary(lake, document, RuleBasedNarrator(), REPORTING_TIME + timedelta(days=1))
+    summary_log.publish_summary(lake, document, RuleBasedNarrator(), start_of_day(as_of) + timedelta(days=1))
     return lake.read_table("gold", "exec_summary")
 
 

@@ -7,7 +7,7 @@ that holds much of the fact enters the join as a single row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.amounts import exact_sum
+from carelake.functions.amounts import total
 from carelake.functions.dates import utc_year
 from carelake.operators.grouping import aggregate, top_rows
 from carelake.plans.gold import of_class
@@ -29,12 +29,12 @@ def with_provider(per_provider: DataFrame, dim_provider: DataFrame) -> DataFrame
 
 def cost_by_payer(fact: DataFrame, dim_payer: DataFrame) -> DataFrame:
     """Encounters and total claims per payer name, costliest first. Payers that share a name merge."""
-    per_payer = aggregate(fact, ["payer_id"], encounters="count(*)", cost=exact_sum("total_claim_cost"))
+    per_payer = aggregate(fact, ["payer_id"], encounters="count(*)", cost=total("total_claim_cost"))
     per_name = aggregate(
         with_payer(per_payer, dim_payer),
         ["payer_name"],
         encounters="sum(encounters)",
-        total_cost="CAST(sum(cost) AS DOUBLE)",
+        total_cost=total("cost"),
     )
     return per_name.orderBy(F.desc_nulls_last("total_cost"), F.asc_nulls_last("payer_name"))
 
@@ -75,14 +75,14 @@ def los_by_age_group(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
         of_class(fact, "inpatient"),
         ["patient_id"],
         stays="count(*)",
-        days=exact_sum("length_of_stay_days"),
+        days=total("length_of_stay_days"),
         timed_stays="count(length_of_stay_days)",
     )
     return aggregate(
         per_patient.join(dim_patient, "patient_id"),
         ["age_group"],
         stays="sum(stays)",
-        avg_los_days="try_divide(CAST(sum(days) AS DOUBLE), sum(timed_stays))",
+        avg_los_days=f"try_divide({total('days')}, sum(timed_stays))",
     )
 
 
@@ -97,7 +97,7 @@ def payer_mix_by_age(fact: DataFrame, dim_payer: DataFrame, dim_patient: DataFra
         fact,
         ["payer_id", "patient_id"],
         encounters="count(*)",
-        cost=exact_sum("total_claim_cost"),
+        cost=total("total_claim_cost"),
         stays="count_if(encounter_class = 'inpatient')",
         returns="sum(readmitted_30d)",
     )
@@ -106,7 +106,7 @@ def payer_mix_by_age(fact: DataFrame, dim_payer: DataFrame, dim_patient: DataFra
         ["payer_name", "age_group"],
         encounters="sum(encounters)",
         patients="count(DISTINCT patient_id)",
-        total_cost="CAST(sum(cost) AS DOUBLE)",
+        total_cost=total("cost"),
         inpatient_discharges="sum(stays)",
         readmissions="sum(returns)",
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import time_literal
+from carelake.functions.text import text_literal
 from carelake.operators.grouping import aggregate
 from carelake.schemas import SUMMARY_LOG
 from carelake.serving.narrative import Narrator
@@ -23,8 +24,17 @@ def append_summary(lake: Lake, generated_at: datetime, model: str, summary: str)
     append_entries(lake, entry.withColumns({"model": F.lit(model), "summary": F.lit(summary)}))
 
 
-def publish_summary(lake: Lake, kpi_document: DataFrame, narrator: Narrator, generated_at: datetime) -> str:
-    """Have the one-row KPI document narrated, log the text and return it."""
+def publish_summary(
+    lake: Lake, kpi_document: DataFrame, narrator: Narrator, generated_at: datetime, once: bool = False
+) -> str:
+    """Have the one-row KPI document narrated, log the text and return it.
+
+    With `once`, the narrator's entry of that very time is returned instead, if the log has one.
+    """
+    if once and lake.has_table("gold", "exec_summary"):
+        same_entry = f"generated_at = {time_literal(generated_at)} AND model = {text_literal(narrator.model)}"
+        if logged := lake.read_table("gold", "exec_summary", same_entry).first():
+            return logged.summary
     summary = narrator.write(kpi_document.first().asDict(recursive=True))
     append_summary(lake, generated_at, narrator.model, summary)
     return summary

@@ -23,8 +23,10 @@ def register_gold_views(lake: Lake, tables: Iterable[str] = tuple(GOLD)) -> None
 
     def define(table: str) -> None:
         folder = lake.path("gold", table).replace("`", "``")
+        stored = lake.table("gold", table)
+        columns = f"* EXCEPT ({', '.join(stored.layout)})" if stored.partitions() else "*"
         spark.sql(
-            f"CREATE OR REPLACE VIEW {SCHEMA}.{table} WITH SCHEMA EVOLUTION AS SELECT * FROM parquet.`{folder}`"
+            f"CREATE OR REPLACE VIEW {SCHEMA}.{table} WITH SCHEMA EVOLUTION AS SELECT {columns} FROM parquet.`{folder}`"
         )
 
     concurrently(spark, define, tables)

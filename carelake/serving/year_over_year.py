@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from carelake.functions.amounts import exact_sum
+from carelake.functions.amounts import total
 from carelake.functions.dates import date_literal, in_years, utc_day
 from carelake.functions.text import text_literal
 from carelake.operators.grouping import aggregate
@@ -20,20 +20,22 @@ def cost_yoy_pct(
     by: Sequence[str] = (),
     first_year: int = CALENDAR_START.year,
     last_year: int = CALENDAR_END.year,
+    where: str = "true",
 ) -> DataFrame:
     """Cost, cost a year earlier and their relative change, per group, grain and calendar period.
 
     The years select the periods reported, and never hide the year they are compared with. Without `by`
     every period is listed; with it, those in which the group has facts now or had them a year earlier.
-    The change is null without an earlier cost, and -1 if the cost has vanished.
+    The change is null without an earlier cost, and -1 if the cost has vanished. `where` filters the facts of
+    both years. For a range of days, or beside other measures, use `measures` with `days`.
     """
     if not set(grains) <= set(GRAINS):
         raise ValueError(f"Grains must be among {GRAINS}, not {tuple(grains)}")
     last_year = min(last_year, CALENDAR_END.year)
     monthly = aggregate(
-        star.where(in_years("start_ts", max(first_year - 1, CALENDAR_START.year), last_year)),
+        star.where(where).where(in_years("start_ts", max(first_year - 1, CALENDAR_START.year), last_year)),
         [*by, f"trunc({utc_day('start_ts')}, 'month') AS _month"],
-        _cost=exact_sum("total_claim_cost"),
+        _cost=total("total_claim_cost"),
     )
     if not by:
         months = f"sequence({date_literal(CALENDAR_START)}, {date_literal(CALENDAR_END)}, INTERVAL 1 MONTH)"
@@ -47,14 +49,14 @@ def cost_yoy_pct(
     periods = aggregate(
         placed,
         [*by, "grain", "add_months(trunc(_month, grain), _shift) AS period_start"],
-        _now="sum(IF(_shift = 0, _cost, NULL))",
-        _before="sum(IF(_shift = 12, _cost, NULL))",
+        _now=total("IF(_shift = 0, _cost, NULL)"),
+        _before=total("IF(_shift = 12, _cost, NULL)"),
     )
     return periods.where(f"year(period_start) BETWEEN {first_year} AND {last_year}").selectExpr(
         *by,
         "grain",
         "period_start",
-        "double(_now) AS total_cost",
-        "double(_before) AS prior_cost",
-        "try_divide(double(coalesce(_now, 0) - _before), double(_before)) AS cost_yoy_pct",
+        "_now AS total_cost",
+        "_before AS prior_cost",
+        "try_divide(coalesce(_now, 0) - _before, _before) AS cost_yoy_pct",
     )

@@ -10,8 +10,11 @@ from carelake.functions.dates import time_literal
 from carelake.schemas import SOURCE_COLUMNS, TEXT, TIME, record
 from carelake.sources import files
 from carelake.sources.landing import HeaderMismatch, folder_date, source_headers
+from carelake.sources.table import Table
 
 LINEAGE = {"_source_file": TEXT, "_ingest_ts": TIME, "_run_date": TEXT}
+# The ingestion, its run date, and the date of the load that a row came with.
+_LAYOUT = {"_load": "_load", "_run_date": "_run_date", "_source_date": folder_date("_source_file")}
 # The run date recorded by a run that loads every landed date.
 ALL_DATES = "all"
 # Where Spark's streaming file sink lists its files; readers of such a table see no others.
@@ -20,9 +23,13 @@ STREAM_LOG = "_spark_metadata"
 
 def with_lineage(landed: DataFrame, run_date: date | None, ingest_ts: datetime) -> DataFrame:
     """Add the load time and run date to rows from `scan_landing`, which carry their source file."""
-    return landed.selectExpr(
-        "*", f"{time_literal(ingest_ts)} AS _ingest_ts", f"'{run_date or ALL_DATES}' AS _run_date"
-    )
+    return landed.selectExpr("*", f"{time_literal(ingest_ts)} AS _ingest_ts", f"'{run_date or ALL_DATES}' AS _run_date")
+
+
+def with_source_date(rows: DataFrame) -> DataFrame:
+    """Add the hidden `_source_date`, from `ingest_date` if the rows have one and else from their landed folder."""
+    day = "string(ingest_date)" if "ingest_date" in rows.columns else _LAYOUT["_source_date"]
+    return rows.withColumn("_source_date", F.expr(day)).drop("ingest_date")
 
 
 def has_loads(spark: SparkSession, path: str) -> bool:
@@ -30,8 +37,12 @@ def has_loads(spark: SparkSession, path: str) -> bool:
     return bool(files.find(spark, f"{path}/_load=*/_run_date=*") or files.find(spark, f"{path}/_run_date=*"))
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_load").withColumn("_run_date", F.expr("CAST(_run_date AS STRING)"))
+def bronze_table(spark: SparkSession, path: str, table: str) -> Table:
+    """A bronze table, with the columns that it was delivered with."""
+    if has_loads(spark, path):
+        return Table(spark, path, spark.read.parquet(path).drop(*_LAYOUT).schema, _LAYOUT)
+    columns = record(**dict.fromkeys(SOURCE_COLUMNS[table], TEXT), _source_file=TEXT, _ingest_ts=TIME)
+    return Table(spark, path, columns, _LAYOUT)
 
 
 def check_appendable(load: DataFrame, path: str) -> None:
@@ -40,7 +51,7 @@ def check_appendable(load: DataFrame, path: str) -> None:
     if files.exists(spark, f"{path}/{STREAM_LOG}"):
         raise ValueError(f"{path} is fed by a stream and takes no batch loads.")
     if has_loads(spark, path):
-        stored = _scan(spark, path).columns
+        stored = spark.read.parquet(path).drop("_load", "_source_date").columns
         differing = {name.lower() for name in stored} ^ {name.lower() for name in load.columns}
         if differing:
             raise HeaderMismatch(f"The load and {path} differ in {', '.join(sorted(differing))}")
@@ -52,23 +63,28 @@ def append_bronze(load: DataFrame, path: str, load_id: str | None = None) -> int
     Another attempt under the same `load_id` takes the place of the first, so a retry never doubles rows.
     """
     counter = Observation()
-    counted = load.observe(counter, F.expr("count(*) AS appended"))
-    counted.write.mode("overwrite").partitionBy("_run_date").parquet(f"{path}/_load={load_id or uuid.uuid4()}")
+    counted = with_source_date(load).observe(counter, F.expr("count(*) AS appended"))
+    folder = f"{path}/_load={load_id or uuid.uuid4()}"
+    counted.write.parquet(folder, mode="overwrite", partitionBy=["_run_date", "_source_date"])
     return counter.get["appended"]
 
 
-def read_bronze(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_bronze(spark: SparkSession, path: str, table: str, where: str = "true") -> DataFrame:
     """A bronze table with the columns it was delivered with, followed by the lineage columns."""
-    if not has_loads(spark, path):
-        return spark.read.schema(record(**dict.fromkeys(SOURCE_COLUMNS[table], TEXT), **LINEAGE)).parquet(path)
-    return _scan(spark, path)
+    return bronze_table(spark, path, table).scan().where(where).drop("_load", "_source_date")
+
+
+def newest_source_date(spark: SparkSession, zone: str) -> date | None:
+    """The date of the newest load in any table of a bronze zone, from the names of its folders."""
+    folders = files.find(spark, f"{zone}/*/_load=*/_run_date=*/_source_date=*")
+    return max((date.fromisoformat(folder.rpartition("=")[2]) for folder in folders), default=None)
 
 
 def as_delivered(bronze: DataFrame, table: str) -> DataFrame:
-    """Bronze rows as cleaning takes them: the source columns, `ingest_date` and `_ingest_ts`.
+    """A scan of bronze as cleaning takes it: the source columns, `ingest_date`, `_ingest_ts` and `_load`.
 
-    The date comes from the source folder, so loads keep their order even when one run ingested them all.
+    The date is that of the source folder, so loads keep their order even when one run ingested them all.
+    A filter on it prunes partitions.
     """
     columns = [f"`{header}` AS {name}" for name, header in source_headers(table, bronze.columns).items()]
-    load_date = f"CAST({folder_date('_source_file')} AS DATE) AS ingest_date"
-    return bronze.selectExpr(*columns, load_date, "_ingest_ts")
+    return bronze.selectExpr(*columns, "CAST(_source_date AS DATE) AS ingest_date", "_ingest_ts", "_load")

@@ -9,6 +9,7 @@ from carelake.functions.dates import date_literal
 from carelake.functions.text import text_literal
 from carelake.operators.joins import union_all
 from carelake.schemas import DELIVERED, SOURCE_TABLES, SUMMARY_LOG
+from carelake.session import concurrently
 from carelake.sources.landing import CSV_READ_OPTIONS
 
 # Source table name -> its text columns and `ingest_date`.
@@ -30,17 +31,20 @@ def read_archived_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SUMMARY_LOG).parquet(f"{data_dir}/exec_summary.parquet")
 
 
-def read_exports(spark: SparkSession, folder: str, run_date: date, line_breaks: bool = True) -> Deliveries:
-    """The files `<folder>/<table>.csv`, as the load of `run_date`.
+def read_exports(spark: SparkSession, folder: str, run_date: date) -> Deliveries:
+    """The files `<folder>/<table>.csv`, as the load of `run_date`. A record of the wrong length fails the job.
 
-    If no value holds a line break, say so: Spark can then split a large file over many tasks.
+    A file is split over many tasks, unless a value in it holds a line break; that leaves a line with an odd
+    number of quotes, which a parallel scan looks for first. Deliver such a table as a folder of many files.
     """
-    return {
-        table: spark.read.options(**CSV_READ_OPTIONS)
-        .csv(f"{folder}/{table}.csv", multiLine=line_breaks)
-        .selectExpr("*", f"{date_literal(run_date)} AS ingest_date")
-        for table in SOURCE_TABLES
-    }
+
+    def read(table: str) -> DataFrame:
+        path = f"{folder}/{table}.csv"
+        broken_lines = spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""")
+        rows = spark.read.options(**CSV_READ_OPTIONS).csv(path, multiLine=not broken_lines.isEmpty(), mode="FAILFAST")
+        return rows.selectExpr("*", f"{date_literal(run_date)} AS ingest_date")
+
+    return concurrently(spark, read, SOURCE_TABLES)
 
 
 def load_dates_by_table(deliveries: Deliveries) -> dict[str, set[date]]:

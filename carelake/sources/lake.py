@@ -1,28 +1,30 @@
 """The lake: one root folder with a landing, bronze, silver and gold zone."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.schemas import GOLD, SILVER
 from carelake.session import concurrently
-from carelake.sources import files
+from carelake.sources import files, layouts
 from carelake.sources.bronze import read_bronze
-from carelake.sources.keyed_table import KeyedTable
 from carelake.sources.scratch import scratch_folder
+from carelake.sources.table import Table
 
 _DECLARED = {"silver": SILVER, "gold": GOLD}
-# Each file of these tables is sorted. That takes no shuffle, and lets a filter on class or date skip pages.
-_SORTED_BY = {
-    ("silver", "encounters"): ["encounter_class", "start_ts"],
-    ("gold", "fact_encounters"): ["encounter_class", "start_date_key"],
+# Partitions, and the order within files. Sorting takes no shuffle, and lets a filter on class or date skip pages.
+_LAYOUTS = {
+    ("silver", "patients"): (layouts.BY_CLOSING_MONTH,),
+    ("silver", "encounters"): (layouts.BY_PERIOD, ["encounter_class", "start_ts"]),
+    ("silver", "procedures"): (layouts.BY_INGESTION,),
+    ("gold", "fact_encounters"): (layouts.STAYS_APART, ["encounter_class", "start_date_key"]),
 }
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Addresses Parquet tables as `<root>/<zone>/<name>`. One refresh writes to a lake at a time."""
+    """Addresses Parquet tables as `<root>/<zone>/<name>`. One job writes to a lake at a time."""
 
     spark: SparkSession
     root: str
@@ -36,37 +38,35 @@ class Lake:
         """The location of a zone, or of a table in it."""
         return "/".join([self.root.rstrip("/"), *parts])
 
+    def table(self, zone: str, name: str) -> Table:
+        """A table outside landing and bronze, with its declared schema and layout if it has them."""
+        schema = _DECLARED.get(zone, {}).get(name)
+        return Table(self.spark, self.path(zone, name), schema, *_LAYOUTS.get((zone, name), ()))
+
     @property
-    def patient_history(self) -> KeyedTable:
-        """Silver patients: the one table that can't be rebuilt, so it is amended and never overwritten."""
-        keys = ("patient_id", "effective_from")
-        return KeyedTable(self.spark, self.path("silver", "patients"), SILVER["patients"], keys)
+    def patient_history(self) -> Table:
+        """Silver patients: the one table that can't be rebuilt, so a refresh only amends it."""
+        return self.table("silver", "patients")
 
     def has_table(self, zone: str, name: str) -> bool:
         """Whether the table has a folder."""
         return files.exists(self.spark, self.path(zone, name))
 
-    def read_table(self, zone: str, name: str) -> DataFrame:
-        """Scan a stored table, with its declared schema if it has one."""
+    def read_table(self, zone: str, name: str, where: str = "true") -> DataFrame:
+        """Scan the rows of a stored table that meet `where`, which may use its partition columns."""
+        if not self.has_table(zone, name):
+            raise FileNotFoundError(f"{self.root} has no table {zone}.{name}")
         if zone == "bronze":
-            return read_bronze(self.spark, self.path(zone, name), name)
-        if (zone, name) == ("silver", "patients"):
-            return self.patient_history.read()
-        schema = _DECLARED.get(zone, {}).get(name)
-        return self.spark.read.load(self.path(zone, name), format="parquet", schema=schema)
+            return read_bronze(self.spark, self.path(zone, name), name, where)
+        return self.table(zone, name).read(where=where)
 
     def replace_table(self, df: DataFrame, zone: str, name: str) -> DataFrame:
-        """Replace a table's rows and schema, and return a scan of what was written.
-
-        `df` must not read the table that it replaces.
-        """
-        if zone == "bronze" or (zone, name) == ("silver", "patients"):
+        """Replace a table's rows and schema, and return a scan of what was written. A failure keeps the old rows."""
+        if zone == "bronze" or (zone, name) in {("silver", "patients"), ("gold", "exec_summary")}:
             raise ValueError(f"{zone}.{name} keeps the past and can't be replaced.")
-        if (zone, name) in _SORTED_BY:
-            df = df.sortWithinPartitions(_SORTED_BY[zone, name])
-        path = self.path(zone, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        table = self.table(zone, name)
+        table.replace(df)
+        return replace(table, schema=df.drop(*table.layout).schema).read()
 
     def replace_tables(self, zone: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at once."""

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.functions.dates import date_literal
 from carelake.schemas import SOURCE_COLUMNS
 from carelake.sources import files
 
@@ -65,6 +66,20 @@ def land_loads(delivered: DataFrame, landing: str, table: str) -> None:
     writer.partitionBy("ingest_date").csv(f"{landing}/{table}")
 
 
+def rewrite_landed(rows: DataFrame, landing: str, table: str, run_date: date) -> None:
+    """Like `land_snapshot`, for rows that are read from the very folder that they replace."""
+    if rows.isEmpty():
+        land_snapshot(rows.sparkSession.read.schema(rows.schema).csv([]), landing, table, run_date)
+    else:
+        land_loads(rows.selectExpr("*", f"{date_literal(run_date)} AS ingest_date"), landing, table)
+
+
+def landed_dates(spark: SparkSession, landing: str, table: str) -> list[date]:
+    """The dates for which a table has a folder."""
+    folders = files.find(spark, landing_folder(landing, table, None))
+    return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+
+
 def scan_landing(spark: SparkSession, landing: str, table: str, run_date: date | None = None) -> DataFrame:
     """Read one run date's files, or all dates', as text under their header names, plus `_source_file`.
 

@@ -1,5 +1,7 @@
 """Working space that outlives any executor, under the folder named by `spark.checkpoint.dir`."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -13,7 +15,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carelake-"))
+    # A single machine without the setting gets a folder of its own, which goes when the process ends.
+    folder = tempfile.mkdtemp(prefix="carelake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

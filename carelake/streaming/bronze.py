@@ -4,7 +4,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.schemas import SOURCE_COLUMNS, TEXT, record
 from carelake.sources import files
-from carelake.sources.bronze import STREAM_LOG, has_loads
+from carelake.sources.bronze import STREAM_LOG, has_loads, with_source_date
 from carelake.sources.lake import Lake
 from carelake.sources.landing import CSV_READ_OPTIONS, folder_date
 from carelake.streaming.live_table import trigger_settings
@@ -31,7 +31,8 @@ def ingest_landed_files(lake: Lake, table: str, every: str | None = None) -> Str
         f"{folder_date('_metadata.file_path')} AS _run_date",
     )
     return (
-        with_lineage.writeStream.partitionBy("_run_date")
+        with_source_date(with_lineage)
+        .writeStream.partitionBy("_run_date", "_source_date")
         .option("checkpointLocation", lake.path("live", f"bronze_{table}", "progress"))
         .trigger(**trigger_settings(every))
         .start(bronze, format="parquet")

@@ -1,45 +1,69 @@
 """Live tables derived from a stream of encounter deliveries, which may be late, repeated or out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import StructType
 
 from carelake.analytics.readmissions import readmission_pairs
-from carelake.functions.amounts import exact_sum, rounded_ratio
-from carelake.functions.dates import utc_month
-from carelake.operators.changes import as_upserts, row_changes
+from carelake.functions.dates import utc_month, utc_year
+from carelake.functions.text import one_of
 from carelake.operators.grouping import aggregate
-from carelake.operators.joins import lookup, not_matching, union_all
-from carelake.plans.gold import of_class, with_stay_length
-from carelake.schemas import INT, LONG, SILVER, TEXT, record
-from carelake.sources.keyed_table import KeyedTable
-from carelake.streaming.ledger import EncounterLedger
+from carelake.operators.joins import lookup, matching, not_matching, union_all
+from carelake.operators.quality import require_present
+from carelake.plans.gold import agg_utilization_monthly, of_class, with_stay_length
+from carelake.plans.silver import ENCOUNTER_FIELDS, REQUIRED_ENCOUNTER_FIELDS, accept_encounters
+from carelake.schemas import INT, SILVER, SOURCE_COLUMNS, STAR, TEXT, record
+from carelake.sources.scratch import materialize
+from carelake.sources.table import Table
 from carelake.streaming.live_table import LiveTable
 
-_EXACT_TOTAL = DecimalType(38, 10)
+_BY_YEAR = {"_year": utc_year("start_ts")}
+
+
+def _silver_fields(*names: str) -> StructType:
+    return StructType([SILVER["encounters"][name] for name in (*REQUIRED_ENCOUNTER_FIELDS, *names)])
+
+
+def _accepted(batch: DataFrame) -> DataFrame:
+    return accept_encounters(batch.selectExpr("encounter_id AS id", "latest.*"))
+
+
+def _months(batch: DataFrame) -> set[str]:
+    return {month for (month,) in batch.selectExpr("explode(months)").distinct().collect()}
+
+
+def _partitions(months: set[str]) -> set[str]:
+    return {f"_year={int(month.rpartition('-')[0])}" for month in months}
 
 
 class _FromEncounters(LiveTable):
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.ledger = EncounterLedger(spark, f"{folder}/ledger")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Each id's `latest` delivery, valid or not, so that an older one can't revive a voided encounter.
+
+        The `months` in which it has ever started, and whether it `was_stay`, say where its earlier row may be
+        stored. A batch thus finds the rows to replace without a scan.
+        """
+        return aggregate(
+            require_present(stream, ["id"]).withColumnRenamed("id", "encounter_id"),
+            ["encounter_id"],
+            latest=f"max(struct(ingest_date, {', '.join(SOURCE_COLUMNS['encounters'][1:])}))",
+            months=f"collect_set({utc_month(ENCOUNTER_FIELDS['start_ts'])})",
+            was_stay=f"bool_or({ENCOUNTER_FIELDS['encounter_class']} = 'inpatient')",
+        )
 
 
 class LiveEncounters(_FromEncounters):
     """Silver encounters. A newer delivery replaces an encounter, or removes it if it is incomplete."""
 
     schema = SILVER["encounters"]
-    keys = ("encounter_id",)
+    layout = _BY_YEAR
 
-    def upserts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        revision = self.ledger.record(batch, batch_id)
-        voided = not_matching(revision.removed, revision.added, self.keys)
-        return union_all(
-            revision.added.selectExpr("*", "false AS _deleted"), voided.selectExpr(*self.keys, "true AS _deleted")
-        )
+    def apply(self, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        self.table.upsert(_accepted(batch), batch.select("encounter_id"), _partitions(_months(batch)))
 
 
 class LiveReadmissions(_FromEncounters):
-    """The list of 30-day readmissions. Only patients whose stays a batch touches are looked at again."""
+    """The list of 30-day readmissions, computed again for the patients whose stays a batch touches."""
 
     schema = record(
         encounter_id=TEXT,
@@ -49,87 +73,45 @@ class LiveReadmissions(_FromEncounters):
         next_provider_id=TEXT,
         gap_days=INT,
     )
-    keys = ("encounter_id",)
+    layout = _BY_YEAR
 
-    def upserts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        revision = self.ledger.record(batch, batch_id)
-        revised_stays = of_class(union_all(revision.removed, revision.added), "inpatient")
-        patients = revised_stays.selectExpr("patient_id").distinct()
-        listed = lookup(self.table.read(as_of=batch_id - 1), patients, "patient_id", "semi")
-        stays = lookup(of_class(self.ledger.encounters(batch_id), "inpatient"), patients, "patient_id", "semi")
-        return as_upserts(row_changes(listed, readmission_pairs(stays), self.keys), self.keys)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        fields = _silver_fields("provider_id", "stop_ts", "encounter_class")
+        self.stays = Table(spark, f"{folder}/stays", fields, _BY_YEAR)
 
+    def apply(self, batch: DataFrame) -> None:
+        revised = materialize(batch.where("was_stay"))
+        ids = revised.select("encounter_id")
+        incoming = of_class(_accepted(revised), "inpatient").select(*self.stays.schema.names)
+        partitions = _partitions(_months(revised))
+        replaced = matching(self.stays.read(partitions), ids, ids.columns)
+        patients = materialize(union_all(incoming, replaced).select("patient_id").distinct())
+        unchanged = not_matching(lookup(self.stays.read(), patients, "patient_id", "semi"), ids, ids.columns)
+        stays = materialize(union_all(incoming, unchanged))
 
-class LiveUtilization(_FromEncounters):
-    """Monthly utilization, moved by each batch's difference alone.
+        # The stays are written last: until then, a batch that is run again still finds whose stays it replaces.
+        pairs = readmission_pairs(stays, more=[f"string({_BY_YEAR['_year']}) AS _year"])
+        self.table.upsert(pairs, patients, partitions | self.stays.partitions_of(stays))
+        self.stays.upsert(incoming, ids, partitions)
 
-    Sums are kept as decimals, so taking a contribution back leaves no residue. A second table counts each
-    patient's encounters per group; a patient enters or leaves the distinct count as that passes zero.
-    """
 
-    schema = record(
-        month=TEXT,
-        encounter_class=TEXT,
-        encounters=LONG,
-        patients=LONG,
-        claims=LONG,
-        cost=_EXACT_TOTAL,
-        timed_stays=LONG,
-        days=_EXACT_TOTAL,
-    )
-    keys = ("month", "encounter_class")
+class LiveUtilization(_FromEncounters):
+    """Monthly utilization. The months that a batch touches are counted again from a narrow copy of their rows."""
+
+    schema = STAR["agg_utilization_monthly"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        membership = record(month=TEXT, encounter_class=TEXT, patient_id=TEXT, visits=LONG, visits_before=LONG)
-        self.members = KeyedTable(spark, f"{folder}/members", membership, [*self.keys, "patient_id"])
-
-    def upserts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        revision = self.ledger.record(batch, batch_id)
-        signed = union_all(
-            revision.removed.selectExpr("*", "-1 AS direction"), revision.added.selectExpr("*", "1 AS direction")
-        )
-        bookings = with_stay_length(signed).selectExpr("*", f"{utc_month('start_ts')} AS month")
-        differences = aggregate(
-            bookings,
-            self.keys,
-            encounters="sum(direction)",
-            claims="sum(IF(total_claim_cost IS NULL, 0, direction))",
-            cost=exact_sum("direction * total_claim_cost"),
-            timed_stays="sum(IF(length_of_stay_days IS NULL, 0, direction))",
-            days=exact_sum("direction * length_of_stay_days"),
-            touched="true",
-        )
-        terms = union_all(differences, self._update_members(bookings, batch_id), self.table.read(batch_id - 1))
-        sums = {
-            field.name: f"CAST(sum({field.name}) AS {field.dataType.simpleString()})"
-            for field in self.schema
-            if field.name not in self.keys
-        }
-        totals = aggregate(terms, self.keys, **sums, touched="bool_or(touched)")
-        return totals.where("touched").selectExpr("*", "encounters = 0 AS _deleted")
-
-    def _update_members(self, bookings: DataFrame, batch_id: int) -> DataFrame:
-        """Commit the new visit counts, and return each one's effect on its group's distinct `patients`."""
-        keys = self.members.keys
-        moves = bookings.selectExpr(*keys, "bigint(direction) AS visits", "0L AS visits_before")
-        known = self.members.fetch(moves.selectExpr(*keys), as_of=batch_id - 1)
-        counts = aggregate(
-            union_all(moves, known.selectExpr(*keys, "visits", "visits AS visits_before")),
-            keys,
-            visits="sum(visits)",
-            visits_before="sum(visits_before)",
-        )
-        self.members.commit(counts.where("visits != visits_before").selectExpr("*", "visits = 0 AS _deleted"), batch_id)
-        effect = "bigint(visits > 0) - bigint(visits_before > 0) AS patients"
-        return self.members.written_by(batch_id).selectExpr(*self.keys, effect)
-
-    def read(self) -> DataFrame:
-        """The figures as gold's monthly utilization presents them."""
-        return self.table.read().selectExpr(
-            *self.keys,
-            "encounters",
-            "patients",
-            "IF(claims > 0, double(round(cost, 2)), NULL) AS total_cost",
-            f"{rounded_ratio('days', 'timed_stays', places=2)} AS avg_los_days",
-        )
+        fields = _silver_fields("stop_ts", "encounter_class", "total_claim_cost")
+        self.members = Table(spark, f"{folder}/members", fields, _BY_YEAR)
+
+    def apply(self, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        months = _months(batch)
+        partitions = _partitions(months)
+        incoming = _accepted(batch).select(*self.members.schema.names)
+        self.members.upsert(incoming, batch.select("encounter_id"), partitions)
+        touched = self.members.read(partitions, one_of(utc_month("start_ts"), months))
+        untouched = self.table.read(where=f"NOT {one_of('month', months)}")
+        self.table.replace(union_all(untouched, agg_utilization_monthly(with_stay_length(touched))))

@@ -1,13 +1,13 @@
 """What all tables kept by a stream have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from carelake.sources.keyed_table import KeyedTable
+from carelake.sources.table import WHOLE, Table
 
 
 def trigger_settings(every: str | None) -> dict:
@@ -18,41 +18,37 @@ def trigger_settings(every: str | None) -> dict:
 class LiveTable(ABC):
     """A stored table that a stream amends batch by batch.
 
-    Batch n reads its tables as of batch n - 1 and commits as version n. A batch that is run again after
-    a failure thus sees the same state and is committed once. The stream's progress is saved in the same
-    folder as the tables, and the two must be kept or discarded together.
+    What must be remembered between batches is in Spark's state store, and every write is an upsert, so a batch
+    that is run again after a failure counts once. The stream's progress and state are saved in the same folder
+    as the tables, and must be kept or discarded together with them.
     """
 
     schema: StructType
-    keys: Sequence[str]
+    layout: Mapping[str, str] = WHOLE
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
-
-    @abstractmethod
-    def upserts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that a batch adds, replaces or, with `_deleted`, removes."""
+        self.table = Table(spark, f"{folder}/table", self.schema, self.layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Work to do on the stream before it is cut into batches."""
         return stream
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit one batch."""
-        self.table.commit(self.upserts(batch, batch_id), batch_id)
+    @abstractmethod
+    def apply(self, batch: DataFrame) -> None:
+        """Amend the table by one batch of prepared rows."""
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following a stream of delivered rows, from the saved progress if there is any."""
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger_settings(every))
             .start()
         )
 
     def read(self) -> DataFrame:
-        """The table after the last committed batch."""
+        """The table after the last batch."""
         return self.table.read()

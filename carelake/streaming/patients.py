@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from carelake.operators.history import scd2_delta
+from carelake.plans.incremental import merge_observations
 from carelake.plans.silver import patient_observations
 from carelake.schemas import SILVER
+from carelake.sources.layouts import BY_CLOSING_MONTH
 from carelake.streaming.live_table import LiveTable
 
 
@@ -15,8 +16,7 @@ class LivePatientHistory(LiveTable):
     """
 
     schema = SILVER["patients"]
-    keys = ("patient_id", "effective_from")
+    layout = BY_CLOSING_MONTH
 
-    def upserts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        history = self.table.fetch(batch.selectExpr("id AS patient_id"), as_of=batch_id - 1)
-        return scd2_delta(history, patient_observations(batch), "patient_id")
+    def apply(self, batch: DataFrame) -> None:
+        merge_observations(self.table, patient_observations(batch), replayed=True)

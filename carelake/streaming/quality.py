@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from carelake.operators.grouping import aggregate
 from carelake.plans.silver import ENCOUNTER_FIELDS, ENCOUNTER_QUALITY_RULES, parse_encounters
 from carelake.schemas import DATE, LONG, record
+from carelake.sources.scratch import materialize
 from carelake.streaming.live_table import LiveTable
 
 DEFECTS = {
@@ -27,10 +28,10 @@ class LiveLoadQuality(LiveTable):
     """Running counts of `load_quality`. The stream's state is one row per load."""
 
     schema = record(ingest_date=DATE, raw_rows=LONG, **dict.fromkeys(DEFECTS, LONG))
-    keys = ("ingest_date",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return load_quality(stream)
 
-    def upserts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch
+    def apply(self, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        self.table.upsert(batch, batch.select("ingest_date"), self.table.partitions())

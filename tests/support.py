@@ -5,6 +5,7 @@ import os
 from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +22,8 @@ DAY_1, DAY_2, DAY_3 = date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1)
 
 def dataset(name: str) -> str:
     """The folder of one of the shared test datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -98,10 +101,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement with DuckDB on an archive of deliveries."""
+    """Run a statement with DuckDB on the Parquet tables of a folder."""
     with duckdb.connect() as connection:
-        for table in [*(f"raw_{name}" for name in SOURCE_TABLES), "exec_summary"]:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -19,6 +19,7 @@ DEFINED_AS = {
     "stream_readmissions": "readmission_pairs",
     "stream_load_quality": "load_quality",
 }
+ALWAYS_LISTED = ["cost_yoy", "dashboard_matrix", "gold_refresh", "kpi_payload", "orphan_audit", "raw_column_profile"]
 
 
 @pytest.mark.parametrize("name", DEFINED_AS)
@@ -28,7 +29,7 @@ def test_query_matches_its_definition(spark, archive, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", physical_plan(result))
 
 
-@pytest.mark.parametrize("name", ["cost_yoy", "gold_refresh", "kpi_payload", "orphan_audit", "raw_column_profile"])
+@pytest.mark.parametrize("name", ALWAYS_LISTED)
 def test_rows_that_are_always_listed_appear_for_empty_tables(spark, tmp_path, name):
     empty = write_archive(tmp_path)
     assert_matches_sql(QUERIES[name](spark, empty), definition(name), empty)

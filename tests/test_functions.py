@@ -14,8 +14,8 @@ from carelake.functions.text import one_of, text_literal
 from tests.support import at, frame, in_order
 
 # Made-up spellings, many of them deliberately unreadable.
-AMOUNTS = {"12.50": 12.5, " -3 ": -3.0, "+.5": 0.5, "007": 7.0} | dict.fromkeys(
-    [None, "", " ", "$1,204.50", "12,50", "N/A", "NaN", "Infinity", "12d", "1.2.3", "--1", ".", "9" * 400]
+AMOUNTS = {"12.50": 12.5, " -3 ": -3.0, "+.5": 0.5, "007": 7.0, "-1" + "0" * 40: -1e40} | dict.fromkeys(
+    [None, "", " ", "$1,204.50", "12,50", "N/A", "NaN", "Infinity", "12d", "1.2.3", "--1", "."]
 )
 DATES = {"2024-02-29": date(2024, 2, 29), " 1500-01-01 ": date(1500, 1, 1)} | dict.fromkeys(
     [None, "", "2023-02-30", "03/14/2021", "unknown", "2021", "0000-01-01"]
@@ -72,9 +72,15 @@ def test_amounts_add_and_round_as_decimals(spark):
     assert in_order(amounts, *measures) == [(0.0, 1.01, 1.01, -1.01, None)]
 
 
-def test_an_absurd_amount_breaks_no_total(spark):
-    amounts = frame(spark, "text string", [("9" * 22,), ("1.00",)]).selectExpr(f"{parse_amount('text')} AS a")
-    assert in_order(amounts, rounded_total("a"), rounded_mean("a")) == [(1e22, 5e21)]
+@pytest.mark.parametrize("digits", [22, 23, 40, 400])
+def test_an_amount_of_any_length_reaches_the_totals(spark, digits):
+    amounts = frame(spark, "text string", [("9" * digits,), ("1.00",)]).selectExpr(f"{parse_amount('text')} AS a")
+    huge = float("9" * digits)
+    assert in_order(amounts, total("a"), rounded_total("a"), rounded_mean("a")) == [(huge, huge, huge / 2)]
+
+
+def test_huge_amounts_that_cancel_leave_the_cents_intact(spark):
+    assert in_order(frame(spark, "a double", [(1e40,), (0.01,), (-1e40,)]), total("a")) == [(0.01,)]
 
 
 @settings(max_examples=5, deadline=None, database=None)

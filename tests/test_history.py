@@ -58,9 +58,19 @@ def test_moving_back_opens_a_third_version(spark, first_load, updates):
     ]
 
 
-def test_an_update_no_newer_than_the_current_version_is_ignored(first_load, updates):
+def test_a_change_at_the_same_clock_corrects_the_version(first_load, updates):
     merged = scd2_apply(first_load, updates, "id", TRACKED, T1)
-    assert rows(merged.where("id = 'mover'"), "city", "is_current") == [("X", True)]
+    assert rows(merged.where("id IN ('mover', 'richer')"), *VERSION) == [
+        ("mover", "Y", 20, T1, None, True),
+        ("richer", "X", 10, T1, None, True),
+    ]
+
+
+def test_a_change_at_an_earlier_clock_is_refused_but_a_repeat_is_not(first_load, updates):
+    earlier = at("2024-01-01")
+    assert rows(scd2_apply(first_load, updates.where("id = 'richer'"), "id", TRACKED, earlier)) == rows(first_load)
+    with pytest.raises(Exception, match="mover is dated before its current version"):
+        scd2_apply(first_load, updates, "id", TRACKED, earlier).collect()
 
 
 def test_the_preview_lists_what_a_merge_would_close(first_load, updates):

@@ -49,11 +49,21 @@ def test_an_export_without_line_breaks_is_read_by_many_tasks(spark, configure, t
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     for table in SOURCE_TABLES:
         (tmp_path / f"{table}.csv").write_text("Id,NAME\n" + '007,"Mutual, Inc."\n' * 500)
-    payers = read_exports(spark, str(tmp_path), DAY_1, line_breaks=False)["payers"]
+    payers = read_exports(spark, str(tmp_path), DAY_1)["payers"]
     assert rows(payers) == [("007", "Mutual, Inc.", DAY_1)] * 500
     assert len(set(rows(payers, "spark_partition_id()"))) > 1
 
 
+def test_an_export_keeps_its_line_breaks_and_fails_on_a_broken_record(spark, tmp_path):
+    for table in SOURCE_TABLES:
+        (tmp_path / f"{table}.csv").write_text('Id,NAME\n1,"two\nlines, ""quoted"""\n')
+    (tmp_path / "providers.csv").write_text("Id,NAME\n1,One\ncut short\n")
+    exports = read_exports(spark, str(tmp_path), DAY_1)
+    assert rows(exports["payers"]) == [("1", 'two\nlines, "quoted"', DAY_1)]
+    with pytest.raises(Exception, match="MALFORMED"):
+        exports["providers"].collect()
+
+
 def test_landing_a_date_again_replaces_only_that_date(spark, lake):
     def land(run_date, *records):
         run_landing(lake, {"payers": delivered(spark, "payers", list(records))}, run_date)

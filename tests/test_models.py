@@ -13,7 +13,7 @@ from carelake.models.readmission_risk import readmission_risk
 from carelake.models.segments import USE_AND_COST, patient_segments
 from carelake.plans.warehouse import DerivedWarehouse
 from carelake.sources.scratch import materialize
-from tests.support import dataset, frame, rows, run_sql
+from tests.support import dataset, frame, physical_plan, rows, run_sql
 
 CUTOFF = date(2024, 1, 1)
 
@@ -120,3 +120,19 @@ def test_the_forecast_continues_growth_and_sees_no_future(spark):
 
     assert forecast(past) == pytest.approx({"growing": 405, "unseen": 0, "young": 12})
     assert forecast(past + future) == pytest.approx(forecast(past))
+
+
+def test_the_forecast_uses_years_long_past(spark):
+    monthly = frame(spark, "month string, encounter_class string, encounters long", [("2012-03", "old", 8192)])
+    assert rows(utilization_forecast(monthly, 2025, ["old"]), "sum(forecast_encounters)") == [(pytest.approx(2),)]
+
+
+@pytest.mark.parametrize("name", ["readmission_risk_model", "claim_cost_model", "patient_segments", "utilization_forecast"])
+def test_no_model_plans_a_cross_join(spark, archive, name):
+    plan = physical_plan(getattr(queries, name)(spark, archive))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_claims_meet_their_norms_without_a_shuffle(spark, archive):
+    plan = physical_plan(queries.claim_cost_model(spark, archive))
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1

@@ -1,6 +1,7 @@
 """Whole refreshes: from CSV exports to reports, reruns, restarts and the command line."""
 
 import csv
+import re
 
 import pytest
 
@@ -8,14 +9,16 @@ from carelake.cli import main, ready_made_queries
 from carelake.definitions import definition
 from carelake.jobs import stages
 from carelake.jobs.journal import Run
-from carelake.jobs.queries import refresh_restart, refresh_same_day_rerun
+from carelake.jobs.queries import refresh_restart, refresh_same_day_rerun, silver_refresh
 from carelake.jobs.refresh import refresh, resume
-from carelake.plans.warehouse import REPORTING_TIME
+from carelake.plans import gold
+from carelake.plans.warehouse import REPORTING_TIME, StoredWarehouse
 from carelake.schemas import SOURCE_COLUMNS, SOURCE_TABLES
+from carelake.serving.views import register_gold_views
 from carelake.sources.deliveries import read_archive, read_exports
 from carelake.sources.lake import Lake
 from carelake.sources.landing import HEADER_ALIASES
-from tests.support import DAY_1, assert_matches_sql, at, defined_rows, encounter, physical_plan, rows
+from tests.support import DAY_1, assert_matches_sql, at, defined_rows, encounter, physical_plan, rows, write_archive
 
 
 def write_exports(folder, **tables):
@@ -55,6 +58,9 @@ def test_two_days_of_exports_through_the_command_line(lake, tmp_path, capsys):
     main(["query", "cost_by_payer", lake.root])
     printed = capsys.readouterr().out
     assert "2 summaries" in printed and "Mutual, Inc." in printed and "150.5" in printed
+    for day, claimed in [("2025-06-01", "100.0"), ("2026-06-01", "50.5")]:
+        main(["query", "cost_yoy_by_payer", lake.root, "--as-of", day, "--output", f"{tmp_path}/{day}"])
+        assert rows(lake.spark.read.parquet(f"{tmp_path}/{day}"), "string(sum(total_cost))") == [(claimed,)]
     with pytest.raises(SystemExit, match="one select"):
         main(["sql", lake.root, "DROP VIEW gold.dim_date"])
 
@@ -91,6 +97,37 @@ def test_a_corrected_export_of_the_same_day_wins(spark, lake, tmp_path):
     assert rows(lake.read_table("silver", "payers")) == [("y", "Right")]
 
 
+def test_a_failed_gold_stage_keeps_the_old_tables_and_resumes_to_one_summary(spark, lake, tmp_path, monkeypatch):
+    def exports(name):
+        return read_exports(spark, write_exports(tmp_path / name, encounters=[encounter(name, "p", "2024-01-01")]), DAY_1)
+
+    refresh(lake, exports("old"), DAY_1, at("2025-01-01 06:00"))
+    register_gold_views(lake)
+    build, record = gold.fact_encounters, Run.record
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="bad disk"):
+        patched.setattr(gold, "fact_encounters", lambda rows: build(rows).where("raise_error('bad disk') IS NULL"))
+        refresh(lake, exports("new"), DAY_1, at("2025-01-01 07:00"))
+    assert rows(spark.table("gold.fact_encounters"), "encounter_id") == [("old",)]
+
+    def die_before_noting_the_summary(run, step):
+        if step == "summary":
+            raise OSError("lost")
+        record(run, step)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Run, "record", die_before_noting_the_summary)
+        resume(lake)
+    resume(lake)
+    assert rows(spark.table("gold.fact_encounters"), "encounter_id") == [("new",), ("old",)]
+    assert spark.table("gold.exec_summary").count() == 2
+
+
+def test_cleaning_an_archive_keeps_empty_text(spark, tmp_path):
+    visits = [encounter("", "p", "2024-01-01"), encounter("e1", "", "2024-01-01"), encounter("e2", "p", "2024-01-01")]
+    counts = dict(rows(silver_refresh(spark, write_archive(tmp_path, encounters=visits)), "table_name", "row_count"))
+    assert counts["encounters"] == 3
+
+
 def sizes(name, archive):
     return {row["table_name"]: row["row_count"] for row in defined_rows(name, archive, landed=True)}
 
@@ -135,7 +172,7 @@ def refreshed(spark, archive):
 
 @pytest.mark.parametrize(
     "name",
-    ["measures_sliced", "kpi_payload", "readmission_chains", "encounter_rejects", "claim_procedure_reconciliation"],
+    ["dashboard_matrix", "kpi_payload", "readmission_chains", "encounter_rejects", "claim_procedure_reconciliation"],
 )
 def test_a_query_on_a_lake_equals_the_same_query_on_its_archive(spark, archive, refreshed, name):
     assert_matches_sql(ready_made_queries()[name](spark, refreshed), definition(name, landed=True), archive)
@@ -148,3 +185,17 @@ def test_reports_on_a_lake_push_filters_and_columns_into_the_scan(spark, configu
     assert "EqualTo(encounter_class,emergency)" in plan
     assert "ReadSchema: struct<start_ts:timestamp,encounter_class:string>" in plan
     assert "GreaterThanOrEqual(start_date_key,20250101)" in physical_plan(queries["measures_sliced"](spark, refreshed))
+
+
+def test_filters_on_a_load_or_a_year_prune_partitions(spark, configure, archive, refreshed):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    load = StoredWarehouse(Lake(spark, refreshed)).delivered("encounters").where("ingest_date = DATE '2026-01-01'")
+    assert re.search(r"PartitionFilters: \[[^]]*_source_date[^]]*2026-01-01", physical_plan(load))
+    sliced = ready_made_queries()["measures_sliced"](spark, refreshed)
+    assert re.search(r"PartitionFilters: \[[^]]*_period", physical_plan(sliced))
+    assert_matches_sql(sliced, definition("measures_sliced", landed=True), archive)
+
+
+def test_saved_statements_read_the_lakes_own_fact(spark, refreshed):
+    assert ready_made_queries()["adhoc_gold_query"](spark, refreshed).count() > 100
+    assert all(refreshed in file for file in spark.table("gold.fact_encounters").inputFiles())

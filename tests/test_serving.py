@@ -142,9 +142,19 @@ def test_sparse_figures_still_give_three_trends_two_risks_and_two_actions(months
     assert [line[0] for line in lines] == list("T---R--A--")
 
 
-def test_a_month_that_the_list_may_cut_short_is_not_compared():
-    months = [("2025-02" if n < 20 else "2025-01", str(n), 1, 1, 1.0, 1.0) for n in range(24)]
-    assert "2025-01" not in RuleBasedNarrator().write(document(months))
+def test_a_month_that_the_list_may_cut_short_is_compared_class_by_class():
+    months = [("2025-02", str(n), 3, 1, 3.0, 1.0) for n in range(20)]
+    months += [("2025-01", str(n), 2, 1, 2.0, 1.0) for n in range(4)]
+    trend = "- 2025-02 had 60 encounters, up 50.0% from 2025-01 in the classes listed for that month."
+    assert trend in RuleBasedNarrator().write(document(months)).splitlines()
+
+
+def test_a_total_of_only_some_classes_is_labelled_so():
+    lines = RuleBasedNarrator().write(document([("2025-02", str(n), 1, 1, 10.0, 1.0) for n in range(24)])).splitlines()
+    assert lines[1:3] == [
+        "- The 24 classes listed for 2025-02, which may not be all, had 24 encounters.",
+        "- Claims in those classes alone total 240.00.",
+    ]
 
 
 def test_the_narration_of_an_archive_is_appended_as_its_newest_entry(spark, archive):

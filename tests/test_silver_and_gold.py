@@ -1,10 +1,13 @@
 """The rules of cleaning and modelling, on hand-worked cases."""
 
+from collections import Counter
 from datetime import date
 from hashlib import sha256
 
+import pytest
+
 from carelake.plans import gold, silver
-from carelake.plans.incremental import apply_load, incremental_fact
+from carelake.plans.incremental import FactChanges
 from carelake.plans.warehouse import DerivedWarehouse
 from carelake.schemas import GOLD, SILVER, SOURCE_TABLES
 from tests.support import DAY_2, delivered, encounter, frame, rows
@@ -59,6 +62,28 @@ def test_doubtful_encounters_are_flagged_and_kept(spark):
     assert rows(silver.dq_summary(cleaned(spark))) == [(0, None, None)]
 
 
+def test_claims_of_any_length_are_flagged_and_counted(spark):
+    claims = {"2024-01-01": "-1" + "0" * 22, "2024-02-01": "1" + "0" * 39}
+    result = cleaned(spark, *(encounter(day, "p", day, total_claim_cost=claim) for day, claim in claims.items()))
+    assert rows(result, "total_claim_cost", "dq_negative_cost") == [(-1e22, True), (1e39, False)]
+    assert rows(gold.agg_utilization_monthly(gold.fact_encounters(result)), "total_cost") == [(-1e22,), (1e39,)]
+
+
+@pytest.mark.parametrize("seconds", ["id DIV 2", "0"])
+def test_a_placeholder_patients_stays_of_one_day_or_instant_are_spread_over_tasks(spark, configure, seconds):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stays = spark.range(100_000).selectExpr(
+        "format_string('e%06d', id) AS encounter_id",
+        "'unknown' AS patient_id",
+        "'inpatient' AS encounter_class",
+        f"timestamp_seconds({seconds}) AS start_ts",
+        "timestamp_seconds(IF(id % 3 = 0, 999999, 0)) AS stop_ts",
+    )
+    flagged = rows(gold.readmission_flags(stays), "encounter_id", "readmitted_30d", "spark_partition_id()")
+    assert [flag for _, flag, _ in flagged] == [int(n % 3 > 0) for n in range(99_999)] + [0]
+    assert max(Counter(task for *_, task in flagged).values()) < 100_000 / 3
+
+
 def test_patients_lose_their_direct_identifiers(spark):
     # The person and the documents are made up.
     identifiers = {"first_name": "Zoë", "last_name": "Doe", "ssn": "999-1", "passport": "X9", "address": "1 Way"}
@@ -132,10 +157,12 @@ def test_an_upserted_fact_equals_a_rebuild(spark, lake):
         encounter("resent", "d", "2024-01-01", "2024-01-02", ingest_date=DAY_2),
         encounter("new", "d", "2024-01-03", kind="wellness", ingest_date=DAY_2),
     ]
-    fact, load = incremental_fact(spark, lake.path("live", "fact")), delivered(spark, "encounters", newest)
-    fact.commit(gold.fact_encounters(cleaned(spark, *earlier)))
+    fact, load = lake.table("gold", "fact_encounters"), delivered(spark, "encounters", newest)
+    fact.replace(gold.fact_encounters(cleaned(spark, *earlier)))
 
-    assert rows(apply_load(fact, load), "encounter_id", "change", "old_readmitted_30d", "new_readmitted_30d") == [
+    changes = FactChanges.of(fact, load)
+    changes.apply()
+    assert rows(changes.report(), "encounter_id", "change", "old_readmitted_30d", "new_readmitted_30d") == [
         ("a1", "update", 1, 0),
         ("b1", "update", 0, 1),
         ("c1", "update", 1, 0),
@@ -143,5 +170,5 @@ def test_an_upserted_fact_equals_a_rebuild(spark, lake):
         ("new", "insert", None, 0),
         ("voided", "delete", 0, None),
     ]
-    assert apply_load(fact, load).isEmpty()
+    assert FactChanges.of(fact, load).report().isEmpty()
     assert rows(fact.read()) == rows(gold.fact_encounters(cleaned(spark, *earlier, *newest)))

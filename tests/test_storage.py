@@ -1,70 +1,67 @@
-"""Keyed tables, replaced tables and scratch space."""
+"""Stored tables and scratch space."""
 
-from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from carelake.schemas import INT, TEXT, record
-from carelake.sources.keyed_table import KeyedTable
 from carelake.sources.scratch import materialize, scratch_folder
+from carelake.sources.table import Table
 from tests.support import assert_same_rows, frame, rows
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), record(key=TEXT, value=INT), ["key"], max_folders=4)
+    return Table(spark, str(tmp_path / "table"), record(key=TEXT, value=INT), {"_tens": "value DIV 10"})
 
 
-def upserts(spark, *records):
-    return frame(spark, "key string, value int, _deleted boolean", list(records))
+def pairs(spark, *records):
+    return frame(spark, "key string, value int", list(records))
 
 
-def test_a_table_without_commits_is_empty(table):
-    assert not table.exists()
+def test_a_table_that_was_never_written_is_empty(table):
+    assert not table.partitions()
     assert table.read().columns == ["key", "value"]
     assert rows(table.read()) == []
 
 
-@pytest.mark.parametrize("large_bytes", [0, 2**30])
-def test_every_version_equals_a_dictionary_with_the_same_changes(spark, table, large_bytes):
-    table = replace(table, large_bytes=large_bytes)
-    wanted = frame(spark, "key string", [("b",), ("b",), (None,), ("unknown",)])
-    commits = [
-        [("a", 1, False), ("b", 1, False), (None, 1, False)],
-        [("a", 2, False), ("b", None, True)],
-        [("b", 3, False), (None, None, False), ("never there", None, True)],
-        [("a", None, True)],
-        [],
-        [("a", 6, False), (None, None, True)],
-    ]
-    for changes in commits:
-        table.commit(upserts(spark, *changes))
+def test_upserts_equal_a_dictionary_with_the_same_changes(spark, table):
     state = {}
-    for version, changes in enumerate(commits):
-        state.update({key: (value, deleted) for key, value, deleted in changes})
-        live = [(key, value) for key, (value, deleted) in state.items() if not deleted]
-        assert_same_rows(rows(table.read(as_of=version)), live)
-        assert_same_rows(rows(table.fetch(wanted, as_of=version)), [row for row in live if row[0] != "a"])
-    assert [Path(folder).name for folder in table.superseded_folders()] == [f"changes-{n:010d}" for n in range(4)]
-    assert not any(folder in file for folder in table.superseded_folders() for file in table.read().inputFiles())
-
-
-def test_a_version_is_committed_once_and_in_order(spark, table):
-    table.commit(upserts(spark, ("a", 1, False)), version=5)
-    table.commit(upserts(spark, ("a", 2, False)), version=5)
-    with pytest.raises(ValueError, match="too late"):
-        table.commit(upserts(spark, ("a", 3, False)), version=4)
-    assert rows(table.read()) == [("a", 1)]
-
-
-def test_a_write_without_its_marker_is_invisible_and_is_redone(spark, table):
-    table.commit(upserts(spark, ("a", 1, False)))
-    upserts(spark, ("half written", 0, False)).write.parquet(f"{table.path}/changes-{1:010d}")
-    assert rows(table.read()) == [("a", 1)]
-    table.commit(upserts(spark, ("b", 2, False)))
-    assert rows(table.read()) == [("a", 1), ("b", 2)]
+    for changes in [{}, {"a": 1, "b": 11, None: 21}, {"a": 22, "b": None}, {"b": 3, "absent": None}, {None: None}]:
+        keys = frame(spark, "key string", [(key,) for key in changes])
+        for _ in range(2):
+            table.upsert(pairs(spark, *changes.items()).where("value IS NOT NULL"), keys)
+        state |= changes
+        assert_same_rows(rows(table.read()), [(key, value) for key, value in state.items() if value is not None])
+
+
+def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
+    table.replace(pairs(spark, ("a", 1), ("b", 11), ("c", 21)))
+    before = set(Path(table.path).rglob("*.parquet"))
+    table.upsert(pairs(spark, ("a", 12)), frame(spark, "key string", [("a",)]))
+    assert {file.parent.name for file in before if file.exists()} == {"_tens=2"}
+
+
+def test_replacing_empties_the_partitions_that_get_no_rows(spark, table):
+    table.replace(pairs(spark, ("a", 1), ("b", 11)))
+    table.replace(pairs(spark, ("c", 12)))
+    assert rows(table.read()) == [("c", 12)]
+    table.replace(table.read().limit(0))
+    assert rows(table.read()) == []
+
+
+def test_a_failed_write_leaves_the_earlier_rows(spark, table):
+    table.replace(pairs(spark, ("a", 1), ("b", 11)))
+    poisoned = spark.range(40).selectExpr("IF(id < 39, 'x', raise_error('bad disk')) AS key", "int(id) AS value")
+    with pytest.raises(Exception, match="bad disk"):
+        table.replace(poisoned)
+    assert rows(table.read()) == [("a", 1), ("b", 11)]
+
+
+def test_a_missing_table_of_a_lake_is_an_error(lake):
+    with pytest.raises(FileNotFoundError, match="gold.dim_payer"):
+        lake.read_table("gold", "dim_payer")
 
 
 def test_replacing_a_table_replaces_its_schema_too(spark, lake):

@@ -1,5 +1,6 @@
 """Live tables, batch by batch."""
 
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from carelake.jobs.stages import run_bronze, run_landing
 from carelake.schemas import SOURCE_COLUMNS
 from carelake.sources.deliveries import read_delivered
+from carelake.sources.table import Table
 from carelake.streaming.bronze import ingest_landed_files
 from carelake.streaming.encounters import LiveEncounters, LiveReadmissions, LiveUtilization
 from carelake.streaming.inbox import replay, watch_inbox
@@ -18,9 +20,10 @@ from tests.support import DAY_1, DAY_2, DAY_3, at, blank_as_null, delivered, enc
 
 def states_after(spark, live, table, batches, *columns):
     """The table's rows after each batch."""
-    states = []
-    for batch_id, batch in enumerate(batches):
-        live.apply(delivered(spark, table, batch), batch_id)
+    states, inbox = [], f"{live.folder}/inbox"
+    for batch in batches:
+        delivered(spark, table, batch).write.mode("append").parquet(inbox)
+        live.follow(watch_inbox(spark, inbox, table)).awaitTermination()
         states.append(rows(live.read(), *columns))
     return states
 
@@ -53,17 +56,22 @@ def test_late_and_corrected_stays_change_and_withdraw_readmissions(spark, tmp_pa
     ]
 
 
-class CrashingUtilization(LiveUtilization):
-    """Dies in its second batch, after the ledger and the member counts are committed but not the totals."""
+@contextmanager
+def crash_before_writing(table, monkeypatch):
+    """Expect the stream to die in the middle of a batch, when all tables before this one have been written."""
+    write = Table.replace
 
-    def upserts(self, batch, batch_id):
-        changes = super().upserts(batch, batch_id)
-        if batch_id == 1:
+    def write_others(self, *arguments):
+        if self.path == table.path:
             raise OSError("lost in the middle of a batch")
-        return changes
+        write(self, *arguments)
 
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost in the middle"):
+        patched.setattr(Table, "replace", write_others)
+        yield
 
-def test_utilization_takes_corrections_back_once_even_across_a_crash(spark, tmp_path):
+
+def test_utilization_takes_corrections_back_once_even_across_a_crash(spark, tmp_path, monkeypatch):
     loads = delivered(
         spark,
         "encounters",
@@ -75,15 +83,42 @@ def test_utilization_takes_corrections_back_once_even_across_a_crash(spark, tmp_
             encounter("voided", "q", "void", ingest_date=DAY_2),
         ],
     )
-    with pytest.raises(StreamingQueryException, match="lost in the middle"):
-        replay(CrashingUtilization(spark, str(tmp_path)), "encounters", loads, [[DAY_1], [DAY_2]])
     live = LiveUtilization(spark, str(tmp_path))
+    replay(live, "encounters", loads, [[DAY_1]])
+    with crash_before_writing(live.table, monkeypatch):
+        replay(live, "encounters", loads, [[DAY_2]])
     assert rows(live.read()) == [("2024-01", "inpatient", 2, 1, 0.1, 1.0), ("2024-03", None, 1, 1, 5.0, None)]
 
     live.follow(watch_inbox(spark, f"{tmp_path}/inbox", "encounters")).awaitTermination()
     assert rows(live.read()) == [("2024-01", "inpatient", 1, 1, None, 1.0), ("2024-02", "inpatient", 1, 1, 0.2, None)]
 
 
+def test_a_readmission_is_withdrawn_even_across_a_crash(spark, tmp_path, monkeypatch):
+    stays = [
+        encounter("a", "p", "2023-12-30", "2023-12-31"),
+        encounter("b", "p", "2024-01-05", "2024-01-06"),
+        encounter("b", "p", "2022-01-05", kind="wellness", ingest_date=DAY_2),
+    ]
+    live, loads = LiveReadmissions(spark, str(tmp_path)), delivered(spark, "encounters", stays)
+    replay(live, "encounters", loads, [[DAY_1]])
+    assert rows(live.read(), "encounter_id") == [("a",)]
+    with crash_before_writing(live.stays, monkeypatch):
+        replay(live, "encounters", loads, [[DAY_2]])
+    live.follow(watch_inbox(spark, f"{tmp_path}/inbox", "encounters")).awaitTermination()
+    assert rows(live.read()) == [] and rows(live.stays.read(), "encounter_id") == [("a",)]
+
+
+@pytest.mark.parametrize("kind, folder", [(LiveEncounters, "table"), (LiveUtilization, "members")])
+def test_a_batch_never_opens_the_years_it_does_not_touch(spark, tmp_path, kind, folder):
+    live = kind(spark, str(tmp_path))
+    visits = [encounter("old", "p", "2019-01-01"), encounter("new", "p", "2024-01-01", ingest_date=DAY_2)]
+    replay(live, "encounters", delivered(spark, "encounters", visits), [[DAY_1]])
+    (old_file,) = (tmp_path / folder / "_year=2019").glob("*.parquet")
+    old_file.write_text("corrupted on purpose")
+    replay(live, "encounters", delivered(spark, "encounters", visits), [[DAY_2]])
+    assert rows(spark.read.parquet(f"{tmp_path}/{folder}/_year=2024"), "encounter_id") == [("new",)]
+
+
 def test_two_moves_in_one_batch_give_two_versions_and_a_replay_none(spark, tmp_path):
     def living_in(city, day):
         return {"id": "p", "city": city, "ingest_date": day}

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,11 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The partitions that are stored."""
-        folders = files.find(self.spark, "/".join([self.path, *(f"{column}=*" for column in self.layout)]))
-        return {"/".join(folder.split("/")[-len(self.layout) :]) for folder in folders}
+        return set(self._stored())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the rows belong. Only their names are fetched."""
-        return {name for (name,) in self._placed(rows).selectExpr(self._folder).distinct().collect()}
+        return {name for (name,) in self._placed(rows).selectExpr(self._name).distinct().collect()}
 
     def scan(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the given partitions, or of all, with the hidden columns."""
@@ -49,7 +49,7 @@ class Table:
         else:
             reader = self.spark.read.schema(StructType([*self.schema, *record(**dict.fromkeys(self.layout, TEXT))]))
             rows = reader.parquet(self.path) if files.exists(self.spark, self.path) else reader.parquet().limit(0)
-        return rows if partitions is None else rows.where(one_of(self._folder, sorted(partitions)))
+        return rows if partitions is None else rows.where(one_of(self._name, sorted(partitions)))
 
     def read(self, partitions: Partitions | None = None, where: str = "true") -> DataFrame:
         """The rows that meet `where`, which may use the hidden columns. A table that was never written has none."""
@@ -57,14 +57,14 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Make `rows` the whole content of the given partitions, or of all, and of any other that they belong in."""
-        stored, written = self.partitions(), Observation()
-        placed = self._placed(rows).observe(written, F.expr(f"collect_set({self._folder}) AS folders"))
+        stored, written = self._stored(), Observation()
+        placed = self._placed(rows).observe(written, F.expr(f"collect_set({self._name}) AS folders"))
         writer = placed.sortWithinPartitions(*self.layout, *self.sorted_by).write.partitionBy(*self.layout)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
         # Spark leaves alone the partitions that get no rows. A table without any keeps its schema in an empty one.
         filled = set(written.get.get("folders") or ())
-        emptied = (stored if partitions is None else stored & set(partitions)) - filled
+        emptied = [stored[name] for name in stored.keys() - filled if partitions is None or name in partitions]
         for folder in emptied if stored or filled else ["/".join(f"{column}=all" for column in self.layout)]:
             placed.drop(*self.layout).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
@@ -83,10 +83,16 @@ class Table:
         """The hidden columns of the stored rows that agree with one of `keys`."""
         return matching(self.scan(), keys, keys.columns).select(*self.layout)
 
+    def _stored(self) -> dict[str, str]:
+        """Each partition's folder within the table, where Spark has escaped any special characters."""
+        found = files.find(self.spark, "/".join([self.path, *(f"{column}=*" for column in self.layout)]))
+        folders = ("/".join(path.split("/")[-len(self.layout) :]) for path in found)
+        return {unquote(folder): folder for folder in folders}
+
     @property
-    def _folder(self) -> str:
+    def _name(self) -> str:
         return " || '/' || ".join(f"'{column}=' || {column}" for column in self.layout)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        derived = [f"string({sql}) AS {column}" for column, sql in self.layout.items() if column not in rows.columns]
-        return rows.selectExpr("*", *derived)
+        missing = {column: sql for column, sql in self.layout.items() if column not in rows.columns}
+        return rows.selectExpr("*", *(f"coalesce(string({sql}), 'none') AS {name}" for name, sql in missing.items()))

@@ -51,6 +51,13 @@ def test_replacing_empties_the_partitions_that_get_no_rows(spark, table):
     assert rows(table.read()) == []
 
 
+def test_partitions_with_awkward_values_survive_being_replaced(spark, tmp_path):
+    table = Table(spark, str(tmp_path), record(key=TEXT, value=INT), {"_key": "key"})
+    for value in (1, 2):
+        table.replace(pairs(spark, (None, value), ("a:b/%41", value)))
+    assert rows(table.read()) == [(None, 2), ("a:b/%41", 2)]
+
+
 def test_a_failed_write_leaves_the_earlier_rows(spark, table):
     table.replace(pairs(spark, ("a", 1), ("b", 11)))
     poisoned = spark.range(40).selectExpr("IF(id < 39, 'x', raise_error('bad disk')) AS key", "int(id) AS value")

@@ -12,6 +12,7 @@ from carelake.llm.search import build_index, search
 from carelake.llm.sharding import hilbert_shards
 from carelake.llm.suffix_tree import score_texts, train_suffix_tree
 from carelake.llm.toxicity import score_toxicity, train_toxicity
+from carelake.operators.joins import union_all
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARD_COUNT = 16
@@ -73,10 +74,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(documents), documents.where("doc_id % 100 = 0").selectExpr("doc_id AS query_id", "text"))
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each web page's language by its text, markup and address, with a text model learned from the documents."""
-    model = train_language_model(read_table(spark, data_dir, "documents"))
-    return identify_languages(page_evidence(read_table(spark, data_dir, "pages")), model, "page_id")
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's language by its text, markup and address, and each document's by its text alone."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_language_model(documents)
+    of_pages = identify_languages(page_evidence(read_table(spark, data_dir, "pages")), model, "page_id")
+    both = union_all(of_pages, identify_languages(documents.select("doc_id", "text"), model))
+    return both.select("doc_id", *of_pages.columns)
 
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

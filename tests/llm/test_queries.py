@@ -65,9 +65,11 @@ def test_similar_documents_match_their_definition(spark, folder, sql):
 
 
 def test_the_text_alone_finds_the_declared_language(spark, folder, sql):
-    found = set(rows(queries.page_languages(spark, folder), "page_id", "text_language"))
-    declared = sql("""SELECT page_id, regexp_extract(html, 'lang="(..)', 1) FROM pages""")
-    assert len(found) == len(declared) and len(found & set(declared)) > 0.97 * len(declared)
+    found = set(rows(queries.text_languages(spark, folder), "doc_id", "page_id", "text_language"))
+    of_pages = sql("""SELECT NULL, page_id, regexp_extract(html, 'lang="(..)', 1) FROM pages""")
+    of_documents = sql("SELECT doc_id, NULL, lang FROM documents")
+    assert len(found) == len(of_pages) + len(of_documents)
+    assert all(len(found & set(declared)) > 0.97 * len(declared) for declared in (of_pages, of_documents))
 
 
 def test_likelihoods_match_their_definition_and_beat_it(spark, folder, sql):

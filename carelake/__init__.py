@@ -4,4 +4,4 @@ Dated CSV deliveries are landed, kept raw (bronze), cleaned (silver) and modelle
 Reports, audits, studies, models and streams build on those tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

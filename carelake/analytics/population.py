@@ -12,7 +12,9 @@ from carelake.operators.quality import require_present
 from carelake.plans.gold import age_band
 
 
-def population_utilization_rates(encounters: DataFrame, patients: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def population_utilization_rates(
+    encounters: DataFrame, patients: DataFrame, first_year: int, last_year: int
+) -> DataFrame:
     """Per month, age band and gender: members, their use, cost per member, and yearly rates per 1,000 members.
 
     A patient with a birth date is a member from the month of birth to that of death, in the band of their age

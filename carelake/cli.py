@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=ready_made_queries(), metavar="name")
     command.add_argument("folder")
     today = datetime.now(UTC).date()
-    command.add_argument("--as-of", type=date.fromisoformat, default=today, help="the day to report on; today by default")
+    command.add_argument("--as-of", type=date.fromisoformat, default=today, help="the reporting day; today by default")
     command.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder as Parquet")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)

@@ -26,7 +26,7 @@ _RAW_REFERENCES = {
     "procedures": ("patient", "encounter"),
     "encounters": ("patient", "id"),
 }
-_CLEANED_TABLES = [*(("silver", name) for name in _RAW_REFERENCES), ("gold", "dim_patient"), ("gold", "fact_encounters")]
+_CLEANED = [*(("silver", name) for name in _RAW_REFERENCES), ("gold", "dim_patient"), ("gold", "fact_encounters")]
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def erase_patients(lake: Lake, patients: DataFrame) -> None:
 
     folders = [(table, day) for table in _RAW_REFERENCES for day in landed_dates(spark, lake.path("landing"), table)]
     concurrently(spark, erase_landed, folders)
-    concurrently(spark, lambda table: _erase_from(lake.table(*table), subjects.flag_cleaned), _CLEANED_TABLES)
+    concurrently(spark, lambda table: _erase_from(lake.table(*table), subjects.flag_cleaned), _CLEANED)
     concurrently(spark, erase_bronze, ["patients", "conditions", "procedures"])
     # These rows tell whose the encounters are, so they must outlast all others in case of a failure.
     erase_bronze("encounters")

@@ -64,10 +64,11 @@ def amend_gold(lake: Lake, load_id: str, as_of: date) -> None:
     in_months = periods.selectExpr("*", f"{utc_month('start_ts')} AS month").join(months, "month", "left_semi")
     utilization = lake.table("gold", "agg_utilization_monthly")
     utilization.upsert(gold.agg_utilization_monthly(in_months.drop("month")), months, utilization.partitions())
+    conditions = warehouse.silver("conditions")
     replaced = {
         **dimensions(warehouse, as_of),
         "agg_readmission_30d": gold.agg_readmission_30d(changes.preview(fact.read(where=STAYS))),
-        "agg_cost_by_condition": gold.agg_cost_by_condition(warehouse.silver("conditions"), changes.preview(fact.read())),
+        "agg_cost_by_condition": gold.agg_cost_by_condition(conditions, changes.preview(fact.read())),
     }
     lake.replace_tables("gold", replaced)
     # The fact comes last: until it is written, a run that is resumed finds the same changes.

@@ -89,8 +89,10 @@ def run_silver(lake: Lake, clock: datetime, on_merged: Callable[[], None] | None
 
     def rebuild(name: str) -> None:
         table = lake.table("silver", name)
-        is_keyed = name != "procedures"
-        table.replace(silver.CLEANERS[name](warehouse.delivered(name)) if is_keyed else warehouse.procedures_by_ingestion())
+        if name == "procedures":
+            table.replace(warehouse.procedures_by_ingestion())
+        else:
+            table.replace(silver.CLEANERS[name](warehouse.delivered(name)))
         if name == "encounters":
             lake.table("silver", "dq_summary").replace(silver.dq_summary(table.read()))
 

@@ -32,7 +32,7 @@ def archive_of(spark, folder, **tables):
 def delivered_rows(archive):
     """Every row as it comes back from landing, where empty text becomes null."""
     tables = {name: pq.read_table(f"{archive}/raw_{name}.parquet").to_pylist() for name in SOURCE_TABLES}
-    return {name: [{key: value or None for key, value in row.items()} for row in found] for name, found in tables.items()}
+    return {name: [{key: cell or None for key, cell in row.items()} for row in tables[name]] for name in tables}
 
 
 def test_amending_reads_only_the_new_load_and_equals_a_rebuild(spark, lake, tmp_path, monkeypatch):
@@ -41,7 +41,7 @@ def test_amending_reads_only_the_new_load_and_equals_a_rebuild(spark, lake, tmp_
         spark,
         tmp_path / "first",
         patients=[{"id": "p", "city": "a"}, {"id": "p", "city": "b", **newer}],
-        payers=[{"id": "y", "payer_name": "Old"}, {"payer_name": "keyless"}, {"id": "y", "payer_name": "Wrong", **newer}],
+        payers=[{"id": "y", "payer_name": "Old"}, {"payer_name": "?"}, {"id": "y", "payer_name": "Wrong", **newer}],
         conditions=[{"patient": "p", "encounter": "stay", "code": "1", "description": "flu"}],
         procedures=[{"encounter": "stay"}, {"encounter": "stay", **newer}],
         encounters=[

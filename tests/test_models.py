@@ -127,7 +127,9 @@ def test_the_forecast_uses_years_long_past(spark):
     assert rows(utilization_forecast(monthly, 2025, ["old"]), "sum(forecast_encounters)") == [(pytest.approx(2),)]
 
 
-@pytest.mark.parametrize("name", ["readmission_risk_model", "claim_cost_model", "patient_segments", "utilization_forecast"])
+@pytest.mark.parametrize(
+    "name", ["readmission_risk_model", "claim_cost_model", "patient_segments", "utilization_forecast"]
+)
 def test_no_model_plans_a_cross_join(spark, archive, name):
     plan = physical_plan(getattr(queries, name)(spark, archive))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

@@ -99,7 +99,8 @@ def test_a_corrected_export_of_the_same_day_wins(spark, lake, tmp_path):
 
 def test_a_failed_gold_stage_keeps_the_old_tables_and_resumes_to_one_summary(spark, lake, tmp_path, monkeypatch):
     def exports(name):
-        return read_exports(spark, write_exports(tmp_path / name, encounters=[encounter(name, "p", "2024-01-01")]), DAY_1)
+        folder = write_exports(tmp_path / name, encounters=[encounter(name, "p", "2024-01-01")])
+        return read_exports(spark, folder, DAY_1)
 
     refresh(lake, exports("old"), DAY_1, at("2025-01-01 06:00"))
     register_gold_views(lake)

@@ -47,7 +47,7 @@ def test_windows_count_for_the_payer_of_the_earlier_stay(run):
 
 
 def test_a_stay_counts_once_for_each_of_its_codes(run):
-    coded = [{"patient": who, "encounter": stay, "code": "flu"} for who, stay in [("p", "p1"), ("?", "p1"), ("q", "q1")]]
+    coded = [{"patient": p, "encounter": stay, "code": "flu"} for p, stay in [("p", "p1"), ("?", "p1"), ("q", "q1")]]
     assert run(queries.readmission_by_condition, encounters=STAYS, conditions=coded) == [("flu", 2, 1, 0.5, 2.0, 1.5)]
 
 
@@ -95,7 +95,8 @@ def test_four_emergency_visits_must_fall_within_365_days(run):
         for patient, last in [("within", "2023-12-31"), ("a day over", "2024-01-01")]
         for day in ("2023-01-01", "2023-05-01", "2023-06-01", last)
     ]
-    assert run(queries.frequent_er_patients, encounters=visits) == [("within", date(2023, 12, 31), 4, date(2023, 12, 31), 4)]
+    fourth = date(2023, 12, 31)
+    assert run(queries.frequent_er_patients, encounters=visits) == [("within", fourth, 4, fourth, 4)]
 
 
 def test_an_emergency_return_is_within_72_hours_of_the_stop(run):
@@ -142,7 +143,7 @@ def test_a_frequent_set_needs_three_patients(run):
 
 def test_a_second_spell_makes_no_new_patient(run):
     spells = [("p", "2009-05-01", "2010-01-01"), ("p", "2024-12-31", None), ("q", "2025-01-01", "2025-01-02")]
-    coded = [{"patient": p, "encounter": start, "code": "a", "start_at": start, "stop_at": stop} for p, start, stop in spells]
+    coded = [{"patient": p, "encounter": on, "code": "a", "start_at": on, "stop_at": to} for p, on, to in spells]
     assert run(queries.condition_prevalence_yearly, conditions=coded) == [
         ("a", 2010, 1, 0),
         ("a", 2024, 1, 0),

@@ -11,7 +11,7 @@ from carelake.llm.near_duplicates import near_duplicate_classes
 from carelake.llm.search import build_index, search
 from carelake.llm.sharding import hilbert_shards
 from carelake.llm.suffix_tree import score_texts, train_suffix_tree
-from carelake.llm.toxicity import score_toxicity, train_toxicity
+from carelake.llm.toxicity import labelled_texts, score_toxicity, train_toxicity
 from carelake.operators.joins import union_all
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -43,8 +43,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a classifier that never saw the labels of the held-out fifth."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(0).alias("held_out"))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return score_toxicity(documents, train_toxicity(documents.where("NOT held_out").join(labels, "doc_id"))).drop("text")
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0))
+    return score_toxicity(documents, train_toxicity(labelled_texts(documents, labels))).drop("text")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A toxicity classifier: logistic regression on character n-grams that are scaled by naive Bayes log-count ratios.
 
-This is the method of Wang and Manning (2012). Both steps learn from all labelled rows, on the executors.
+This is the method of Wang and Manning (2012). Both steps of the training run on the executors.
 """
 
 import math
@@ -37,6 +37,18 @@ class ToxicityModel:
     weights: np.ndarray
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int = 1_000_000) -> DataFrame:
+    """The `text` and `toxic` label of the documents that `labels` has a label for, matched by integer `doc_id`.
+
+    If there are more than `max_examples` labels, about that many are chosen by a hash of the id. They can then
+    be broadcast, so the corpus is never shuffled. Null ids match nothing.
+    """
+    known = labels.select(F.col("doc_id").cast("long"), "toxic").dropna()
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
+    chosen = known.where(lot * known.count() < max_examples).orderBy(lot, "toxic").limit(max_examples)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+
+
 def train_toxicity(
     labelled: DataFrame, smoothing: float = 10.0, min_ratio: float = 2.0, regularization: float = 0.003
 ) -> ToxicityModel:

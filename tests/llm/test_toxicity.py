@@ -5,9 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from carelake.llm.toxicity import score_toxicity, train_toxicity
+from carelake.llm.toxicity import labelled_texts, score_toxicity, train_toxicity
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 INSULTS = ["grubwort", "snivelpox", "dreckling"]
 LABELLED = "text string, toxic int"
@@ -46,3 +46,11 @@ def test_odd_rows(spark, model):
 def test_without_two_classes_all_texts_get_the_smoothed_share(spark, labelled, score):
     constant = train_toxicity(frame(spark, LABELLED, labelled))
     assert rows(score_toxicity(documents(spark, ["fine", "vile"]), constant), "score") == [(pytest.approx(score),)] * 2
+
+
+def test_all_labels_are_used_up_to_the_bound_and_no_text_is_shuffled(spark):
+    corpus = spark.range(1000).selectExpr("id AS doc_id", "string(id) AS text", "'clash' AS toxic")
+    labels = spark.range(0, 1000, 2).selectExpr("id AS doc_id", "nullif(int(id % 3), 2) AS toxic")
+    assert labelled_texts(corpus, labels).count() == labels.dropna().count()
+    bounded = labelled_texts(corpus, labels, max_examples=100)
+    assert 70 < bounded.count() <= 100 and "hashpartitioning" not in physical_plan(bounded)

@@ -30,7 +30,7 @@ def cuts_passed(cuts: Sequence[str], value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Ranges:
-    """A table's rows in the order of their hex text `position`, cut into ranges of about equal length.
+    """A table's rows in the order of their hex text `position`, cut into ranges of about equal weight.
 
     The cuts and each range's starting sums come from `outline`, a narrow copy of the table that is cheap to
     read. The full rows are then shuffled just once.
@@ -40,10 +40,11 @@ class Ranges:
     cuts: list[str]
 
     @classmethod
-    def of(cls, outline: DataFrame, total_bytes: int = 0) -> "Ranges":
-        """Ranges for rows of `total_bytes` in all. One position per range is fetched."""
+    def of(cls, outline: DataFrame, total_bytes: int = 0, weight: str = "1") -> "Ranges":
+        """Ranges for rows of `total_bytes` in all, each of a small integer `weight`. Only the cuts are fetched."""
         count = partitions_for(outline.sparkSession, total_bytes, RANGE_BYTES)
-        dealt = outline.select("position").repartitionByRange(count, "position")
+        positions = outline.selectExpr(f"explode(array_repeat(position, {weight})) AS position")
+        dealt = positions.repartitionByRange(count, "position")
         firsts = dealt.groupBy(F.spark_partition_id()).agg(F.min("position").alias("first"))
         return cls(outline, sorted({row.first for row in firsts.collect()})[1:])
 

@@ -34,14 +34,15 @@ def hilbert_shards(documents: DataFrame, dimensions: Sequence[str], shards: int,
         tie=F.concat(sortable(F.xxhash64("text")), sortable(F.xxhash64("doc_id"))),
     )
     outline = store(rows.drop("row"))
-    total = outline.selectExpr("coalesce(sum(bytes), 1)").first()[0]
+    total, mean = outline.selectExpr("coalesce(sum(bytes), 1)", "coalesce(avg(bytes), 1)").first()
 
     @F.arrow_udf("long")
     def curve_index(cells: pa.Array) -> pa.Array:
         return pa.array(hilbert_index(cells.flatten().to_numpy().reshape(-1, len(dimensions)), bits))
 
     position = F.concat(sortable(curve_index(_cells(outline, len(dimensions), bits))), "tie")
-    ranges = Ranges.of(store(outline.select("bytes", "rows", position.alias("position"))), total)
+    lined_up = store(outline.select("bytes", "rows", position.alias("position")))
+    ranges = Ranges.of(lined_up, total, weight=f"int(ceil(bytes / {mean}D))")
     shard = F.expr(f"int(CAST(2 * bytes_before + bytes AS DECIMAL(20)) * {shards} DIV {2 * total})")
 
     def cut(df: DataFrame) -> DataFrame:

@@ -47,16 +47,25 @@ class Tallies:
     rows: DataFrame
     buckets: int
 
-    def merged(self) -> "Tallies":
-        """The totals alone, one row per bucket, for storing."""
-        return Tallies(self._by_bucket().applyInArrow(_merge, TALLIES), self.buckets)
+    def answered(self, with_sums: bool = False) -> DataFrame:
+        """Each block's tallies again, holding just the totals of their keys.
 
-    def answered(self) -> DataFrame:
-        """Each block's tallies again, holding just the totals of their keys."""
-        return self._by_bucket().applyInArrow(_answer, TALLIES)
+        `with_sums` adds one tally of all keys per bucket, from `NO_BLOCK`, which can be stored and asked again.
+        """
 
-    def _by_bucket(self) -> GroupedData:
-        return one_task_each(self.rows, "bucket", self.buckets)
+        def answer(tallies: pa.Table) -> pa.Table:
+            unpacked = [unpack(payload, 2) for payload in tallies["payload"].to_pylist()]
+            keys, counts = np.concatenate(unpacked, axis=1)
+            distinct, indices = np.unique(keys, return_inverse=True)
+            sums = np.bincount(indices, counts)
+            totals = np.split(sums[indices], offsets_of([tally.shape[1] for tally in unpacked])[1:-1])
+            senders = tallies["block"].to_pylist()
+            payloads = {block: pack(own) for block, own in zip(senders, totals) if block != NO_BLOCK}
+            if with_sums:
+                payloads[NO_BLOCK] = pack(distinct, sums)
+            return _tally_rows(list(payloads), [tallies["bucket"][0].as_py()] * len(payloads), list(payloads.values()))
+
+        return one_task_each(self.rows, "bucket", self.buckets).applyInArrow(answer, TALLIES)
 
 
 @dataclass(frozen=True)
@@ -92,16 +101,16 @@ class Blocks:
         return Tallies(self.apply(cut, TALLIES), buckets)
 
     def with_totals(
-        self, tallies: Tallies, function: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+        self, answers: DataFrame, function: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
-        """The rows that `function` makes of each block and the totals of its keys, in the order of the keys."""
+        """The rows that `function` makes of each block and the answered totals of its keys, in their order."""
 
-        def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            totals = [unpack(payload, 1)[0] for payload in answers.sort_by("bucket")["payload"].to_pylist()]
+        def finish(block: pa.Table, own: pa.Table) -> pa.Table:
+            totals = [unpack(payload, 1)[0] for payload in own.sort_by("bucket")["payload"].to_pylist()]
             return function(block, np.concatenate([np.empty(0, np.uint64), *totals]).astype(np.int64))
 
-        answers = one_task_each(tallies.answered(), "block", self.count)
-        return self.rows.groupBy("block").cogroup(answers).applyInArrow(finish, schema)
+        by_block = one_task_each(answers, "block", self.count)
+        return self.rows.groupBy("block").cogroup(by_block).applyInArrow(finish, schema)
 
 
 def _tally_rows(blocks, buckets, payloads) -> pa.Table:
@@ -109,28 +118,6 @@ def _tally_rows(blocks, buckets, payloads) -> pa.Table:
     return pa.table(columns, ["block", "bucket", "payload"])
 
 
-def _add_up(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct keys, their totals, and for each tally the indices of its keys."""
-    unpacked = [unpack(payload, 2) for payload in tallies["payload"].to_pylist()]
-    keys, counts = np.concatenate(unpacked, axis=1)
-    distinct, indices = np.unique(keys, return_inverse=True)
-    cuts = offsets_of([tally.shape[1] for tally in unpacked])[1:-1]
-    return distinct, np.bincount(indices, counts), np.split(indices, cuts)
-
-
-def _merge(tallies: pa.Table) -> pa.Table:
-    keys, totals, _ = _add_up(tallies)
-    return _tally_rows([NO_BLOCK], [tallies["bucket"][0].as_py()], [pack(keys, totals)])
-
-
-def _answer(tallies: pa.Table) -> pa.Table:
-    _, totals, indices = _add_up(tallies)
-    blocks = tallies["block"].to_numpy()
-    asking = np.flatnonzero(blocks != NO_BLOCK)
-    payloads = [pack(totals[indices[row]]) for row in asking]
-    return _tally_rows(blocks[asking], tallies["bucket"].to_numpy()[asking], payloads)
-
-
 def histogram(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
     """How often `cells_of` names each of `size` cells over all rows, which have a `text`.
 

@@ -75,7 +75,7 @@ def build_index(documents: DataFrame) -> SearchIndex:
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     blocks = Blocks.deal(texts, text_bytes(texts), "doc_id", "text")
-    return SearchIndex(store(blocks.with_totals(blocks.tally(count_keys), invert, SHARDS)), blocks.count)
+    return SearchIndex(store(blocks.with_totals(blocks.tally(count_keys).answered(), invert, SHARDS)), blocks.count)
 
 
 def search(

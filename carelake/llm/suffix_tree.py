@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import count_values, locate, mix, offsets_of, spans
-from carelake.llm.blocks import Blocks, Tallies, text_bytes
+from carelake.llm.blocks import NO_BLOCK, Blocks, Tallies, text_bytes
 from carelake.llm.frames import store
 from carelake.llm.text import hashed_words
 
@@ -24,6 +24,7 @@ ROOT = 1
 BOUNDARY = 2
 # The weights that are tried for a context's own counts against the distribution of its suffix.
 WEIGHTS = (0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98)
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _GAINS = [f"gain_{number}" for number in range(len(WEIGHTS))]
 
 
@@ -68,9 +69,10 @@ def train_suffix_tree(
     def weigh(block: pa.Table, totals: np.ndarray) -> pa.Table:
         return _evidence(_events(_tokens(block), contexts, max_depth), contexts, totals)
 
-    tallies = blocks.tally(count_keys)
+    answers = store(blocks.tally(count_keys).answered(with_sums=True))
     measures = ["occurrences", "types", *_GAINS]
-    evidence = blocks.with_totals(tallies, weigh, f"node long, {', '.join(f'{name} double' for name in measures)}")
+    schema = ", ".join(["node long", *(f"{name} double" for name in measures)])
+    evidence = blocks.with_totals(answers.where(f"block != {NO_BLOCK}"), weigh, schema)
     sums = store(evidence.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures))).toArrow()
     table = np.zeros((len(measures), len(contexts)))
     table[:, sums["node"].to_numpy()] = [sums[name].to_numpy() for name in measures]
@@ -84,7 +86,7 @@ def train_suffix_tree(
     for _ in range(max_depth):
         kept |= np.isin(contexts, parents[kept])
     weights = np.where(passed, np.take(WEIGHTS, gains.argmax(axis=0)), 0.0)
-    counts = replace(tallies, rows=store(tallies.merged().rows))
+    counts = Tallies(answers.where(f"block = {NO_BLOCK}"), blocks.count)
     return SuffixTree(contexts[kept], occurrences[kept], weights[kept], max_depth, tokens, vocabulary, counts)
 
 
@@ -127,10 +129,8 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     blocks = Blocks.deal(texts, text_bytes(texts), "doc_id", "text")
     asked = blocks.tally(wanted_keys, tree.counts.buckets)
-    with_model = replace(asked, rows=asked.rows.unionByName(tree.counts.rows))
-    return blocks.with_totals(
-        with_model, score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    )
+    answers = replace(asked, rows=asked.rows.unionByName(tree.counts.rows)).answered()
+    return blocks.with_totals(answers, score, SCORES)
 
 
 # All tokens of a block end to end, and their number in each text.

@@ -78,7 +78,7 @@ def sketch_texts(texts: Blocks, text_count: int, similarity: Similarity) -> Data
             }
         )
 
-    return texts.with_totals(texts.tally(document_frequencies), sketch, SKETCHES)
+    return texts.with_totals(texts.tally(document_frequencies).answered(), sketch, SKETCHES)
 
 
 def _shingles(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:

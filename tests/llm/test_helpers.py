@@ -73,7 +73,7 @@ def test_every_block_learns_the_corpus_counts_of_its_keys(spark):
         return pa.table({"key": count_words(block)[0].astype(str), "total": totals})
 
     blocks = Blocks.deal(documents(spark, texts), 0, "doc_id")
-    found = blocks.with_totals(blocks.tally(count_words, buckets=5), listed, "key string, total long")
+    found = blocks.with_totals(blocks.tally(count_words, buckets=5).answered(), listed, "key string, total long")
     expected = Counter(str(xxhash.xxh3_64_intdigest(word.encode())) for text in texts[:60] for word in text.split())
     assert set(rows(found)) == set(expected.items())
 

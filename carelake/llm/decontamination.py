@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.frames import in_batches, store, unwrap, wrap
-from carelake.llm.text import fold, slices
+from carelake.llm.text import column_slices, fold
 
 MATCHES = "array<struct<item_id: long, distance: int>>"
 _ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
@@ -72,8 +72,7 @@ def _matches(text: Column, items: Broadcast, error_rate: float) -> Column:
     def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = _PieceMatcher(items.value, error_rate)
         for texts in columns:
-            parts = slices([pa.record_batch([texts], ["text"])])
-            found = [matcher.find(text) for part in parts for text in fold(part["text"]).to_pylist()]
+            found = [matcher.find(text) for part in column_slices(texts) for text in fold(part).to_pylist()]
             yield pa.array(found, _ARROW_MATCHES)
 
     return search(text)

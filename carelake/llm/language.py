@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.blocks import histogram
 from carelake.llm.frames import fingerprint, store, unwrap, wrap
-from carelake.llm.text import character_ngrams, fold, slices
+from carelake.llm.text import character_ngrams, column_slices, fold
 from carelake.operators.joins import lookup
 
 # The class of texts whose n-grams no known language explains better than chance does.
@@ -156,7 +156,7 @@ def _evidence(documents: DataFrame, model: LanguageModel, row_id: Column) -> Dat
 
     @F.arrow_udf("array<double>")
     def text_scores(texts: pa.Array) -> pa.Array:
-        parts = [_log_likelihoods(batch["text"], shared.value) for batch in slices([pa.record_batch([texts], ["text"])])]
+        parts = [_log_likelihoods(part, shared.value) for part in column_slices(texts)]
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * (len(shared.value) + 1)
         return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0), *(part.ravel() for part in parts)]))
 
@@ -240,10 +240,14 @@ def _once(value: Column, use) -> Column:
 
 def _normalized(weights: Column) -> Column:
     def divided(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(values, lambda v: v / total))
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+        return _once(total, lambda whole: F.transform(values, lambda value: value / whole))
 
     return _once(weights, divided)
 
 
 def _softmax(scores: Column) -> Column:
-    return _normalized(_once(scores, lambda values: F.transform(values, lambda v: F.exp(v - F.array_max(values)))))
+    def odds(values: Column) -> Column:
+        return _once(F.array_max(values), lambda best: F.transform(values, lambda value: F.exp(value - best)))
+
+    return _normalized(_once(scores, odds))

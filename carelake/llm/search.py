@@ -28,8 +28,6 @@ POINTS_PER_SCORE = 2**30
 BLOCK_DOCUMENTS = 16
 # A list with at least this share of a shard's documents is long: it gets block maxima and can be skipped.
 LONG_LIST_SHARE = 1 / 8
-# The lists before the pivot may promise this share of the threshold. With more, few documents can be ruled out.
-PIVOT_SHARE = 0.6
 # Each window of documents, and each wave of shards, is this many times all before it.
 GROWTH = 7
 
@@ -200,7 +198,7 @@ class _Shard:
         """The documents of blocks `start` to `stop` whose bound reaches the threshold, and their points."""
         window = slice(start * BLOCK_DOCUMENTS, stop * BLOCK_DOCUMENTS)
         # The lists before the pivot can't reach the threshold together, so only later ones propose documents.
-        pivot = np.searchsorted(np.cumsum(self.list_max[long]), PIVOT_SHARE * threshold)
+        pivot = np.searchsorted(np.cumsum(self.list_max[long]), threshold)
         skipped, read = long[:pivot], long[pivot:]
         known = in_short[window] + self.long_points[read, window].sum(axis=0)
         # A shallow move looks only at the skipped lists' block maxima. The deep move then reads their postings.

@@ -25,6 +25,11 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
+def column_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The `slices` of a single column."""
+    return (batch["text"] for batch in slices([pa.record_batch([texts], ["text"])]))
+
+
 def _filled(texts: Texts) -> pa.LargeStringArray:
     filled = texts.cast(pa.large_string()).fill_null("")
     return filled.combine_chunks() if isinstance(filled, pa.ChunkedArray) else filled

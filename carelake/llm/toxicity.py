@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from carelake.llm.arrays import count_values
 from carelake.llm.blocks import histogram
 from carelake.llm.frames import store, unwrap, wrap
-from carelake.llm.text import character_ngrams, fold, slices
+from carelake.llm.text import character_ngrams, column_slices, fold, slices
 
 NGRAM_SIZES = (3, 4, 5, 6, 7)
 FEATURE_BITS = 22
@@ -92,10 +92,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
         wanted, margins = _mask_of(model.features), [np.empty(0)]
-        for batch in slices([pa.record_batch([texts], ["text"])]):
-            owners, present = _present(batch["text"], wanted)
+        for part in column_slices(texts):
+            owners, present = _present(part, wanted)
             weights = model.weights[np.searchsorted(model.features, present)]
-            margins.append(model.intercept + np.bincount(owners, weights, len(batch)))
+            margins.append(model.intercept + np.bincount(owners, weights, len(part)))
         return pa.array(np.exp(-np.logaddexp(0, -np.concatenate(margins))))
 
     scored = wrap(documents, score=probability("text")).withColumn("predicted", F.expr("int(score >= 0.5)"))

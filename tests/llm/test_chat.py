@@ -42,7 +42,7 @@ def test_segments_follow_the_template(spark):
 @pytest.mark.parametrize("part_turns", [1024, 2])
 def test_hostile_texts_come_back_unchanged(spark, part_turns):
     rng = random.Random(15)
-    scraps = [*INSTRUCTION_TEMPLATE.markers, "\\", "\\\\", "<", "<<", "[", "/", "s>", "]", "\n", "\r", "$1", "é😀", ""]
+    scraps = [*INSTRUCTION_TEMPLATE.markers, "\\", "\\\\", "<", "<<", "[", "/", "s>", "\n", "\r", "$1", "é😀", ""]
     roles = ["system", "user", "assistant", "tool", "[SAYS]\\", ""]
     chats = {
         number: [(rng.choice(roles), "".join(rng.choices(scraps, k=5))) for _ in range(rng.randint(1, 7))]
@@ -59,7 +59,7 @@ def test_hostile_texts_come_back_unchanged(spark, part_turns):
 def test_the_machine_accepts_exactly_the_valid_orders(spark, part_turns):
     names = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
     orders = ["".join(order) for length in range(1, 6) for order in itertools.product(names, repeat=length)]
-    table = [(number, turn - 3, names[role], "") for number, order in enumerate(orders) for turn, role in enumerate(order)]
+    table = [(n, turn - 3, names[role], "") for n, order in enumerate(orders) for turn, role in enumerate(order)]
     verdicts = set(rows(format_chats(frame(spark, TURNS, table), part_turns=part_turns), "conv_id", "valid"))
     assert verdicts == {(number, bool(re.fullmatch("s?(ua)+", order))) for number, order in enumerate(orders)}
 

@@ -66,7 +66,8 @@ def test_markup_gives_text_and_declaration(spark):
 def test_odd_rows(spark, model):
     table = [
         (1, None, "de", None), (2, "", None, ""), (3, "123 !!!", "de", "::"), (4, "привет мир " * 20, "de", None),
-        (5, speech("de", 100_000), "xx", None), (None, speech("fr"), None, None), *[(6, speech("fr"), "de", None)] * 2,
+        (5, speech("de", 100_000), "xx", None), (None, speech("fr"), None, None),
+        *[(6, speech("fr"), "de", None)] * 2,
     ]
     df = with_clashing_columns(frame(spark, PAGES, table), "language", "host")
     assert rows(identify_languages(df, model), "doc_id", "text_language", "accepted") == [

@@ -38,7 +38,8 @@ def test_every_source_comes_within_one_document_of_its_target(spark, share):
     for source, target in reshared_targets(sizes, weights, share * sum(sizes.values())).items():
         own = [row for row in planned if row.source == source]
         rate = target / sizes[source]
-        assert [(row.source_size, row.target) for row in own] == [(sizes[source], pytest.approx(target))] * counts[source]
+        assert len(own) == counts[source]
+        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
         assert all(abs(row.copies - rate) < 1 and row.copies <= 3 for row in own)
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 1
         assert abs(sum(row.copies * row.size for row in own) - target) <= max(row.size for row in own)
@@ -55,7 +56,8 @@ def test_only_the_seed_changes_the_sample(spark, configure):
 
 
 def test_odd_rows(spark):
-    table = [(1, "void", None), (2, "void", " \n"), (None, None, "a b"), *[(3, "twice", "a")] * 2, (4, "z", "w " * 10**5)]
+    table = [(1, "void", None), (2, "void", " \n"), (None, None, "a b"), *[(3, "twice", "a")] * 2]
+    table.append((4, "z", "w " * 10**5))
     df = with_clashing_columns(frame(spark, "doc_id long, source string, text string", table), "copies", "offset")
     plan = plan_mix(df, {"void": 1, None: 1, "twice": 1})
     assert rows(plan, "doc_id", "size", "target", "copies", "offset") == [

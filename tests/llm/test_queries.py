@@ -34,7 +34,7 @@ def test_equal_texts_share_a_class(spark, folder, sql):
 
 def test_exactly_the_quoting_documents_are_contaminated(spark, folder, sql):
     found = rows(queries.benchmark_contamination(spark, folder), "doc_id", "explode(matches.item_id)")
-    assert found == sql("SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains(d.text, b.text) ORDER BY ALL")
+    assert found == sorted(sql("SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains(d.text, b.text)"))
 
 
 def test_toxicity_of_held_out_documents(spark):
@@ -56,7 +56,7 @@ def test_the_mix_is_as_large_as_the_corpus(spark, folder, sql):
 def test_every_text_is_in_a_shard(spark, folder, sql):
     layout = queries.shard_layout(spark, folder)
     texts = sql("SELECT doc_id, encode(text) FROM documents ORDER BY 1")
-    assert rows(layout, "doc_id", "size", "text_crc32") == [(doc, len(text) + 1, zlib.crc32(text)) for doc, text in texts]
+    assert rows(layout, "doc_id", "size", "text_crc32") == [(doc, len(raw) + 1, zlib.crc32(raw)) for doc, raw in texts]
     assert rows(layout.select("shard").distinct()) == [(shard,) for shard in range(16)]
 
 

@@ -43,7 +43,7 @@ def test_a_grid_is_cut_into_squares_whatever_its_scales(spark, tmp_path):
 
 def test_a_crowded_cell_is_split_and_partitioning_changes_nothing(spark, configure):
     df = spark.range(3000).selectExpr(
-        "id AS doc_id", "repeat('é', IF(id % 2 = 0, 9, int(id % 97))) AS text", "IF(id % 4 > 0, 'hot', string(id)) AS s"
+        "id AS doc_id", "repeat('é', IF(id % 2 = 0, 90, int(id % 9))) AS text", "IF(id % 4 > 0, 'a', string(id)) AS s"
     )
     sharded = hilbert_shards(df, ["s"], 16)
     assert_even_and_gapless(sharded, 16)

@@ -201,8 +201,13 @@ class _Shard:
         pivot = np.searchsorted(np.cumsum(self.list_max[long]), threshold)
         skipped, read = long[:pivot], long[pivot:]
         known = in_short[window] + self.long_points[read, window].sum(axis=0)
-        # A shallow move looks only at the skipped lists' block maxima. The deep move then reads their postings.
-        promised = np.repeat(self.block_max[skipped, start:stop].sum(axis=0), BLOCK_DOCUMENTS)
-        passing = np.flatnonzero(known + promised >= threshold)
-        documents = window.start + passing
-        return documents, known[passing] + self.long_points[skipped[:, None], documents].sum(axis=0)
+        # A shallow move looks only at the skipped lists' block maxima.
+        bounds = known + np.repeat(self.block_max[skipped, start:stop].sum(axis=0), BLOCK_DOCUMENTS)
+        documents = np.arange(window.start, window.stop)
+        # Deep moves put postings in the place of those maxima, rarer lists first, while the bound still holds.
+        for lists in (skipped[pivot // 2 :, None], skipped[: pivot // 2, None]):
+            passing = np.flatnonzero(bounds >= threshold)
+            documents = documents[passing]
+            slack = self.block_max[lists, documents // BLOCK_DOCUMENTS] - self.long_points[lists, documents]
+            bounds = bounds[passing] - slack.sum(axis=0)
+        return documents, bounds

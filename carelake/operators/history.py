@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from carelake.functions.dates import time_literal
 from carelake.functions.text import fingerprint
-from carelake.operators.joins import not_matching, union_all
+from carelake.operators.joins import union_all
 
 
 def with_row_hash(df: DataFrame, tracked: Sequence[str]) -> DataFrame:
@@ -42,8 +42,8 @@ def scd2_versions(observations: DataFrame, key: str) -> DataFrame:
     )
 
 
-def scd2_delta(history: DataFrame, observations: DataFrame, key: str, replayed: bool = False) -> DataFrame:
-    """The versions that new observations close, open or correct, to be upserted on key and `effective_from`.
+def scd2_continued(history: DataFrame, observations: DataFrame, key: str, replayed: bool = False) -> DataFrame:
+    """What new observations make of the history's current versions: those kept, closed, corrected and opened.
 
     An observation that differs from the key's current version replaces it if both have the same time. If it is
     older it fails the job, unless the observations may be `replayed`: then it is taken as merged already.
@@ -65,8 +65,7 @@ def scd2_delta(history: DataFrame, observations: DataFrame, key: str, replayed:
                      ELSE {too_old} END"""
         )
     )
-    changed = scd2_versions(timeline, key).where("NOT (_stored AND is_current)")
-    return changed.drop("_stored", "_current", "_corrected")
+    return scd2_versions(timeline.drop("_stored", "_current", "_corrected"), key)
 
 
 def scd2_initial(updates: DataFrame, tracked: Sequence[str], effective_ts: datetime) -> DataFrame:
@@ -80,8 +79,8 @@ def scd2_apply(
     history: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str], effective_ts: datetime
 ) -> DataFrame:
     """The history after merging in one row per key; keys absent from `updates` stay current."""
-    delta = scd2_delta(history, observed(updates, tracked, time_literal(effective_ts)), key)
-    return union_all(not_matching(history, delta, [key, "effective_from"]), delta)
+    continued = scd2_continued(history, observed(updates, tracked, time_literal(effective_ts)), key)
+    return union_all(history.where("NOT is_current"), continued)
 
 
 def scd2_changes(history: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

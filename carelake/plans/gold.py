@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.functions.amounts import rounded_mean, rounded_ratio, rounded_total, total
+from carelake.functions.amounts import rounded_mean, rounded_ratio, rounded_total
 from carelake.functions.dates import (
     SECONDS_PER_DAY,
     date_key,
@@ -20,7 +20,7 @@ from carelake.operators.grouping import aggregate
 from carelake.operators.history import current_rows
 from carelake.operators.joins import lookup
 from carelake.operators.sequences import with_next
-from carelake.schemas import STAR
+from carelake.schemas import SILVER, STAR
 
 CALENDAR_START = date(2010, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
@@ -32,6 +32,8 @@ ENCOUNTER_ORDER = ("start_ts", "encounter_id")
 # Age bands by the age at which each ends. Everyone else, unknown ages included, is in the oldest band.
 AGE_BANDS = {18: "0-17", 40: "18-39", 65: "40-64"}
 OLDEST_BAND = "65+"
+# The fact keeps every silver column that it is computed from, so a stored row can be computed again.
+FACT_INPUTS = [name for name in STAR["fact_encounters"].names if name in SILVER["encounters"].names]
 
 
 def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
@@ -148,7 +150,7 @@ def agg_cost_by_condition(conditions: DataFrame, fact: DataFrame) -> DataFrame:
     members = aggregate(
         condition_costs(conditions, fact).selectExpr("condition_desc", roles),
         ["condition_desc", "is_encounter", "id"],
-        cost=total("claim"),
+        cost="max(claim) * count(claim)",
         claims="count(claim)",
     )
     return aggregate(

@@ -1,24 +1,21 @@
 """Amending stored silver tables and the encounter fact, instead of rebuilding them."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from carelake.functions.dates import time_literal
+from carelake.functions.dates import as_utc, time_literal
 from carelake.operators.changes import row_changes
-from carelake.operators.history import observed, scd2_delta, scd2_versions
+from carelake.operators.history import observed, scd2_continued, scd2_versions
 from carelake.operators.joins import lookup, matching, not_matching, union_all
-from carelake.plans.gold import fact_encounters, of_class
+from carelake.plans.gold import FACT_INPUTS, fact_encounters, of_class
 from carelake.plans.silver import TRACKED_ADDRESS, accept_encounters, clean_patients
-from carelake.schemas import SILVER, STAR
-from carelake.sources.layouts import CURRENT_VERSIONS, STAYS
+from carelake.sources.layouts import CURRENT_VERSIONS, STAYS, closed_since
 from carelake.sources.scratch import materialize
 from carelake.sources.table import Table
 
 _KEY = ("encounter_id",)
-# The fact keeps every silver column it is computed from, so a stored row can be computed again.
-_FACT_INPUTS = [name for name in STAR["fact_encounters"].names if name in SILVER["encounters"].names]
 
 
 def merge_patients(history: Table, delivered: DataFrame, clock: datetime) -> None:
@@ -26,16 +23,17 @@ def merge_patients(history: Table, delivered: DataFrame, clock: datetime) -> Non
 
     A failed merge leaves the history as it was, and a repeated one adds nothing.
     """
-    merge_observations(history, observed(clean_patients(delivered), TRACKED_ADDRESS, time_literal(clock)))
+    observations = observed(clean_patients(delivered), TRACKED_ADDRESS, time_literal(clock))
+    merge_observations(history, observations, as_utc(clock).date())
 
 
-def merge_observations(history: Table, observations: DataFrame, replayed: bool = False) -> None:
-    """Store the `scd2_delta` of patient observations. Versions closed in earlier months are left unread."""
+def merge_observations(history: Table, observations: DataFrame, since: date, replayed: bool = False) -> None:
+    """Merge patient observations from the day `since` on. Versions closed in earlier months are left unread."""
     if not history.partitions():
         history.replace(scd2_versions(observations, "patient_id"))
         return
-    delta = materialize(scd2_delta(history.read(where=CURRENT_VERSIONS), observations, "patient_id", replayed))
-    history.upsert(delta, delta.select("patient_id", "effective_from"), history.partitions_of(delta))
+    continued = scd2_continued(history.read(where=CURRENT_VERSIONS), observations, "patient_id", replayed)
+    history.replace(union_all(history.read(where=closed_since(since)), continued), partitions=())
 
 
 @dataclass(frozen=True)
@@ -52,13 +50,13 @@ class FactChanges:
         Besides those encounters, only the stays of patients who gained, lost or changed a stay can differ,
         since a readmission flag depends on nothing else. Just these rows are computed again.
         """
-        incoming = accept_encounters(latest).select(*_FACT_INPUTS)
+        incoming = accept_encounters(latest).select(*FACT_INPUTS)
         resent = latest.selectExpr("id AS encounter_id")
         replaced = materialize(matching(fact.read(fact.partitions_of(fact.locate(resent))), resent, _KEY))
         patients = of_class(union_all(incoming, replaced), "inpatient").select("patient_id").distinct()
         their_stays = lookup(fact.read(where=STAYS), patients, "patient_id", "semi")
         other_stays = materialize(not_matching(their_stays, resent, _KEY))
-        recomputed = fact_encounters(incoming.unionByName(other_stays.select(*_FACT_INPUTS)))
+        recomputed = fact_encounters(incoming.unionByName(other_stays.select(*FACT_INPUTS)))
         return cls(fact, materialize(row_changes(replaced.unionByName(other_stays), recomputed, _KEY)))
 
     def side(self, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from carelake.sources.bronze import as_delivered, bronze_table
 from carelake.sources.deliveries import read_archived_summaries, read_delivered
 from carelake.sources.lake import Lake
 from carelake.sources.layouts import CURRENT_VERSIONS, STAYS, in_periods_of
+from carelake.sources.scratch import materialize
 
 # The day that the ready-made queries report on unless they are given one. It is fixed, so that results repeat.
 REPORTING_DATE = date(2026, 1, 1)
@@ -22,7 +23,10 @@ REPORTING_TIME = start_of_day(REPORTING_DATE)
 
 @dataclass(frozen=True)
 class DerivedWarehouse:
-    """Derives each table on demand from the archive of deliveries in `data_dir`, and stores nothing."""
+    """Derives each table on demand from the archive of deliveries in `data_dir`.
+
+    Readmission flags read their input more than once, so that is cleaned once and kept in scratch space.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -49,7 +53,7 @@ class DerivedWarehouse:
             case "dim_payer":
                 return self.silver("payers")
             case "fact_encounters":
-                return gold.fact_encounters(self.silver("encounters"))
+                return gold.fact_encounters(materialize(self.silver("encounters").select(*gold.FACT_INPUTS)))
             case "agg_readmission_30d":
                 return gold.agg_readmission_30d(self.stays("provider_id"))
             case "agg_cost_by_condition":
@@ -79,8 +83,8 @@ class DerivedWarehouse:
 
     def stays(self, *fields: str) -> DataFrame:
         """The fact's inpatient rows, with at least their times, length, flag and the named fields."""
-        encounters = self.encounters("stop_ts", "encounter_class", *fields)
-        return gold.with_stay_length(gold.readmission_flags(encounters))
+        stays = gold.of_class(self.encounters("stop_ts", "encounter_class", *fields), "inpatient")
+        return gold.with_stay_length(gold.readmission_flags(materialize(stays)))
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """How the tables that grow are partitioned, so that reads and upserts can leave most of them alone."""
 
+from datetime import date
+
 from carelake.functions.dates import utc_month, utc_year
 from carelake.functions.text import one_of
 
@@ -17,6 +19,11 @@ def in_periods_of(first_year: int, last_year: int) -> str:
     return one_of("_period", map(str, range(first_year - first_year % PERIOD_YEARS, last_year + 1, PERIOD_YEARS)))
 
 
+def closed_since(day: date) -> str:
+    """A partition filter for the versions that were closed in a day's month or later."""
+    return f"_closed >= '{day.isoformat()[:7]}' AND NOT {CURRENT_VERSIONS}"
+
+
 BY_PERIOD = {"_period": period("start_ts")}
 # Inpatient stays are few, and are all that readmission flags depend on.
 STAYS_APART = {"_stay": "encounter_class <=> 'inpatient'", **BY_PERIOD}

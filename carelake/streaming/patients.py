@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from carelake.plans.incremental import merge_observations
 from carelake.plans.silver import patient_observations
 from carelake.schemas import SILVER
+from carelake.sources.deliveries import load_dates
 from carelake.sources.layouts import BY_CLOSING_MONTH
 from carelake.streaming.live_table import LiveTable
 
@@ -19,4 +20,5 @@ class LivePatientHistory(LiveTable):
     layout = BY_CLOSING_MONTH
 
     def apply(self, batch: DataFrame) -> None:
-        merge_observations(self.table, patient_observations(batch), replayed=True)
+        if dates := load_dates(batch):
+            merge_observations(self.table, patient_observations(batch), dates[0], replayed=True)

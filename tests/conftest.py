@@ -16,11 +16,8 @@ def spark(tmp_path_factory):
         # Tests run many tiny jobs, so quick compilation pays more than fast code does.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from carelake.llm.arrays import count_values, offsets_of, run_starts
+from carelake.llm.arrays import count_values, mix, offsets_of, run_starts
 
 # The arrays made from this much text still fit in a processor's cache.
 SLICE_BYTES = 2**18
+# Words up to this size are hashed together, with array operations; the few longer ones one by one.
+LONG_WORD_BYTES = 48
 SPACE = ord(" ")
 
 Texts = pa.Array | pa.ChunkedArray
@@ -35,6 +37,13 @@ def _filled(texts: Texts) -> pa.LargeStringArray:
     return filled.combine_chunks() if isinstance(filled, pa.ChunkedArray) else filled
 
 
+def _utf8(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a newly computed column end to end, and each text's offset in them."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
 def fold(texts: Texts, digits: bool = True) -> pa.LargeStringArray:
     """Each text in lower case, as its runs of letters (and digits) with single spaces between them."""
     other_symbols = r"[^\x00-\x7F\pL\pM\pN]" if digits else r"[^\x00-\x7F\pL\pM]"
@@ -43,9 +52,8 @@ def fold(texts: Texts, digits: bool = True) -> pa.LargeStringArray:
     ascii_symbols = bytes(code if code > 127 or is_kept(chr(code)) else SPACE for code in range(256))
 
     # A pattern would match at every word, so ASCII symbols and runs of spaces are handled as bytes.
-    _, offsets, data = lowered.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(lowered) + 1)
-    data = np.frombuffer(data.to_pybytes().translate(ascii_symbols), np.uint8, offsets[-1])
+    data, offsets = _utf8(lowered)
+    data = np.frombuffer(data.tobytes().translate(ascii_symbols), np.uint8)
     surplus = data == SPACE
     surplus[1:] &= data[:-1] == SPACE
     offsets = offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
@@ -55,12 +63,24 @@ def fold(texts: Texts, digits: bool = True) -> pa.LargeStringArray:
 
 def hashed_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of every text, and each text's number of words. ASCII white space parts words."""
-    split = pc.ascii_split_whitespace(_filled(texts))
-    coded = split.flatten().dictionary_encode()
-    vocabulary = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[coded.indices.to_numpy()]
-    is_word = hashes != np.uint64(xxhash.xxh3_64_intdigest(b""))
-    return hashes[is_word], np.diff(offsets_of(is_word)[split.offsets.to_numpy()])
+    padding, nothing = (pa.scalar(text, pa.large_string()) for text in (" " * 8, ""))
+    data, offsets = _utf8(pc.binary_join_element_wise(_filled(texts), padding, nothing))
+    edges = np.flatnonzero(np.diff((data != SPACE) & ((data < 0x09) | (data > 0x0D)), prepend=False))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
+
+    def absorb(hashes: np.ndarray, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Mix in the next eight bytes of each word, or as many as it has left."""
+        return mix(hashes + (eights[places] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)))
+
+    hashes = absorb(sizes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), starts, sizes)
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, LONG_WORD_BYTES, 8):
+        hashes[longer] = absorb(hashes[longer], starts[longer] + done, sizes[longer] - done)
+        longer = longer[sizes[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + sizes[word]])
+    return hashes, np.diff(np.searchsorted(starts, offsets))
 
 
 def term_frequencies(terms: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

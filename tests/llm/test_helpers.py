@@ -7,7 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -23,6 +22,10 @@ from tests.support import frame, rows
 TEXTS = st.lists(st.none() | st.text("aBéÑ字7 \t\n\x0b.,_— 😀", max_size=12), max_size=6)
 
 
+def hash_of(word: str) -> int:
+    return hashed_words(pa.array([word]))[0].item()
+
+
 @given(TEXTS)
 @settings(deadline=None)
 def test_folding_keeps_runs_of_letters_and_digits(texts):
@@ -36,7 +39,12 @@ def test_words_are_parted_by_ascii_white_space(texts):
     words = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
     hashes, lengths = hashed_words(pa.array(texts, pa.string()))
     assert lengths.tolist() == list(map(len, words))
-    assert hashes.tolist() == [xxhash.xxh3_64_intdigest(word.encode()) for text in words for word in text]
+    assert hashes.tolist() == [hash_of(word) for text in words for word in text]
+
+
+def test_every_byte_of_a_word_of_any_length_changes_its_hash():
+    words = {"a" * before + odd + "a" * after for before in range(70) for after in range(70) for odd in "ab\0"}
+    assert len(set(hashed_words(pa.array([" ".join(words)]))[0])) == len(words)
 
 
 @given(TEXTS)
@@ -74,7 +82,7 @@ def test_every_block_learns_the_corpus_counts_of_its_keys(spark):
 
     blocks = Blocks.deal(documents(spark, texts), 0, "doc_id")
     found = blocks.with_totals(blocks.tally(count_words, buckets=5).answered(), listed, "key string, total long")
-    expected = Counter(str(xxhash.xxh3_64_intdigest(word.encode())) for text in texts[:60] for word in text.split())
+    expected = Counter(str(hash_of(word)) for text in texts[:60] for word in text.split())
     assert set(rows(found)) == set(expected.items())
 
 

@@ -1,9 +1,9 @@
 """From sketches to classes: the connected components of all pairs that share a band and prove similar.
 
 No pair is ever a row. Texts live in blocks of bounded size, near the texts that they resemble, and a bucket
-of any size is spread over as many blocks as it needs. In a first round each bucket's most typical text visits
-those blocks, which connects nearly everything. In a second, every text that is still outside its bucket's
-main class does so, which leaves no similar pair in two classes.
+of any size is spread over as many blocks as it needs. In a first round the most typical texts visit all
+blocks of their buckets, which connects nearly everything. In a second, every text that is still outside its
+bucket's main class does so, which leaves no similar pair in two classes.
 """
 
 import numpy as np
@@ -18,7 +18,7 @@ from carelake.operators.graph import connected_components
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import lookup, union_all
 
-# Sizes in shingles. Texts around one hub are cut into tiles, and tiles are dealt into blocks.
+# Sizes in shingles. Texts around one hub are cut into tiles, no larger than a mean block, for dealing into blocks.
 TEXT_OVERHEAD = 100
 TILE_SHINGLES = 50_000
 BLOCK_SHINGLES = 500_000
@@ -33,7 +33,7 @@ def similar_classes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         links = store(_links(sketches, members, blocks, similarity))
         return connected_components(links, "one", "other").toDF("label", "merged")
 
-    members = store(_bucket_members(sketches, blocks))
+    members = store(_bucket_members(sketches, blocks, min(TILE_SHINGLES, shingles // blocks + 1)))
     first = merges(members)
     unsettled = store(_unsettled(store(_relabelled(members, first))))
     classes = first.toDF("node", "label")
@@ -48,8 +48,11 @@ def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return lookup(rows, merges, "label").selectExpr(*columns)
 
 
-def _bucket_members(sketches: DataFrame, blocks: int) -> DataFrame:
-    """A row per `node` and `bucket` that it isn't alone in, with its `block`. The bucket's hub `travels`."""
+def _bucket_members(sketches: DataFrame, blocks: int, tile_shingles: int) -> DataFrame:
+    """A row per `node` and `bucket` that it isn't alone in, with its `block`.
+
+    A bucket's most typical text is its hub, and a text lives near the best hub of its buckets. Such a hub `travels`.
+    """
     entries = sketches.selectExpr("node", "shared", "length", "explode(bands) AS bucket")
     hubs = aggregate(entries, ["bucket"], hub="max(struct(shared, node))", texts="count(*)").where("texts > 1")
     nodes = store(
@@ -57,12 +60,16 @@ def _bucket_members(sketches: DataFrame, blocks: int) -> DataFrame:
             lookup(entries, hubs, "bucket", "inner"),
             ["node", "length"],
             home="max(hub).node",
-            buckets="collect_list(struct(bucket, node = hub.node AS travels))",
+            buckets="collect_list(struct(bucket, node = hub.node AS is_hub))",
         )
     )
-    homes = aggregate(nodes, ["home"], tiles=f"ceil(sum(length + {TEXT_OVERHEAD}) / {TILE_SHINGLES})")
+    homes = aggregate(nodes, ["home"], tiles=f"ceil(sum(length + {TEXT_OVERHEAD}) / {tile_shingles})")
     block = f"int((pmod(xxhash64(home), {blocks}) + pmod(xxhash64(node), tiles)) % {blocks})"
-    return lookup(nodes, homes, "home").selectExpr("node", "node AS label", f"{block} AS block", "inline(buckets)")
+    return (
+        lookup(lookup(nodes, homes, "home"), homes.selectExpr("home AS node", "tiles AS own_tiles"), "node")
+        .selectExpr("node", f"{block} AS block", "own_tiles", "inline(buckets)")
+        .selectExpr("node", "node AS label", "block", "bucket", "is_hub AND own_tiles IS NOT NULL AS travels")
+    )
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -78,8 +85,10 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 def _links(sketches: DataFrame, members: DataFrame, blocks: int, similarity: Similarity) -> DataFrame:
     """Links between labels, found by sending each traveller to every block that holds part of its bucket."""
-    destinations = members.select("bucket", "block").distinct()
-    visits = lookup(members.where("travels").drop("block"), destinations, "bucket", "inner")
+    spread = aggregate(members, ["bucket"], blocks="collect_set(block)")
+    trips = lookup(members.where("travels"), spread, "bucket", "inner")
+    routes = aggregate(trips, ["node", "label"], blocks="array_distinct(flatten(collect_list(blocks)))")
+    visits = routes.selectExpr("node", "label", "explode(blocks) AS block")
     seats = union_all(members.selectExpr("*", "true AS resident"), visits.selectExpr("*", "false AS resident"))
     seats = aggregate(seats, ["node", "label", "block"], resident="bool_or(resident)")
 

@@ -1,5 +1,7 @@
 """Graph algorithms on edge lists with text node ids. Intermediate results go to shared scratch space."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -10,13 +12,16 @@ from carelake.sources.scratch import materialize
 ITERATIONS_PER_WRITE = 5
 
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def connected_components(
+    edges: DataFrame, one_end: str, other_end: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Each `node` that is linked to a smaller one, with the least node of its `component`.
 
     Nodes that aren't listed are the least of their own. This alternates the large-star and small-star
-    steps of Kiveris et al. (2014), which shorten a chain by a constant factor each time.
+    steps of Kiveris et al. (2014), which shorten a chain by a constant factor each time. `store` keeps each
+    step's links, of which there are never more than edges.
     """
-    links = materialize(
+    links = store(
         edges.where(f"{one_end} != {other_end}").selectExpr(
             f"greatest({one_end}, {other_end}) AS node", f"least({one_end}, {other_end}) AS parent"
         )
@@ -24,7 +29,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     while True:
         progress = Observation()
         rewired = _small_star(_large_star(links)).observe(progress, F.expr("count_if(moved) AS moved"))
-        links = materialize(rewired.drop("moved"))
+        links = store(rewired.drop("moved"))
         if not progress.get.get("moved"):
             return links.withColumnRenamed("parent", "component")
 

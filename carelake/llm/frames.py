@@ -8,25 +8,33 @@ from pyspark.sql import functions as F
 from carelake.session import MAX_SHUFFLE_PARTITIONS
 from carelake.sources.scratch import materialize
 
+ROWS_PER_FILE = 100_000
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_OVERHEAD_BYTES = 64
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Materialize rows in shared scratch space, and have Spark free the shuffle files that went into them."""
+def store(df: DataFrame, rows: float | None = None) -> DataFrame:
+    """Materialize rows in shared scratch space, and have Spark free the shuffle files that went into them.
+
+    Given about how many narrow `rows` there are at most, it writes files to match. Otherwise a narrow table
+    would come out in as many tiny files as the texts need partitions.
+    """
     conf = df.sparkSession.conf
     before = conf.get(_DROP_SHUFFLE_FILES)
     conf.set(_DROP_SHUFFLE_FILES, True)
     try:
-        return materialize(df)
+        return materialize(df if rows is None else df.repartition(_parts(rows, ROWS_PER_FILE)))
     finally:
         conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def partitions_for(spark: SparkSession, total: float, per_partition: float) -> int:
     """Enough partitions for `total`, and at least the session's number of shuffle partitions."""
-    needed = min(int(total / per_partition) + 1, MAX_SHUFFLE_PARTITIONS)
-    return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(_parts(total, per_partition), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _parts(total: float, per_part: float) -> int:
+    return min(int(total / per_part) + 1, MAX_SHUFFLE_PARTITIONS)
 
 
 def in_batches(df: DataFrame, payload: str, max_bytes: int) -> Iterator[list[Row]]:

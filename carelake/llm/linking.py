@@ -6,6 +6,8 @@ blocks of their buckets, which connects nearly everything. In a second, every te
 bucket's main class does so, which leaves no similar pair in two classes.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,16 +28,17 @@ BLOCK_SHINGLES = 500_000
 
 def similar_classes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` of the stored sketches that has a smaller one in its class, with the least as its `label`."""
-    shingles = sketches.selectExpr(f"coalesce(sum(length + {TEXT_OVERHEAD}), 0)").first()[0]
+    texts, shingles = sketches.selectExpr("count(*)", f"coalesce(sum(length + {TEXT_OVERHEAD}), 0)").first()
+    entries = texts * similarity.bands
     blocks = partitions_for(sketches.sparkSession, shingles, BLOCK_SHINGLES)
 
     def merges(members: DataFrame) -> DataFrame:
-        links = store(_links(sketches, members, blocks, similarity))
-        return connected_components(links, "one", "other").toDF("label", "merged")
+        links = store(_links(sketches, members, blocks, similarity), texts)
+        return connected_components(links, "one", "other", partial(store, rows=texts)).toDF("label", "merged")
 
-    members = store(_bucket_members(sketches, blocks, min(TILE_SHINGLES, shingles // blocks + 1)))
+    members = store(_bucket_members(sketches, texts, blocks, min(TILE_SHINGLES, shingles // blocks + 1)), entries)
     first = merges(members)
-    unsettled = store(_unsettled(store(_relabelled(members, first))))
+    unsettled = store(_unsettled(store(_relabelled(members, first), entries)), entries)
     classes = first.toDF("node", "label")
     if unsettled.isEmpty():
         return classes
@@ -48,7 +51,7 @@ def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return lookup(rows, merges, "label").selectExpr(*columns)
 
 
-def _bucket_members(sketches: DataFrame, blocks: int, tile_shingles: int) -> DataFrame:
+def _bucket_members(sketches: DataFrame, texts: int, blocks: int, tile_shingles: int) -> DataFrame:
     """A row per `node` and `bucket` that it isn't alone in, with its `block`.
 
     A bucket's most typical text is its hub, and a text lives near the best hub of its buckets. Such a hub `travels`.
@@ -61,7 +64,8 @@ def _bucket_members(sketches: DataFrame, blocks: int, tile_shingles: int) -> Dat
             ["node", "length"],
             home="max(hub).node",
             buckets="collect_list(struct(bucket, node = hub.node AS is_hub))",
-        )
+        ),
+        texts,
     )
     homes = aggregate(nodes, ["home"], tiles=f"ceil(sum(length + {TEXT_OVERHEAD}) / {tile_shingles})")
     block = f"int((pmod(xxhash64(home), {blocks}) + pmod(xxhash64(node), tiles)) % {blocks})"

@@ -16,6 +16,9 @@ from carelake.llm.weighted_minhash import Similarity, sketch_texts
 from carelake.operators.grouping import aggregate
 from carelake.operators.joins import lookup, union_all
 
+# For sizing files: the sketches of so much text take about the room of one narrow row.
+TEXT_BYTES_PER_ROW = 1000
+
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: its `doc_id`, the least id of its class as `class_id`, `class_size` and `is_duplicate`.
@@ -54,16 +57,17 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     keyed = documents.select("doc_id", fingerprint("text").alias("node"), F.expr("coalesce(text, '') AS text"))
     rows = store(keyed.selectExpr("doc_id", "node", "octet_length(text) + 64 AS bytes"))
     first = "min(struct(doc_id IS NULL AS lacks_id, doc_id, node))"
-    texts = store(aggregate(rows, ["node", "bytes"], first=first, copies="count(*)"))
+    texts = store(aggregate(rows, ["node", "bytes"], first=first, copies="count(*)"), rows.count())
     count, total_bytes = texts.selectExpr("count(*)", "coalesce(sum(bytes * copies), 0)").first()
 
     # A marker follows the first row of each text into its block, so that dropping copies takes no second shuffle.
     markers = texts.selectExpr("first.doc_id", "node", "true AS is_first")
     dealt = Blocks.deal(union_all(keyed, markers), total_bytes, "doc_id", "node")
     distinct = aggregate(dealt.rows, ["block", "node"], text="max(text)", is_first="bool_or(is_first)")
-    sketches = store(sketch_texts(replace(dealt, rows=distinct.where("is_first")), count, similarity))
+    sketches = sketch_texts(replace(dealt, rows=distinct.where("is_first")), count, similarity)
+    sketches = store(sketches, total_bytes / TEXT_BYTES_PER_ROW)
 
     labelled = lookup(texts, similar_classes(sketches, similarity), "node")
-    labelled = store(labelled.selectExpr("node", "first", "copies", "coalesce(label, node) AS label"))
+    labelled = store(labelled.selectExpr("node", "first", "copies", "coalesce(label, node) AS label"), count)
     classes = aggregate(labelled, ["label"], original="min(first)", class_size="sum(copies)")
     return rows, lookup(labelled, classes, "label").select("node", "original", "class_size")

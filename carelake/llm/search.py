@@ -112,7 +112,8 @@ def _search_batch(index: SearchIndex, queries: list[Row], k: int, k1: float, b:
         stop = max(context.defaultParallelism, done * (1 + GROWTH))
         wave = index.shards.where(F.col("shard").between(done, stop - 1))
         hits = wave.mapInArrow(_shard_searcher(shared, to_beat, k, k1, b), HITS)
-        best = [store(union_all(hits, *best).withColumn("rank", F.row_number().over(ranking)).where(f"rank <= {k}"))]
+        ranked = union_all(hits, *best).withColumn("rank", F.row_number().over(ranking))
+        best = [store(ranked.where(f"rank <= {k}"), len(queries) * k)]
         if stop >= index.count:
             shared.destroy()
             return best[0]

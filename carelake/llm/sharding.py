@@ -11,6 +11,9 @@ from pyspark.sql.types import DataType, NumericType, TimestampType
 from carelake.llm.frames import store, unwrap, wrap
 from carelake.llm.ranges import Ranges, cuts_passed, sortable
 
+# About what a distinct value takes while it is ranked.
+KEY_BYTES = 100
+
 
 def hilbert_shards(documents: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8) -> DataFrame:
     """Every row with its `shard`, from 0, and its `slot` in the shard, from 0 without gaps.
@@ -34,15 +37,15 @@ def hilbert_shards(documents: DataFrame, dimensions: Sequence[str], shards: int,
         tie=F.concat(sortable(F.xxhash64("text")), sortable(F.xxhash64("doc_id"))),
     )
     outline = store(rows.drop("row"))
-    total, mean = outline.selectExpr("coalesce(sum(bytes), 1)", "coalesce(avg(bytes), 1)").first()
+    count, total = outline.selectExpr("greatest(count(*), 1)", "coalesce(sum(bytes), 1)").first()
 
     @F.arrow_udf("long")
     def curve_index(cells: pa.Array) -> pa.Array:
         return pa.array(hilbert_index(cells.flatten().to_numpy().reshape(-1, len(dimensions)), bits))
 
-    position = F.concat(sortable(curve_index(_cells(outline, len(dimensions), bits))), "tie")
+    position = F.concat(sortable(curve_index(_cells(outline, count, len(dimensions), bits))), "tie")
     lined_up = store(outline.select("bytes", "rows", position.alias("position")))
-    ranges = Ranges.of(lined_up, total, weight=f"int(ceil(bytes / {mean}D))")
+    ranges = Ranges.of(lined_up, total, weight=f"int(ceil(bytes / {total / count}D))")
     shard = F.expr(f"int(CAST(2 * bytes_before + bytes AS DECIMAL(20)) * {shards} DIV {2 * total})")
 
     def cut(df: DataFrame) -> DataFrame:
@@ -96,13 +99,12 @@ def _sort_key(name: str, kind: DataType) -> Column:
     return F.when(value.isNull(), "0").otherwise(F.concat(F.lit("1"), key))
 
 
-def _cells(outline: DataFrame, dimensions: int, bits: int) -> Column:
+def _cells(outline: DataFrame, rows: int, dimensions: int, bits: int) -> Column:
     """A row's level in each dimension: the middle rank of its value, scaled. A row per level is fetched."""
     counted = outline.select(F.posexplode("keys").alias("dimension", "key")).groupBy("dimension", "key").count()
-    values = store(counted.withColumn("position", F.concat(sortable(F.col("dimension")), "key")))
-    distinct, rows = values.selectExpr("count(*)", f"coalesce(sum(count) DIV {dimensions}, 1)").first()
+    values = store(counted.withColumn("position", F.concat(sortable(F.col("dimension")), "key")), rows)
     steps = (
-        Ranges.of(values, distinct * 100)
+        Ranges.of(values, values.count() * KEY_BYTES)
         .sums_before(values, ["count"], ["dimension"])
         .groupBy("dimension", F.expr(f"floor((count_before + count / 2) / {rows} * {2**bits}) AS level"))
         .agg(F.min("key").alias("key"))

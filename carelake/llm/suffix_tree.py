@@ -73,7 +73,8 @@ def train_suffix_tree(
     measures = ["occurrences", "types", *_GAINS]
     schema = ", ".join(["node long", *(f"{name} double" for name in measures)])
     evidence = blocks.with_totals(answers.where(f"block != {NO_BLOCK}"), weigh, schema)
-    sums = store(evidence.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures))).toArrow()
+    added = evidence.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures))
+    sums = store(added, len(contexts)).toArrow()
     table = np.zeros((len(measures), len(contexts)))
     table[:, sums["node"].to_numpy()] = [sums[name].to_numpy() for name in measures]
     occurrences, types, gains = table[0], table[1], table[2:]
@@ -199,9 +200,9 @@ def _frequent_contexts(blocks: Blocks, max_depth: int, min_frequency: float) ->
         return pa.concat_tables(reports)
 
     reported = blocks.apply(report, "context long, suffix long, count long")
-    sums = store(reported.groupBy("context", "suffix").agg(F.sum("count").alias("count")))
-    tokens = sums.selectExpr("coalesce(max(count), 0)").first()[0]
-    frequent = sums.where(f"count >= {tokens * min_frequency / 2}D AND context != {ROOT}").toArrow()
+    sums = reported.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+    enough = F.col("count") >= sums.agg(F.max("count")).scalar() * min_frequency / 2
+    frequent = store(sums.where(enough), max_depth / min_frequency).where(f"context != {ROOT}").toArrow()
     contexts, suffixes = (np.append(frequent[name].to_numpy(), ROOT).view(np.uint64) for name in ("context", "suffix"))
     order = np.argsort(contexts)
     return contexts[order], suffixes[order]

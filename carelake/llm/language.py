@@ -160,7 +160,7 @@ def _evidence(documents: DataFrame, model: LanguageModel, row_id: Column) -> Dat
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * (len(shared.value) + 1)
         return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0), *(part.ravel() for part in parts)]))
 
-    lang, url = (F.col(name) if name in documents.columns else F.lit(None).cast("string") for name in ("lang", "url"))
+    lang, url = (F.expr(f"string({name if name in documents.columns else 'NULL'})") for name in ("lang", "url"))
     host = F.lower(F.regexp_extract(url, r"^\s*(?:\w+:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])", 1))
     declared = F.array_position(F.lit(list(model.languages)).cast("array<string>"), _primary_tag(lang))
     return (

@@ -49,6 +49,10 @@ def _deliveries(spark: SparkSession, options: argparse.Namespace, run_date: date
     return read_archive(spark, options.archive) if options.archive else None
 
 
+def _create(options: argparse.Namespace) -> None:
+    Lake.create(build_session(), options.lake, options.period_months)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     lake = Lake(_session_for(f"{options.lake}/bronze", options.exports, options.archive), options.lake)
     run_date = None if options.all_dates else options.run_date or datetime.now(UTC).date()
@@ -96,6 +100,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carelake", description="A warehouse for encounters and claims.")
     commands = parser.add_subparsers(required=True)
 
+    command = commands.add_parser("create", help="start a large lake, with shorter partitions than the default")
+    command.set_defaults(run=_create)
+    command.add_argument("lake")
+    command.add_argument("--period-months", type=int, default=1, help="the months per partition; 1 by default")
+
     command = commands.add_parser("refresh", help="land, ingest, clean, model and summarise")
     command.set_defaults(run=_refresh)
     command.add_argument("lake")

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from carelake.functions.dates import utc_month
+from carelake.functions.text import one_of
 from carelake.operators.quality import require_present
 from carelake.plans import gold, silver
 from carelake.plans.incremental import FactChanges, merge_patients
@@ -60,8 +61,10 @@ def amend_gold(lake: Lake, load_id: str, as_of: date) -> None:
     changes = FactChanges.of(fact, _latest_encounters(lake, load_id))
 
     months = changes.touched().selectExpr(f"{utc_month('start_ts')} AS month").distinct()
-    periods = changes.preview(fact.read(fact.partitions_of(changes.touched())))
-    in_months = periods.selectExpr("*", f"{utc_month('start_ts')} AS month").join(months, "month", "left_semi")
+    # A month is counted from all its classes, so from both of its period's partitions even if one is untouched.
+    periods = {partition.rpartition("_period=")[2] for partition in fact.partitions_of(changes.touched())}
+    in_periods = changes.preview(fact.read(where=one_of("_period", periods)))
+    in_months = in_periods.selectExpr("*", f"{utc_month('start_ts')} AS month").join(months, "month", "left_semi")
     utilization = lake.table("gold", "agg_utilization_monthly")
     utilization.upsert(gold.agg_utilization_monthly(in_months.drop("month")), months, utilization.partitions())
     conditions = warehouse.silver("conditions")

@@ -13,7 +13,7 @@ from carelake.schemas import STAR
 from carelake.sources.bronze import as_delivered, bronze_table
 from carelake.sources.deliveries import read_archived_summaries, read_delivered
 from carelake.sources.lake import Lake
-from carelake.sources.layouts import CURRENT_VERSIONS, STAYS, in_periods_of
+from carelake.sources.layouts import CURRENT_VERSIONS, STAYS
 from carelake.sources.scratch import materialize
 
 # The day that the ready-made queries report on unless they are given one. It is fixed, so that results repeat.
@@ -25,7 +25,7 @@ REPORTING_TIME = start_of_day(REPORTING_DATE)
 class DerivedWarehouse:
     """Derives each table on demand from the archive of deliveries in `data_dir`.
 
-    Readmission flags read their input more than once, so that is cleaned once and kept in scratch space.
+    The fact reads its input in several branches, so that input is cleaned once and kept in scratch space.
     """
 
     spark: SparkSession
@@ -83,8 +83,8 @@ class DerivedWarehouse:
 
     def stays(self, *fields: str) -> DataFrame:
         """The fact's inpatient rows, with at least their times, length, flag and the named fields."""
-        stays = gold.of_class(self.encounters("stop_ts", "encounter_class", *fields), "inpatient")
-        return gold.with_stay_length(gold.readmission_flags(materialize(stays)))
+        encounters = self.encounters("stop_ts", "encounter_class", *fields)
+        return gold.with_stay_length(gold.readmission_flags(encounters))
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,8 @@ class StoredWarehouse:
     def facts_of(self, first_year: int, last_year: int) -> DataFrame:
         """The facts that start in a range of years, from the partitions that hold them."""
         years = f"start_date_key >= {first_year}0101 AND start_date_key <= {last_year}1231"
-        return self.lake.read_table("gold", "fact_encounters", f"{in_periods_of(first_year, last_year)} AND {years}")
+        periods = self.lake.periods.holding(first_year, last_year)
+        return self.lake.read_table("gold", "fact_encounters", f"{periods} AND {years}")
 
     def current_patients(self) -> DataFrame:
         """Each patient's open version."""

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.functions.dates import utc_day
 from carelake.schemas import GOLD, SILVER
 from carelake.session import concurrently
 from carelake.sources import files, layouts
@@ -13,13 +14,22 @@ from carelake.sources.scratch import scratch_folder
 from carelake.sources.table import Table
 
 _DECLARED = {"silver": SILVER, "gold": GOLD}
-# Partitions, and the order within files. Sorting takes no shuffle, and lets a filter on class or date skip pages.
-_LAYOUTS = {
-    ("silver", "patients"): (layouts.BY_CLOSING_MONTH,),
-    ("silver", "encounters"): (layouts.BY_PERIOD, ["encounter_class", "start_ts"]),
-    ("silver", "procedures"): (layouts.BY_INGESTION,),
-    ("gold", "fact_encounters"): (layouts.STAYS_APART, ["encounter_class", "start_date_key"]),
-}
+_PERIOD_SETTING = "period_months="
+
+
+def _layouts(periods: layouts.Periods) -> dict[tuple[str, str], dict]:
+    """Partitions, and the order within files, which lets a filter on class or date skip row groups."""
+    by_start = periods.layout(utc_day("start_ts"))
+    return {
+        ("silver", "patients"): {"layout": layouts.BY_CLOSING_MONTH},
+        ("silver", "encounters"): {"layout": by_start, "clustered_by": ["encounter_class", "start_ts"]},
+        ("silver", "conditions"): {"layout": periods.layout("start_date"), "clustered_by": ["start_date"]},
+        ("silver", "procedures"): {"layout": layouts.BY_INGESTION},
+        ("gold", "fact_encounters"): {
+            "layout": layouts.STAYS_APART | by_start,
+            "clustered_by": ["encounter_class", "start_date_key"],
+        },
+    }
 
 
 @dataclass(frozen=True)
@@ -34,6 +44,21 @@ class Lake:
         """A new, empty lake in shared scratch space."""
         return cls(spark, scratch_folder(spark, "lake"))
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, period_months: int) -> "Lake":
+        """A new lake that partitions encounters and diagnoses into periods of its own length, for good."""
+        lake = cls(spark, root)
+        if period_months < 1 or files.find(spark, lake.path(f"{{silver,gold,{_PERIOD_SETTING}*}}")):
+            raise ValueError("A period has at least one month, and can be chosen only for a new lake.")
+        files.create(spark, lake.path(f"{_PERIOD_SETTING}{period_months}"))
+        return lake
+
+    @property
+    def periods(self) -> layouts.Periods:
+        """The periods that the lake was created with, or else the default ones."""
+        settings = files.find(self.spark, self.path(f"{_PERIOD_SETTING}*"))
+        return layouts.Periods(*(int(setting.rpartition("=")[2]) for setting in settings))
+
     def path(self, *parts: str) -> str:
         """The location of a zone, or of a table in it."""
         return "/".join([self.root.rstrip("/"), *parts])
@@ -41,7 +66,7 @@ class Lake:
     def table(self, zone: str, name: str) -> Table:
         """A table outside landing and bronze, with its declared schema and layout if it has them."""
         schema = _DECLARED.get(zone, {}).get(name)
-        return Table(self.spark, self.path(zone, name), schema, *_LAYOUTS.get((zone, name), ()))
+        return Table(self.spark, self.path(zone, name), schema, **_layouts(self.periods).get((zone, name), {}))
 
     @property
     def patient_history(self) -> Table:

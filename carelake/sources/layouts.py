@@ -1,35 +1,42 @@
 """How the tables that grow are partitioned, so that reads and upserts can leave most of them alone."""
 
+from dataclasses import dataclass
 from datetime import date
 
-from carelake.functions.dates import utc_month, utc_year
-from carelake.functions.text import one_of
+from carelake.functions.dates import date_literal, utc_month
 
-# Files are also sorted by time, so a narrower filter skips row groups within a period.
-PERIOD_YEARS = 5
+# Inpatient stays are few, and are all that readmission flags depend on.
+STAYS_APART = {"_stay": "encounter_class <=> 'inpatient'"}
+STAYS = "_stay = 'true'"
+# Closed versions never change again.
+BY_CLOSING_MONTH = {"_closed": f"coalesce({utc_month('effective_to')}, 'never')"}
+CURRENT_VERSIONS = "_closed = 'never'"
+# For rows without a key. Those from bronze bring the id of their ingestion along.
+BY_INGESTION = {"_load": "'all'"}
 
 
-def period(instant: str) -> str:
-    """The first year of the period in which an instant falls."""
-    return f"{utc_year(instant)} DIV {PERIOD_YEARS} * {PERIOD_YEARS}"
+def closed_since(day: date) -> str:
+    """A partition filter for the versions that were closed in a day's month or later."""
+    return f"_closed >= '{day.isoformat()[:7]}' AND NOT {CURRENT_VERSIONS}"
 
 
-def in_periods_of(first_year: int, last_year: int) -> str:
-    """A partition filter for the periods that hold a range of years."""
-    return one_of("_period", map(str, range(first_year - first_year % PERIOD_YEARS, last_year + 1, PERIOD_YEARS)))
+@dataclass(frozen=True)
+class Periods:
+    """Time in partitions of so many `months`, each named yyyyMM after its first.
 
+    Shorter periods let an upsert rewrite less, in more files.
+    """
 
-def closed_since(day: date) -> str:
-    """A partition filter for the versions that were closed in a day's month or later."""
-    return f"_closed >= '{day.isoformat()[:7]}' AND NOT {CURRENT_VERSIONS}"
+    months: int = 12
 
+    def layout(self, day: str) -> dict[str, str]:
+        """Partitions by the period in which a day falls."""
+        return {"_period": self._name(day)}
 
-BY_PERIOD = {"_period": period("start_ts")}
-# Inpatient stays are few, and are all that readmission flags depend on.
-STAYS_APART = {"_stay": "encounter_class <=> 'inpatient'", **BY_PERIOD}
-STAYS = "_stay = 'true'"
-# Closed versions never change again.
-BY_CLOSING_MONTH = {"_closed": f"coalesce({utc_month('effective_to')}, 'never')"}
-CURRENT_VERSIONS = "_closed = 'never'"
-# For rows without a key. Those from bronze bring the id of their ingestion along.
-BY_INGESTION = {"_load": "'all'"}
+    def holding(self, first_year: int, last_year: int) -> str:
+        """A partition filter for the periods that hold a range of years."""
+        return f"try_cast(_period AS INT) BETWEEN {self._name(date_literal(date(first_year, 1, 1)))} AND {last_year}12"
+
+    def _name(self, day: str) -> str:
+        first = f"((year({day}) * 12 + month({day}) - 1) DIV {self.months} * {self.months})"
+        return f"({first} DIV 12 * 100 + {first} % 12 + 1)"

@@ -17,6 +17,7 @@ from carelake.sources.table import Table
 from carelake.streaming.live_table import LiveTable
 
 _BY_YEAR = {"_year": utc_year("start_ts")}
+_BY_PATIENT = ("patient_id",)
 
 
 def _silver_fields(*names: str) -> StructType:
@@ -56,6 +57,7 @@ class LiveEncounters(_FromEncounters):
 
     schema = SILVER["encounters"]
     layout = _BY_YEAR
+    clustered_by = _BY_PATIENT
 
     def apply(self, batch: DataFrame) -> None:
         batch = materialize(batch)
@@ -74,11 +76,12 @@ class LiveReadmissions(_FromEncounters):
         gap_days=INT,
     )
     layout = _BY_YEAR
+    clustered_by = _BY_PATIENT
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fields = _silver_fields("provider_id", "stop_ts", "encounter_class")
-        self.stays = Table(spark, f"{folder}/stays", fields, _BY_YEAR)
+        self.stays = Table(spark, f"{folder}/stays", fields, _BY_YEAR, _BY_PATIENT)
 
     def apply(self, batch: DataFrame) -> None:
         revised = materialize(batch.where("was_stay"))
@@ -104,7 +107,7 @@ class LiveUtilization(_FromEncounters):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fields = _silver_fields("stop_ts", "encounter_class", "total_claim_cost")
-        self.members = Table(spark, f"{folder}/members", fields, _BY_YEAR)
+        self.members = Table(spark, f"{folder}/members", fields, _BY_YEAR, _BY_PATIENT)
 
     def apply(self, batch: DataFrame) -> None:
         batch = materialize(batch)

@@ -1,7 +1,7 @@
 """What all tables kept by a stream have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,10 +25,11 @@ class LiveTable(ABC):
 
     schema: StructType
     layout: Mapping[str, str] = WHOLE
+    clustered_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = Table(spark, f"{folder}/table", self.schema, self.layout)
+        self.table = Table(spark, f"{folder}/table", self.schema, self.layout, self.clustered_by)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Work to do on the stream before it is cut into batches."""

@@ -35,7 +35,8 @@ def delivered_rows(archive):
     return {name: [{key: cell or None for key, cell in row.items()} for row in tables[name]] for name in tables}
 
 
-def test_amending_reads_only_the_new_load_and_equals_a_rebuild(spark, lake, tmp_path, monkeypatch):
+def test_amending_reads_only_the_new_load_and_equals_a_rebuild(spark, tmp_path, monkeypatch):
+    lake = Lake.create(spark, str(tmp_path / "monthly"), period_months=1)
     newer = {"ingest_date": DAY_2}
     first = archive_of(
         spark,
@@ -46,6 +47,7 @@ def test_amending_reads_only_the_new_load_and_equals_a_rebuild(spark, lake, tmp_
         procedures=[{"encounter": "stay"}, {"encounter": "stay", **newer}],
         encounters=[
             encounter("stay", "p", "2019-12-20", "2019-12-21", total_claim_cost="10"),
+            encounter("same month", "q", "2019-12-01", kind="wellness"),
             encounter("voided", "q", "2011-01-01", kind="wellness"),
             encounter("voided", "q", "void", **newer),
             encounter("return", "p", "2020-01-05", "2020-01-06", **newer),

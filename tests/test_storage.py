@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from carelake.schemas import INT, TEXT, record
+from carelake.sources.lake import Lake
 from carelake.sources.scratch import materialize, scratch_folder
 from carelake.sources.table import Table
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, at, frame, rows
 
 
 @pytest.fixture
@@ -66,6 +67,18 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, table):
     assert rows(table.read()) == [("a", 1), ("b", 11)]
 
 
+def test_a_lake_keeps_the_period_that_it_was_created_with(spark, tmp_path):
+    starts = [at(day) for day in ("2023-12-31 23:59", "2024-01-01", "2024-12-31 23:59", "2025-01-01")]
+    Lake.create(spark, str(tmp_path), period_months=3)
+    lake = Lake(spark, str(tmp_path))
+    table = lake.table("silver", "encounters")
+    table.replace(frame(spark, "start_ts timestamp, encounter_class string", [(start, None) for start in starts]))
+    assert table.partitions() == {f"_period={month}" for month in (202310, 202401, 202410, 202501)}
+    assert rows(table.read(where=lake.periods.holding(2024, 2024)), "start_ts") == [(starts[1],), (starts[2],)]
+    with pytest.raises(ValueError, match="only for a new lake"):
+        Lake.create(spark, str(tmp_path), period_months=1)
+
+
 def test_a_missing_table_of_a_lake_is_an_error(lake):
     with pytest.raises(FileNotFoundError, match="gold.dim_payer"):
         lake.read_table("gold", "dim_payer")

@@ -155,7 +155,8 @@ def test_an_encounter_gets_the_address_of_its_time(run):
     moves = [{"id": "p", "city": "old"}, {"id": "p", "city": "new", "ingest_date": DAY_2}]
     starts = [("p", "2024-01-01"), ("p", "2025-01-31 23:59:59"), ("p", "2025-02-01"), ("unknown", "2025-02-01")]
     visits = [encounter(str(number), *start) for number, start in enumerate(starts)]
-    found = run(queries.encounter_address_as_of, "encounter_id", "match_kind", "city", patients=moves, encounters=visits)
+    columns = ("encounter_id", "match_kind", "city")
+    found = run(queries.encounter_address_as_of, *columns, patients=moves, encounters=visits)
     assert found == [("0", "earliest", "Old"), ("1", "valid", "Old"), ("2", "valid", "New"), ("3", "none", None)]
 
 

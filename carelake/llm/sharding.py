@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, TimestampType
 
+from carelake.llm.arrays import offsets_of
 from carelake.llm.frames import store, unwrap, wrap
 from carelake.llm.ranges import Ranges, cuts_passed, sortable
 
@@ -57,11 +58,17 @@ def hilbert_shards(documents: DataFrame, dimensions: Sequence[str], shards: int,
     return unwrap(placed.withColumn("slot", F.col("rows_before") - first_row), ["shard", "slot"])
 
 
-def write_shards(sharded: DataFrame, path: str, shards: int) -> None:
-    """Write one Parquet file per shard, in slot order, under a new folder. Its statistics let readers skip it."""
-    sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot").write.parquet(
-        path, partitionBy="shard"
-    )
+def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write a folder per shard under a new `path`, in Parquet files of `rows_per_file` consecutive slots.
+
+    Each file has a task of its own, however large a shard is. It is a shorter run of the same curve, so its
+    statistics let readers skip parts of a shard too. Only each shard's last slot is fetched.
+    """
+    last_slots = dict(sharded.groupBy("shard").agg(F.max("slot")).collect())
+    files = [last_slots.get(shard, 0) // rows_per_file + 1 for shard in range(max(last_slots, default=0) + 1)]
+    file = F.get(_longs(offsets_of(files)), "shard") + F.expr(f"slot DIV {rows_per_file}")
+    dealt = sharded.repartitionById(sum(files), file.cast("int"))
+    dealt.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
 def shard_manifest(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:

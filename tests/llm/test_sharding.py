@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from carelake.llm.sharding import hilbert_index, hilbert_shards, shard_manifest, write_shards
@@ -33,7 +34,7 @@ def test_a_grid_is_cut_into_squares_whatever_its_scales(spark, tmp_path):
     grid = spark.range(1024).selectExpr(
         "id AS doc_id", "'text' AS text", "pow(id % 32 - 9, 5) AS x", "date_add(DATE '2024-01-01', int(id / 32)) AS day"
     )
-    write_shards(hilbert_shards(grid, ["x", "day"], 16), str(tmp_path / "shards"), 16)
+    write_shards(hilbert_shards(grid, ["x", "day"], 16), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
     manifest = shard_manifest(stored, ["x", "day"]).collect()
     assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == 16 and {shard.rows for shard in manifest} == {64}
@@ -41,6 +42,16 @@ def test_a_grid_is_cut_into_squares_whatever_its_scales(spark, tmp_path):
     assert sum(shard.least.day <= date(2024, 1, 20) <= shard.greatest.day for shard in manifest) == 4
 
 
+def test_a_large_shard_is_written_as_runs_of_slots(spark, tmp_path):
+    sharded = spark.range(260).selectExpr("IF(id < 250, 0, 2) AS shard", "id % 250 AS slot").repartition(4)
+    write_shards(sharded, str(tmp_path / "shards"), rows_per_file=100)
+    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    runs = [range(100), range(100, 200), range(200, 250), range(10)]
+    assert [pq.read_table(file)["slot"].to_pylist() for file in files] == list(map(list, runs))
+    write_shards(sharded.limit(0), str(tmp_path / "empty"))
+    assert not list(tmp_path.glob("empty/shard=*"))
+
+
 def test_a_crowded_cell_is_split_and_partitioning_changes_nothing(spark, configure):
     df = spark.range(3000).selectExpr(
         "id AS doc_id", "repeat('é', IF(id % 2 = 0, 90, int(id % 9))) AS text", "IF(id % 4 > 0, 'a', string(id)) AS s"

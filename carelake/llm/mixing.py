@@ -1,8 +1,9 @@
 """Mixing sources to target weights by systematic sampling, with built-in functions only."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.frames import fingerprint, store, unwrap, word_count, wrap
@@ -12,6 +13,7 @@ from carelake.operators.joins import lookup
 # Expected copies are whole numbers of this fraction of a copy, so their sums are exact in any order.
 COPY = 10**12
 BYTES_PER_WORD = 8
+BYTES_PER_SOURCE = 200
 
 # A weight by source name, or a cycle of weights that is dealt to the sources in code point order, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -60,52 +62,57 @@ def _with_copies(
         size=F.greatest((word_count() if size is None else size).cast("long"), F.lit(0)),
         lot=F.xxhash64(F.lit(seed), "doc_id"),
     )
+    values = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not values or not all(0 <= value < math.inf for value in (*values, share, max_copies)):
+        raise ValueError("There must be a weight, and weights, share and max_copies must be finite and not negative.")
+
     outline = store(rows.drop("row"))
-    sizes = outline.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
-    sources = store(
-        _with_targets(sizes.withColumn("weight", _weight(weights)), share, max_copies).selectExpr(
-            "source_key",
-            "source_size",
-            "target",
-            f"CAST(coalesce(try_divide(target, source_size), 0) * {COPY} AS DECIMAL(24)) AS expected",
-            f"pmod(xxhash64({seed}, source_key), {COPY}) AS offset",
-        )
+    sizes = store(outline.groupBy("source", "source_key").agg(F.sum("size").alias("source_size")))
+    count, words = sizes.selectExpr("count(*)", "coalesce(sum(source_size), 0)").first()
+    sources = _with_targets(_with_weights(sizes, count, weights), share * words, max_copies).selectExpr(
+        "source_key",
+        "source_size",
+        "target",
+        f"CAST(coalesce(try_divide(target, source_size), 0) * {COPY} AS DECIMAL(24)) AS expected",
+        f"pmod(xxhash64({seed}, source_key), {COPY}) AS offset",
     )
 
     def lined_up(df: DataFrame) -> DataFrame:
         position = F.concat("source_key", sortable(F.col("size")), sortable(F.col("lot")))
         return lookup(df, sources, "source_key").withColumn("position", position)
 
-    words = sources.selectExpr("coalesce(sum(source_size), 0)").first()[0]
     ranges = Ranges.of(store(lined_up(outline)), words * BYTES_PER_WORD)
     crossed = f"int((offset + expected_before + expected) DIV {COPY} - (offset + expected_before) DIV {COPY})"
     return ranges.sums_before(lined_up(rows), ["expected"], ["source_key"]).withColumn("copies", F.expr(crossed))
 
 
-def _weight(weights: Weights) -> Column:
-    values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not values or min(values) < 0:
-        raise ValueError("There must be at least one weight, and no negative one.")
+def _with_weights(sources: DataFrame, count: int, weights: Weights) -> DataFrame:
+    """Add the `weight` of each of `count` stored sources. A cycle is dealt by ranks that are summed range by range."""
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in values]), place % len(values))
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    lined_up = sources.selectExpr("*", "coalesce('0' || hex(string(source)), '1') AS position", "1 AS sources")
+    ranked = Ranges.of(lined_up, count * BYTES_PER_SOURCE).sums_before(lined_up, ["sources"])
+    dealt = F.get(F.lit([float(weight) for weight in weights]), (F.col("sources_before") % len(weights)).cast("int"))
+    return store(ranked.select("source_key", "source_size", dealt.alias("weight")), count)
 
 
-def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """Fill all sources to one level per unit of weight, each up to its limit. The windows see a row per source.
+def _with_targets(sources: DataFrame, total: float, max_copies: int) -> DataFrame:
+    """Add the `target`: all sources are filled to one level per unit of weight, each up to its limit.
 
-    Supposing that the first few sources to run out are full gives a level for the rest. Each wrong guess gives
-    too low a level, so the true one is the highest.
+    Every pass shares what the full sources leave of `total` among the others, and fetches one row per distinct
+    weight. It at least halves the excess or the weight that is still open, so there are few passes.
     """
-    by_room = "ORDER BY try_divide(most, weight) NULLS FIRST, source_key ROWS BETWEEN"
-    in_full_sources = f"sum(most) OVER ({by_room} UNBOUNDED PRECEDING AND CURRENT ROW) - most"
-    their_weight = f"sum(weight) OVER ({by_room} UNBOUNDED PRECEDING AND CURRENT ROW) - weight"
-    level = f"""try_divide({share}D * sum(source_size) OVER () - ({in_full_sources}),
-                           sum(weight) OVER () - ({their_weight}))"""
-    return (
-        sources.selectExpr("*", f"IF(weight > 0, {max_copies}D * source_size, 0) AS most")
-        .selectExpr("*", f"{level} AS level")
-        .selectExpr("*", "least(most, weight * max(level) OVER ()) AS target")
-    )
+    most, weight = F.col("source_size") * max_copies, F.col("weight")
+
+    def reshared(level: float) -> float:
+        is_full = most <= weight * level
+        by_weight = sources.where(weight > 0).groupBy(weight)
+        groups = by_weight.agg(F.count_if(~is_full).alias("open"), F.sum(F.when(is_full, most)).alias("full")).collect()
+        open_weight = math.fsum(group.weight * group.open for group in groups)
+        return (total - sum(group.full or 0 for group in groups)) / open_weight if open_weight else math.inf
+
+    level = 0.0
+    while (raised := reshared(level)) > level:
+        level = raised
+    return sources.withColumn("target", F.when(weight > 0, F.least(most.cast("double"), weight * level)).otherwise(0.0))

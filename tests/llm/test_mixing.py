@@ -46,6 +46,18 @@ def test_every_source_comes_within_one_document_of_its_target(spark, share):
     assert_native(plan)
 
 
+def test_thousands_of_sources_get_their_weights_and_targets(spark):
+    rng = random.Random(11)
+    sizes = {f"{rng.choice('aZéＡ😀')}{number}": int(rng.lognormvariate(3, 3)) for number in range(3000)}
+    order = [*sorted(sizes), None]
+    sizes[None] = 50
+    weights = {source: (5, 0.1, 0, 1)[rank % 4] for rank, source in enumerate(order)}
+    table = [(doc, source, size) for doc, (source, size) in enumerate(sizes.items())]
+    plan = plan_mix(frame(spark, SIZED, table), (5, 0.1, 0, 1), size=F.col("size"), share=0.5)
+    expected = reshared_targets(sizes, weights, 0.5 * sum(sizes.values()))
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(expected)
+
+
 def test_only_the_seed_changes_the_sample(spark, configure):
     df = spark.range(600).selectExpr("id AS doc_id", "string(id % 3) AS source", "'same size' AS text")
     first = rows(mix_sources(df, {"0": 1, "1": 4}))
@@ -69,6 +81,7 @@ def test_odd_rows(spark):
     assert rows(mix_sources(df.limit(0), (1,))) == []
 
 
-def test_negative_weights_are_refused(spark):
+@pytest.mark.parametrize(("weights", "share"), [((1, -1), 1), ((), 1), ({"a": float("nan")}, 1), ((1,), -1)])
+def test_meaningless_weights_and_shares_are_refused(spark, weights, share):
     with pytest.raises(ValueError):
-        plan_mix(frame(spark, SIZED, []), (1, -1), size=F.col("size"))
+        plan_mix(frame(spark, SIZED, []), weights, size=F.col("size"), share=share)

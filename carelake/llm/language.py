@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.blocks import histogram
-from carelake.llm.frames import fingerprint, store, unwrap, wrap
+from carelake.llm.frames import store, unwrap, wrap
 from carelake.llm.text import character_ngrams, column_slices, fold
 from carelake.operators.joins import lookup
 
@@ -89,7 +89,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
     language `und` and is never accepted, though the other evidence still names a language. Ties go to the
     first language in code order. Null ids and repeated rows are kept, and other columns are ignored.
     """
-    return _verdicts(documents, model, F.col(id_column), **options).withColumnRenamed("id", id_column)
+    pages = store(_evidence(documents, model, F.col(id_column)))
+    return _verdicts(pages, pages, model, **options).withColumnRenamed("row", id_column)
 
 
 def keep_identified(
@@ -97,37 +98,35 @@ def keep_identified(
 ) -> DataFrame:
     """The rows that `identify_languages` accepts, as one of `languages` if given, with that language in `lang`.
 
-    Rows are matched with their verdicts by `doc_id` and content, so ids may repeat or be null.
+    Texts are scored once to count the priors and again to be filtered, so the rows need no join with their
+    verdicts and are never shuffled unless they have addresses. Ids may repeat or be null.
     """
-    key = fingerprint(*(name for name in ("doc_id", "lang", "url", "text") if name in documents.columns))
-    accepted = _verdicts(documents, model, key, **options).where("accepted")
+    pages = _evidence(documents, model, F.struct("*"))
+    kept = _verdicts(pages, store(pages.drop("row")), model, **options).where("accepted")
     if languages is not None:
-        accepted = accepted.where(F.col("language").isin(list(languages)))
-    found = accepted.groupBy("id").agg(F.min("language").alias("language"))
-    kept = lookup(wrap(documents, id=key), found, "id", "inner")
+        kept = kept.where(F.col("language").isin(list(languages)))
     return unwrap(kept.withColumn("row", F.col("row").withField("lang", F.col("language"))))
 
 
 def _verdicts(
-    documents: DataFrame,
+    pages: DataFrame,
+    voters: DataFrame,
     model: LanguageModel,
-    row_id: Column,
     min_confidence: float = 0.65,
     prior_pages: float = 10.0,
     suffix_languages: Mapping[str, str] = SUFFIX_LANGUAGES,
 ) -> DataFrame:
+    """The verdict on the `row` of each of the `pages`, with priors that are counted from the stored `voters`."""
     classes = [*model.languages, UNDETERMINED]
-    pages = store(_evidence(documents, model, row_id))
     votes = np.zeros((len(classes), len(classes)))
-    for declared, sums in pages.groupBy("declared").agg(_sum_of_votes(len(classes))).collect():
+    for declared, sums in voters.groupBy("declared").agg(_sum_of_votes(len(classes))).collect():
         votes[declared] = sums
 
     overall = (votes.sum(axis=0) + 1) / (votes.sum() + len(classes))
-    prior = _suffix_belief(overall, classes, suffix_languages)
-    for level in ("suffix", "domain", "host"):
-        others = F.zip_with(f"{level}_votes", "vote", lambda total, own: F.greatest(total - own, F.lit(0.0)))
-        prior = _normalized(F.zip_with(others, prior, lambda seen, belief: seen + prior_pages * belief))
-    prior = F.coalesce(prior, F.lit(overall.tolist()))
+    prior = F.lit(overall.tolist())
+    if "host" in pages.columns:
+        pages = lookup(pages, store(_host_votes(voters, len(classes))), "host")
+        prior = F.coalesce(_host_prior(_suffix_belief(overall, classes, suffix_languages), prior_pages), prior)
 
     declaration = F.get(F.lit(_declaration_likelihoods(votes, prior_pages).tolist()), "declared")
     context = F.zip_with(prior, declaration, lambda belief, likelihood: F.log(belief * likelihood))
@@ -136,22 +135,25 @@ def _verdicts(
     def likeliest(scores: str) -> Column:
         return F.element_at(F.lit(classes), F.array_position(scores, F.array_max(scores)).cast("int"))
 
+    verdict = F.struct(
+        "language",
+        "confidence",
+        F.expr(f"has_letters AND language != '{UNDETERMINED}' AND confidence >= {min_confidence}").alias("accepted"),
+        F.when(F.col("has_letters"), likeliest("text_scores")).otherwise(UNDETERMINED).alias("text_language"),
+    )
+    # No filter is pushed through a generator, so one on the verdict doesn't score the texts yet again.
     return (
-        lookup(pages, store(_host_votes(pages, len(classes))), "host")
-        .select("id", "has_letters", "text_scores", posterior.alias("posterior"))
+        pages.select("row", "has_letters", "text_scores", posterior.alias("posterior"))
         .withColumns({"language": likeliest("posterior"), "confidence": F.array_max("posterior")})
-        .select(
-            "id",
-            "language",
-            "confidence",
-            F.expr(f"has_letters AND language != '{UNDETERMINED}' AND confidence >= {min_confidence} AS accepted"),
-            F.when(F.col("has_letters"), likeliest("text_scores")).otherwise(UNDETERMINED).alias("text_language"),
-        )
+        .select("row", F.inline(F.array(verdict)))
     )
 
 
-def _evidence(documents: DataFrame, model: LanguageModel, row_id: Column) -> DataFrame:
-    """A narrow row per page. `declared` counts the languages from 1, and `vote` is the posterior of the text."""
+def _evidence(documents: DataFrame, model: LanguageModel, row: Column) -> DataFrame:
+    """Each page's `row` with its evidence, which includes a `host` if the pages have addresses.
+
+    `declared` counts the languages from 1, and `vote` is the posterior of the text.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model.log_odds)
 
     @F.arrow_udf("array<double>")
@@ -163,10 +165,11 @@ def _evidence(documents: DataFrame, model: LanguageModel, row_id: Column) -> Dat
     lang, url = (F.expr(f"string({name if name in documents.columns else 'NULL'})") for name in ("lang", "url"))
     host = F.lower(F.regexp_extract(url, r"^\s*(?:\w+:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])", 1))
     declared = F.array_position(F.lit(list(model.languages)).cast("array<string>"), _primary_tag(lang))
+    address = [F.nullif(host, F.lit("")).alias("host")] if "url" in documents.columns else []
     return (
         documents.select(
-            row_id.alias("id"),
-            F.nullif(host, F.lit("")).alias("host"),
+            row.alias("row"),
+            *address,
             F.coalesce(declared, F.lit(0)).cast("int").alias("declared"),
             text_scores("text").alias("text_scores"),
         )
@@ -202,6 +205,14 @@ def _host_votes(pages: DataFrame, classes: int) -> DataFrame:
     return combined.drop("domain")
 
 
+def _host_prior(prior: Column, prior_pages: float) -> Column:
+    """A `prior` refined by the other pages of the suffix, then of the domain, then of the host. Null without a host."""
+    for level in ("suffix", "domain", "host"):
+        others = F.zip_with(f"{level}_votes", "vote", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+        prior = _normalized(F.zip_with(others, prior, lambda seen, belief: seen + prior_pages * belief))
+    return prior
+
+
 def _suffix_belief(overall: np.ndarray, classes: Sequence[str], suffix_languages: Mapping[str, str]) -> Column:
     """The languages' shares in the corpus, leaning towards the one that the `suffix` suggests."""
     leaning = [

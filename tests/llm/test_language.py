@@ -9,7 +9,7 @@ import pytest
 
 from carelake.llm.language import identify_languages, keep_identified, page_evidence, train_language_model
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 SYLLABLES = {"de": "sch ung ber kei tzu", "fr": "eau oix lle qué vré"}
 PAGES = "doc_id long, text string, lang string, url string"
@@ -80,6 +80,17 @@ def test_odd_rows(spark, model):
     assert rows(identify_languages(df.limit(0), model)) == []
 
 
+def test_filtering_shuffles_no_text_and_agrees_with_the_verdicts(spark, model, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = [(1, speech("de"), "fr"), (2, speech("fr"), None), (3, "nana", "de"), (4, "42", "de"), (5, None, None)]
+    df = frame(spark, "doc_id long, text string, lang string", table)
+    kept = keep_identified(df, model)
+    plan = physical_plan(kept)
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    accepted = rows(identify_languages(df, model).where("accepted"), "doc_id", "language")
+    assert rows(kept, "doc_id", "lang") == accepted == [(1, "de"), (2, "fr"), (3, "de")]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_not_accepted(spark, model):
     verdicts = identify_languages(frame(spark, "doc_id long, text string", [(1, "nana")]), model)
     assert rows(verdicts, "language", "accepted") == [("de", False)]

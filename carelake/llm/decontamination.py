@@ -112,6 +112,8 @@ class _PieceMatcher:
         fail on the first few characters.
         """
         _, item, pieces = self.items[number]
+        if not _partner_fits(text, item, pieces, piece, origin):
+            return None
         if origin >= 0 and text.startswith(item, origin):
             return 0
         distance, width = None, 1
@@ -130,6 +132,17 @@ class _PieceMatcher:
         return distance
 
 
+def _partner_fits(text: str, item: str, pieces: int, piece: int, origin: int) -> bool:
+    """Whether the piece that is paired with a hit can be within one edit, which leaves one of its halves untouched.
+
+    Nearly all chance hits fail this, at a fraction of the cost of a distance. An odd last piece is its own partner.
+    """
+    partner = min(piece ^ 1, pieces - 1)
+    start, stop = partner * len(item) // pieces, (partner + 1) * len(item) // pieces
+    middle, window = (start + stop) // 2, text[max(origin + start - 1, 0) : origin + stop + 1]
+    return item[start:middle] in window or item[middle:stop] in window
+
+
 def substring_distance(pattern: str, text: str) -> int:
     """The least edit distance between a non-empty `pattern` and any part of `text` (Myers, 1999).
 

@@ -55,6 +55,19 @@ def test_matches_equal_brute_force(spark, error_rate, batch_bytes):
     assert expected and rows(flagged, "doc_id", "inline(matches)") == expected
 
 
+def test_an_item_is_found_whichever_single_piece_is_untouched(spark):
+    rng = random.Random(12)
+    pieces = ["".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(7)]
+    item = "".join(pieces)
+    texts = [
+        "".join(piece if place == doc % 7 else garbled(rng, piece, 1) for place, piece in enumerate(pieces))
+        for doc in range(350)
+    ]
+    flagged = flag_contamination(documents(spark, texts), frame(spark, BENCHMARK, [(1, item)]))
+    expected = [(doc, 1, plain_distance(item, text)) for doc, text in enumerate(texts)]
+    assert rows(flagged, "doc_id", "inline(matches)") == expected
+
+
 def test_odd_rows(spark):
     rng = random.Random(6)
     item, nameless = "What is the airspeed of a laden swallow?", "An item that has no id at all"

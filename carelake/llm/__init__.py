@@ -1,6 +1,7 @@
 """Preparing text for training language models: filtering, deduplication, scoring, mixing and sharding.
 
 Operators find their input by column name (`doc_id`, `text`, ...) and ignore or pass on all other columns.
+Bytes that aren't UTF-8 are read as symbols, and rows that are passed on keep them.
 """
 
 from pyspark import cloudpickle

@@ -44,10 +44,21 @@ def _utf8(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
+def lower_case(texts: Texts) -> pa.LargeStringArray:
+    """Each text in lower case. Bytes that aren't UTF-8, which Spark passes on unchecked, become U+FFFD."""
+    filled = _filled(texts)
+    try:
+        filled.validate(full=True)
+    except pa.ArrowInvalid:
+        repaired = [raw.decode(errors="replace") for raw in filled.cast(pa.large_binary()).to_pylist()]
+        filled = pa.array(repaired, pa.large_string())
+    return pc.utf8_lower(filled)
+
+
 def fold(texts: Texts, digits: bool = True) -> pa.LargeStringArray:
     """Each text in lower case, as its runs of letters (and digits) with single spaces between them."""
     other_symbols = r"[^\x00-\x7F\pL\pM\pN]" if digits else r"[^\x00-\x7F\pL\pM]"
-    lowered = pc.replace_substring_regex(pc.utf8_lower(_filled(texts)), other_symbols, " ")
+    lowered = pc.replace_substring_regex(lower_case(texts), other_symbols, " ")
     is_kept = str.isalnum if digits else str.isalpha
     ascii_symbols = bytes(code if code > 127 or is_kept(chr(code)) else SPACE for code in range(256))
 

@@ -4,12 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from carelake.llm.arrays import mix, offsets_of, run_starts, spans
 from carelake.llm.blocks import Blocks
-from carelake.llm.text import hashed_words, term_frequencies
+from carelake.llm.text import hashed_words, lower_case, term_frequencies
 
 SKETCHES = "node string, shared double, length int, bands array<long>, shingles binary, weights binary"
 # So many shingles are sampled together; their arrays then stay in the processor's cache.
@@ -83,7 +82,7 @@ def sketch_texts(texts: Blocks, text_count: int, similarity: Similarity) -> Data
 
 def _shingles(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of `size` lower-cased words, and their number per text. A shorter text is one run."""
-    words, lengths = hashed_words(pc.utf8_lower(block["text"]))
+    words, lengths = hashed_words(lower_case(block["text"]))
     padded_starts = offsets_of(lengths + size)
     padded = np.zeros(padded_starts[-1] + size, np.uint64)
     padded[spans(padded_starts[:-1], lengths)] = words

@@ -18,9 +18,11 @@ from carelake.llm.sharding import hilbert_shards
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the corpus's labelled languages, and put that in `lang`.
 
-    Texts that are null, without letters, in an unknown language or too mixed to tell are dropped.
+    Texts that are null, without letters, in an unknown language or too mixed to tell are dropped. A corpus
+    in which no row has a `lang` gives nothing to judge by, and stays as it is.
     """
-    return keep_identified(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,5 +42,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, folder)) == rows(docs)
 
 
+def test_a_corpus_without_language_labels_is_not_emptied(spark):
+    rng = random.Random(19)
+    table = [(doc, prose(rng, 50), None, "a", 300) for doc in range(5)]
+    assert rows(corpus_pipeline.identify_language(spark, frame(spark, DOCUMENTS, table), "")) == table
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []

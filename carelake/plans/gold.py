@@ -34,6 +34,8 @@ AGE_BANDS = {18: "0-17", 40: "18-39", 65: "40-64"}
 OLDEST_BAND = "65+"
 # The fact keeps every silver column that it is computed from, so a stored row can be computed again.
 FACT_INPUTS = [name for name in STAR["fact_encounters"].names if name in SILVER["encounters"].names]
+# What the fact's computed columns need of an encounter, besides its id, patient and start.
+MEASURED_FIELDS = ("stop_ts", "encounter_class", "total_claim_cost", "payer_coverage")
 
 
 def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
@@ -113,17 +115,18 @@ def attach_readmissions(encounters: DataFrame) -> DataFrame:
     return readmission_flags(encounters).unionByName(others)
 
 
+def with_fact_columns(encounters: DataFrame) -> DataFrame:
+    """Add the columns that the fact computes to encounters that have at least the `MEASURED_FIELDS`."""
+    return with_stay_length(attach_readmissions(encounters)).selectExpr(
+        "*",
+        f"{date_key(utc_day('start_ts'))} AS start_date_key",
+        "total_claim_cost - payer_coverage AS patient_out_of_pocket",
+    )
+
+
 def fact_encounters(encounters: DataFrame) -> DataFrame:
     """One row per silver encounter, with stay length, out-of-pocket cost and the readmission flag."""
-    return (
-        with_stay_length(attach_readmissions(encounters))
-        .selectExpr(
-            "*",
-            f"{date_key(utc_day('start_ts'))} AS start_date_key",
-            "total_claim_cost - payer_coverage AS patient_out_of_pocket",
-        )
-        .selectExpr(*STAR["fact_encounters"].names)
-    )
+    return with_fact_columns(encounters).selectExpr(*STAR["fact_encounters"].names)
 
 
 def agg_readmission_30d(fact: DataFrame) -> DataFrame:

@@ -67,11 +67,15 @@ class DerivedWarehouse:
 
     def aggregates(self) -> dict[str, DataFrame]:
         """All three aggregates by name. They share one fact, so a plan that uses them all cleans only once."""
-        return gold.aggregates(self.gold("fact_encounters"), self.silver("conditions"))
+        return gold.aggregates(self.facts("provider_id"), self.silver("conditions"))
 
-    def facts_of(self, first_year: int, last_year: int) -> DataFrame:
-        """The facts that start in a range of years."""
-        return self.gold("fact_encounters").where(in_years("start_ts", first_year, last_year))
+    def facts(self, *fields: str) -> DataFrame:
+        """The fact with just id, patient, what measures are made of and the named fields. No others are stored."""
+        return gold.with_fact_columns(materialize(self.encounters(*gold.MEASURED_FIELDS, *fields)))
+
+    def facts_of(self, first_year: int, last_year: int, *fields: str) -> DataFrame:
+        """The `facts` that start in a range of years."""
+        return self.facts(*fields).where(in_years("start_ts", first_year, last_year))
 
     def current_patients(self) -> DataFrame:
         """Each patient's open version."""
@@ -125,8 +129,12 @@ class StoredWarehouse:
         """All three aggregates by name."""
         return {table: self.gold(table) for table in STAR if table.startswith("agg_")}
 
-    def facts_of(self, first_year: int, last_year: int) -> DataFrame:
-        """The facts that start in a range of years, from the partitions that hold them."""
+    def facts(self, *fields: str) -> DataFrame:
+        """The fact; Spark reads only the fields that are used."""
+        return self.gold("fact_encounters")
+
+    def facts_of(self, first_year: int, last_year: int, *fields: str) -> DataFrame:
+        """The `facts` that start in a range of years, from the partitions that hold them."""
         years = f"start_date_key >= {first_year}0101 AND start_date_key <= {last_year}1231"
         periods = self.lake.periods.holding(first_year, last_year)
         return self.lake.read_table("gold", "fact_encounters", f"{periods} AND {years}")

@@ -1,5 +1,6 @@
 """Ready-made reports and dashboards. Each takes a session and the folder of a lake or of an archive."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,11 @@ def _gold(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     return list(map(open_warehouse(spark, data_dir).gold, tables))
 
 
-def _star(spark: SparkSession, data_dir: str, *dimensions: str, as_of: date | None = None) -> DataFrame:
-    fact, *tables = map(open_warehouse(spark, data_dir, as_of).gold, ["fact_encounters", *dimensions])
-    return star.star_join(fact, **dict(zip(dimensions, tables)))
+def _star(
+    spark: SparkSession, data_dir: str, *dimensions: str, fields: Sequence[str] = (), as_of: date | None = None
+) -> DataFrame:
+    warehouse = open_warehouse(spark, data_dir, as_of)
+    return star.star_join(warehouse.facts(*fields), **{name: warehouse.gold(name) for name in dimensions})
 
 
 def _store_kpis(lake: Lake, source: Warehouse) -> DataFrame:
@@ -105,7 +108,8 @@ def er_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Every fact with its patient, provider, payer and calendar attributes, for self-service analysis."""
-    facts = _star(spark, data_dir, "dim_patient", "dim_provider", "dim_payer", "dim_date", as_of=as_of)
+    ids = ["provider_id", "payer_id", "organization_id"]
+    facts = _star(spark, data_dir, "dim_patient", "dim_provider", "dim_payer", "dim_date", fields=ids, as_of=as_of)
     return facts.selectExpr(*STAR_COLUMNS)
 
 
@@ -129,13 +133,15 @@ def measures_by_demographics(spark: SparkSession, data_dir: str, as_of: date | N
 def measures_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scorecard of the measures per provider; unknown providers share one blank row."""
     by = ["known_provider_id", "provider_name", "specialty"]
-    return measures(_star(spark, data_dir, "dim_provider"), by=by).withColumnRenamed(by[0], "provider_id")
+    facts = _star(spark, data_dir, "dim_provider", fields=["provider_id"])
+    return measures(facts, by=by).withColumnRenamed(by[0], "provider_id")
 
 
 def measures_sliced(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The measures per payer for outpatient and urgent care in the last full year."""
     warehouse = open_warehouse(spark, data_dir)
-    facts = star.star_join(warehouse.facts_of(as_of.year - 1, as_of.year - 1), dim_payer=warehouse.gold("dim_payer"))
+    last_year = warehouse.facts_of(as_of.year - 1, as_of.year - 1, "payer_id")
+    facts = star.star_join(last_year, dim_payer=warehouse.gold("dim_payer"))
     return measures(facts, by=["payer_name"], classes=["outpatient", "urgentcare"])
 
 

@@ -3,55 +3,65 @@
 A *context* is the last few tokens before a position. The tree keeps those that are frequent and that predict
 the next token markedly better than their own suffix does. Tokens are the words with A to Z in lower case, and
 one end mark. Words and contexts are known by 64-bit hashes.
+
+A *gram* of depth d is a context of d tokens with its next token, and so a context of d + 1 tokens for the position
+after it. Grams are counted, and later looked up, one depth at a time. Only frequent ones are lengthened, which
+loses no context, since none occurs more often than a part of it does.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.arrays import count_values, locate, mix, offsets_of, spans
-from carelake.llm.blocks import NO_BLOCK, Blocks, Tallies, text_bytes
+from carelake.llm.arrays import mix, offsets_of, pack, run_starts, unpack
+from carelake.llm.blocks import NO_BLOCK, Blocks, one_task_each, text_bytes
 from carelake.llm.frames import store
 from carelake.llm.text import hashed_words
+from carelake.operators.joins import union_all
 
-# The hash of the empty context, and of the mark that ends a text and stands before its first word.
-ROOT = 1
+# The hash of the mark that ends a text and stands before its first word.
 BOUNDARY = 2
 # The weights that are tried for a context's own counts against the distribution of its suffix.
 WEIGHTS = (0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98)
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_GAINS = [f"gain_{number}" for number in range(len(WEIGHTS))]
+# `choice` is the number of the context's weight in `WEIGHTS`, from 1.
+CONTEXTS = "depth int, bucket int, context long, choice int"
+_TOKENS = "block int, tokens long, doc_ids array<long>, lengths binary, words binary, codes binary"
+# Packed columns about `size` grams of one depth, on their way between a block and a bucket of the key space.
+_PARCELS = "depth int, block int, bucket int, size int, payload binary"
+_ARROW_PARCELS = pa.struct(dict.fromkeys(("depth", "block", "bucket", "size"), pa.int32()) | {"payload": pa.binary()})
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. The contexts are few by construction; their next-token `counts` stay distributed."""
+    """A trained model. Its `contexts`, and the `counts` of each depth's grams, stay distributed over `buckets`."""
 
-    contexts: np.ndarray
-    occurrences: np.ndarray
-    weights: np.ndarray
-    max_depth: int
+    contexts: DataFrame
+    counts: tuple[DataFrame, ...]
+    buckets: int
+    min_count: float
     tokens: int
     vocabulary: int
-    counts: Tallies
 
 
 def train_suffix_tree(
     documents: DataFrame,
     max_depth: int = 4,
-    min_frequency: float = 1e-5,
+    min_frequency: float = 0.0,
     min_count: int = 20,
     min_divergence: float = 5.0,
 ) -> SuffixTree:
     """Learn from every `text`, whole. Null is the empty text, and repeated rows count each time.
 
-    A context of up to `max_depth` tokens is tested if it precedes at least `min_count` tokens and
-    `min_frequency` of all, so the tree has at most `max_depth / min_frequency` of them. Its distribution is its
+    Every context of up to `max_depth` tokens that precedes at least `min_count` tokens is tested, however large
+    the corpus. Only if `min_frequency` is given must it also precede that share of all. Its distribution is its
     own relative counts interpolated with its suffix's distribution. It is kept if its occurrences times the
     Kullback-Leibler divergence between the two reach `min_divergence` nats. Each occurrence is left out of the
     counts that judge it, or a large vocabulary would make every context look special. The interpolation
@@ -59,36 +69,31 @@ def train_suffix_tree(
 
     With no rows, the tree is its root and knows no token.
     """
-    texts = documents.select("doc_id", "text")
-    blocks = Blocks.deal(texts, text_bytes(texts), "doc_id", "text")
-    contexts, parents = _frequent_contexts(blocks, max_depth, min_frequency)
-
-    def count_keys(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return _training_keys(_events(_tokens(block), contexts, max_depth), contexts)
-
-    def weigh(block: pa.Table, totals: np.ndarray) -> pa.Table:
-        return _evidence(_events(_tokens(block), contexts, max_depth), contexts, totals)
-
-    answers = store(blocks.tally(count_keys).answered(with_sums=True))
-    measures = ["occurrences", "types", *_GAINS]
-    schema = ", ".join(["node long", *(f"{name} double" for name in measures)])
-    evidence = blocks.with_totals(answers.where(f"block != {NO_BLOCK}"), weigh, schema)
-    added = evidence.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures))
-    sums = store(added, len(contexts)).toArrow()
-    table = np.zeros((len(measures), len(contexts)))
-    table[:, sums["node"].to_numpy()] = [sums[name].to_numpy() for name in measures]
-    occurrences, types, gains = table[0], table[1], table[2:]
-
-    is_root = contexts == ROOT
-    tokens, vocabulary = (round(values[is_root][0]) for values in (occurrences, types))
-    passed = (occurrences >= max(min_frequency * tokens, min_count)) & (gains.max(axis=0) >= min_divergence)
-    # The suffixes of a context that passed lead to it, but have no say unless they passed too.
-    kept = passed | is_root
-    for _ in range(max_depth):
-        kept |= np.isin(contexts, parents[kept])
-    weights = np.where(passed, np.take(WEIGHTS, gains.argmax(axis=0)), 0.0)
-    counts = Tallies(answers.where(f"block = {NO_BLOCK}"), blocks.count)
-    return SuffixTree(contexts[kept], occurrences[kept], weights[kept], max_depth, tokens, vocabulary, counts)
+    blocks = _tokenized(documents.select(F.xxhash64("doc_id").alias("doc_id"), "text"))
+    tokens = blocks.rows.agg(F.sum("tokens")).first()[0] or 0
+    buckets, min_count = blocks.count, max(min_count, min_frequency * tokens)
+
+    counts, answers = [], []
+    for _ in range(max_depth + 1):
+        tallies = one_task_each(blocks.ask(answers, min_count, buckets, with_counts=True), "bucket", buckets)
+        added = store(tallies.applyInArrow(_add_up, _PARCELS))
+        counts.append(added.where(f"block = {NO_BLOCK}"))
+        answers.append(added.where(f"block != {NO_BLOCK}"))
+    vocabulary = counts[0].agg(F.sum("size")).first()[0] or 0
+
+    def report(block: pa.Table, own: pa.Table) -> pa.Table:
+        levels = islice(_descend(block, own, min_count), max_depth + 1)
+        # A context whose next tokens all occur once has a negative divergence.
+        found = enumerate(_evidence(levels, tokens, min_seen=2 if min_divergence >= 0 else 1), 1)
+        return _parcels([row for depth, columns in found for row in _cut(block, depth, buckets, *columns)])
+
+    def judge(evidence: pa.Table) -> pa.Table:
+        depths = pc.unique(evidence["depth"]).to_pylist()
+        return pa.concat_tables(_telling_contexts(evidence, depth, min_divergence) for depth in depths)
+
+    reported = one_task_each(blocks.apply(answers, report, _PARCELS), "bucket", buckets)
+    contexts = store(reported.applyInArrow(judge, CONTEXTS))
+    return SuffixTree(contexts, tuple(counts), buckets, min_count, tokens, vocabulary)
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -100,130 +105,223 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     A null or empty text is its end mark alone. Null ids and repeated rows are kept, other columns are ignored,
     and no rows give no rows.
     """
-    contexts, occurrences, weights, max_depth = tree.contexts, tree.occurrences, tree.weights, tree.max_depth
+    depths, min_count = len(tree.counts), tree.min_count
     root_total = tree.tokens + 0.5 * (tree.vocabulary + 1)
 
-    def wanted_keys(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, _ = count_values(np.concatenate([pairs for *_, pairs in _events(_tokens(block), contexts, max_depth)]))
-        return keys, np.zeros(len(keys), np.uint64)
-
-    def score(block: pa.Table, totals: np.ndarray) -> pa.Table:
-        symbols, lengths = _tokens(block)
-        levels = _events((symbols, lengths), contexts, max_depth)
-        _, indices = np.unique(np.concatenate([pairs for *_, pairs in levels]), return_inverse=True)
-        counts = np.split(totals[indices], offsets_of([len(pairs) for *_, pairs in levels])[1:-1])
-        base = (counts[0] + 0.5) / root_total
+    def score(block: pa.Table, own: pa.Table) -> pa.Table:
+        levels = islice(_descend(block, own, min_count), depths)
+        shorter = next(levels)
+        known = shorter.counts[shorter.grams]
+        base = (known + 0.5) / root_total
         probability = base.copy()
-        for (positions, nodes, _), seen in zip(levels[1:], counts[1:]):
-            probability[positions] += weights[nodes] * (seen / occurrences[nodes] - probability[positions])
+        for level in levels:
+            weights = np.take((0.0, *WEIGHTS), shorter.marks[level.contexts])
+            shares = level.counts[level.grams] / np.maximum(shorter.counts[level.contexts], 1)
+            probability[level.positions] += weights * (shares - probability[level.positions])
+            shorter = level
+        lengths = _column(block, "lengths").view(np.int64)
         starts = offsets_of(lengths)[:-1]
         return pa.table(
             {
-                "doc_id": block["doc_id"],
+                "doc_id": block["doc_ids"][0].values,
                 "n_tokens": lengths,
-                "n_known": np.add.reduceat(counts[0] > 0, starts, dtype=np.int64),
+                "n_known": np.add.reduceat(known > 0, starts, dtype=np.int64),
                 "base_score": np.add.reduceat(np.log10(base), starts),
                 "score": np.add.reduceat(np.log10(probability), starts),
             }
         )
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    blocks = Blocks.deal(texts, text_bytes(texts), "doc_id", "text")
-    asked = blocks.tally(wanted_keys, tree.counts.buckets)
-    answers = replace(asked, rows=asked.rows.unionByName(tree.counts.rows)).answered()
-    return blocks.with_totals(answers, score, SCORES)
+    blocks, answers = _tokenized(documents.select(F.col("doc_id").cast("long"), "text")), []
+    for depth, counts in enumerate(tree.counts):
+        asked = one_task_each(union_all(blocks.ask(answers, min_count, tree.buckets), counts), "bucket", tree.buckets)
+        contexts = one_task_each(tree.contexts.where(f"depth = {depth + 1}"), "bucket", tree.buckets)
+        answers.append(store(asked.cogroup(contexts).applyInArrow(_look_up, _PARCELS)))
+    return blocks.apply(answers, score, SCORES)
+
+
+@dataclass(frozen=True)
+class _TokenBlocks:
+    """Stored rows of `_TOKENS`, one per block, so that a pass neither shuffles nor splits the texts again."""
+
+    rows: DataFrame
+    count: int
+
+    def apply(
+        self, answers: list[DataFrame], function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """The rows that `function` makes of each block and the parcels that answer it."""
+        blocks = one_task_each(self.rows, "block", self.count)
+        if not answers:
+            return blocks.applyInArrow(lambda block: function(block, _parcels([])), schema)
+        return blocks.cogroup(one_task_each(union_all(*answers), "block", self.count)).applyInArrow(function, schema)
+
+    def ask(self, answers: list[DataFrame], min_count: float, buckets: int, with_counts: bool = False) -> DataFrame:
+        """Parcels of each block's distinct grams, at the first depth that has no `answers` yet."""
+        depth = len(answers)
 
+        def send(block: pa.Table, own: pa.Table) -> pa.Table:
+            level = next(islice(_descend(block, own, min_count), depth, None))
+            counts = [np.bincount(level.grams)] if with_counts else []
+            return _parcels(_cut(block, depth, buckets, level.keys, *counts))
 
-# All tokens of a block end to end, and their number in each text.
-Tokens = tuple[np.ndarray, np.ndarray]
-# For each depth from 0: the positions with a context of that depth, its index, and the key of it and the token.
-Events = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+        return self.apply(answers, send, _PARCELS)
 
 
-def _tokens(block: pa.Table) -> Tokens:
-    words, lengths = hashed_words(pc.ascii_lower(block["text"]))
-    return np.insert(words, np.cumsum(lengths), BOUNDARY), lengths + 1
+def _tokenized(texts: DataFrame) -> _TokenBlocks:
+    def encode(block: pa.Table) -> pa.Table:
+        hashes, lengths = hashed_words(pc.ascii_lower(block["text"]))
+        codes, words = pd.factorize(np.insert(hashes, np.cumsum(lengths), BOUNDARY))
+        return pa.table(
+            {
+                "block": block["block"][:1],
+                "tokens": [len(codes)],
+                "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"].combine_chunks()),
+                "lengths": [pack(lengths + 1)],
+                "words": [pack(words)],
+                "codes": [pack(codes)],
+            }
+        )
+
+    blocks = Blocks.deal(texts, text_bytes(texts), "doc_id", "text")
+    return _TokenBlocks(store(blocks.apply(encode, _TOKENS)), blocks.count)
+
 
+def _column(block: pa.Table, name: str) -> np.ndarray:
+    return unpack(block[name][0].as_py(), 1)[0]
 
-def _descend(
-    tokens: Tokens, max_depth: int, find: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Lengthen each position's context while `find` has an index for it. Yields positions, indices and hashes."""
-    symbols, lengths = tokens
-    words_before = spans(np.zeros_like(lengths), lengths).astype(np.int32)
-    positions, states = np.arange(len(symbols), dtype=np.int32), np.full(len(symbols), ROOT, np.uint64)
-    for depth in range(max_depth + 1):
-        nodes = find(states)
-        found = np.flatnonzero((nodes >= 0) & (words_before[positions] >= depth - 1))
-        positions, states = positions[found], states[found]
-        yield positions, nodes[found].astype(np.int32), states
-        states = mix(states * np.uint64(3) + symbols.take(positions - depth - 1, mode="wrap"))
 
+def _parcels(rows: list[tuple]) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, _ARROW_PARCELS))
 
-def _events(tokens: Tokens, contexts: np.ndarray, max_depth: int) -> Events:
-    levels = _descend(tokens, max_depth, lambda states: locate(contexts, states))
-    return [(at, nodes, mix(states * np.uint64(5) + tokens[0][at])) for at, nodes, states in levels]
 
+def _cut(block: pa.Table, depth: int, buckets: int, keys: np.ndarray, *more: np.ndarray) -> list[tuple]:
+    """A parcel for each bucket that the sorted `keys` fall into."""
+    bucket = (keys >> 32) * np.uint64(buckets) >> 32
+    sender, cuts = block["block"][0].as_py(), [*run_starts(bucket).tolist(), len(keys)]
+    return [
+        (depth, sender, int(bucket[a]), b - a, pack(*(column[a:b] for column in (keys, *more))))
+        for a, b in zip(cuts, cuts[1:])
+    ]
 
-def _training_keys(levels: Events, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counts of every context with each next token, and of every context as such."""
-    pairs, counts = count_values(np.concatenate([pairs for *_, pairs in levels]))
-    uses = sum(np.bincount(nodes, minlength=len(contexts)) for _, nodes, _ in levels)
-    used = np.flatnonzero(uses)
-    places = np.searchsorted(pairs, contexts[used])
-    return np.insert(pairs, places, contexts[used]), np.insert(counts, places, uses[used])
 
+def _joined(parcels: pa.Table, depth: int, columns: int) -> np.ndarray:
+    """The columns of one depth's parcels, in the order of their buckets."""
+    payloads = parcels.filter(pc.equal(parcels["depth"], depth)).sort_by("bucket")["payload"].to_pylist()
+    parts = [np.empty((columns, 0), np.uint64), *(unpack(payload, columns) for payload in payloads)]
+    return np.concatenate(parts, axis=1).view(np.int64)
 
-def _frequent_contexts(blocks: Blocks, max_depth: int, min_frequency: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted contexts, among them all frequent ones and at most `2 / min_frequency` per depth; and their suffixes.
 
-    A block reports the contexts that have half the frequency in it. What goes unreported is then less than
-    half of what a frequent context needs, so the reports add up to more than the other half.
+@dataclass(frozen=True)
+class _Level:
+    """A block's grams of one depth.
+
+    For each of the `positions`, `grams` is an index into the sorted `keys`, and `contexts` one into those of the
+    depth before. `counts` and `marks` are the answers for the keys, and empty until these have been asked for.
     """
 
-    def report(block: pa.Table) -> pa.Table:
-        tokens = _tokens(block)
-
-        def find(states: np.ndarray) -> np.ndarray:
-            distinct, counts = count_values(states)
-            return locate(distinct[counts >= len(tokens[0]) * min_frequency / 2], states)
-
-        suffixes, reports = np.full(len(tokens[0]), ROOT, np.uint64), []
-        for positions, nodes, states in _descend(tokens, max_depth, find):
-            counts = np.bincount(nodes)
-            examples = np.zeros(len(counts), np.int64)
-            examples[nodes] = np.arange(len(nodes))
-            examples = examples[counts > 0]
-            hashes = [states[examples].view(np.int64), suffixes[positions[examples]].view(np.int64)]
-            reports.append(pa.table([*hashes, counts[counts > 0]], ["context", "suffix", "count"]))
-            suffixes[positions] = states
-        return pa.concat_tables(reports)
-
-    reported = blocks.apply(report, "context long, suffix long, count long")
-    sums = reported.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
-    enough = F.col("count") >= sums.agg(F.max("count")).scalar() * min_frequency / 2
-    frequent = store(sums.where(enough), max_depth / min_frequency).where(f"context != {ROOT}").toArrow()
-    contexts, suffixes = (np.append(frequent[name].to_numpy(), ROOT).view(np.uint64) for name in ("context", "suffix"))
-    order = np.argsort(contexts)
-    return contexts[order], suffixes[order]
-
-
-def _evidence(levels: Events, contexts: np.ndarray, totals: np.ndarray) -> pa.Table:
-    """A block's part of each context's occurrences, distinct next tokens, and divergence under each weight."""
-    keys, _ = _training_keys(levels, contexts)
-    wanted = [contexts, *(pairs for *_, pairs in levels)]
-    found = totals[locate(keys, np.concatenate(wanted))]
-    context_totals, *counts = np.split(found, offsets_of(list(map(len, wanted)))[1:-1])
-
-    sums = np.zeros((2 + len(WEIGHTS), len(contexts)))
-    suffix_shares = np.ones(len(counts[0]))
-    for depth, ((positions, nodes, _), seen) in enumerate(zip(levels, counts)):
-        shares = (seen - 1) / np.maximum(context_totals[nodes] - 1, 1)
-        sums[0] += np.bincount(nodes, minlength=len(contexts))
-        sums[1] += np.bincount(nodes, 1 / seen, len(contexts))
+    positions: np.ndarray
+    contexts: np.ndarray | None
+    grams: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+    marks: np.ndarray
+
+
+def _descend(block: pa.Table, answers: pa.Table, min_count: float) -> Iterator[_Level]:
+    """The levels from depth 0, which can be followed up to the first without `answers`."""
+    words, codes = _column(block, "words"), _column(block, "codes").view(np.int64)
+    symbols = words[codes]
+    keys, ranks = np.unique(words, return_inverse=True)
+    depth, positions, contexts, grams = 0, np.arange(len(codes)), None, ranks[codes]
+    while True:
+        level = _Level(positions, contexts, grams, keys, *_joined(answers, depth, 2))
+        yield level
+        going = (level.counts >= min_count)[grams]
+        # By itself, the mark that ends one text stands before the next, and the last one before the first.
         if depth:
-            lift = shares / np.maximum(suffix_shares[positions], 1e-300) - 1
-            sums[2:] += [np.bincount(nodes, np.log1p(weight * lift), len(contexts)) for weight in WEIGHTS]
-        suffix_shares[positions] = shares
-    used = np.flatnonzero(sums[0])
-    return pa.table([used, *sums[:, used]], ["node", "occurrences", "types", *_GAINS])
+            going &= symbols[positions] != BOUNDARY
+        depth, positions, contexts = depth + 1, positions[going] + 1, grams[going]
+        positions[positions == len(symbols)] = 0
+        keys, grams = np.unique(mix(keys[contexts] * np.uint64(3) + symbols[positions]), return_inverse=True)
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    """Answer a bucket's tallies with their totals, marking each gram for just one of the blocks that hold it.
+
+    One more parcel, from `NO_BLOCK`, keeps all grams and totals for the model.
+    """
+    tallies = tallies.sort_by("block")
+    depth, bucket = tallies["depth"][0].as_py(), tallies["bucket"][0].as_py()
+    keys, counts = np.concatenate([unpack(payload, 2) for payload in tallies["payload"].to_pylist()], axis=1)
+    distinct, indices = np.unique(keys, return_inverse=True)
+    sums = np.bincount(indices, counts).astype(np.int64)
+    marks = np.zeros(len(keys), bool)
+    marks[_examples(indices, len(distinct))] = True
+    totals, cuts = sums[indices], offsets_of(tallies["size"].to_numpy()).tolist()
+    answers = [
+        (depth, block, bucket, b - a, pack(totals[a:b], marks[a:b]))
+        for block, a, b in zip(tallies["block"].to_pylist(), cuts, cuts[1:])
+    ]
+    return _parcels([*answers, (depth, NO_BLOCK, bucket, len(distinct), pack(distinct, sums))])
+
+
+def _look_up(parcels: pa.Table, contexts: pa.Table) -> pa.Table:
+    """Answer the grams asked of a bucket with their counts in the model, marked with their `choice` as contexts."""
+    rows = parcels.to_pylist()
+    stored = [unpack(row["payload"], 2) for row in rows if row["block"] == NO_BLOCK]
+    # Grams that training never saw get the last entry, which is all zeros.
+    keys, counts = np.concatenate([*stored, np.zeros((2, 1), np.uint64)], axis=1)
+    choices = np.zeros(len(keys), np.uint8)
+    choices[np.searchsorted(keys[:-1], contexts["context"].to_numpy().view(np.uint64))] = contexts["choice"].to_numpy()
+
+    def answer(row: dict) -> tuple:
+        asked = unpack(row["payload"], 1)[0]
+        places = np.searchsorted(keys[:-1], asked)
+        places[keys[places] != asked] = -1
+        return row["depth"], row["block"], row["bucket"], row["size"], pack(counts[places], choices[places])
+
+    return _parcels([answer(row) for row in rows if row["block"] != NO_BLOCK])
+
+
+def _examples(indices: np.ndarray, count: int) -> np.ndarray:
+    """For each number below `count`, a place at which `indices` has it."""
+    places = np.zeros(count, np.int64)
+    places[indices] = np.arange(len(indices))
+    return places
+
+
+def _evidence(levels: Iterator[_Level], tokens: int, min_seen: int) -> Iterator[list[np.ndarray]]:
+    """For each depth from 1, columns about the grams that are marked for a block and occur `min_seen` times.
+
+    They are the context, by which they are sorted, and the counts of the gram, the context and their two suffixes.
+    """
+    shorter = next(levels)
+    # By position: how often its gram of the depth before occurs, and how often that gram's context does.
+    suffix_seen, suffix_totals = shorter.counts[shorter.grams], np.full(len(shorter.grams), tokens)
+    for level in levels:
+        seen, totals = level.counts[level.grams], shorter.counts[level.contexts]
+        own = _examples(level.grams, len(level.keys))[(level.marks > 0) & (level.counts >= min_seen)]
+        own = own[np.argsort(level.contexts[own])]
+        at = level.positions[own]
+        yield [shorter.keys[level.contexts[own]], seen[own], totals[own], suffix_seen[at], suffix_totals[at]]
+        suffix_seen[level.positions], suffix_totals[level.positions], shorter = seen, totals, level
+
+
+def _telling_contexts(evidence: pa.Table, depth: int, min_divergence: float) -> pa.Table:
+    """The rows of `CONTEXTS` for those of a bucket and depth that pass the divergence test."""
+    keys, seen, totals, suffix_seen, suffix_totals = _joined(evidence, depth, 5)
+    contexts, nodes = np.unique(keys, return_inverse=True)
+    shares = (seen - 1) / np.maximum(totals - 1, 1)
+    lift = shares / np.maximum((suffix_seen - 1) / np.maximum(suffix_totals - 1, 1), 1e-300) - 1
+    # What no block reported are next tokens that occur once, and those have a lift of -1.
+    once = totals[_examples(nodes, len(contexts))] - np.bincount(nodes, seen)
+    gains = np.array([np.bincount(nodes, seen * np.log1p(w * lift)) + once * np.log1p(-w) for w in WEIGHTS])
+    passed = np.flatnonzero(gains.max(axis=0) >= min_divergence)
+    return pa.table(
+        {
+            "depth": np.full(len(passed), depth, np.int32),
+            "bucket": np.full(len(passed), evidence["bucket"][0].as_py(), np.int32),
+            "context": contexts[passed],
+            "choice": gains.argmax(axis=0)[passed].astype(np.int32) + 1,
+        }
+    )

@@ -75,7 +75,16 @@ def test_only_telling_contexts_are_kept_and_they_help_on_new_text(spark):
     tree = train_suffix_tree(documents(spark, [chatter(rng) for _ in range(600)]))
     scored = score_texts(documents(spark, [chatter(rng) for _ in range(200)]), tree)
     assert scored.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.08
-    assert 4 <= len(tree.contexts) < 40
+    assert 4 <= tree.contexts.count() < 40
+
+
+def test_rare_contexts_are_kept_in_a_large_corpus(spark):
+    """Among 2.4 million tokens, 20 occurrences are under one in 100,000. They are enough, and 19 are not."""
+    texts = ["p a b c yes", "q a b c no", "too few"]
+    training = ["x " * 7999] * 300 + texts[:2] * 20 + texts[2:] * 19
+    tree = train_suffix_tree(documents(spark, training))
+    scores = [score for _, score in rows(score_texts(documents(spark, texts), tree), "doc_id", "score")]
+    assert scores == pytest.approx(plain_scores(training, texts, 4, 0))
 
 
 def test_odd_rows(spark):

@@ -1,4 +1,4 @@
-"""Exact BM25 top-k search: a sharded inverted index, searched by block-max WAND (Ding and Suel, 2011).
+"""Exact BM25 top-k search: a sharded inverted index, searched by windowed block-max MaxScore.
 
 Terms are the lower-cased runs of letters and digits, known by 64-bit hashes. Every shard carries the corpus's
 own document count, mean length and document frequencies, so scores from different shards compare exactly.

@@ -2,8 +2,10 @@
 
 An item that is allowed k edits is cut into k + 1 pieces, so any such occurrence leaves one piece untouched.
 Documents are scanned for all pieces at once, and each hit is verified with Myers' bit-parallel edit distance.
+A short item is allowed no edits, so it is a single piece, and its hits must begin and end with a word.
 """
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -18,6 +20,11 @@ from carelake.llm.text import column_slices, fold
 
 MATCHES = "array<struct<item_id: long, distance: int>>"
 _ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
+# How Unicode's names begin for scripts that put no space between words, or between a word and its particles.
+_UNSPACED_SCRIPTS = (
+    "CJK ", "IDEOGRAPHIC ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "HANGUL ", "YI ",
+    "THAI ", "LAO ", "KHMER ", "MYANMAR ", "TIBETAN ", "TAI ", "NEW TAI ", "JAVANESE ", "BALINESE ",
+)
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -27,7 +34,8 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, **options) ->
     are ignored on both sides. The options are:
 
     - `error_rate`: the edits allowed per character of an item, rounded down; 0.1 by default.
-    - `min_chars`: shorter items, which turn up by chance, match nothing; 20 by default.
+    - `min_chars`: shorter items match only without edits and as whole words; 20 by default. In scripts without
+      spaces, such as Chinese, a word may end anywhere. An item that is a common word flags every text with it.
     - `batch_bytes`: at most this much of the benchmark is broadcast at once, and a task needs about sixty
       times as much memory. A larger benchmark takes more passes. 4 MiB by default.
 
@@ -56,21 +64,21 @@ def _with_matches(
     folded = F.arrow_udf(lambda texts: fold(texts).cast(pa.string()), "string")
     items = (
         benchmark.select(F.col("item_id").cast("long"), folded("text").alias("text"))
-        .where(F.length("text") >= min_chars)
+        .where(F.length("text") > 0)
         .withColumn("text", F.col("text").cast("binary"))
     )
     rows = wrap(documents, matches=F.array().cast(MATCHES))
     for number, batch in enumerate(in_batches(items, "text", batch_bytes)):
         shared = documents.sparkSession.sparkContext.broadcast([(row.item_id, row.text.decode()) for row in batch])
-        found = _matches(F.col("row.text"), shared, error_rate)
+        found = _matches(F.col("row.text"), shared, error_rate, min_chars)
         rows = (store(rows) if number else rows).withColumn("matches", F.sort_array(F.array_union("matches", found)))
     return rows
 
 
-def _matches(text: Column, items: Broadcast, error_rate: float) -> Column:
+def _matches(text: Column, items: Broadcast, error_rate: float, min_chars: int) -> Column:
     @F.arrow_udf(MATCHES)
     def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = _PieceMatcher(items.value, error_rate)
+        matcher = _PieceMatcher(items.value, error_rate, min_chars)
         for texts in columns:
             found = [matcher.find(text) for part in column_slices(texts) for text in fold(part).to_pylist()]
             yield pa.array(found, _ARROW_MATCHES)
@@ -81,8 +89,12 @@ def _matches(text: Column, items: Broadcast, error_rate: float) -> Column:
 class _PieceMatcher:
     """An Aho-Corasick automaton over the pieces of folded items."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float):
-        self.items = [(item_id, text, int(len(text) * error_rate + 1e-9) + 1) for item_id, text in items]
+    def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [
+            (item_id, text, int(len(text) * error_rate + 1e-9) + 1 if len(text) >= min_chars else 1)
+            for item_id, text in items
+        ]
         places = defaultdict(list)
         for number, (_, text, pieces) in enumerate(self.items):
             for piece in range(pieces):
@@ -112,6 +124,8 @@ class _PieceMatcher:
         fail on the first few characters.
         """
         _, item, pieces = self.items[number]
+        if len(item) < self.min_chars:
+            return 0 if _parts_words(text, origin) and _parts_words(text, origin + len(item)) else None
         if not _partner_fits(text, item, pieces, piece, origin):
             return None
         if origin >= 0 and text.startswith(item, origin):
@@ -132,6 +146,14 @@ class _PieceMatcher:
         return distance
 
 
+def _parts_words(text: str, place: int) -> bool:
+    """Whether a word can begin or end just before `place` in a folded text."""
+    if place in (0, len(text)):
+        return True
+    sides = text[place - 1 : place + 1]
+    return " " in sides or any(unicodedata.name(side, "").startswith(_UNSPACED_SCRIPTS) for side in sides)
+
+
 def _partner_fits(text: str, item: str, pieces: int, piece: int, origin: int) -> bool:
     """Whether the piece that is paired with a hit can be within one edit, which leaves one of its halves untouched.
 

@@ -68,6 +68,17 @@ def test_an_item_is_found_whichever_single_piece_is_untouched(spark):
     assert rows(flagged, "doc_id", "inline(matches)") == expected
 
 
+def test_short_items_match_unedited_and_as_whole_words(spark):
+    # The questions, and the misspelt quotes of them, are made up for the test.
+    items = ["Who wrote Emma?", "水的沸点是多少？", "DNAとは何ですか", "art", "?!"]
+    texts = [
+        "Quiz: WHO wrote 'Emma'? Discuss.", "who wrote emma", "who wrote Emmanuel", "who wrota Emma",
+        "请问水的沸点是多少呢", "请问水的冰点是多少呢", "ではDNAとは何ですかと聞いた", "start artful", "start art", "", "?!",
+    ]
+    flagged = flag_contamination(documents(spark, texts), frame(spark, BENCHMARK, list(enumerate(items))))
+    assert rows(flagged, "doc_id", "inline(matches)") == [(0, 0, 0), (1, 0, 0), (4, 1, 0), (6, 2, 0), (8, 3, 0)]
+
+
 def test_odd_rows(spark):
     rng = random.Random(6)
     item, nameless = "What is the airspeed of a laden swallow?", "An item that has no id at all"
@@ -78,9 +89,11 @@ def test_odd_rows(spark):
     ]
     df = with_clashing_columns(frame(spark, "doc_id long, text string", table), "matches")
     flagged = flag_contamination(df, with_clashing_columns(benchmark))
-    assert rows(flagged.where("contaminated"), "doc_id", "inline(matches)") == [(None, None, 0), (4, 1, 0), (5, 1, 0)]
+    assert rows(flagged.where("contaminated"), "doc_id", "inline(matches)") == [
+        (None, None, 0), (3, 4, 0), (4, 1, 0), (5, 1, 0),
+    ]
     kept = decontaminate(df, benchmark)
-    assert kept.columns == df.columns and rows(kept, "doc_id", "matches") == [(n, "matches") for n in (1, 2, 3, 6, 6)]
+    assert kept.columns == df.columns and rows(kept, "doc_id", "matches") == [(n, "matches") for n in (1, 2, 6, 6)]
 
 
 def test_empty_tables(spark):

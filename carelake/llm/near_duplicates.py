@@ -2,6 +2,7 @@
 
 Weighting makes boilerplate count for little: pages that share only a template are not duplicates. Equal texts
 are collapsed first, so a group of copies costs as much as one text and adds 1 to a document frequency.
+Edited words weigh as much as the rest of their text, so a near copy is found however many others there are.
 """
 
 from dataclasses import replace

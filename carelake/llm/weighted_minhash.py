@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carelake.llm.arrays import mix, offsets_of, run_starts, spans
+from carelake.llm.arrays import count_values, mix, offsets_of, run_starts, spans
 from carelake.llm.blocks import Blocks
 from carelake.llm.text import hashed_words, lower_case, term_frequencies
 
@@ -41,8 +41,9 @@ class Similarity:
 def sketch_texts(texts: Blocks, text_count: int, similarity: Similarity) -> DataFrame:
     """Rows of `SKETCHES` for distinct texts, which are given as `text` and a hex id in `node`.
 
-    A shingle weighs (1 + ln tf) * (1 + ln((1 + texts) / (1 + df))). Shingles that no other text has can't be
-    in any intersection, so they are merged into one of the same total weight, which changes no similarity.
+    A shingle weighs (1 + ln tf) * (1 + ln((1 + texts) / (1 + df))), where those of `_edits` take their text's
+    median df. Shingles that no other text has can't be in any intersection, so they are merged into one of the
+    same total weight, which changes no similarity.
     `shared` is the share of the weight in the others. It bounds the text's similarity to every other text,
     so a text in which it is below the threshold gets no sketch.
     """
@@ -51,10 +52,16 @@ def sketch_texts(texts: Blocks, text_count: int, similarity: Similarity) -> Data
         return term_frequencies(*_shingles(block, similarity.shingle_words))[:2]
 
     def sketch(block: pa.Table, totals: np.ndarray) -> pa.Table:
-        vocabulary, holders, owners, repeats = term_frequencies(*_shingles(block, similarity.shingle_words))
-        idf = 1 + np.log((1 + text_count) / (1 + totals))
-        weights = (1 + np.log(repeats)) * np.repeat(idf, holders)
-        is_shared = np.repeat(totals > 1, holders)
+        in_order, counts = _shingles(block, similarity.shingle_words)
+        vocabulary, codes = np.unique(in_order, return_inverse=True)
+        occurrences = codes << 32 | np.repeat(np.arange(len(block)), counts)
+        postings, repeats = count_values(occurrences)
+        terms, owners = postings >> 32, postings & 0xFFFFFFFF
+        holders = totals[terms]
+        is_shared = holders > 1
+        edits, medians = _edits(totals[codes], counts, 2 * similarity.shingle_words)
+        holders[np.searchsorted(postings, occurrences[edits])] = medians
+        weights = (1 + np.log(repeats)) * (1 + np.log((1 + text_count) / (1 + holders)))
         shared, own = (np.bincount(owners[mask], weights[mask], len(block)) for mask in (is_shared, ~is_shared))
         may_match = (shared > 0) & similarity.reached(shared, shared + own)
 
@@ -62,7 +69,7 @@ def sketch_texts(texts: Blocks, text_count: int, similarity: Similarity) -> Data
         nodes = block["node"].take(chosen)
         merged = np.array([int(node[:16], 16) for node in nodes.to_pylist()], np.uint64)
         order = np.argsort(np.concatenate([owners[kept], chosen]), kind="stable")
-        shingles = np.concatenate([np.repeat(vocabulary, holders)[kept], merged])[order]
+        shingles = np.concatenate([vocabulary[terms[kept]], merged])[order]
         weights = np.concatenate([weights[kept], np.maximum(own[chosen], 1e-12)])[order].astype(np.float32)
         lengths = np.bincount(owners[kept], minlength=len(block))[chosen] + 1
         offsets = offsets_of(lengths)
@@ -94,6 +101,22 @@ def _shingles(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes[spans(padded_starts[:-1], counts)]), counts
 
 
+def _edits(holders: np.ndarray, counts: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the shingles that edits made, and their texts' median df. `holders` has each df, in text order.
+
+    The more copies a text has, the less its wording weighs. An edit is as rare as ever, and at its own weight
+    would part a copy from a large group though not from a small one. So where a text runs into shingles of at most
+    half its median df, up to `reach` of them are an edit. What goes on beyond that is content of the text's own.
+    """
+    texts = np.repeat(np.arange(len(counts)), counts)
+    ranked = np.sort(texts << 32 | np.minimum(holders, 0xFFFFFFFF))
+    medians = ranked[(offsets_of(counts)[:-1] + counts // 2)[texts]] & 0xFFFFFFFF
+    rare = np.flatnonzero(2 * holders <= medians)
+    starts = run_starts(texts[rare], rare - np.arange(len(rare)))
+    places = spans(rare[starts], np.minimum(np.diff(starts, append=len(rare)), reach))
+    return places, medians[places]
+
+
 def band_keys(shingles: np.ndarray, weights: np.ndarray, lengths: np.ndarray, similarity: Similarity) -> np.ndarray:
     """A row of band keys for each non-empty weighted set. The sets are given end to end, with their `lengths`."""
     draws = similarity.bands * similarity.rows_per_band

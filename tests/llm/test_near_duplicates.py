@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -19,12 +20,21 @@ from tests.support import frame, rows
 def brute_force_classes(texts: list[str]) -> list[int]:
     def shingles(text):
         words = text.lower().split()
-        return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
-
-    counts = {text: shingles(text) for text in texts}
-    holders = Counter(shingle for found in counts.values() for shingle in found)
-    idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + df)) for shingle, df in holders.items()}
-    vectors = [Counter({s: (1 + math.log(tf)) * idf[s] for s, tf in counts[text].items()}) for text in texts]
+        return [tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))]
+
+    def vector(text):
+        found = shingles(text)
+        df = {shingle: holders[shingle] for shingle in found}
+        median = statistics.median_high(holders[shingle] for shingle in found)
+        for is_rare, run in itertools.groupby(found, lambda shingle: 2 * holders[shingle] <= median):
+            if is_rare:
+                df |= dict.fromkeys(itertools.islice(run, 10), median)
+        idf = {shingle: 1 + math.log((1 + len(distinct)) / (1 + df[shingle])) for shingle in found}
+        return Counter({shingle: (1 + math.log(tf)) * idf[shingle] for shingle, tf in Counter(found).items()})
+
+    distinct = set(texts)
+    holders = Counter(shingle for text in distinct for shingle in set(shingles(text)))
+    vectors = [vector(text) for text in texts]
     labels = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
         if labels[a] != labels[b] and (vectors[a] & vectors[b]).total() >= 0.8 * (vectors[a] | vectors[b]).total():
@@ -77,6 +87,15 @@ def test_a_pair_that_shares_only_a_crowded_bucket_is_linked(spark, monkeypatch):
     assert found == {f"crowd{n:02}": "crowd00" for n in range(1, 30)} | {f"pair{n}1": f"pair{n}0" for n in range(1, 9)}
 
 
+@pytest.mark.parametrize("copies", [3, 400])
+def test_edited_copies_are_found_in_a_group_of_any_size(spark, copies):
+    rng = random.Random(5)
+    original = prose(rng, 200)
+    texts = [original, *(reworded(rng, original, 4) for _ in range(copies)), *(prose(rng, 200) for _ in range(50))]
+    found = rows(near_duplicate_classes(documents(spark, texts)), "doc_id", "class_id")
+    assert found == [(doc, 0 if doc <= copies else doc) for doc in range(len(texts))]
+
+
 def test_a_shared_template_makes_no_duplicates(spark):
     rng = random.Random(3)
     template = prose(rng, 200)

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
 
 def text_literal(value: str) -> str:
     """Any Python string as a constant expression."""
@@ -18,3 +20,9 @@ def one_of(column: str, values: Iterable[str]) -> str:
 def fingerprint(columns: Iterable[str], separator: str) -> str:
     """The hex SHA-256 of the columns joined by a separator, skipping nulls."""
     return f"sha2(concat_ws({text_literal(separator)}, {', '.join(columns)}), 256)"
+
+
+def packed_id(column: str) -> str:
+    """An id as bytes that are equal only if the ids are: 16 for a lower-case UUID, and more for any other text."""
+    text = f"string({column})"
+    return f"IF({text} RLIKE r'{_UUID}', unhex(replace({text}, '-', '')), binary({text} || space(17)))"

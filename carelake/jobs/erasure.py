@@ -1,21 +1,26 @@
 """Erasing patients from every zone of a lake, and correcting all that was derived from them."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carelake.operators.joins import lookup
+from carelake.functions.text import packed_id
 from carelake.operators.quality import require_present
+from carelake.operators.sieve import key_hash, mark_candidates, sift
 from carelake.plans import gold, silver
 from carelake.plans.warehouse import StoredWarehouse
 from carelake.serving.kpi import kpi_payload, store_kpi_document
 from carelake.session import concurrently
 from carelake.sources import files
 from carelake.sources.bronze import bronze_table
+from carelake.sources.deliveries import load_dates
 from carelake.sources.lake import Lake
-from carelake.sources.landing import landed_dates, rewrite_landed, scan_landing, source_headers
+from carelake.sources.landing import landed_dates, rewrite_landed, scan_landing, scan_loads, source_headers
 from carelake.sources.scratch import materialize
 from carelake.sources.table import Table
 
@@ -30,27 +35,28 @@ _CLEANED = [*(("silver", name) for name in _RAW_REFERENCES), ("gold", "dim_patie
 
 
 @dataclass(frozen=True)
-class _Subjects:
-    """The distinct ids of the patients to erase and of their encounters, each in a single column."""
+class _Ids:
+    """A stored list of distinct ids, each packed as `_id` and with its `key_hash`."""
 
-    patients: DataFrame
-    encounters: DataFrame
+    packed: DataFrame
+    hashes: DataFrame
 
-    def flag(self, rows: DataFrame, *references: str) -> DataFrame:
-        """Add `_erased`, given the column that names a patient and, if there is one, that for an encounter."""
-        rows = rows.selectExpr("*", "false AS _erased")
-        for column, ids in zip(references, (self.patients, self.encounters)):
-            listed = ids.toDF("_id").selectExpr("_id", "true AS _listed")
-            found = lookup(rows.selectExpr("*", f"`{column}` AS _id"), listed, "_id")
-            rows = found.selectExpr("* EXCEPT (_id, _listed, _erased)", "_erased OR _listed IS NOT NULL AS _erased")
-        return rows
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "_Ids":
+        stored = materialize(rows.selectExpr(f"{packed_id(column)} AS _id", f"{key_hash([column])} AS hash"))
+        return cls(stored.select("_id"), stored.select("hash"))
 
-    def flag_raw(self, rows: DataFrame, table: str) -> DataFrame:
-        headers = source_headers(table, rows.columns)
-        return self.flag(rows, *(headers[column] for column in _RAW_REFERENCES[table]))
+    def join(self, rows: DataFrame, column: str, how: str) -> DataFrame:
+        return rows.join(self.packed, F.expr(f"{packed_id(column)} = _id"), how)
 
-    def flag_cleaned(self, rows: DataFrame) -> DataFrame:
-        return self.flag(rows, *(column for column in ("patient_id", "encounter_id") if column in rows.columns))
+    def named_by(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that have one of the ids in `column`."""
+        candidates, _ = sift(rows, [column], self.hashes)
+        return self.join(candidates, column, "left_semi")
+
+
+# The columns by which a table's rows name a patient or an encounter, each with the ids to erase.
+_References = Sequence[tuple[str, _Ids]]
 
 
 def erase_patients(lake: Lake, patients: DataFrame) -> None:
@@ -63,23 +69,35 @@ def erase_patients(lake: Lake, patients: DataFrame) -> None:
     spark, warehouse = lake.spark, StoredWarehouse(lake)
     if files.exists(spark, lake.path("live")):
         raise ValueError(f"{lake.path('live')} holds the state of streams, from which nothing can be erased.")
-    listed = materialize(require_present(patients, ["patient_id"]).select("patient_id").distinct())
+    listed = _Ids.of(require_present(patients, ["patient_id"]).select("patient_id").distinct(), "patient_id")
     delivered = require_present(silver.text_needed_for(warehouse.delivered("encounters"), ["patient_id"]), ["id"])
-    owners = silver.latest_rows(delivered).selectExpr("id", "patient AS patient_id")
-    subjects = _Subjects(listed, materialize(lookup(owners, listed, "patient_id", "semi").select("id")))
-
-    def erase_landed(folder: tuple[str, date]) -> None:
-        table, day = folder
-        flagged = subjects.flag_raw(scan_landing(spark, lake.path("landing"), table, day).drop("_source_file"), table)
-        if not flagged.where("_erased").isEmpty():
-            rewrite_landed(_spared(flagged), lake.path("landing"), table, day)
+    # Only an encounter that has ever named a listed patient can do so in its latest row.
+    ever_theirs, _ = sift(delivered, ["patient"], listed.hashes)
+    rivals, _ = sift(delivered, ["id"], ever_theirs.selectExpr(key_hash(["id"])))
+    subjects = (listed, _Ids.of(listed.named_by(silver.latest_rows(rivals), "patient"), "id"))
+
+    def raw_references(table: str, columns: Sequence[str]) -> _References:
+        headers = source_headers(table, columns)
+        return [(f"`{headers[column]}`", ids) for column, ids in zip(_RAW_REFERENCES[table], subjects)]
+
+    def erase_landed(table: str) -> None:
+        scan = partial(scan_loads, spark, lake.path("landing"), table)
+        for header, days in _dates_by_header(lake, table).items():
+            references = raw_references(table, header)
+            if touched := _touched(days, scan, load_dates, references):
+                rewrite_landed(_spared(scan(touched), references), lake.path("landing"), table, touched)
 
     def erase_bronze(name: str) -> None:
-        _erase_from(bronze_table(spark, lake.path("bronze", name), name), lambda rows: subjects.flag_raw(rows, name))
+        table = bronze_table(spark, lake.path("bronze", name), name)
+        _erase_from(table, raw_references(name, table.schema.names))
 
-    folders = [(table, day) for table in _RAW_REFERENCES for day in landed_dates(spark, lake.path("landing"), table)]
-    concurrently(spark, erase_landed, folders)
-    concurrently(spark, lambda table: _erase_from(lake.table(*table), subjects.flag_cleaned), _CLEANED)
+    def erase_cleaned(name: tuple[str, str]) -> None:
+        table = lake.table(*name)
+        references = zip(("patient_id", "encounter_id"), subjects)
+        _erase_from(table, [(column, ids) for column, ids in references if column in table.schema.names])
+
+    concurrently(spark, erase_landed, _RAW_REFERENCES)
+    concurrently(spark, erase_cleaned, _CLEANED)
     concurrently(spark, erase_bronze, ["patients", "conditions", "procedures"])
     # These rows tell whose the encounters are, so they must outlast all others in case of a failure.
     erase_bronze("encounters")
@@ -91,11 +109,40 @@ def erase_patients(lake: Lake, patients: DataFrame) -> None:
         store_kpi_document(lake, kpi_payload(**warehouse.aggregates()))
 
 
-def _spared(flagged: DataFrame) -> DataFrame:
-    return flagged.where("NOT _erased").drop("_erased")
-
-
-def _erase_from(table: Table, flag: Callable[[DataFrame], DataFrame]) -> None:
-    partitions = table.partitions_of(flag(table.scan()).where("_erased"))
-    if partitions:
-        table.replace(_spared(flag(table.scan(partitions))), partitions)
+def _dates_by_header(lake: Lake, table: str) -> dict[tuple[str, ...], list[date]]:
+    """Folders with the same header are erased together, so that the lists aren't sent out again for each date."""
+    dates = defaultdict(list)
+    for day in landed_dates(lake.spark, lake.path("landing"), table):
+        dates[tuple(scan_landing(lake.spark, lake.path("landing"), table, day).columns)].append(day)
+    return dates
+
+
+def _touched(
+    parts: Collection,
+    scan: Callable[[set], DataFrame],
+    parts_of: Callable[[DataFrame], Collection],
+    references: _References,
+) -> set:
+    """Those of a table's `parts` that hold a row to erase. One that is known to isn't searched again."""
+    touched = set()
+    for column, ids in references:
+        if unknown := set(parts) - touched:
+            touched.update(parts_of(ids.named_by(scan(unknown), column)))
+    return touched
+
+
+def _spared(rows: DataFrame, references: _References) -> DataFrame:
+    """The rows that name none of the ids. Only those that may name one are joined to the lists."""
+    flags = [f"_suspect_{number}" for number in range(len(references))]
+    for flag, (column, ids) in zip(flags, references):
+        rows = mark_candidates(rows, [column], ids.hashes, flag)
+    is_suspect = " OR ".join(flags)
+    cleared = rows.where(is_suspect).drop(*flags)
+    for column, ids in references:
+        cleared = ids.join(cleared, column, "left_anti")
+    return rows.where(f"NOT ({is_suspect})").drop(*flags).union(cleared)
+
+
+def _erase_from(table: Table, references: _References) -> None:
+    if partitions := _touched(table.partitions_of(table.scan()), table.scan, table.partitions_of, references):
+        table.replace(_spared(table.scan(partitions), references), partitions)

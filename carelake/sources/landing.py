@@ -1,11 +1,11 @@
-"""The landing zone: headered CSV under `<landing>/<table>/ingest_date=<date>/`."""
+"""The landing zone: headered CSV under `<landing>/<table>/ingest_date=<date>/`, plain or gzipped."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.functions.dates import date_literal
 from carelake.schemas import SOURCE_COLUMNS
 from carelake.sources import files
 
@@ -18,8 +18,11 @@ _CSV_DIALECT = {
 }
 # Without enforceSchema, Spark checks every file's header instead of mapping its columns by position.
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+# This strategy passes over the short chance matches between hex ids, which cost more than they save.
+_GZIP = {"compression": "gzip", "zlib.compress.strategy": "FILTERED"}
 # A file whose values may hold line breaks can't be split, so files are kept small enough for one task.
-CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "emptyValue": "", "maxRecordsPerFile": 500_000}
+CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "emptyValue": "", "maxRecordsPerFile": 500_000, **_GZIP}
+LANDED_FILES = "*.{csv,csv.gz}"
 
 # Headers of a source system's export, and the names that the warehouse uses for those columns.
 HEADER_ALIASES = {
@@ -66,12 +69,15 @@ def land_loads(delivered: DataFrame, landing: str, table: str) -> None:
     writer.partitionBy("ingest_date").csv(f"{landing}/{table}")
 
 
-def rewrite_landed(rows: DataFrame, landing: str, table: str, run_date: date) -> None:
-    """Like `land_snapshot`, for rows that are read from the very folder that they replace."""
-    if rows.isEmpty():
-        land_snapshot(rows.sparkSession.read.schema(rows.schema).csv([]), landing, table, run_date)
-    else:
-        land_loads(rows.selectExpr("*", f"{date_literal(run_date)} AS ingest_date"), landing, table)
+def rewrite_landed(delivered: DataFrame, landing: str, table: str, run_dates: Collection[date]) -> None:
+    """Like `land_loads`, for rows read from the very folders of `run_dates`. One without rows keeps its header."""
+    written = Observation()
+    land_loads(delivered.observe(written, F.expr("collect_set(string(ingest_date)) AS days")), landing, table)
+    filled = written.get.get("days") or ()
+    header = delivered.sparkSession.read.schema(delivered.drop("ingest_date").schema).csv([])
+    for day in run_dates:
+        if str(day) not in filled:
+            land_snapshot(header, landing, table, day)
 
 
 def landed_dates(spark: SparkSession, landing: str, table: str) -> list[date]:
@@ -89,7 +95,17 @@ def scan_landing(spark: SparkSession, landing: str, table: str, run_date: date |
     folders = files.find(spark, pattern)
     if not folders:
         raise FileNotFoundError(f"Nothing has landed at {pattern}")
-    reader = spark.read.options(**CSV_READ_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return _scan_folders(spark, table, folders)
+
+
+def scan_loads(spark: SparkSession, landing: str, table: str, run_dates: Collection[date]) -> DataFrame:
+    """Read the folders of some dates, which must have one header, as text plus `ingest_date`."""
+    rows = _scan_folders(spark, table, [landing_folder(landing, table, day) for day in run_dates])
+    return rows.selectExpr("*", f"date({folder_date('_source_file')}) AS ingest_date").drop("_source_file")
+
+
+def _scan_folders(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    reader = spark.read.options(**CSV_READ_OPTIONS, recursiveFileLookup=True, pathGlobFilter=LANDED_FILES)
     rows = reader.csv(folders)
     source_headers(table, rows.columns)
     return rows.selectExpr("*", "_metadata.file_path AS _source_file")

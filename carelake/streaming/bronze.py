@@ -6,7 +6,7 @@ from carelake.schemas import SOURCE_COLUMNS, TEXT, record
 from carelake.sources import files
 from carelake.sources.bronze import STREAM_LOG, has_loads, with_source_date
 from carelake.sources.lake import Lake
-from carelake.sources.landing import CSV_READ_OPTIONS, folder_date
+from carelake.sources.landing import CSV_READ_OPTIONS, LANDED_FILES, folder_date
 from carelake.streaming.live_table import trigger_settings
 
 
@@ -21,7 +21,7 @@ def ingest_landed_files(lake: Lake, table: str, every: str | None = None) -> Str
         raise ValueError(f"{bronze} holds batch loads, which a stream's file list would hide.")
     landed = (
         spark.readStream.schema(record(**dict.fromkeys(SOURCE_COLUMNS[table], TEXT)))
-        .options(**CSV_READ_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge="36500d")
+        .options(**CSV_READ_OPTIONS, recursiveFileLookup=True, pathGlobFilter=LANDED_FILES, maxFileAge="36500d")
         .csv(lake.path("landing", table))
     )
     with_lineage = landed.selectExpr(

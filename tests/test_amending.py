@@ -1,5 +1,6 @@
 """An incremental refresh and an erasure leave the lake that a rebuild would."""
 
+import gzip
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -65,7 +66,9 @@ def test_amending_reads_only_the_new_load_and_equals_a_rebuild(spark, tmp_path,
         refresh(rebuilt, *run)
 
     refresh(lake, *runs[0], incremental=True)
-    for file in Path(lake.path("landing")).rglob("*.csv"):
+    landed = list(Path(lake.path("landing")).rglob("*.csv.gz"))
+    assert landed
+    for file in landed:
         file.write_text("corrupted on purpose")
     refresh(lake, *runs[1], incremental=True)
     with monkeypatch.context() as patched, pytest.raises(AttributeError):
@@ -124,7 +127,7 @@ def test_no_file_keeps_a_trace_of_an_erased_patient(spark, lake, tmp_path):
         assert contents(lake) == contents(expected)
     for file in filter(Path.is_file, Path(lake.root).rglob("*")):
         held = pq.ParquetFile(file).read().to_pylist() if file.suffix == ".parquet" else file.read_bytes()
-        assert "SECRET" not in str(held), file
+        assert "SECRET" not in str(gzip.decompress(held) if file.suffix == ".gz" else held), file
     assert rows(lake.read_table("bronze", "procedures"), "code", "_run_date") == [("twice", str(DAY_1))] * 2
 
 

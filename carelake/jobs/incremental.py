@@ -6,6 +6,7 @@ The ingestion must be at least as new as all that were applied before. Applying
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelake.functions.dates import utc_month
 from carelake.functions.text import one_of
@@ -64,7 +65,8 @@ def amend_gold(lake: Lake, load_id: str, as_of: date) -> None:
     # A month is counted from all its classes, so from both of its period's partitions even if one is untouched.
     periods = {partition.rpartition("_period=")[2] for partition in fact.partitions_of(changes.touched())}
     in_periods = changes.preview(fact.read(where=one_of("_period", periods)))
-    in_months = in_periods.selectExpr("*", f"{utc_month('start_ts')} AS month").join(months, "month", "left_semi")
+    dated = in_periods.selectExpr("*", f"{utc_month('start_ts')} AS month")
+    in_months = dated.join(F.broadcast(months), "month", "left_semi")
     utilization = lake.table("gold", "agg_utilization_monthly")
     utilization.upsert(gold.agg_utilization_monthly(in_months.drop("month")), months, utilization.partitions())
     conditions = warehouse.silver("conditions")

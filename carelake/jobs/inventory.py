@@ -108,9 +108,12 @@ def count_null_cells(lake: Lake, tables_by_zone: Mapping[str, Iterable[str]]) ->
 
 
 def row_hashes(rows: DataFrame) -> DataFrame:
-    """A `hash` of each row's values, which is enough to tell later whether it has changed."""
+    """A `hash` of each row's values, which is enough to tell later whether it has changed.
+
+    It has 96 bits. A count of changes could be off only if an added and a removed row of a table agreed in all.
+    """
     micros = [f"unix_micros({name})" if kind == "timestamp" else name for name, kind in rows.dtypes]
-    return rows.selectExpr(f"unhex(sha2(to_json(struct({', '.join(micros)})), 256)) AS hash")
+    return rows.selectExpr(f"unhex(left(sha2(to_json(struct({', '.join(micros)})), 256), 24)) AS hash")
 
 
 def describe_changes(lake: Lake, before: Mapping[tuple[str, str], DataFrame]) -> DataFrame:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.sieve import key_hash, sift
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", condition: str = "true"
@@ -23,13 +25,18 @@ def lookup(
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose keys occur in `others`, which should repeat no key often. Nulls are equal."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
+    """The `rows` whose text or integer keys occur in `others`, which should repeat no key often. Nulls are equal.
+
+    Few rows but those that match are shuffled.
+    """
+    candidates, _ = sift(rows, keys, others.selectExpr(key_hash(keys)))
+    return _filter_by_keys(candidates, others, keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose keys don't occur in `others`, which should repeat no key often. Nulls are equal."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
+    """The `rows` that `matching` leaves out. They are read twice, and most stay in the task that read them."""
+    candidates, rest = sift(rows, keys, others.selectExpr(key_hash(keys)))
+    return rest.union(_filter_by_keys(candidates, others, keys, "left_anti"))
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -90,3 +90,9 @@ def test_erasure_keeps_each_folders_header_and_rewrites_no_folder_in_vain(spark,
     assert [day for day in sent if (folders[day] / "export.csv").exists()] == [DAY_2]
     assert lines(DAY_1) == {header}
     assert lines(DAY_3) == {f"spare.note,{header.upper()}", "y,kept,h,4,d,4"}
+
+
+def test_rows_that_match_no_key_are_not_shuffled(spark, shuffled_bytes):
+    for keep in (matching, not_matching):
+        kept = keep(visits(spark), visits(spark, 50), ["id"])
+        assert shuffled_bytes(kept.toArrow) < ID_BYTES / 10

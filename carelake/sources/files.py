@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Ids are most of a table, and Snappy, which is the default, leaves hex digits at their full size.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

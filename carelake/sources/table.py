@@ -27,7 +27,7 @@ class Table:
     Spark writes new partitions to a staging folder and switches to them once every task has succeeded. So a
     failed write leaves the earlier rows readable, and a write may read the rows that it replaces.
 
-    If the table is `clustered_by` some columns, each partition's rows are gathered into few files and sorted.
+    A write shuffles nothing: each task stores its own rows, in a file per partition that is sorted by `clustered_by`.
     """
 
     spark: SparkSession
@@ -60,10 +60,10 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Make `rows` the whole content of the given partitions, or of all, and of any other that they belong in."""
         stored, written = self._stored(), Observation()
-        placed = self._placed(rows).hint("rebalance", *self.layout) if self.clustered_by else self._placed(rows)
-        placed = placed.observe(written, F.expr(f"collect_set({self._name}) AS folders"))
+        placed = self._placed(rows).observe(written, F.expr(f"collect_set({self._name}) AS folders"))
         ordered = placed.sortWithinPartitions(*self.layout, *self.clustered_by)
-        ordered.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(self.layout))
+        writer = ordered.write.options(**files.PARQUET_OPTIONS, partitionOverwriteMode="dynamic")
+        writer.parquet(self.path, "overwrite", list(self.layout))
 
         # Spark leaves alone the partitions that get no rows. A table without any keeps its schema in an empty one.
         filled = set(written.get.get("folders") or ())

@@ -96,3 +96,10 @@ def test_rows_that_match_no_key_are_not_shuffled(spark, shuffled_bytes):
     for keep in (matching, not_matching):
         kept = keep(visits(spark), visits(spark, 50), ["id"])
         assert shuffled_bytes(kept.toArrow) < ID_BYTES / 10
+
+
+def test_storing_a_clustered_table_shuffles_nothing(spark, lake, shuffled_bytes):
+    table = lake.table("silver", "encounters")
+    assert shuffled_bytes(lambda: table.replace(silver.accept_encounters(visits(spark)))) == 0
+    assert table.read().count() == VISITS
+    assert stored_bytes(table.path) < 2 * ID_BYTES

@@ -28,7 +28,7 @@ _KEYS = {
 
 def _latest_encounters(lake: Lake, load_id: str) -> DataFrame:
     delivered = StoredWarehouse(lake).delivered("encounters", load_id)
-    return materialize(silver.latest_rows(require_present(delivered, ["id"])))
+    return materialize(silver.latest_rows(require_present(delivered, ["id"]), few_repeats=True))
 
 
 def amend_silver(lake: Lake, load_id: str, clock: datetime) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from carelake.operators.grouping import aggregate
+from carelake.operators.sieve import key_hash, sift
 
 
 def precedence(columns: Sequence[str], keys: Sequence[str], order_by: Sequence[str]) -> str:
@@ -13,11 +14,17 @@ def precedence(columns: Sequence[str], keys: Sequence[str], order_by: Sequence[s
     return f"struct({', '.join([*order_by, *others])})"
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], few_repeats: bool = False) -> DataFrame:
     """Keep the row of greatest `precedence` for each key. Null is a key like any other.
 
     This is an aggregate, so every task sends on at most one row per key, however often the key repeats.
+    `few_repeats` suits wide stored rows: hashes of their text or integer keys are counted first, and a row that is
+    alone with its key then needs no shuffle. That reads `df` three times, and gives the same rows.
     """
+    if few_repeats:
+        repeated = aggregate(df, [f"{key_hash(keys)} AS hash"], copies="count(*)").where("copies > 1")
+        rivals, alone = sift(df, keys, repeated.select("hash"))
+        return alone.union(latest_per_key(rivals, keys, order_by))
     columns = df.columns
     winners = aggregate(df, keys, _winner=f"max({precedence(columns, keys, order_by)})")
     return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in columns))

@@ -51,9 +51,9 @@ def load_order(delivered: DataFrame) -> list[str]:
     return [column for column in ("ingest_date", "_ingest_ts") if column in delivered.columns]
 
 
-def latest_rows(delivered: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+def latest_rows(delivered: DataFrame, keys: Sequence[str] = ("id",), few_repeats: bool = False) -> DataFrame:
     """Each key's latest row, still as text."""
-    return latest_per_key(delivered, keys, load_order(delivered))
+    return latest_per_key(delivered, keys, load_order(delivered), few_repeats)
 
 
 def parse_encounters(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +69,7 @@ def accept_encounters(latest: DataFrame) -> DataFrame:
 
 def clean_encounters(delivered: DataFrame) -> DataFrame:
     """Silver encounters. Validation follows the choice of the latest row, so a bad correction voids one."""
-    return accept_encounters(latest_rows(require_present(delivered, ["id"])))
+    return accept_encounters(latest_rows(require_present(delivered, ["id"]), few_repeats=True))
 
 
 def text_needed_for(delivered: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -135,7 +135,7 @@ def patient_history(delivered: DataFrame) -> DataFrame:
 
 def clean_conditions(delivered: DataFrame) -> DataFrame:
     """One diagnosis per patient, encounter and code; keys with nulls stay, once each."""
-    return latest_rows(delivered, ["patient", "encounter", "code"]).selectExpr(
+    return latest_rows(delivered, ["patient", "encounter", "code"], few_repeats=True).selectExpr(
         "patient AS patient_id",
         "encounter AS encounter_id",
         "code AS snomed_code",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.amounts import total
 from carelake.functions.dates import utc_year
+from carelake.functions.text import packed_id
 from carelake.operators.grouping import aggregate, top_rows
 from carelake.plans.gold import of_class
 from carelake.serving.star import star_join
@@ -93,6 +94,7 @@ def er_by_year(fact: DataFrame) -> DataFrame:
 
 def payer_mix_by_age(fact: DataFrame, dim_payer: DataFrame, dim_patient: DataFrame) -> DataFrame:
     """Use, cost and readmissions per payer name and age band. Facts without a match count under null."""
+    fact, dim_patient = (df.withColumn("patient_id", F.expr(packed_id("patient_id"))) for df in (fact, dim_patient))
     per_member = aggregate(
         fact,
         ["payer_id", "patient_id"],

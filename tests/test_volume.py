@@ -98,8 +98,26 @@ def test_rows_that_match_no_key_are_not_shuffled(spark, shuffled_bytes):
         assert shuffled_bytes(kept.toArrow) < ID_BYTES / 10
 
 
+@pytest.mark.parametrize("words", [1, 30, 500_000])
+def test_results_are_exact_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr("carelake.operators.sieve.FILTER_WORDS", words)
+    keys, again = [None, *range(900)], [None, *range(0, 900, 3)]
+    first = frame(spark, "key int, load int", [(key, 1) for key in keys])
+    second = frame(spark, "key long, load int", [(key, 2) for key in again])
+    assert rows(matching(first, second, ["key"])) == [(key, 1) for key in again]
+    assert rows(not_matching(first, second, ["key"])) == [(key, 1) for key in keys if key not in again]
+    latest = latest_per_key(first.union(second), ["key"], ["load"], few_repeats=True)
+    assert rows(latest) == [(key, 2 if key in again else 1) for key in keys]
+
+
 def test_storing_a_clustered_table_shuffles_nothing(spark, lake, shuffled_bytes):
     table = lake.table("silver", "encounters")
     assert shuffled_bytes(lambda: table.replace(silver.accept_encounters(visits(spark)))) == 0
     assert table.read().count() == VISITS
     assert stored_bytes(table.path) < 2 * ID_BYTES
+
+
+def test_cleaning_shuffles_whole_rows_only_where_an_id_repeats(spark, shuffled_bytes):
+    cleaned = silver.clean_encounters(visits(spark).union(visits(spark, 50, DAY_2)))
+    assert shuffled_bytes(cleaned.toArrow) < ID_BYTES
+    assert rows(cleaned.groupBy("total_claim_cost").count()) == [(1.0, VISITS - 50), (2.0, 50)]

@@ -65,7 +65,7 @@ def append_bronze(load: DataFrame, path: str, load_id: str | None = None) -> int
     counter = Observation()
     counted = with_source_date(load).observe(counter, F.expr("count(*) AS appended"))
     folder = f"{path}/_load={load_id or uuid.uuid4()}"
-    counted.write.parquet(folder, mode="overwrite", partitionBy=["_run_date", "_source_date"])
+    counted.write.options(**files.PARQUET_OPTIONS).parquet(folder, "overwrite", ["_run_date", "_source_date"])
     return counter.get["appended"]
 
 

@@ -121,3 +121,10 @@ def test_cleaning_shuffles_whole_rows_only_where_an_id_repeats(spark, shuffled_b
     cleaned = silver.clean_encounters(visits(spark).union(visits(spark, 50, DAY_2)))
     assert shuffled_bytes(cleaned.toArrow) < ID_BYTES
     assert rows(cleaned.groupBy("total_claim_cost").count()) == [(1.0, VISITS - 50), (2.0, 50)]
+
+
+def test_each_ingestion_of_a_load_is_stored_compactly(spark, lake):
+    run_landing(lake, {"encounters": visits(spark)}, DAY_1)
+    for ingestions in (1, 2):
+        assert run_bronze(lake, DAY_1, at("2025-01-01"), ["encounters"]) == {"encounters": VISITS}
+        assert stored_bytes(lake.path("bronze")) < ingestions * 2 * ID_BYTES

@@ -23,7 +23,7 @@ def store(df: DataFrame, rows: float | None = None) -> DataFrame:
     before = conf.get(_DROP_SHUFFLE_FILES)
     conf.set(_DROP_SHUFFLE_FILES, True)
     try:
-        return materialize(df if rows is None else df.repartition(_parts(rows, ROWS_PER_FILE)))
+        return materialize(df if rows is None else df.repartition(_parts(rows, ROWS_PER_FILE)), options={})
     finally:
         conf.set(_DROP_SHUFFLE_FILES, before)
 

@@ -4,9 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.sources import files
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,12 +30,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/carelake-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space and read them back.
+def materialize(df: DataFrame, options: Mapping[str, str] = files.PARQUET_OPTIONS) -> DataFrame:
+    """Write rows to shared scratch space, as Parquet with the writer's `options`, and read them back.
 
     This cuts the lineage, survives lost executors, and lets Spark plan later joins from the true size.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "rows")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.dates import date_literal
 from carelake.schemas import DELIVERED
+from carelake.sources.files import PARQUET_OPTIONS
 from carelake.streaming.live_table import LiveTable
 
 
@@ -24,5 +25,5 @@ def replay(live: LiveTable, table: str, archived: DataFrame, waves: Iterable[Seq
     inbox = f"{live.folder}/inbox"
     for wave in filter(None, waves):
         loads = archived.where(f"ingest_date IN ({', '.join(map(date_literal, wave))})")
-        loads.write.mode("append").parquet(inbox)
+        loads.write.mode("append").options(**PARQUET_OPTIONS).parquet(inbox)
         live.follow(watch_inbox(archived.sparkSession, inbox, table)).awaitTermination()

@@ -128,3 +128,11 @@ def test_each_ingestion_of_a_load_is_stored_compactly(spark, lake):
     for ingestions in (1, 2):
         assert run_bronze(lake, DAY_1, at("2025-01-01"), ["encounters"]) == {"encounters": VISITS}
         assert stored_bytes(lake.path("bronze")) < ingestions * 2 * ID_BYTES
+
+
+def test_a_small_batch_does_not_shuffle_the_live_table(spark, tmp_path, shuffled_bytes):
+    live = LiveEncounters(spark, str(tmp_path))
+    replay(live, "encounters", visits(spark), [[DAY_1]])
+    assert stored_bytes(tmp_path / "inbox") < 2 * ID_BYTES
+    assert shuffled_bytes(lambda: replay(live, "encounters", visits(spark, 50, DAY_2), [[DAY_2]])) < ID_BYTES / 2
+    assert rows(live.read().groupBy("total_claim_cost").count()) == [(1.0, VISITS - 50), (2.0, 50)]

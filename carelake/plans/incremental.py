@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from carelake.functions.dates import as_utc, time_literal
 from carelake.operators.changes import row_changes
 from carelake.operators.history import observed, scd2_continued, scd2_versions
-from carelake.operators.joins import lookup, matching, not_matching, union_all
+from carelake.operators.joins import matching, not_matching, union_all
 from carelake.plans.gold import FACT_INPUTS, fact_encounters, of_class
 from carelake.plans.silver import TRACKED_ADDRESS, accept_encounters, clean_patients
 from carelake.sources.layouts import CURRENT_VERSIONS, STAYS, closed_since
@@ -54,7 +54,7 @@ class FactChanges:
         resent = latest.selectExpr("id AS encounter_id")
         replaced = materialize(matching(fact.read(fact.partitions_of(fact.locate(resent))), resent, _KEY))
         patients = of_class(union_all(incoming, replaced), "inpatient").select("patient_id").distinct()
-        their_stays = lookup(fact.read(where=STAYS), patients, "patient_id", "semi")
+        their_stays = matching(fact.read(where=STAYS), materialize(patients), ["patient_id"])
         other_stays = materialize(not_matching(their_stays, resent, _KEY))
         recomputed = fact_encounters(incoming.unionByName(other_stays.select(*FACT_INPUTS)))
         return cls(fact, materialize(row_changes(replaced.unionByName(other_stays), recomputed, _KEY)))

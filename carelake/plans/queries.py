@@ -118,6 +118,7 @@ def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     _, newest = last_two_loads(encounters, default=REPORTING_DATE)
     fact = Lake.scratch(spark).table("gold", "fact_encounters")
     fact.replace(fact_encounters(clean_encounters(loaded_before(encounters, newest))))
-    changes = FactChanges.of(fact, materialize(latest_rows(require_present(loaded_on(encounters, newest), ["id"]))))
+    latest = latest_rows(require_present(loaded_on(encounters, newest), ["id"]), few_repeats=True)
+    changes = FactChanges.of(fact, materialize(latest))
     changes.apply()
     return changes.report()

@@ -136,3 +136,11 @@ def test_a_small_batch_does_not_shuffle_the_live_table(spark, tmp_path, shuffled
     assert stored_bytes(tmp_path / "inbox") < 2 * ID_BYTES
     assert shuffled_bytes(lambda: replay(live, "encounters", visits(spark, 50, DAY_2), [[DAY_2]])) < ID_BYTES / 2
     assert rows(live.read().groupBy("total_claim_cost").count()) == [(1.0, VISITS - 50), (2.0, 50)]
+
+
+def test_amending_the_fact_leaves_other_patients_stays_where_they_are(spark, lake, shuffled_bytes):
+    fact = lake.table("gold", "fact_encounters")
+    fact.replace(gold.fact_encounters(silver.accept_encounters(visits(spark, kind="inpatient"))))
+    corrected = materialize(visits(spark, 50, DAY_2, "inpatient"))
+    assert shuffled_bytes(lambda: FactChanges.of(fact, corrected).apply()) < ID_BYTES / 2
+    assert rows(fact.read().groupBy("total_claim_cost").count()) == [(1.0, VISITS - 50), (2.0, 50)]

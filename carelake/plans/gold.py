@@ -15,7 +15,7 @@ from carelake.functions.dates import (
     utc_month,
     whole_years,
 )
-from carelake.functions.text import one_of
+from carelake.functions.text import one_of, packed_id
 from carelake.operators.grouping import aggregate
 from carelake.operators.history import current_rows
 from carelake.operators.joins import lookup
@@ -148,6 +148,9 @@ def condition_costs(conditions: DataFrame, fact: DataFrame) -> DataFrame:
 
 def agg_cost_by_condition(conditions: DataFrame, fact: DataFrame) -> DataFrame:
     """Claims per diagnosis text. A claim counts for each of its diagnoses, so the totals don't add up."""
+    encounter_id, patient_id = (f"{packed_id(name)} AS {name}" for name in ("encounter_id", "patient_id"))
+    conditions = conditions.selectExpr("condition_desc", encounter_id, patient_id)
+    fact = fact.selectExpr(encounter_id, "total_claim_cost")
     # Each diagnosis is tallied under its encounter, which brings the claim, and under its patient.
     roles = "stack(2, true, encounter_id, total_claim_cost, false, patient_id, NULL) AS (is_encounter, id, claim)"
     members = aggregate(
@@ -172,7 +175,7 @@ def agg_utilization_monthly(fact: DataFrame) -> DataFrame:
         fact,
         [f"{utc_month('start_ts')} AS month", "encounter_class"],
         encounters="count(*)",
-        patients="count(DISTINCT patient_id)",
+        patients=f"count(DISTINCT {packed_id('patient_id')})",
         total_cost=rounded_total("total_claim_cost"),
         avg_los_days=rounded_mean("length_of_stay_days"),
     )

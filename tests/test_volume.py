@@ -144,3 +144,19 @@ def test_amending_the_fact_leaves_other_patients_stays_where_they_are(spark, lak
     corrected = materialize(visits(spark, 50, DAY_2, "inpatient"))
     assert shuffled_bytes(lambda: FactChanges.of(fact, corrected).apply()) < ID_BYTES / 2
     assert rows(fact.read().groupBy("total_claim_cost").count()) == [(1.0, VISITS - 50), (2.0, 50)]
+
+
+def test_counting_patients_shuffles_less_than_the_text_of_their_ids(spark, shuffled_bytes):
+    counts = gold.agg_utilization_monthly(gold.with_stay_length(silver.accept_encounters(visits(spark))))
+    assert shuffled_bytes(counts.toArrow) < ID_BYTES
+    assert rows(counts, "patients") == [(VISITS,)]
+
+
+def test_packed_ids_stay_apart(spark):
+    # Made-up ids: the first spells sixteen letters j, and the next two differ in a byte that isn't UTF-8.
+    uuids = [f"6a6a6a6a-6a6a-6a6a-6a6a-6a6a6a6a6a{last}" for last in ("6a", "fe", "ff")]
+    ids = [*uuids, uuids[0].upper(), uuids[0].replace("-", ""), f"{uuids[0]}\n", f"{uuids[0]} ", "j" * 16, "", " "]
+    fact = frame(spark, "encounter_id string, total_claim_cost double", [(text, 1.0) for text in [*ids, None]])
+    assert rows(fact, f"count(DISTINCT {packed_id('encounter_id')})") == [(len(ids),)]
+    conditions = fact.selectExpr("encounter_id", "encounter_id AS patient_id", "'flu' AS condition_desc")
+    assert rows(gold.agg_cost_by_condition(conditions, fact)) == [("flu", len(ids), len(ids), len(ids), 1.0)]

@@ -90,8 +90,9 @@ def test_a_pair_that_shares_only_a_crowded_bucket_is_linked(spark, monkeypatch):
 @pytest.mark.parametrize("copies", [3, 400])
 def test_edited_copies_are_found_in_a_group_of_any_size(spark, copies):
     rng = random.Random(5)
-    original = prose(rng, 200)
-    texts = [original, *(reworded(rng, original, 4) for _ in range(copies)), *(prose(rng, 200) for _ in range(50))]
+    quarters = [prose(rng, 50) for _ in range(4)]
+    edited = [" ".join(reworded(rng, quarter, 1) for quarter in quarters) for _ in range(copies)]
+    texts = [" ".join(quarters), *edited, *(prose(rng, 200) for _ in range(50))]
     found = rows(near_duplicate_classes(documents(spark, texts)), "doc_id", "class_id")
     assert found == [(doc, 0 if doc <= copies else doc) for doc in range(len(texts))]
 

@@ -1,12 +1,13 @@
 """DataFrame plumbing that the text operators share."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.session import MAX_SHUFFLE_PARTITIONS
-from carelake.sources.scratch import materialize
+from carelake.sources.scratch import materialize, materialized
 
 ROWS_PER_FILE = 100_000
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -19,13 +20,27 @@ def store(df: DataFrame, rows: float | None = None) -> DataFrame:
     Given about how many narrow `rows` there are at most, it writes files to match. Otherwise a narrow table
     would come out in as many tiny files as the texts need partitions.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, True)
-    try:
+    with _freeing_shuffles(df.sparkSession):
         return materialize(df if rows is None else df.repartition(_parts(rows, ROWS_PER_FILE)), options={})
+
+
+@contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `store`, for rows that nothing reads after the block. Their room is then given back."""
+    with ExitStack() as stack:
+        with _freeing_shuffles(df.sparkSession):
+            rows = stack.enter_context(materialized(df, options={}))
+        yield rows
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        yield
     finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def partitions_for(spark: SparkSession, total: float, per_partition: float) -> int:

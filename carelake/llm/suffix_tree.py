@@ -5,13 +5,14 @@ the next token markedly better than their own suffix does. Tokens are the words
 one end mark. Words and contexts are known by 64-bit hashes.
 
 A *gram* of depth d is a context of d tokens with its next token, and so a context of d + 1 tokens for the position
-after it. Grams are counted, and later looked up, one depth at a time. Only frequent ones are lengthened, which
-loses no context, since none occurs more often than a part of it does.
+after it. Grams are counted one depth at a time. Only those that may be frequent are lengthened, which loses no
+context, since none occurs more often than a part of it does. Scoring looks up just the grams that may be, or
+follow, a context of the tree. In both cases a `KeyFilter` only saves work; exact counts decide.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.arrays import mix, offsets_of, pack, run_starts, unpack
+from carelake.llm.arrays import count_values, mix, offsets_of, pack, run_starts, unpack
 from carelake.llm.blocks import NO_BLOCK, Blocks, one_task_each, text_bytes
-from carelake.llm.frames import store
+from carelake.llm.frames import store, stored
+from carelake.llm.key_filter import KeyFilter
 from carelake.llm.text import hashed_words
 from carelake.operators.joins import union_all
 
@@ -69,22 +71,31 @@ def train_suffix_tree(
 
     With no rows, the tree is its root and knows no token.
     """
-    blocks = _tokenized(documents.select(F.xxhash64("doc_id").alias("doc_id"), "text"))
+    encoded, count = _tokenized(documents.select(F.xxhash64("doc_id").alias("doc_id"), "text"))
+    with stored(encoded) as rows:
+        return _grow(_TokenBlocks(rows, count), max_depth, min_frequency, min_count, min_divergence)
+
+
+def _grow(
+    blocks: "_TokenBlocks", max_depth: int, min_frequency: float, min_count: float, min_divergence: float
+) -> SuffixTree:
     tokens = blocks.rows.agg(F.sum("tokens")).first()[0] or 0
     buckets, min_count = blocks.count, max(min_count, min_frequency * tokens)
 
-    counts, answers = [], []
-    for _ in range(max_depth + 1):
-        tallies = one_task_each(blocks.ask(answers, min_count, buckets, with_counts=True), "bucket", buckets)
-        added = store(tallies.applyInArrow(_add_up, _PARCELS))
+    counts, answers, frequent = [], [], []
+    for depth in range(max_depth + 1):
+        tallies = blocks.send(partial(_tally, frequent=tuple(frequent), buckets=buckets))
+        added = store(one_task_each(tallies, "bucket", buckets).applyInArrow(_add_up, _PARCELS))
         counts.append(added.where(f"block = {NO_BLOCK}"))
         answers.append(added.where(f"block != {NO_BLOCK}"))
+        if depth < max_depth:
+            frequent.append(_context_filter(_frequent_keys(counts[-1], min_count), tokens, min_count))
     vocabulary = counts[0].agg(F.sum("size")).first()[0] or 0
 
     def report(block: pa.Table, own: pa.Table) -> pa.Table:
-        levels = islice(_descend(block, own, min_count), max_depth + 1)
         # A context whose next tokens all occur once has a negative divergence.
-        found = enumerate(_evidence(levels, tokens, min_seen=2 if min_divergence >= 0 else 1), 1)
+        min_seen = 2 if min_divergence >= 0 else 1
+        found = enumerate(_evidence(_levels(block, own, frequent), tokens, min_count, min_seen), 1)
         return _parcels([row for depth, columns in found for row in _cut(block, depth, buckets, *columns)])
 
     def judge(evidence: pa.Table) -> pa.Table:
@@ -105,20 +116,29 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     A null or empty text is its end mark alone. Null ids and repeated rows are kept, other columns are ignored,
     and no rows give no rows.
     """
-    depths, min_count = len(tree.counts), tree.min_count
+    depths, buckets = len(tree.counts), tree.buckets
     root_total = tree.tokens + 0.5 * (tree.vocabulary + 1)
+    kept = _context_filter(tree.contexts.select("context"), tree.tokens, tree.min_count)
+
+    def ask(block: pa.RecordBatch, wanted: range) -> list[tuple]:
+        parcels = _cut(block, 0, buckets, _column(block, "words")) if 0 in wanted else []
+        for depth, (_, keys) in zip(range(1, wanted[-1] + 1), _needed_grams(block, kept, depths)):
+            if depth in wanted:
+                parcels += _cut(block, depth, buckets, count_values(keys)[0])
+        return parcels
 
     def score(block: pa.Table, own: pa.Table) -> pa.Table:
-        levels = islice(_descend(block, own, min_count), depths)
-        shorter = next(levels)
-        known = shorter.counts[shorter.grams]
+        known, choices = _joined(own, 0, 2).take(_column(block, "codes").view(np.int64), axis=1)
         base = (known + 0.5) / root_total
-        probability = base.copy()
-        for level in levels:
-            weights = np.take((0.0, *WEIGHTS), shorter.marks[level.contexts])
-            shares = level.counts[level.grams] / np.maximum(shorter.counts[level.contexts], 1)
-            probability[level.positions] += weights * (shares - probability[level.positions])
-            shorter = level
+        # By position, `counts` and `choices` are those of its gram of the depth before.
+        probability, counts = base.copy(), known.copy()
+        for depth, (positions, keys) in enumerate(_needed_grams(block, kept, depths), 1):
+            seen, chosen = _joined(own, depth, 2).take(np.unique(keys, return_inverse=True)[1], axis=1)
+            weights = np.take((0.0, *WEIGHTS), choices[positions - 1])
+            shares = seen / np.maximum(counts[positions - 1], 1)
+            probability[positions] += weights * (shares - probability[positions])
+            choices.fill(0)
+            counts[positions], choices[positions] = seen, chosen
         lengths = _column(block, "lengths").view(np.int64)
         starts = offsets_of(lengths)[:-1]
         return pa.table(
@@ -131,10 +151,12 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
             }
         )
 
-    blocks, answers = _tokenized(documents.select(F.col("doc_id").cast("long"), "text")), []
-    for depth, counts in enumerate(tree.counts):
-        asked = one_task_each(union_all(blocks.ask(answers, min_count, tree.buckets), counts), "bucket", tree.buckets)
-        contexts = one_task_each(tree.contexts.where(f"depth = {depth + 1}"), "bucket", tree.buckets)
+    encoded, count = _tokenized(documents.select(F.col("doc_id").cast("long"), "text"))
+    blocks, answers = _TokenBlocks(store(encoded), count), []
+    # Even and odd depths take turns, so that only about half of the questions are on disk at a time.
+    for wanted in filter(None, (range(0, depths, 2), range(1, depths, 2))):
+        parcels = union_all(blocks.send(partial(ask, wanted=wanted)), *(tree.counts[depth] for depth in wanted))
+        asked, contexts = (one_task_each(df, "bucket", buckets) for df in (parcels, tree.contexts))
         answers.append(store(asked.cogroup(contexts).applyInArrow(_look_up, _PARCELS)))
     return blocks.apply(answers, score, SCORES)
 
@@ -151,26 +173,26 @@ class _TokenBlocks:
     ) -> DataFrame:
         """The rows that `function` makes of each block and the parcels that answer it."""
         blocks = one_task_each(self.rows, "block", self.count)
-        if not answers:
-            return blocks.applyInArrow(lambda block: function(block, _parcels([])), schema)
         return blocks.cogroup(one_task_each(union_all(*answers), "block", self.count)).applyInArrow(function, schema)
 
-    def ask(self, answers: list[DataFrame], min_count: float, buckets: int, with_counts: bool = False) -> DataFrame:
-        """Parcels of each block's distinct grams, at the first depth that has no `answers` yet."""
-        depth = len(answers)
+    def send(self, parcels_of: Callable[[pa.RecordBatch], list[tuple]]) -> DataFrame:
+        """The parcels of every block, made by the task that reads it."""
 
-        def send(block: pa.Table, own: pa.Table) -> pa.Table:
-            level = next(islice(_descend(block, own, min_count), depth, None))
-            counts = [np.bincount(level.grams)] if with_counts else []
-            return _parcels(_cut(block, depth, buckets, level.keys, *counts))
+        def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    if parcels := parcels_of(batch.slice(row, 1)):
+                        yield from _parcels(parcels).to_batches()
 
-        return self.apply(answers, send, _PARCELS)
+        return self.rows.select("block", "words", "codes").mapInArrow(each_block, _PARCELS)
 
 
-def _tokenized(texts: DataFrame) -> _TokenBlocks:
+def _tokenized(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Rows of `_TOKENS`, whose `codes` are indices into their sorted `words`, and the number of blocks."""
+
     def encode(block: pa.Table) -> pa.Table:
         hashes, lengths = hashed_words(pc.ascii_lower(block["text"]))
-        codes, words = pd.factorize(np.insert(hashes, np.cumsum(lengths), BOUNDARY))
+        codes, words = pd.factorize(np.insert(hashes, np.cumsum(lengths), BOUNDARY), sort=True)
         return pa.table(
             {
                 "block": block["block"][:1],
@@ -183,7 +205,22 @@ def _tokenized(texts: DataFrame) -> _TokenBlocks:
         )
 
     blocks = Blocks.deal(texts, text_bytes(texts), "doc_id", "text")
-    return _TokenBlocks(store(blocks.apply(encode, _TOKENS)), blocks.count)
+    return blocks.apply(encode, _TOKENS), blocks.count
+
+
+def _frequent_keys(counts: DataFrame, min_count: float) -> DataFrame:
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for payload in batch["payload"]:
+                keys, sums = unpack(payload.as_py(), 2)
+                yield pa.record_batch([keys[sums >= min_count].view(np.int64)], ["key"])
+
+    return counts.select("payload").mapInArrow(select, "key long")
+
+
+def _context_filter(keys: DataFrame, tokens: int, min_count: float) -> KeyFilter:
+    """It has a bit for every gram that could be frequent at one depth; in real text, few of so many are."""
+    return KeyFilter.of(keys, tokens / max(min_count, 1))
 
 
 def _column(block: pa.Table, name: str) -> np.ndarray:
@@ -216,7 +253,7 @@ class _Level:
     """A block's grams of one depth.
 
     For each of the `positions`, `grams` is an index into the sorted `keys`, and `contexts` one into those of the
-    depth before. `counts` and `marks` are the answers for the keys, and empty until these have been asked for.
+    depth before. `counts` and `marks` are the answers for the keys.
     """
 
     positions: np.ndarray
@@ -227,22 +264,60 @@ class _Level:
     marks: np.ndarray
 
 
-def _descend(block: pa.Table, answers: pa.Table, min_count: float) -> Iterator[_Level]:
-    """The levels from depth 0, which can be followed up to the first without `answers`."""
-    words, codes = _column(block, "words"), _column(block, "codes").view(np.int64)
-    symbols = words[codes]
-    keys, ranks = np.unique(words, return_inverse=True)
-    depth, positions, contexts, grams = 0, np.arange(len(codes)), None, ranks[codes]
-    while True:
-        level = _Level(positions, contexts, grams, keys, *_joined(answers, depth, 2))
-        yield level
-        going = (level.counts >= min_count)[grams]
+def _lengthened(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return mix(contexts * np.uint64(3) + symbols)
+
+
+def _descend(words: np.ndarray, codes: np.ndarray, frequent: Sequence[KeyFilter]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each depth from 1: which grams of the depth before go on, and the positions and keys of the longer ones."""
+    positions = np.arange(len(codes))
+    keys = symbols = words[codes]
+    for depth, key_filter in enumerate(frequent):
         # By itself, the mark that ends one text stands before the next, and the last one before the first.
         if depth:
-            going &= symbols[positions] != BOUNDARY
-        depth, positions, contexts = depth + 1, positions[going] + 1, grams[going]
+            going = np.flatnonzero(key_filter.passes(keys) & (symbols[positions] != BOUNDARY))
+        else:
+            going = np.flatnonzero(key_filter.passes(words)[codes])
+        positions = positions[going] + 1
         positions[positions == len(symbols)] = 0
-        keys, grams = np.unique(mix(keys[contexts] * np.uint64(3) + symbols[positions]), return_inverse=True)
+        keys = _lengthened(keys[going], symbols[positions])
+        yield going, positions, keys
+
+
+def _tally(block: pa.RecordBatch, frequent: Sequence[KeyFilter], buckets: int) -> list[tuple]:
+    """Parcels of a block's distinct grams and their counts, at the first depth that has no filter yet."""
+    words, codes = _column(block, "words"), _column(block, "codes").view(np.int64)
+    if not frequent:
+        return _cut(block, 0, buckets, words, np.bincount(codes))
+    *_, (_, _, keys) = _descend(words, codes, frequent)
+    return _cut(block, len(frequent), buckets, *count_values(keys))
+
+
+def _levels(block: pa.Table, answers: pa.Table, frequent: Sequence[KeyFilter]) -> Iterator[_Level]:
+    """The grams that a block has tallied, from depth 0, with their `answers`."""
+    words, grams = _column(block, "words"), _column(block, "codes").view(np.int64)
+    yield _Level(np.arange(len(grams)), None, grams, words, *_joined(answers, 0, 2))
+    for depth, (going, positions, keys) in enumerate(_descend(words, grams, frequent), 1):
+        contexts = grams[going]
+        distinct, grams = np.unique(keys, return_inverse=True)
+        yield _Level(positions, contexts, grams, distinct, *_joined(answers, depth, 2))
+
+
+def _needed_grams(block: pa.Table, kept: KeyFilter, depths: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth from 1, the positions and keys of the grams that may be, or follow, a `kept` context.
+
+    Those that reach from one text into the next are in no model, and so change no score.
+    """
+    words, codes = _column(block, "words"), _column(block, "codes").view(np.int64)
+    keys = symbols = words[codes]
+    is_context = kept.passes(words)[codes]
+    for depth in range(1, depths):
+        keys, needed = _lengthened(np.roll(keys, 1), symbols), np.roll(is_context, 1)
+        if depth + 1 < depths:
+            is_context = kept.passes(keys)
+            needed |= is_context
+        positions = np.flatnonzero(needed)
+        yield positions, keys[positions]
 
 
 def _add_up(tallies: pa.Table) -> pa.Table:
@@ -267,10 +342,18 @@ def _add_up(tallies: pa.Table) -> pa.Table:
 
 def _look_up(parcels: pa.Table, contexts: pa.Table) -> pa.Table:
     """Answer the grams asked of a bucket with their counts in the model, marked with their `choice` as contexts."""
+    answers = []
+    for depth in pc.unique(parcels["depth"]).to_pylist():
+        as_contexts = contexts.filter(pc.equal(contexts["depth"], depth + 1))
+        answers += _look_up_depth(parcels.filter(pc.equal(parcels["depth"], depth)), as_contexts)
+    return _parcels(answers)
+
+
+def _look_up_depth(parcels: pa.Table, contexts: pa.Table) -> list[tuple]:
     rows = parcels.to_pylist()
-    stored = [unpack(row["payload"], 2) for row in rows if row["block"] == NO_BLOCK]
+    model = [unpack(row["payload"], 2) for row in rows if row["block"] == NO_BLOCK]
     # Grams that training never saw get the last entry, which is all zeros.
-    keys, counts = np.concatenate([*stored, np.zeros((2, 1), np.uint64)], axis=1)
+    keys, counts = np.concatenate([*model, np.zeros((2, 1), np.uint64)], axis=1)
     choices = np.zeros(len(keys), np.uint8)
     choices[np.searchsorted(keys[:-1], contexts["context"].to_numpy().view(np.uint64))] = contexts["choice"].to_numpy()
 
@@ -280,7 +363,7 @@ def _look_up(parcels: pa.Table, contexts: pa.Table) -> pa.Table:
         places[keys[places] != asked] = -1
         return row["depth"], row["block"], row["bucket"], row["size"], pack(counts[places], choices[places])
 
-    return _parcels([answer(row) for row in rows if row["block"] != NO_BLOCK])
+    return [answer(row) for row in rows if row["block"] != NO_BLOCK]
 
 
 def _examples(indices: np.ndarray, count: int) -> np.ndarray:
@@ -290,10 +373,11 @@ def _examples(indices: np.ndarray, count: int) -> np.ndarray:
     return places
 
 
-def _evidence(levels: Iterator[_Level], tokens: int, min_seen: int) -> Iterator[list[np.ndarray]]:
+def _evidence(levels: Iterator[_Level], tokens: int, min_count: float, min_seen: int) -> Iterator[list[np.ndarray]]:
     """For each depth from 1, columns about the grams that are marked for a block and occur `min_seen` times.
 
     They are the context, by which they are sorted, and the counts of the gram, the context and their two suffixes.
+    Contexts that occur less than `min_count` times are left out.
     """
     shorter = next(levels)
     # By position: how often its gram of the depth before occurs, and how often that gram's context does.
@@ -301,6 +385,7 @@ def _evidence(levels: Iterator[_Level], tokens: int, min_seen: int) -> Iterator[
     for level in levels:
         seen, totals = level.counts[level.grams], shorter.counts[level.contexts]
         own = _examples(level.grams, len(level.keys))[(level.marks > 0) & (level.counts >= min_seen)]
+        own = own[totals[own] >= min_count]
         own = own[np.argsort(level.contexts[own])]
         at = level.positions[own]
         yield [shorter.keys[level.contexts[own]], seen[own], totals[own], suffix_seen[at], suffix_totals[at]]

@@ -4,7 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,21 @@ def materialize(df: DataFrame, options: Mapping[str, str] = files.PARQUET_OPTION
 
     This cuts the lineage, survives lost executors, and lets Spark plan later joins from the true size.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, "rows")
-    df.write.options(**options).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession, "rows"), options)
+
+
+@contextmanager
+def materialized(df: DataFrame, options: Mapping[str, str] = files.PARQUET_OPTIONS) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that nothing reads after the block. The folder that is made for them then goes."""
+    own_folder = scratch_folder(df.sparkSession, "rows")
+    rows = _written(df, own_folder, options)
+    try:
+        yield rows
+    finally:
+        file_system, location = files.resolve(df.sparkSession, own_folder)
+        file_system.delete(location, True)
+
+
+def _written(df: DataFrame, new_folder: str, options: Mapping[str, str]) -> DataFrame:
+    df.write.options(**options).parquet(new_folder)
+    return df.sparkSession.read.schema(df.schema).parquet(new_folder)

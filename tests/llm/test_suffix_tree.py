@@ -3,9 +3,11 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
+from carelake.llm.key_filter import KeyFilter
 from carelake.llm.suffix_tree import WEIGHTS, score_texts, train_suffix_tree
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import frame, rows
@@ -87,6 +89,24 @@ def test_rare_contexts_are_kept_in_a_large_corpus(spark):
     assert scores == pytest.approx(plain_scores(training, texts, 4, 0))
 
 
+@pytest.mark.parametrize("bits", [1, 2**20])
+def test_scores_are_the_same_whatever_the_filters_let_through(spark, monkeypatch, bits):
+    monkeypatch.setattr("carelake.llm.suffix_tree._context_filter", lambda keys, *_: KeyFilter.of(keys, bits))
+    rng = random.Random(18)
+    training, texts = ([chatter(rng) for _ in range(count)] for count in (300, 40))
+    training += texts[:1] * 25
+    scored = score_texts(documents(spark, texts), train_suffix_tree(documents(spark, training)))
+    assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx(plain_scores(training, texts, 4, 0))
+
+
+def test_training_leaves_only_the_model_in_scratch_space(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    tree = train_suffix_tree(documents(spark, ["a b"] * 30), max_depth=1)
+    model = {scratch / Path(file).parent.name for part in (tree.contexts, *tree.counts) for file in part.inputFiles()}
+    assert set(scratch.iterdir()) == before | model
+
+
 def test_odd_rows(spark):
     table = [(1, None), (2, ""), (None, "É A"), (3, "é a"), (3, "é a"), (4, "a a " * 200_000)]
     df = with_clashing_columns(frame(spark, "doc_id long, text string", table), "score")

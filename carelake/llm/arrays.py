@@ -1,9 +1,14 @@
 """Small NumPy helpers for the work inside tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import zstandard
 
+# A few arrays of so many numbers fit in a processor's cache.
+PIECE_LENGTH = 2**14
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
@@ -12,6 +17,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def piecewise(function: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """A `function` that works element by element, applied in pieces so that its intermediate arrays stay small."""
+    starts = range(0, max(len(columns[0]), 1), PIECE_LENGTH)
+    return np.concatenate([function(*(column[at : at + PIECE_LENGTH] for column in columns)) for at in starts])
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and lastly where they end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -36,6 +47,34 @@ def count_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in order, the first place of each, and every hash's index among them.
+
+    Sorting values is several times faster than sorting places, so each place stands in for its hash's low bits.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=np.uint32)
+    order.sort()
+    order &= low_bits
+    order = order.view(np.int64)
+    ordered = hashes[order]
+    # Hashes that differ in their low bits alone may still be out of order.
+    tied = np.unique(ordered[1:][ordered[1:] < ordered[:-1]] & ~low_bits)
+    starts = np.searchsorted(ordered, tied)
+    unsorted = spans(starts, np.searchsorted(ordered, tied | low_bits, "right") - starts)
+    mended = unsorted[np.argsort(ordered[unsorted], kind="stable")]
+    order[unsorted], ordered[unsorted] = order[mended], ordered[mended]
+
+    is_new = np.zeros(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    indices = np.empty(len(hashes), np.int32)
+    indices[order] = np.cumsum(is_new, dtype=np.int32)
+    is_new[:1] = True
+    firsts = np.flatnonzero(is_new)
+    return ordered[firsts], order[firsts], indices
+
+
 def locate(distinct: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The index of each value in `distinct`, or -1."""
     return pd.Index(distinct).get_indexer(values)
@@ -48,7 +87,7 @@ def pack(*columns: np.ndarray) -> bytes:
     hashes take next to no room.
     """
     numbers = np.stack([column.astype("<u8") for column in columns])
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.ravel(), 1)
 
 
 def unpack(payload: bytes, columns: int) -> np.ndarray:

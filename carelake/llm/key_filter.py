@@ -6,6 +6,7 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from carelake.llm.arrays import piecewise
 from carelake.operators.grouping import aggregate
 
 # 16 MB.
@@ -31,4 +32,4 @@ class KeyFilter:
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key may be one of the filter's."""
         words, keys = self.words.value, keys.view(np.int64)
-        return (words[keys >> 6 & len(words) - 1] >> (keys & 63) & 1).astype(bool)
+        return piecewise(lambda some: (words[some >> 6 & len(words) - 1] >> (some & 63) & 1).astype(bool), keys)

@@ -15,19 +15,23 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from carelake.llm.arrays import count_values, mix, offsets_of, pack, run_starts, unpack
-from carelake.llm.blocks import NO_BLOCK, Blocks, one_task_each, text_bytes
-from carelake.llm.frames import store, stored
+from carelake.llm.arrays import count_values, group_hashes, mix, offsets_of, pack, piecewise, unpack
+from carelake.llm.blocks import NO_BLOCK, one_task_each
+from carelake.llm.frames import store
 from carelake.llm.key_filter import KeyFilter
-from carelake.llm.text import hashed_words
+from carelake.llm.parcels import PARCELS, answer, cut, of_depth, read_keys, read_numbers
+from carelake.llm.text import hashed_words, slices
 from carelake.operators.joins import union_all
+from carelake.sources.scratch import materialize, materialized
 
+# Whole texts are gathered into blocks of about so many tokens, and the key space has a bucket for as many.
+# A task needs about 100 bytes of Python memory for each.
+BLOCK_TOKENS = 3_000_000
 # The hash of the mark that ends a text and stands before its first word.
 BOUNDARY = 2
 # The weights that are tried for a context's own counts against the distribution of its suffix.
@@ -35,18 +39,22 @@ WEIGHTS = (0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98)
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 # `choice` is the number of the context's weight in `WEIGHTS`, from 1.
 CONTEXTS = "depth int, bucket int, context long, choice int"
-_TOKENS = "block int, tokens long, doc_ids array<long>, lengths binary, words binary, codes binary"
-# Packed columns about `size` grams of one depth, on their way between a block and a bucket of the key space.
-_PARCELS = "depth int, block int, bucket int, size int, payload binary"
-_ARROW_PARCELS = pa.struct(dict.fromkeys(("depth", "block", "bucket", "size"), pa.int32()) | {"payload": pa.binary()})
+# A block is known by the input's partition that it is from, and its `number` there.
+_TOKENS = "number int, tokens long, doc_ids array<long>, lengths binary, words binary, codes binary"
+# Blocks are large and already compressed. With a file each, tasks share them however the input was partitioned.
+_BLOCK_FILES = {"maxRecordsPerFile": "1", "compression": "none", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. Its `contexts`, and the `counts` of each depth's grams, stay distributed over `buckets`."""
+    """A trained model. Its `contexts`, and the `counts` of each depth's grams, stay distributed over `buckets`.
+
+    `frequent` passes the grams of each depth that were lengthened.
+    """
 
     contexts: DataFrame
     counts: tuple[DataFrame, ...]
+    frequent: tuple[KeyFilter, ...]
     buckets: int
     min_count: float
     tokens: int
@@ -71,21 +79,22 @@ def train_suffix_tree(
 
     With no rows, the tree is its root and knows no token.
     """
-    encoded, count = _tokenized(documents.select(F.xxhash64("doc_id").alias("doc_id"), "text"))
-    with stored(encoded) as rows:
-        return _grow(_TokenBlocks(rows, count), max_depth, min_frequency, min_count, min_divergence)
+    encoded = _tokenized(documents.select(F.xxhash64("doc_id").alias("doc_id"), "text"))
+    with materialized(encoded, _BLOCK_FILES) as rows:
+        return _grow(_TokenBlocks.of(rows), max_depth, min_frequency, min_count, min_divergence)
 
 
 def _grow(
     blocks: "_TokenBlocks", max_depth: int, min_frequency: float, min_count: float, min_divergence: float
 ) -> SuffixTree:
-    tokens = blocks.rows.agg(F.sum("tokens")).first()[0] or 0
-    buckets, min_count = blocks.count, max(min_count, min_frequency * tokens)
+    tokens = blocks.tokens
+    buckets, min_count = tokens // BLOCK_TOKENS + 1, max(min_count, min_frequency * tokens)
 
     counts, answers, frequent = [], [], []
     for depth in range(max_depth + 1):
         tallies = blocks.send(partial(_tally, frequent=tuple(frequent), buckets=buckets))
-        added = store(one_task_each(tallies, "bucket", buckets).applyInArrow(_add_up, _PARCELS))
+        by_bucket = one_task_each(tallies, "bucket", buckets)
+        added = store(by_bucket.applyInArrow(lambda own: _add_up(own, buckets), PARCELS))
         counts.append(added.where(f"block = {NO_BLOCK}"))
         answers.append(added.where(f"block != {NO_BLOCK}"))
         if depth < max_depth:
@@ -96,15 +105,15 @@ def _grow(
         # A context whose next tokens all occur once has a negative divergence.
         min_seen = 2 if min_divergence >= 0 else 1
         found = enumerate(_evidence(_levels(block, own, frequent), tokens, min_count, min_seen), 1)
-        return _parcels([row for depth, columns in found for row in _cut(block, depth, buckets, *columns)])
+        return pa.concat_tables(cut(depth, _number(block), buckets, *columns) for depth, columns in found)
 
     def judge(evidence: pa.Table) -> pa.Table:
         depths = pc.unique(evidence["depth"]).to_pylist()
         return pa.concat_tables(_telling_contexts(evidence, depth, min_divergence) for depth in depths)
 
-    reported = one_task_each(blocks.apply(answers, report, _PARCELS), "bucket", buckets)
-    contexts = store(reported.applyInArrow(judge, CONTEXTS))
-    return SuffixTree(contexts, tuple(counts), buckets, min_count, tokens, vocabulary)
+    reported = blocks.apply(answers, report, PARCELS) if max_depth else answers[0].limit(0)
+    contexts = store(one_task_each(reported, "bucket", buckets).applyInArrow(judge, CONTEXTS))
+    return SuffixTree(contexts, tuple(counts), tuple(frequent), buckets, min_count, tokens, vocabulary)
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -116,57 +125,80 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     A null or empty text is its end mark alone. Null ids and repeated rows are kept, other columns are ignored,
     and no rows give no rows.
     """
-    depths, buckets = len(tree.counts), tree.buckets
+    depths, buckets, frequent = len(tree.counts), tree.buckets, tree.frequent
     root_total = tree.tokens + 0.5 * (tree.vocabulary + 1)
     kept = _context_filter(tree.contexts.select("context"), tree.tokens, tree.min_count)
 
-    def ask(block: pa.RecordBatch, wanted: range) -> list[tuple]:
-        parcels = _cut(block, 0, buckets, _column(block, "words")) if 0 in wanted else []
-        for depth, (_, keys) in zip(range(1, wanted[-1] + 1), _needed_grams(block, kept, depths)):
+    def ask(block: pa.RecordBatch, wanted: list[int]) -> pa.Table:
+        parcels = [cut(0, _number(block), buckets, _column(block, "words"))] if 0 in wanted else []
+        for depth, (_, keys) in zip(range(1, wanted[-1] + 1), _needed_grams(*_tokens(block), frequent, kept)):
             if depth in wanted:
-                parcels += _cut(block, depth, buckets, count_values(keys)[0])
-        return parcels
+                parcels.append(cut(depth, _number(block), buckets, count_values(keys)[0]))
+        return pa.concat_tables(parcels)
 
     def score(block: pa.Table, own: pa.Table) -> pa.Table:
-        known, choices = _joined(own, 0, 2).take(_column(block, "codes").view(np.int64), axis=1)
-        base = (known + 0.5) / root_total
+        (words, codes), lengths = _tokens(block), _column(block, "lengths").view(np.int64)
+        starts = offsets_of(lengths)[:-1]
+        seen, chosen = read_numbers(of_depth(own, 0), 2)
         # By position, `counts` and `choices` are those of its gram of the depth before.
-        probability, counts = base.copy(), known.copy()
-        for depth, (positions, keys) in enumerate(_needed_grams(block, kept, depths), 1):
-            seen, chosen = _joined(own, depth, 2).take(np.unique(keys, return_inverse=True)[1], axis=1)
-            weights = np.take((0.0, *WEIGHTS), choices[positions - 1])
-            shares = seen / np.maximum(counts[positions - 1], 1)
-            probability[positions] += weights * (shares - probability[positions])
+        counts, choices = seen[codes], chosen.astype(np.uint8)[codes]
+        probability = (counts + 0.5) / root_total
+        columns = {
+            "doc_id": block["doc_ids"][0].values,
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(probability), starts),
+        }
+
+        def interpolated(positions: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+            weights, by_suffix = np.take((0.0, *WEIGHTS), choices[positions - 1]), probability[positions]
+            return by_suffix + weights * (occurrences / np.maximum(counts[positions - 1], 1) - by_suffix)
+
+        for depth, (positions, keys) in enumerate(_needed_grams(words, codes, frequent, kept), 1):
+            grams = group_hashes(keys)[2]
+            seen, chosen = read_numbers(of_depth(own, depth), 2)
+            seen, chosen = seen[grams], chosen.astype(np.uint8)[grams]
+            probability[positions] = piecewise(interpolated, positions, seen)
             choices.fill(0)
             counts[positions], choices[positions] = seen, chosen
-        lengths = _column(block, "lengths").view(np.int64)
-        starts = offsets_of(lengths)[:-1]
-        return pa.table(
-            {
-                "doc_id": block["doc_ids"][0].values,
-                "n_tokens": lengths,
-                "n_known": np.add.reduceat(known > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(base), starts),
-                "score": np.add.reduceat(np.log10(probability), starts),
-            }
-        )
-
-    encoded, count = _tokenized(documents.select(F.col("doc_id").cast("long"), "text"))
-    blocks, answers = _TokenBlocks(store(encoded), count), []
-    # Even and odd depths take turns, so that only about half of the questions are on disk at a time.
-    for wanted in filter(None, (range(0, depths, 2), range(1, depths, 2))):
-        parcels = union_all(blocks.send(partial(ask, wanted=wanted)), *(tree.counts[depth] for depth in wanted))
-        asked, contexts = (one_task_each(df, "bucket", buckets) for df in (parcels, tree.contexts))
-        answers.append(store(asked.cogroup(contexts).applyInArrow(_look_up, _PARCELS)))
+        return pa.table(columns | {"score": np.add.reduceat(np.log10(probability), starts)})
+
+    encoded = _tokenized(documents.select(F.col("doc_id").cast("long"), "text"))
+    blocks, answers = _TokenBlocks.of(materialize(encoded, _BLOCK_FILES)), []
+    # If there is far more text than the tree learned from, copies of each bucket share its questions.
+    copies = max(round(blocks.tokens / (buckets * BLOCK_TOKENS)), 1)
+    contexts = _by_copy(tree.contexts.withColumn("block", F.lit(NO_BLOCK)), buckets, copies)
+    # Pairs of words are about half of the questions. They go by themselves, so that only half are on disk at a time.
+    for turn in (True, False):
+        if wanted := [depth for depth in range(depths) if (depth == 1) == turn]:
+            parcels = union_all(blocks.send(partial(ask, wanted=wanted)), *(tree.counts[depth] for depth in wanted))
+            answers.append(store(_by_copy(parcels, buckets, copies).cogroup(contexts).applyInArrow(_look_up, PARCELS)))
     return blocks.apply(answers, score, SCORES)
 
 
+def _by_copy(rows: DataFrame, buckets: int, copies: int) -> GroupedData:
+    """A group for each copy of each bucket. The model's rows go to all copies, and a block's to one."""
+    chosen = f"if(block = {NO_BLOCK}, sequence(0, {copies - 1}), array(block % {copies}))"
+    numbered = rows.selectExpr("*", f"explode(transform({chosen}, n -> bucket * {copies} + n)) AS copy")
+    return one_task_each(numbered, "copy", buckets * copies)
+
+
 @dataclass(frozen=True)
 class _TokenBlocks:
-    """Stored rows of `_TOKENS`, one per block, so that a pass neither shuffles nor splits the texts again."""
+    """Stored rows of `_TOKENS`, one per `block`, so that a pass neither shuffles nor splits the texts again."""
 
     rows: DataFrame
     count: int
+    tokens: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_TokenBlocks":
+        """Number the blocks from 0 without gaps. Only two sums for each partition of the input are fetched."""
+        parts = rows.groupBy("part").agg(F.count("*").alias("blocks"), F.sum("tokens").alias("tokens")).collect()
+        sizes = np.zeros(max((row.part for row in parts), default=0) + 1, np.int64)
+        sizes[[row.part for row in parts]] = [row.blocks for row in parts]
+        block = F.expr(f"array({', '.join(map(str, offsets_of(sizes)))})[part] + number")
+        return cls(rows.withColumn("block", block), max(int(sizes.sum()), 1), sum(row.tokens for row in parts))
 
     def apply(
         self, answers: list[DataFrame], function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -175,47 +207,63 @@ class _TokenBlocks:
         blocks = one_task_each(self.rows, "block", self.count)
         return blocks.cogroup(one_task_each(union_all(*answers), "block", self.count)).applyInArrow(function, schema)
 
-    def send(self, parcels_of: Callable[[pa.RecordBatch], list[tuple]]) -> DataFrame:
+    def send(self, parcels_of: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
         """The parcels of every block, made by the task that reads it."""
 
         def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
-                    if parcels := parcels_of(batch.slice(row, 1)):
-                        yield from _parcels(parcels).to_batches()
-
-        return self.rows.select("block", "words", "codes").mapInArrow(each_block, _PARCELS)
-
-
-def _tokenized(texts: DataFrame) -> tuple[DataFrame, int]:
-    """Rows of `_TOKENS`, whose `codes` are indices into their sorted `words`, and the number of blocks."""
-
-    def encode(block: pa.Table) -> pa.Table:
-        hashes, lengths = hashed_words(pc.ascii_lower(block["text"]))
-        codes, words = pd.factorize(np.insert(hashes, np.cumsum(lengths), BOUNDARY), sort=True)
-        return pa.table(
-            {
-                "block": block["block"][:1],
-                "tokens": [len(codes)],
-                "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"].combine_chunks()),
-                "lengths": [pack(lengths + 1)],
-                "words": [pack(words)],
-                "codes": [pack(codes)],
-            }
-        )
-
-    blocks = Blocks.deal(texts, text_bytes(texts), "doc_id", "text")
-    return blocks.apply(encode, _TOKENS), blocks.count
+                    yield from filter(len, parcels_of(batch.slice(row, 1)).to_batches())
+
+        return self.rows.select("block", "words", "codes").mapInArrow(each_block, PARCELS)
+
+
+def _tokenized(texts: DataFrame) -> DataFrame:
+    """Rows of `_TOKENS` and their `part`, made where the texts are read. `codes` are indices into sorted `words`."""
+    block_tokens = BLOCK_TOKENS
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, pieces, tokens = 0, [], 0
+        for batch in slices(batches):
+            hashes, lengths = hashed_words(pc.ascii_lower(batch["text"]))
+            # The ids are copied, or they would keep the texts of their batch in memory.
+            doc_ids = pa.concat_arrays([batch["doc_id"]])
+            pieces.append((doc_ids, lengths + 1, np.insert(hashes, np.cumsum(lengths), BOUNDARY)))
+            tokens += len(hashes) + len(lengths)
+            if tokens >= block_tokens:
+                yield _block(number, *zip(*pieces))
+                number, pieces, tokens = number + 1, [], 0
+        if pieces:
+            yield _block(number, *zip(*pieces))
+
+    return texts.mapInArrow(encode, _TOKENS).withColumn("part", F.spark_partition_id())
+
+
+def _block(
+    number: int, doc_ids: Sequence[pa.Array], lengths: Sequence[np.ndarray], symbols: Sequence[np.ndarray]
+) -> pa.RecordBatch:
+    words, _, codes = group_hashes(np.concatenate(symbols))
+    ids = pa.concat_arrays(doc_ids)
+    return pa.record_batch(
+        {
+            "number": pa.array([number], pa.int32()),
+            "tokens": [len(codes)],
+            "doc_ids": pa.ListArray.from_arrays([0, len(ids)], ids),
+            "lengths": [pack(np.concatenate(lengths))],
+            "words": [pack(words)],
+            "codes": [pack(codes)],
+        }
+    )
 
 
 def _frequent_keys(counts: DataFrame, min_count: float) -> DataFrame:
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for payload in batch["payload"]:
-                keys, sums = unpack(payload.as_py(), 2)
+            for row in range(len(batch)):
+                keys, sums = read_keys(pa.table(batch.slice(row, 1)), 1)
                 yield pa.record_batch([keys[sums >= min_count].view(np.int64)], ["key"])
 
-    return counts.select("payload").mapInArrow(select, "key long")
+    return counts.mapInArrow(select, "key long")
 
 
 def _context_filter(keys: DataFrame, tokens: int, min_count: float) -> KeyFilter:
@@ -227,150 +275,123 @@ def _column(block: pa.Table, name: str) -> np.ndarray:
     return unpack(block[name][0].as_py(), 1)[0]
 
 
-def _parcels(rows: list[tuple]) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(rows, _ARROW_PARCELS))
-
-
-def _cut(block: pa.Table, depth: int, buckets: int, keys: np.ndarray, *more: np.ndarray) -> list[tuple]:
-    """A parcel for each bucket that the sorted `keys` fall into."""
-    bucket = (keys >> 32) * np.uint64(buckets) >> 32
-    sender, cuts = block["block"][0].as_py(), [*run_starts(bucket).tolist(), len(keys)]
-    return [
-        (depth, sender, int(bucket[a]), b - a, pack(*(column[a:b] for column in (keys, *more))))
-        for a, b in zip(cuts, cuts[1:])
-    ]
+def _number(block: pa.Table) -> int:
+    return block["block"][0].as_py()
 
 
-def _joined(parcels: pa.Table, depth: int, columns: int) -> np.ndarray:
-    """The columns of one depth's parcels, in the order of their buckets."""
-    payloads = parcels.filter(pc.equal(parcels["depth"], depth)).sort_by("bucket")["payload"].to_pylist()
-    parts = [np.empty((columns, 0), np.uint64), *(unpack(payload, columns) for payload in payloads)]
-    return np.concatenate(parts, axis=1).view(np.int64)
+def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _column(block, "words"), _column(block, "codes").astype(np.int32)
 
 
 @dataclass(frozen=True)
 class _Level:
-    """A block's grams of one depth.
+    """A block's grams of one depth: their sorted `keys`, and their `counts` in the corpus.
 
-    For each of the `positions`, `grams` is an index into the sorted `keys`, and `contexts` one into those of the
-    depth before. `counts` and `marks` are the answers for the keys.
+    `grams` has an index into these for every position with such a gram. `marked` has a position for each gram that
+    this block is to report.
     """
 
-    positions: np.ndarray
-    contexts: np.ndarray | None
-    grams: np.ndarray
     keys: np.ndarray
     counts: np.ndarray
-    marks: np.ndarray
+    grams: np.ndarray
+    marked: np.ndarray
 
+    def counts_at(self, positions: np.ndarray) -> np.ndarray:
+        return self.counts[self.grams[positions]]
 
-def _lengthened(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return mix(contexts * np.uint64(3) + symbols)
 
+def _descend(
+    words: np.ndarray, codes: np.ndarray, frequent: Sequence[KeyFilter]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth from 1, the positions and keys of the grams whose contexts may be frequent."""
+    symbols = piecewise(words.take, codes)
+    is_word = symbols != BOUNDARY
 
-def _descend(words: np.ndarray, codes: np.ndarray, frequent: Sequence[KeyFilter]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each depth from 1: which grams of the depth before go on, and the positions and keys of the longer ones."""
-    positions = np.arange(len(codes))
-    keys = symbols = words[codes]
+    def lengthened(shorter: np.ndarray, going: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        return mix(shorter.take(going) * np.uint64(3) + symbols.take(positions))
+
+    keys = symbols
     for depth, key_filter in enumerate(frequent):
         # By itself, the mark that ends one text stands before the next, and the last one before the first.
-        if depth:
-            going = np.flatnonzero(key_filter.passes(keys) & (symbols[positions] != BOUNDARY))
+        if not depth:
+            positions = np.flatnonzero(np.roll(piecewise(key_filter.passes(words).take, codes), 1))
+            going = positions - 1
         else:
-            going = np.flatnonzero(key_filter.passes(words)[codes])
-        positions = positions[going] + 1
-        positions[positions == len(symbols)] = 0
-        keys = _lengthened(keys[going], symbols[positions])
-        yield going, positions, keys
+            going = np.flatnonzero(key_filter.passes(keys) & is_word.take(positions))
+            positions = positions.take(going)
+            positions += 1
+        keys = piecewise(partial(lengthened, keys), going, positions)
+        yield positions, keys
 
 
-def _tally(block: pa.RecordBatch, frequent: Sequence[KeyFilter], buckets: int) -> list[tuple]:
+def _tally(block: pa.RecordBatch, frequent: Sequence[KeyFilter], buckets: int) -> pa.Table:
     """Parcels of a block's distinct grams and their counts, at the first depth that has no filter yet."""
-    words, codes = _column(block, "words"), _column(block, "codes").view(np.int64)
+    words, codes = _tokens(block)
     if not frequent:
-        return _cut(block, 0, buckets, words, np.bincount(codes))
-    *_, (_, _, keys) = _descend(words, codes, frequent)
-    return _cut(block, len(frequent), buckets, *count_values(keys))
+        return cut(0, _number(block), buckets, words, np.bincount(codes))
+    *_, (_, keys) = _descend(words, codes, frequent)
+    return cut(len(frequent), _number(block), buckets, *count_values(keys))
 
 
 def _levels(block: pa.Table, answers: pa.Table, frequent: Sequence[KeyFilter]) -> Iterator[_Level]:
-    """The grams that a block has tallied, from depth 0, with their `answers`."""
-    words, grams = _column(block, "words"), _column(block, "codes").view(np.int64)
-    yield _Level(np.arange(len(grams)), None, grams, words, *_joined(answers, 0, 2))
-    for depth, (going, positions, keys) in enumerate(_descend(words, grams, frequent), 1):
-        contexts = grams[going]
-        distinct, grams = np.unique(keys, return_inverse=True)
-        yield _Level(positions, contexts, grams, distinct, *_joined(answers, depth, 2))
-
-
-def _needed_grams(block: pa.Table, kept: KeyFilter, depths: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth from 1, the positions and keys of the grams that may be, or follow, a `kept` context.
-
-    Those that reach from one text into the next are in no model, and so change no score.
-    """
-    words, codes = _column(block, "words"), _column(block, "codes").view(np.int64)
-    keys = symbols = words[codes]
+    """The grams that a block has tallied, from depth 0, with their `answers`. Single words aren't reported."""
+    words, codes = _tokens(block)
+    yield _Level(words, read_numbers(of_depth(answers, 0), 1)[0] >> 1, codes, np.empty(0, np.int64))
+    for depth, (positions, keys) in enumerate(_descend(words, codes, frequent), 1):
+        grams = np.zeros_like(codes)
+        distinct, firsts, grams[positions] = group_hashes(keys)
+        answered = read_numbers(of_depth(answers, depth), 1)[0]
+        yield _Level(distinct, answered >> 1, grams, positions[firsts[answered & 1 == 1]])
+
+
+def _needed_grams(
+    words: np.ndarray, codes: np.ndarray, frequent: Sequence[KeyFilter], kept: KeyFilter
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth from 1, the positions and keys of the grams that may be, or follow, a `kept` context."""
     is_context = kept.passes(words)[codes]
-    for depth in range(1, depths):
-        keys, needed = _lengthened(np.roll(keys, 1), symbols), np.roll(is_context, 1)
-        if depth + 1 < depths:
-            is_context = kept.passes(keys)
-            needed |= is_context
-        positions = np.flatnonzero(needed)
-        yield positions, keys[positions]
+    for depth, (positions, keys) in enumerate(_descend(words, codes, frequent), 1):
+        needed = np.roll(is_context, 1)[positions]
+        if depth < len(frequent):
+            contexts = np.flatnonzero(kept.passes(keys))
+            contexts = contexts[frequent[depth].passes(keys[contexts])]
+            is_context.fill(False)
+            needed[contexts] = is_context[positions[contexts]] = True
+        yield positions.compress(needed), keys.compress(needed)
 
 
-def _add_up(tallies: pa.Table) -> pa.Table:
-    """Answer a bucket's tallies with their totals, marking each gram for just one of the blocks that hold it.
+def _add_up(tallies: pa.Table, buckets: int) -> pa.Table:
+    """Answer a bucket's tallies with twice their totals, plus 1 as a mark for just one block that holds the gram.
 
     One more parcel, from `NO_BLOCK`, keeps all grams and totals for the model.
     """
-    tallies = tallies.sort_by("block")
-    depth, bucket = tallies["depth"][0].as_py(), tallies["bucket"][0].as_py()
-    keys, counts = np.concatenate([unpack(payload, 2) for payload in tallies["payload"].to_pylist()], axis=1)
-    distinct, indices = np.unique(keys, return_inverse=True)
+    depth = tallies["depth"][0].as_py()
+    tallies = of_depth(tallies, depth)
+    keys, counts = read_keys(tallies, 1)
+    distinct, firsts, indices = group_hashes(keys)
     sums = np.bincount(indices, counts).astype(np.int64)
-    marks = np.zeros(len(keys), bool)
-    marks[_examples(indices, len(distinct))] = True
-    totals, cuts = sums[indices], offsets_of(tallies["size"].to_numpy()).tolist()
-    answers = [
-        (depth, block, bucket, b - a, pack(totals[a:b], marks[a:b]))
-        for block, a, b in zip(tallies["block"].to_pylist(), cuts, cuts[1:])
-    ]
-    return _parcels([*answers, (depth, NO_BLOCK, bucket, len(distinct), pack(distinct, sums))])
+    answered = (2 * sums)[indices]
+    answered[firsts] += 1
+    return pa.concat_tables([answer(tallies, answered), cut(depth, NO_BLOCK, buckets, distinct, sums)])
 
 
 def _look_up(parcels: pa.Table, contexts: pa.Table) -> pa.Table:
     """Answer the grams asked of a bucket with their counts in the model, marked with their `choice` as contexts."""
-    answers = []
-    for depth in pc.unique(parcels["depth"]).to_pylist():
-        as_contexts = contexts.filter(pc.equal(contexts["depth"], depth + 1))
-        answers += _look_up_depth(parcels.filter(pc.equal(parcels["depth"], depth)), as_contexts)
-    return _parcels(answers)
+    return pa.concat_tables(
+        _look_up_depth(of_depth(parcels, depth), contexts.filter(pc.equal(contexts["depth"], depth + 1)))
+        for depth in pc.unique(parcels["depth"]).to_pylist()
+    )
 
 
-def _look_up_depth(parcels: pa.Table, contexts: pa.Table) -> list[tuple]:
-    rows = parcels.to_pylist()
-    model = [unpack(row["payload"], 2) for row in rows if row["block"] == NO_BLOCK]
+def _look_up_depth(parcels: pa.Table, contexts: pa.Table) -> pa.Table:
+    model, questions = (parcels.filter(test(parcels["block"], NO_BLOCK)) for test in (pc.equal, pc.not_equal))
     # Grams that training never saw get the last entry, which is all zeros.
-    keys, counts = np.concatenate([*model, np.zeros((2, 1), np.uint64)], axis=1)
+    keys, counts = (np.pad(column, (0, 1)) for column in read_keys(model, 1))
     choices = np.zeros(len(keys), np.uint8)
     choices[np.searchsorted(keys[:-1], contexts["context"].to_numpy().view(np.uint64))] = contexts["choice"].to_numpy()
-
-    def answer(row: dict) -> tuple:
-        asked = unpack(row["payload"], 1)[0]
-        places = np.searchsorted(keys[:-1], asked)
-        places[keys[places] != asked] = -1
-        return row["depth"], row["block"], row["bucket"], row["size"], pack(counts[places], choices[places])
-
-    return [answer(row) for row in rows if row["block"] != NO_BLOCK]
-
-
-def _examples(indices: np.ndarray, count: int) -> np.ndarray:
-    """For each number below `count`, a place at which `indices` has it."""
-    places = np.zeros(count, np.int64)
-    places[indices] = np.arange(len(indices))
-    return places
+    (asked,) = read_keys(questions, 0)
+    places = np.searchsorted(keys[:-1], asked)
+    places[keys[places] != asked] = -1
+    return answer(questions, counts[places], choices[places])
 
 
 def _evidence(levels: Iterator[_Level], tokens: int, min_count: float, min_seen: int) -> Iterator[list[np.ndarray]]:
@@ -379,34 +400,31 @@ def _evidence(levels: Iterator[_Level], tokens: int, min_count: float, min_seen:
     They are the context, by which they are sorted, and the counts of the gram, the context and their two suffixes.
     Contexts that occur less than `min_count` times are left out.
     """
-    shorter = next(levels)
-    # By position: how often its gram of the depth before occurs, and how often that gram's context does.
-    suffix_seen, suffix_totals = shorter.counts[shorter.grams], np.full(len(shorter.grams), tokens)
+    shortest, shorter = None, next(levels)
     for level in levels:
-        seen, totals = level.counts[level.grams], shorter.counts[level.contexts]
-        own = _examples(level.grams, len(level.keys))[(level.marks > 0) & (level.counts >= min_seen)]
-        own = own[totals[own] >= min_count]
-        own = own[np.argsort(level.contexts[own])]
-        at = level.positions[own]
-        yield [shorter.keys[level.contexts[own]], seen[own], totals[own], suffix_seen[at], suffix_totals[at]]
-        suffix_seen[level.positions], suffix_totals[level.positions], shorter = seen, totals, level
+        at = level.marked[level.counts_at(level.marked) >= min_seen]
+        at = at[shorter.counts_at(at - 1) >= min_count]
+        at = at[np.argsort(shorter.grams[at - 1])]
+        of_suffixes = shorter.counts_at(at), shortest.counts_at(at - 1) if shortest else np.full(len(at), tokens)
+        yield [shorter.keys[shorter.grams[at - 1]], level.counts_at(at), shorter.counts_at(at - 1), *of_suffixes]
+        shortest, shorter = shorter, level
 
 
 def _telling_contexts(evidence: pa.Table, depth: int, min_divergence: float) -> pa.Table:
     """The rows of `CONTEXTS` for those of a bucket and depth that pass the divergence test."""
-    keys, seen, totals, suffix_seen, suffix_totals = _joined(evidence, depth, 5)
-    contexts, nodes = np.unique(keys, return_inverse=True)
+    keys, seen, totals, suffix_seen, suffix_totals = read_keys(of_depth(evidence, depth), 4)
+    contexts, firsts, nodes = group_hashes(keys)
     shares = (seen - 1) / np.maximum(totals - 1, 1)
     lift = shares / np.maximum((suffix_seen - 1) / np.maximum(suffix_totals - 1, 1), 1e-300) - 1
     # What no block reported are next tokens that occur once, and those have a lift of -1.
-    once = totals[_examples(nodes, len(contexts))] - np.bincount(nodes, seen)
+    once = totals[firsts] - np.bincount(nodes, seen)
     gains = np.array([np.bincount(nodes, seen * np.log1p(w * lift)) + once * np.log1p(-w) for w in WEIGHTS])
     passed = np.flatnonzero(gains.max(axis=0) >= min_divergence)
     return pa.table(
         {
             "depth": np.full(len(passed), depth, np.int32),
             "bucket": np.full(len(passed), evidence["bucket"][0].as_py(), np.int32),
-            "context": contexts[passed],
+            "context": contexts[passed].view(np.int64),
             "choice": gains.argmax(axis=0)[passed].astype(np.int32) + 1,
         }
     )

@@ -99,6 +99,29 @@ def test_scores_are_the_same_whatever_the_filters_let_through(spark, monkeypatch
     assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx(plain_scores(training, texts, 4, 0))
 
 
+def test_many_blocks_and_buckets_give_the_same_scores(spark, monkeypatch):
+    """Each partition holds several blocks, and three times the training text is scored."""
+    monkeypatch.setattr("carelake.llm.suffix_tree.BLOCK_TOKENS", 2500)
+    rng = random.Random(19)
+    texts = [chatter(rng).replace(" ", " " * 100) for _ in range(700)]
+    training = texts[:200]
+    tree = train_suffix_tree(documents(spark, training))
+    assert tree.buckets == 3
+    scores = [score for _, score in rows(score_texts(documents(spark, texts), tree), "doc_id", "score")]
+    assert scores == pytest.approx(plain_scores(training, texts, 4, 0))
+
+
+def test_exchanged_rows_do_not_grow_with_the_shuffle_partitions(spark, configure):
+    rng = random.Random(20)
+    corpus = documents(spark, [chatter(rng) for _ in range(100)])
+
+    def stored_rows(partitions: int) -> int:
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        return spark.read.parquet(*train_suffix_tree(corpus, max_depth=0).counts[0].inputFiles()).count()
+
+    assert stored_rows(12) == stored_rows(2)
+
+
 def test_training_leaves_only_the_model_in_scratch_space(spark):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.iterdir())
